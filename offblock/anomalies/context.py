@@ -4,21 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from offblock.anomalies.spikes import DEFAULT_RULE, SpikeRule, anomaly_days
 from offblock.functions.dates import to_date_id
 from offblock.operators.frames import aggregate, derive
+from offblock.reports.filters import Period, select_flights
 from offblock.sources.scratch import materialize
 from offblock.warehouse.schema import CAUSE_COLUMNS
 
 _AIRPORT_DAY = ["airport_id", "date_id"]
 
 
-def explain_anomalies(anomalies: DataFrame, flights: DataFrame, weather: DataFrame) -> DataFrame:
+def anomaly_context(
+    flights: DataFrame,
+    weather: DataFrame,
+    period: Period | None = None,
+    airport: str | None = None,
+    rule: SpikeRule = DEFAULT_RULE,
+) -> DataFrame:
     """Each anomalous day with its rain, wind, cancellations, main cause and hardest-hit airline.
 
     Ties go to the cause named first and to the lowest airline id.
     """
+    anomalies = anomaly_days(flights, period, airport, rule)
     alerts = materialize(derive(anomalies, date_id=to_date_id("flight_date")), "alerts")
-    departures = flights.withColumnsRenamed(
+    departures = select_flights(flights, period).withColumnsRenamed(
         {"dep_airport_id": "airport_id", "flight_date_id": "date_id"}
     )
     airlines = aggregate(

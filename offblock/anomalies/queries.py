@@ -29,8 +29,7 @@ def rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each anomalous airport day with its weather, main cause and hardest-hit airline."""
     data = Dataset(spark, data_dir)
-    flights = data.flights()
-    return context.explain_anomalies(spikes.anomaly_days(flights), flights, data.weather())
+    return context.anomaly_context(data.flights(), data.weather())
 
 
 def robust_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

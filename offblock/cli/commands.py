@@ -1,0 +1,382 @@
+"""The entry points. Each finds its inputs and calls one job; a check returns whether it passed."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from offblock.anomalies.spikes import SpikeRule, anomaly_days
+from offblock.cli.catalog import REPORT_INPUTS, REPORTS, STREAMS
+from offblock.errors import OffblockError
+from offblock.functions.delays import LATE_MINUTES
+from offblock.model import scoring, training
+from offblock.model.split import SEED, VALIDATION_SHARE
+from offblock.partners import imports
+from offblock.partners.delivery import PARTNER_FEEDS
+from offblock.plans.rebuild import Rebuild
+from offblock.quality import staging as staging_checks
+from offblock.quality import star
+from offblock.quality import warehouse as audits
+from offblock.reports.estimates import sampled_airline_rates
+from offblock.reports.filters import Period
+from offblock.sources import feeds
+from offblock.sources.dataset import read_parquet
+from offblock.sources.feeds import NullKeys
+from offblock.sources.scratch import materialize
+from offblock.sources.tables import Store
+from offblock.staging import enrichment
+from offblock.staging.airports import ingest_airports as stage_airports
+from offblock.staging.cancellations import clean_notices
+from offblock.staging.cancellations import ingest_cancellations as stage_notices
+from offblock.staging.flights import ingest_flights as stage_flights
+from offblock.staging.schema import STG_AIRPORTS, STG_FLIGHTS, STG_FLIGHTS_FLAGGED, STG_WEATHER
+from offblock.staging.weather import ingest_weather as stage_weather
+from offblock.streaming.cancellations import maintain_cancellation_rates
+from offblock.streaming.requests import serve_requests
+from offblock.streaming.sinks import Sink, await_all
+from offblock.streaming.sources import watch
+from offblock.warehouse import load, maintenance
+from offblock.warehouse import marts as mart_jobs
+from offblock.warehouse.dimensions import airport_dimension
+from offblock.warehouse.schema import DIM_AIRPORT, DIM_WEATHER, FACT_FLIGHTS, REJECTED_FLIGHTS
+
+Headers = Mapping[str, Mapping[str, Sequence[str]]]
+
+COMMANDS: dict[str, Callable[..., bool | None]] = {}
+_SHOWN_ROWS = 50
+
+
+def command(run: Callable[..., bool | None]) -> Callable[..., bool | None]:
+    COMMANDS[run.__name__.replace("_", "-")] = run
+    return run
+
+
+@command
+def rebuild(
+    spark: SparkSession,
+    flights: str,
+    cancellations: str,
+    weather: str,
+    airports: str,
+    output: Store,
+    stage: str | None = None,
+    allow_empty: bool = False,
+) -> None:
+    """Build staging, marts and warehouse from the four feeds, resuming after a stop."""
+    sources = dict(flights=flights, cancellations=cancellations, weather=weather, airports=airports)
+    run = Rebuild(spark, sources, output.root.path, allow_empty)
+    if stage:
+        run.run_stage(stage)
+    else:
+        run.run()
+        _show(run.row_counts())
+
+
+@command
+def ingest_flights(
+    spark: SparkSession,
+    source: str,
+    staging: Store,
+    headers: Headers | None = None,
+    null_keys: NullKeys = "drop",
+) -> None:
+    """Clean the flights feed into the flights staging table."""
+    stage_flights(_read_feed(spark, feeds.FLIGHTS, source, headers), staging, null_keys)
+
+
+@command
+def ingest_cancellations(
+    spark: SparkSession,
+    source: str,
+    staging: Store,
+    headers: Headers | None = None,
+    null_keys: NullKeys = "drop",
+) -> None:
+    """Flag the staged flights with cancellation and diversion notices."""
+    stage_notices(_read_feed(spark, feeds.CANCELLATIONS, source, headers), staging, null_keys)
+
+
+@command
+def ingest_weather(
+    spark: SparkSession,
+    source: str,
+    staging: Store,
+    headers: Headers | None = None,
+    null_keys: NullKeys = "drop",
+) -> None:
+    """Merge weather readings into the daily weather staging table."""
+    stage_weather(_read_feed(spark, feeds.WEATHER, source, headers), staging, null_keys)
+
+
+@command
+def ingest_airports(
+    spark: SparkSession, source: str, staging: Store, headers: Headers | None = None
+) -> None:
+    """Clean the airport master into the airports staging table."""
+    stage_airports(_read_feed(spark, feeds.AIRPORTS, source, headers), staging)
+
+
+@command
+def import_partner_files(
+    spark: SparkSession, source: str, output: Store, headers: Headers | None = None
+) -> None:
+    """Import CSV files of differing layouts from one subfolder per feed."""
+    imports.import_folder(source, output, [_with_headers(feed, headers) for feed in PARTNER_FEEDS])
+
+
+@command
+def enrich(spark: SparkSession, staging: Store, late_minutes: float = LATE_MINUTES) -> None:
+    """Join weather and airports to the flagged flights."""
+    enrichment.enrich_flights(staging, late_minutes)
+
+
+@command
+def check_staging(spark: SparkSession, staging: Store) -> bool:
+    """Test the staging tables and store the findings beside them."""
+    flights = staging_checks.check_staged_flights(staging)
+    return _all_passed(flights, staging_checks.check_staged_columns(staging))
+
+
+@command
+def build_marts(spark: SparkSession, staging: Store, marts: Store) -> None:
+    """Build the daily delay and cancellation marts from the staged flights."""
+    mart_jobs.build_daily_marts(staging, marts)
+
+
+@command
+def setup_warehouse(spark: SparkSession, warehouse: Store) -> None:
+    """Create the five tables of the star schema, or reset them to empty."""
+    load.setup_warehouse(warehouse)
+
+
+@command
+def list_rejects(spark: SparkSession, staging: Store, output: Store) -> None:
+    """Before a load, store the flights that it would refuse and count them by reason."""
+    airports = materialize(airport_dimension(staging.read(STG_AIRPORTS)), "airports")
+    load.quarantine_flights(staging.read(STG_FLIGHTS), airports, output)
+    _show(output.read(REJECTED_FLIGHTS).groupBy("column_name", "reason").count())
+
+
+@command
+def load_warehouse(
+    spark: SparkSession, staging: Store, warehouse: Store, allow_empty: bool = False
+) -> None:
+    """Replace the star schema's content from staging."""
+    load.load_warehouse(staging, warehouse, allow_empty)
+
+
+@command
+def audit_warehouse(spark: SparkSession, warehouse: Store) -> bool:
+    """Test the stored warehouse's constraints, weather links and delay flags."""
+    tables = {name: warehouse.read(table) for name, table in REPORT_INPUTS.items()}
+    content = audits.audit_warehouse(tables["flights"], tables["weather"])
+    return _all_passed(star.audit_constraints(**tables), content)
+
+
+@command
+def build_history_marts(spark: SparkSession, warehouse: Store, marts: Store) -> None:
+    """Build the refreshable daily delay mart and the filter cube from the fact table."""
+    facts = warehouse.read(FACT_FLIGHTS)
+    mart_jobs.build_history_mart(facts, marts)
+    mart_jobs.build_filter_cube(facts, marts)
+
+
+@command
+def merge_flights(
+    spark: SparkSession, staging: Store, warehouse: Store, marts: Store | None = None
+) -> None:
+    """Merge the flagged flights into the facts; with --marts, restate the days they touch."""
+    flights = staging.read(STG_FLIGHTS_FLAGGED)
+    changes = maintenance.merge_flights(flights, warehouse.read(DIM_AIRPORT), warehouse)
+    if marts:
+        mart_jobs.refresh_history_mart(warehouse.read(FACT_FLIGHTS), changes, marts)
+    _show(changes.groupBy("merge_action").count())
+
+
+@command
+def upsert_weather(spark: SparkSession, staging: Store, warehouse: Store) -> None:
+    """Upsert the staged weather into the weather dimension."""
+    weather = staging.read(STG_WEATHER)
+    changes = maintenance.upsert_weather(weather, warehouse.read(DIM_AIRPORT), warehouse)
+    _show(changes.groupBy("merge_action").count())
+
+
+@command
+def relink_weather(spark: SparkSession, warehouse: Store) -> None:
+    """Point the stored flights at weather that arrived after them."""
+    changes = maintenance.relink_weather(warehouse.read_for_update(DIM_WEATHER), warehouse)
+    print(f"Relinked {changes.count()} flights")
+
+
+@command
+def apply_notices(
+    spark: SparkSession, source: str, warehouse: Store, headers: Headers | None = None
+) -> None:
+    """Apply late cancellation and diversion notices to the stored flights."""
+    notices = clean_notices(_read_feed(spark, feeds.CANCELLATIONS, source, headers))
+    print(f"Changed {maintenance.apply_late_notices(notices, warehouse).count()} flights")
+
+
+@command
+def show(
+    spark: SparkSession,
+    report: str,
+    warehouse: Store,
+    start: date | None = None,
+    end: date | None = None,
+    airport: str | None = None,
+    airline: str | None = None,
+    late_minutes: float | None = None,
+    sort_by: str | None = None,
+    save: str | None = None,
+    save_format: str = "parquet",
+) -> None:
+    """Run a report on the warehouse."""
+    accepted = inspect.signature(REPORTS[report]).parameters
+    settings = dict(airport=airport, airline=airline, late_minutes=late_minutes, sort_by=sort_by)
+    settings["period"] = Period.open_ended(start, end)
+    given = {name: value for name, value in settings.items() if value is not None}
+    if unsupported := [name for name in given if name not in accepted]:
+        raise OffblockError(f"The report {report} takes no {', '.join(unsupported)}.")
+    tables = {name: warehouse.read(REPORT_INPUTS[name]) for name in REPORT_INPUTS.keys() & accepted}
+    _show(REPORTS[report](**tables, **given), save, save_format)
+
+
+@command
+def sample_flights(
+    spark: SparkSession, warehouse: Store, marts: Store, one_in: int = 10, seed: int = SEED
+) -> None:
+    """Store a sample of each airline's flights and preview the airlines' rates from it."""
+    _show(sampled_airline_rates(warehouse.read(FACT_FLIGHTS), marts, one_in, seed))
+
+
+@command
+def detect_anomalies(
+    spark: SparkSession,
+    warehouse: Store,
+    start: date | None = None,
+    end: date | None = None,
+    airport: str | None = None,
+    threshold: float = SpikeRule.threshold,
+    window: int = SpikeRule.window,
+    min_days: int = SpikeRule.min_days,
+    min_flights: int = SpikeRule.min_flights,
+    save: str | None = None,
+    save_format: str = "parquet",
+) -> None:
+    """List and count the days with a delay spike."""
+    rule = SpikeRule(threshold, window, min_days, min_flights)
+    days = anomaly_days(warehouse.read(FACT_FLIGHTS), Period.open_ended(start, end), airport, rule)
+    alerts = materialize(days, "alerts")
+    _show(alerts.orderBy("flight_date", "airport_id"), save, save_format)
+    print(f"{alerts.count()} anomalous days")
+
+
+@command
+def train_model(
+    spark: SparkSession,
+    warehouse: Store,
+    model: Store,
+    validation_share: float = VALIDATION_SHARE,
+    seed: int = SEED,
+    limit: int | None = None,
+) -> None:
+    """Train, validate and save the delay model."""
+    flights, weather = warehouse.read(FACT_FLIGHTS), warehouse.read(DIM_WEATHER)
+    trained = training.train(flights, weather, validation_share, seed, limit)
+    training.save_with_metrics(trained, model)
+    _show(model.read(training.THRESHOLD_METRICS))
+    _show(model.read(training.CLASS_REPORT))
+
+
+@command
+def quality_gate(
+    spark: SparkSession, warehouse: Store, limit: int = training.GATE_FLIGHTS, seed: int = SEED
+) -> bool:
+    """Run the delay model's acceptance test."""
+    flights, weather = warehouse.read(FACT_FLIGHTS), warehouse.read(DIM_WEATHER)
+    result = training.quality_gate(flights, weather, limit, seed)
+    print(result)
+    return result.passed
+
+
+@command
+def score_requests(spark: SparkSession, source: str, model: Store, output: Store) -> None:
+    """Answer a Parquet table of prediction requests with the saved model."""
+    scoring.score_requests(read_parquet(spark, source), model, output)
+
+
+@command
+def score_flights(spark: SparkSession, staging: Store, model: Store, output: Store) -> None:
+    """Score the staged flights with the saved model."""
+    scoring.score_staged_flights(staging, model, output)
+
+
+@command
+def stream(
+    spark: SparkSession,
+    table: str,
+    source: str,
+    output: Store,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> None:
+    """Keep a table current from the Parquet files that land in a folder."""
+    start, schema = STREAMS[table]
+    await_all(start(watch(spark, source, schema, files_per_batch), Sink(output, interval)))
+
+
+@command
+def stream_cancellations(
+    spark: SparkSession,
+    flights: str,
+    cancellations: str,
+    output: Store,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> None:
+    """Keep the airlines' daily cancellation rates current from two landing folders."""
+    arriving = watch(spark, flights, feeds.FLIGHTS.table_schema, files_per_batch)
+    notices = watch(spark, cancellations, feeds.CANCELLATIONS.table_schema, files_per_batch)
+    await_all(maintain_cancellation_rates(arriving, notices, Sink(output, interval)))
+
+
+@command
+def stream_requests(
+    spark: SparkSession,
+    source: str,
+    model: Store,
+    output: Store,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> None:
+    """Answer prediction requests as their files land in a folder."""
+    requests = watch(spark, source, scoring.REQUESTS.schema, files_per_batch)
+    await_all(serve_requests(requests, model, Sink(output, interval)))
+
+
+def _with_headers(feed: feeds.Feed, headers: Headers | None) -> feeds.Feed:
+    return feed.with_headers((headers or {}).get(feed.name, {}))
+
+
+def _read_feed(
+    spark: SparkSession, feed: feeds.Feed, path: str, headers: Headers | None
+) -> DataFrame:
+    return feeds.read_feed(spark, _with_headers(feed, headers), path)
+
+
+def _show(rows: DataFrame, save: str | None = None, save_format: str = "parquet") -> None:
+    if save:
+        rows.write.format(save_format).option("header", True).save(save)
+    else:
+        rows.show(_SHOWN_ROWS, truncate=False)
+
+
+def _all_passed(*reports: DataFrame) -> bool:
+    failures = [row for report in reports for row in report.where("NOT passed").collect()]
+    for failure in failures:
+        print(f"Failed: {failure.asDict()}")
+    return not failures

@@ -1,6 +1,7 @@
 """The results of those model queries that need no fit, stated in DuckDB SQL."""
 
 from offblock.functions.expected_sql import count_where, date_of, share, trim
+from offblock.staging.expected_sql import STAGED_FLIGHTS, STAGED_WEATHER
 
 TRAINING_FEATURES = f"""
 SELECT flight_id, flight_date_id, dep_airport_id, arr_airport_id, airline_id, dep_time_label,
@@ -13,6 +14,40 @@ WHERE arr_airport_id IS NOT NULL AND dep_time_label IS NOT NULL
     AND w.tavg IS NOT NULL AND w.prcp IS NOT NULL AND w.wspd IS NOT NULL
 """
 
+STAGED_FEATURES = f"""
+SELECT line_no, flight_date, dep_airport AS dep_airport_id, arr_airport AS arr_airport_id,
+    airline AS airline_id, deptime_label AS dep_time_label, month(flight_date) AS month,
+    isodow(flight_date) AS day_of_week, day_of_week > 5 AS is_weekend, tavg, prcp, wspd,
+    count(*) OVER (PARTITION BY flight_date, dep_airport, deptime_label) AS slot_departures,
+    coalesce(dep_delay >= 15, false)::INT AS label
+FROM ({STAGED_FLIGHTS}) JOIN ({STAGED_WEATHER})
+    ON airport_id = dep_airport AND weather_date = flight_date
+WHERE arr_airport IS NOT NULL AND deptime_label IS NOT NULL AND tavg IS NOT NULL
+    AND wspd IS NOT NULL
+"""
+
+_BINS = """dep_airport_id, arr_airport_id, airline_id, dep_time_label, month, day_of_week,
+    is_weekend, floor(round(COLUMNS(['tavg', 'prcp', 'wspd']) / 5, 9)) + 0,
+    length(bin(slot_departures)) AS slot_departures"""
+FEATURE_DRIFT = f"""
+WITH binned AS (
+    SELECT is_new, COLUMNS(* EXCLUDE (is_new))::VARCHAR FROM (
+        SELECT false AS is_new, {_BINS} FROM ({TRAINING_FEATURES})
+        UNION ALL SELECT true, {_BINS} FROM ({STAGED_FEATURES})
+    )
+), shares AS (
+    SELECT feature, {count_where("NOT is_new")} AS n, {count_where("is_new")} AS m,
+        greatest(n / sum(n) OVER (PARTITION BY feature), 1e-6) AS p,
+        greatest(m / sum(m) OVER (PARTITION BY feature), 1e-6) AS q
+    FROM (UNPIVOT binned ON COLUMNS(* EXCLUDE (is_new)) INTO NAME feature VALUE bin)
+    GROUP BY feature, bin
+)
+SELECT feature, sum(n)::BIGINT AS known_flights, sum(m)::BIGINT AS new_flights,
+    sum(if(n = 0, m, 0)) / sum(m) AS unseen_share, sum((q - p) * ln(q / p)) AS stability_index,
+    stability_index > 0.25 AS has_drifted
+FROM shares GROUP BY feature HAVING sum(n) > 0 AND sum(m) > 0
+"""
+
 _PRESENT = {
     **{name: f"{trim(name)} <> ''" for name in ("airport_id", "airline_id", "dep_time_label")},
     **{name: f"isfinite({name})" for name in ("tavg", "prcp", "wspd", "num_departures")},

@@ -7,7 +7,16 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.concurrency import run_together
-from offblock.model import airport_models, backtest, features, metrics, scoring, split, training
+from offblock.model import (
+    airport_models,
+    backtest,
+    drift,
+    features,
+    metrics,
+    scoring,
+    split,
+    training,
+)
 from offblock.model.delay_model import DelayModel
 from offblock.model.encoding import Encoding
 from offblock.operators.frames import filter_parsed, local_frame
@@ -15,6 +24,7 @@ from offblock.sources.dataset import Dataset
 from offblock.sources.feeds import FLIGHTS, WEATHER
 from offblock.sources.tables import Store
 from offblock.staging.flights import ingest_flights
+from offblock.staging.schema import STG_FLIGHTS, STG_WEATHER
 from offblock.staging.weather import ingest_weather
 
 
@@ -95,17 +105,24 @@ def scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_new_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's probability for each complete flight of the flights feed."""
-    data, staging = Dataset(spark, data_dir), Store.scratch(spark, "staging")
-    models, *_ = run_together(
-        spark,
-        lambda: saved_model(spark, data_dir),
-        lambda: ingest_flights(data.feed(FLIGHTS), staging),
-        lambda: ingest_weather(data.feed(WEATHER), staging),
+    models, staging = run_together(
+        spark, lambda: saved_model(spark, data_dir), lambda: _stage_new_flights(spark, data_dir)
     )
     scoring.score_staged_flights(staging, models, staging)
     return staging.read(scoring.FLIGHT_SCORES)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input of the newly delivered flights has moved from the history."""
+    known, staging = run_together(
+        spark,
+        lambda: training_features(spark, data_dir),
+        lambda: _stage_new_flights(spark, data_dir),
+    )
+    new = features.staged_features(staging.read(STG_FLIGHTS), staging.read(STG_WEATHER))
+    return drift.feature_drift(known, new)
+
+
 def weather_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's probabilities for every service in usual and in worst weather."""
     model = DelayModel.load(saved_model(spark, data_dir))
@@ -134,6 +151,16 @@ def saved_model(spark: SparkSession, data_dir: str) -> Store:
     return store
 
 
+def _stage_new_flights(spark: SparkSession, data_dir: str) -> Store:
+    data, staging = Dataset(spark, data_dir), Store.scratch(spark, "staging")
+    run_together(
+        spark,
+        lambda: ingest_flights(data.feed(FLIGHTS), staging),
+        lambda: ingest_weather(data.feed(WEATHER), staging),
+    )
+    return staging
+
+
 def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     data = Dataset(spark, data_dir)
     return data.flights(), data.weather()

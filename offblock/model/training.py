@@ -111,10 +111,14 @@ def train(
     seed: int = SEED,
     limit: int | None = None,
 ) -> Training:
-    """Split the warehouse's complete flights and fit. ``limit`` first draws that many flights."""
-    if limit is not None:
-        flights, _ = _draw_flights(flights, limit, seed)
+    """Split the warehouse's complete flights, or a draw of ``limit`` of them, and fit.
+
+    Congestion is counted before the draw. Counted after it, slots would look emptier in training
+    than they do when the model is used.
+    """
     features = training_features(flights, weather)
+    if limit is not None:
+        features, _ = _draw_flights(features, limit, seed)
     return Training.on(stratified_split(features, validation_share, seed))
 
 

@@ -22,10 +22,11 @@ from offblock.sources.feeds import (
     AIRPORTS,
     CANCELLATIONS,
     FLIGHTS,
+    PLACE_IN_FILE,
     WEATHER,
     Feed,
     Field,
-    number_in_file_order,
+    number_lines,
 )
 from offblock.sources.files import Location
 from offblock.sources.scratch import materialize
@@ -55,7 +56,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     if not (location.exists() and any(location.data_files())):
         raise MissingInputError(f"No partner files in {folder}.")
     text = spark.read.text(location.path, recursiveFileLookup=True)
-    return number_in_file_order(derive(text, file_path="_metadata.file_path")).selectExpr(
+    return number_lines(derive(text, file_path="_metadata.file_path", **PLACE_IN_FILE)).selectExpr(
         "line_no",
         "split_part(file_path, '/', -2) AS feed",
         "xxhash64(file_path) AS file_id",

@@ -1,6 +1,16 @@
 """The partner queries' results, stated in DuckDB SQL over the dataset's tables."""
 
-from offblock.functions.expected_sql import count_where, day, delay, each, flag, hour, number, text, trim
+from offblock.functions.expected_sql import (
+    count_where,
+    day,
+    delay,
+    each,
+    flag,
+    hour,
+    number,
+    text,
+    trim,
+)
 from offblock.staging.expected_sql import DAILY_MEASURES, MEASURES, NOTICE_KEY
 
 _FIELD = '("([^"]|"")*"|[^",]*)'

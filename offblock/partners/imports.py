@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from offblock.concurrency import run_together
 from offblock.functions.delays import early_as_zero, hour_of, is_late
 from offblock.operators.frames import aggregate, derive, filter_parsed
-from offblock.partners.delivery import FILE, Delivery
+from offblock.partners.delivery import FILE, PARTNER_FEEDS, Delivery, read_lines
+from offblock.sources.feeds import Feed
 from offblock.sources.tables import Store, Table
 from offblock.staging.airports import merge_airport_records
 from offblock.staging.cancellations import NOTICE_KEY, clean_notices
@@ -90,7 +92,7 @@ def read_flights(delivery: Delivery) -> DataFrame:
 
 
 def read_notices(delivery: Delivery) -> DataFrame:
-    """Each file's first notice per key. Senders spell flags differently, so files are read apart."""
+    """Each file's first notice per key, with flags read in that file's own notation."""
     flags = delivery.header_mapping().where(f"file_accepted AND target IN {FLAGS}")
     flagless = aggregate(flags, FILE, flags="count(source_position)").where("flags = 0")
     _warn_about(flagless.select(*FILE), "has neither flag column, so all its flags are false")
@@ -140,6 +142,13 @@ def import_delivery(delivery: Delivery, store: Store) -> None:
     )
 
 
+def import_folder(folder: str, store: Store, feeds: Sequence[Feed] = PARTNER_FEEDS) -> None:
+    """Import the files ``<folder>/<feed>/<name>``, and record which path each file id has."""
+    lines = read_lines(store.spark, folder)
+    store.write(FILE_PATHS, FILE_PATHS.conform(lines).distinct())
+    import_delivery(Delivery(lines, feeds), store)
+
+
 def _warn_about(files: DataFrame, problem: str) -> None:
     first_files = files.orderBy(*FILE).take(_LOGGED_FILES + 1)
     for file in first_files[:_LOGGED_FILES]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -136,8 +135,9 @@ class Rebuild:
         """Fail on a missing feed or key column, and return the digest of the input files."""
         for feed, path in self.sources.items():
             feeds.open_delivery(self.spark, feed, path)
-        files = [sorted(Location(self.spark, path).data_files()) for path in self.sources.values()]
-        return hashlib.sha256(repr(files).encode()).hexdigest()
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        digest = "count(*) || ':' || bit_xor(xxhash64(path, length, modificationTime))"
+        return listing.load(list(self.sources.values())).selectExpr(digest).first()[0]
 
     def _is_finished(self, name: str, delivery: str) -> bool:
         stage = self._stages[name]

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from offblock.functions.delays import is_late
+from offblock.functions.logic import all_present
 from offblock.functions.measures import share_of
-from offblock.operators.frames import aggregate, aggregate_to_rows
+from offblock.operators.frames import aggregate, aggregate_to_rows, derive, filter_parsed
 from offblock.staging.cancellations import NOTICE_KEY, flag_flights
 from offblock.staging.enrichment import enrich
 from offblock.staging.schema import FLAGS
@@ -54,3 +56,22 @@ def unmatched_notices(flights: DataFrame, notices: DataFrame) -> DataFrame:
     """The clean notices that fit no flight, and so are missing from every rate."""
     flown = flights.select(*NOTICE_KEY).distinct()
     return notices.join(flown, NOTICE_KEY, "left_anti").select("line_no", *NOTICE_KEY, *FLAGS)
+
+
+def corrected_flights(flights: DataFrame) -> DataFrame:
+    """The legs that were staged in several versions, with their first and last departure delay.
+
+    A full load counts each version as a flight, while a merge keeps only the last, so these rows
+    explain the difference between the two.
+    """
+    leg = [*NOTICE_KEY, "deptime_label"]
+    legs = aggregate(
+        filter_parsed(flights, all_present(leg)),
+        leg,
+        num_versions="count(*)",
+        last_line_no="max(line_no)",
+        first_dep_delay="min_by(dep_delay, line_no)",
+        last_dep_delay="max_by(dep_delay, line_no)",
+    )
+    changed = f"{is_late('first_dep_delay')} != {is_late('last_dep_delay')}"
+    return derive(legs.where("num_versions > 1"), lateness_changed=changed)

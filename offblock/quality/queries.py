@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.concurrency import run_together
+from offblock.functions.dates import from_date_id
 from offblock.operators.frames import union_all
-from offblock.quality import feeds, matching, staging, warehouse
+from offblock.quality import feeds, matching, staging, star, warehouse
 from offblock.sources.dataset import Dataset
 from offblock.sources.feeds import AIRPORTS, CANCELLATIONS, FEEDS, FLIGHTS
 from offblock.sources.scratch import materialize
@@ -14,7 +15,8 @@ from offblock.staging.airports import clean_airports
 from offblock.staging.cancellations import clean_notices, merge_notices
 from offblock.staging.flights import clean_flights, distinct_flight_keys
 from offblock.staging.queries import stage_everything, stage_flights
-from offblock.warehouse.queries import feed_weather
+from offblock.warehouse import dimensions
+from offblock.warehouse.queries import feed_weather, known_airports
 
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,11 @@ def unmatched_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.unmatched_notices(flights, clean_notices(data.feed(CANCELLATIONS)))
 
 
+def corrected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight legs that the feed reports in several differing versions."""
+    return matching.corrected_flights(clean_flights(Dataset(spark, data_dir).feed(FLIGHTS)))
+
+
 def flight_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, airport code and delay tests on the flights before and after cleaning."""
     data = Dataset(spark, data_dir)
@@ -72,6 +79,22 @@ def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.audit_warehouse(data.flights(), data.weather())
 
 
+def star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every constraint of the star schema, tested on the history and today's airport master."""
+    data = Dataset(spark, data_dir)
+    flights = data.flights()
+    flown = flights.selectExpr(
+        f"{from_date_id('flight_date_id')} AS flight_date", "airline_id AS airline"
+    )
+    airports, airlines, calendar = run_together(
+        spark,
+        lambda: known_airports(data),
+        lambda: materialize(dimensions.airline_dimension(flown), "airlines"),
+        lambda: materialize(dimensions.date_dimension(flown), "calendar"),
+    )
+    return star.audit_constraints(flights, data.weather(), airports, airlines, calendar)
+
+
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days in the history with flights but without complete weather."""
     data = Dataset(spark, data_dir)

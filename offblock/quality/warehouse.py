@@ -11,18 +11,13 @@ from offblock.functions.delays import is_late
 from offblock.functions.logic import all_present
 from offblock.operators.frames import aggregate, aggregate_to_rows, derive, union_all
 from offblock.warehouse.facts import DEPARTURE_DAY, weather_links
-from offblock.warehouse.schema import DIM_WEATHER, FACT_FLIGHTS, WEATHER_MEASURES
-
-REQUIRED_FACT_COLUMNS = (
-    "flight_id",
-    "flight_date_id",
-    "dep_airport_id",
-    "airline_id",
-    "cancelled",
-    "diverted",
-    "is_delayed_15",
+from offblock.warehouse.schema import (
+    DIM_WEATHER,
+    FACT_FLIGHTS,
+    REQUIRED_FACT_COLUMNS,
+    REQUIRED_WEATHER_COLUMNS,
+    WEATHER_MEASURES,
 )
-REQUIRED_WEATHER_COLUMNS = ("weather_id", *DIM_WEATHER.key)
 
 
 def audit_warehouse(flights: DataFrame, weather: DataFrame) -> DataFrame:

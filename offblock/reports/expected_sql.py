@@ -73,14 +73,15 @@ FROM (
 """
 
 
-def _weather_days(leading_columns: str) -> str:
+def _weather_days(leading_columns: str, condition: str = "true", minutes: int = 15) -> str:
+    is_late = f"dep_delay_min >= {minutes}"
     return f"""
     SELECT {leading_columns} {_DAY} AS flight_date, {_DELAY} AS avg_dep_delay,
-        count(*) AS num_flights, {count_where("dep_delay_min >= 15")} AS delayed_thr,
-        {share("dep_delay_min >= 15")} AS delay_rate,
+        count(*) AS num_flights, {count_where(is_late)} AS delayed_thr,
+        {share(is_late)} AS delay_rate,
         {mean("w.tavg")} AS tavg, {mean("w.prcp")} AS prcp, {mean("w.wspd")} AS wspd
     FROM flight_history LEFT JOIN weather_history w USING (weather_id)
-    WHERE dep_delay_min IS NOT NULL GROUP BY ALL
+    WHERE dep_delay_min IS NOT NULL AND {condition} GROUP BY ALL
     HAVING count(*) >= 10 AND least(count(w.tavg), count(w.prcp), count(w.wspd)) > 0"""
 
 
@@ -89,6 +90,9 @@ def _pearson(x: str, y: str) -> str:
 
 
 WEATHER_IMPACT = _weather_days("")
+FILTERED_WEATHER_IMPACT = _weather_days(
+    "", "flight_date_id BETWEEN 20221101 AND 20221231 AND dep_airport_id = 'QXH'", 30
+)
 
 WEATHER_CORRELATION = f"WITH days AS MATERIALIZED ({WEATHER_IMPACT}) " + " UNION ALL ".join(
     f"""SELECT '{x}' AS measure_x, '{y}' AS measure_y, {_pearson(x, y)} AS correlation

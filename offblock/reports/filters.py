@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from offblock.functions.dates import date_id_of, from_date_id
+from offblock.functions.fields import FIRST_YEAR, LAST_YEAR
 from offblock.functions.logic import records
 from offblock.operators.frames import aggregate_to_rows, derive
 
@@ -27,6 +28,13 @@ class Period:
         """The period between two ISO dates."""
         return cls(*(date.fromisoformat(day) if day else None for day in (start, end)))
 
+    @classmethod
+    def open_ended(cls, start: date | None, end: date | None) -> Period | None:
+        """The period in which a missing bound means no limit; None if there is neither."""
+        if start is None and end is None:
+            return None
+        return cls(start or date(FIRST_YEAR, 1, 1), end or date(LAST_YEAR, 12, 31))
+
     def holds(self, date_id: str) -> str:
         """The SQL condition that a YYYYMMDD key lies in the period."""
         if self.start is None or self.end is None:

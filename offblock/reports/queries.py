@@ -68,6 +68,18 @@ def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.weather_impact(data.flights(), data.weather())
 
 
+def filtered_weather_impact(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = HOLIDAY_SEASON,
+    airport: str | None = HUB,
+    late_minutes: float = 30,
+) -> DataFrame:
+    """One airport's daily weather beside its share of long delays."""
+    data = Dataset(spark, data_dir)
+    return weather.weather_impact(data.flights(), data.weather(), period, airport, late_minutes)
+
+
 def weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of daily delay and weather measures."""
     data = Dataset(spark, data_dir)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -15,6 +13,6 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "offblock", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session() -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts are left to the cluster."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    return SparkSession.builder.appName("offblock").config(map=SETTINGS).getOrCreate()

@@ -9,6 +9,12 @@ from offblock.sources.feeds import Feed, read_feed
 from offblock.sources.files import Location
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    if not Location(spark, path).exists():
+        raise MissingInputError(f"There is no table at {path}.")
+    return spark.read.parquet(path)
+
+
 class Dataset:
     """The raw feeds, partner files, warehouse history and prediction requests in one folder."""
 
@@ -20,9 +26,7 @@ class Dataset:
         return (self.folder / f"{name}.parquet").path
 
     def table(self, name: str) -> DataFrame:
-        if not Location(self.spark, self.path(name)).exists():
-            raise MissingInputError(f"No table {name} in {self.folder}.")
-        return self.spark.read.parquet(self.path(name))
+        return read_parquet(self.spark, self.path(name))
 
     def feed(self, feed: Feed) -> DataFrame:
         return read_feed(self.spark, feed, self.path(feed.table_name))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -18,12 +20,21 @@ from offblock.sources.files import Location
 
 log = logging.getLogger(__name__)
 
-# RFC 4180 with nothing trimmed. A fixed line separator keeps carriage returns inside values.
-_CSV_DIALECT = {
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
+# "drop" leaves a missing identifier null, so its row is dropped or matches nothing. "literal"
+# spells it out as pandas does, for reconciling with figures from tools that kept such rows.
+NullKeys = Literal["drop", "literal"]
+_PLACEHOLDER = "nan"
+_IDENTIFIERS = ("airline", "tail_number", "dep_airport", "arr_airport", "airport_id")
+
+# RFC 4180, with nothing trimmed.
+_CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A CSV file beyond this size is worth reading in several tasks.
+LARGE_FILE_BYTES = 128 * 2**20
+# What orders the rows of a file scan, whose tasks do not read files and splits in their order.
+PLACE_IN_FILE = {
+    "_file": "_metadata.file_path",
+    "_split": "_metadata.file_block_start",
+    "_row": "monotonically_increasing_id()",
 }
 
 
@@ -73,10 +84,14 @@ class Feed:
         fields = (replace(f, headers=tuple(headers.get(f.name, f.headers))) for f in self.fields)
         return replace(self, fields=tuple(fields))
 
-    def read_labels(self, rows: DataFrame) -> DataFrame:
+    def read_labels(self, rows: DataFrame, null_keys: NullKeys = "drop") -> DataFrame:
         """Read texts, codes and days. Numbers stay text, which is how repeats are compared."""
-        fields = [field for field in self.fields if field.reader in (as_code, as_day)]
-        return _apply_readers(map_columns(rows, self.field_names, text_of), fields)
+        if null_keys not in get_args(NullKeys):
+            raise ValueError(f"null_keys must be one of {get_args(NullKeys)}, not {null_keys!r}.")
+        texts = map_columns(rows, self.field_names, text_of)
+        if null_keys == "literal":
+            texts = texts.fillna(_PLACEHOLDER, [n for n in _IDENTIFIERS if n in self.field_names])
+        return _apply_readers(texts, [f for f in self.fields if f.reader in (as_code, as_day)])
 
     def read_numbers(self, rows: DataFrame) -> DataFrame:
         """Read the numbers that ``read_labels`` left as text."""
@@ -161,7 +176,9 @@ AIRPORTS = Feed(
         Field("name", as_text, "airport_name", ("AIRPORT", "name", "airport_name")),
         Field("city", as_text, "city", ("CITY", "city", "metro_area")),
         Field("state", as_text, "state", ("STATE", "state", "region", "province")),
-        Field("country", as_text, "country", ("COUNTRY", "country", "country_name", "COUNTRY_NAME")),
+        Field(
+            "country", as_text, "country", ("COUNTRY", "country", "country_name", "COUNTRY_NAME")
+        ),
         Field("latitude", as_number, "latitude", ("LATITUDE", "lat", "latitude")),
         Field("longitude", as_number, "longitude", ("LONGITUDE", "lon", "lng", "longitude")),
     ),
@@ -176,9 +193,9 @@ def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     without a ``line_no`` column is numbered by file name and position in the file.
     """
     delivery = open_delivery(spark, feed, path)
-    if "line_no" not in delivery.columns:
-        delivery = number_in_file_order(delivery)
-    return standardize(delivery, feed)
+    if "line_no" in delivery.columns:
+        return derive(standardize(delivery, feed), line_no="bigint(line_no)")
+    return number_lines(standardize(derive(delivery, **PLACE_IN_FILE), feed, keep=PLACE_IN_FILE))
 
 
 def open_delivery(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
@@ -195,17 +212,21 @@ def open_delivery(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     return delivery
 
 
-def standardize(delivery: DataFrame, feed: Feed) -> DataFrame:
+def standardize(delivery: DataFrame, feed: Feed, keep: Iterable[str] = ("line_no",)) -> DataFrame:
     """Rename a batch or stream of raw rows to the feed's standard names; absent fields are null."""
     sources = _find_sources(delivery.columns, feed)
     absent = [name for name, source in sources.items() if source is None]
     if absent:
         log.warning("The %s feed has no column for: %s", feed.name, ", ".join(absent))
-    fields = [
-        f"string({'NULL' if source is None else _quoted(source)}) AS {name}"
-        for name, source in sources.items()
-    ]
-    return delivery.selectExpr("bigint(line_no) AS line_no", *fields)
+    columns = delivery.columns
+    positions = _positional_names(columns)
+
+    def pick(source: str | None) -> str:
+        return "NULL" if source is None else positions[columns.index(source)]
+
+    kept = (f"{pick(name)} AS {name}" for name in keep)
+    fields = (f"string({pick(source)}) AS {name}" for name, source in sources.items())
+    return delivery.toDF(*positions).selectExpr(*kept, *fields)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -213,8 +234,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_CSV_DIALECT).csv(path, header=True, quoteAll=True)
 
 
-def _quoted(column: str) -> str:
-    return "`" + column.replace("`", "``") + "`"
+def _positional_names(columns: Sequence[str]) -> list[str]:
+    return [f"_c{position}" for position in range(len(columns))]
 
 
 def _find_sources(columns: Sequence[str], feed: Feed) -> dict[str, str | None]:
@@ -233,17 +254,30 @@ def _find_sources(columns: Sequence[str], feed: Feed) -> dict[str, str | None]:
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every column as a string: types come from the reading rules, never from inference."""
-    options = {**_CSV_DIALECT, "multiLine": "true"}
-    header = spark.read.options(**options).csv(path, header=True).columns
-    schema = StructType([StructField(name, StringType()) for name in header])
-    return spark.read.options(**options).csv(path, schema, header=True, enforceSchema=False)
-
-
-def number_in_file_order(delivery: DataFrame) -> DataFrame:
-    """Add ``line_no`` to a file scan, whose tasks do not read files and splits in their order."""
-    place = {
-        "_file": "_metadata.file_path",
-        "_split": "_metadata.file_block_start",
-        "_row": "monotonically_increasing_id()",
-    }
-    return number_rows(derive(delivery, **place), list(place), "line_no").drop(*place)
+    lines = spark.read.text(path)
+    first_line = lines.where("value != ''").first()
+    header = next(csv.reader([first_line.value])) if first_line else []
+    # Spark takes names that differ only in case for one column. Such files are read by position.
+    by_position = len({name.lower() for name in header}) < len(header) or "" in header
+    names = _positional_names(header) if by_position else header
+    rows = spark.read.options(**_CSV_DIALECT).csv(
+        path,
+        StructType([StructField(name, StringType()) for name in names]),
+        header=True,
+        enforceSchema=by_position,
+        multiLine=not _should_split(lines),
+    )
+    return rows.toDF(*header) if by_position else rows
+
+
+def _should_split(lines: DataFrame) -> bool:
+    """Whether a file is large and, as no line leaves a quote open, no value spans lines."""
+    if lines.where(f"_metadata.file_size > {LARGE_FILE_BYTES}").isEmpty():
+        return False
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return lines.where(f"({quotes}) % 2 = 1").isEmpty()
+
+
+def number_lines(rows: DataFrame) -> DataFrame:
+    """Replace the ``PLACE_IN_FILE`` columns by ``line_no``."""
+    return number_rows(rows, list(PLACE_IN_FILE), "line_no").drop(*PLACE_IN_FILE)

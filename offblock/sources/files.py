@@ -5,15 +5,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-
-class DataFile(NamedTuple):
-    path: str
-    size: int
-    modified: int
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
 @dataclass(frozen=True)
@@ -30,7 +25,7 @@ class Location:
         return self.path
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, _HADOOP_PATH)(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -43,7 +38,15 @@ class Location:
         entries = system.listStatus(path) if system.exists(path) else []
         return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
-    def data_files(self) -> Iterator[DataFile]:
+    def holds_only(self, pattern: str) -> bool:
+        """Whether this folder, if it exists, has no entries but those matching a glob pattern."""
+        system, path = self._resolve()
+        if not system.exists(path):
+            return True
+        _, entries = (self / pattern)._resolve()
+        return len(system.globStatus(entries)) == len(system.listStatus(path))
+
+    def data_files(self) -> Iterator[Location]:
         """The files at or below this location that Spark would read."""
         system, path = self._resolve()
         for entry in system.listStatus(path):
@@ -53,7 +56,7 @@ class Location:
             if entry.isDirectory():
                 yield from (self / name).data_files()
             else:
-                yield DataFile(str(entry.getPath()), entry.getLen(), entry.getModificationTime())
+                yield self / name
 
     def read_text(self) -> str | None:
         """The content of a small marker file, or None if there is none."""

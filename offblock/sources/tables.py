@@ -9,12 +9,14 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.errors import MissingInputError, require_columns
+from offblock.errors import MissingInputError, OffblockError, UnusableDataError, require_columns
 from offblock.sources.files import Location
 from offblock.sources.scratch import scratch_folder
 
 _WRITTEN = "_SUCCESS"
 _SETTLED = "_SETTLED"
+# What Spark puts into a table folder: markers, checksums, data files and partition folders.
+_TABLE_FILES = "{_*,.*,part-*.parquet,[a-z]*=*}"
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ class Table:
         return rows.where(f"{self.partition_by} IN ({values})" if partitions else "false")
 
     def with_changes(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """``stored`` with each row of ``changes`` added, or put in place of the row with its key."""
+        """``stored`` with each row of ``changes`` added, or in place of the row with its key."""
         changes = self.conform(changes)
         unchanged = stored.join(changes.select(*self.key), list(self.key), "left_anti")
         return self.conform(unchanged).unionByName(changes)
@@ -81,7 +83,8 @@ class Store:
 
     def has(self, table: Table) -> bool:
         """Whether the table was written. The bare folder of an aborted write does not count."""
-        return self._has_files(table) or (self.location(table) / _WRITTEN).exists()
+        is_marked = (self.location(table) / _WRITTEN).exists()
+        return is_marked or self._has_files(table) or bool(self._unsettled_rewrites(table))
 
     def require(self, table: Table) -> None:
         if not self.has(table):
@@ -89,19 +92,23 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows in the declared schema; fails on a missing table or required column."""
+        if self._unsettled_rewrites(table):
+            raise UnusableDataError(f"{table.name} has an unfinished update; let that job finish.")
         if self._has_files(table):
             return table.conform(self.spark.read.parquet(self.location(table).path))
         self.require(table)
         return table.empty(self.spark)
 
     def write(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table's content."""
+        """Replace the table's content. A folder that holds anything else is left alone."""
+        if not self.location(table).holds_only(_TABLE_FILES):
+            raise OffblockError(f"{self.location(table)} holds files that are not a table's.")
         for rewrite in self._unsettled_rewrites(table):
             (rewrite / _SETTLED).write_text("superseded")
         self._save(table, rows, "static")
 
     def create_if_absent(self, table: Table) -> None:
-        if not self.has(table) and not self._unsettled_rewrites(table):
+        if not self.has(table):
             self.write(table, table.empty(self.spark))
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:

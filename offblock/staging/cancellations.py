@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from offblock.functions.fields import as_number, is_nonzero_number, is_true_word
 from offblock.operators.frames import aggregate, derive, named
 from offblock.operators.repeats import first_per_key
-from offblock.sources.feeds import CANCELLATIONS
+from offblock.sources.feeds import CANCELLATIONS, NullKeys
 from offblock.sources.scratch import materialize
 from offblock.sources.tables import Store
 from offblock.staging.cleaning import MergedFeed, RowLoss
@@ -31,10 +31,12 @@ class FlagReport:
     matched_flights: int
 
 
-def merge_notices(feed: DataFrame, within: Sequence[str] = ()) -> MergedFeed:
+def merge_notices(
+    feed: DataFrame, within: Sequence[str] = (), null_keys: NullKeys = "drop"
+) -> MergedFeed:
     """The first notice on each key, per group of ``within``. Its flags are still text."""
-    groups = first_per_key(CANCELLATIONS.read_labels(feed), [*within, *NOTICE_KEY], "line_no")
-    return MergedFeed(CANCELLATIONS, groups)
+    notices = CANCELLATIONS.read_labels(feed, null_keys)
+    return MergedFeed(CANCELLATIONS, first_per_key(notices, [*within, *NOTICE_KEY], "line_no"))
 
 
 def read_flags(notices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -68,10 +70,13 @@ def flag_flights(flights: DataFrame, notices: DataFrame) -> DataFrame:
     return matched.fillna(False, [*FLAGS, "has_notice"])
 
 
-def ingest_cancellations(feed: DataFrame, staging: Store) -> FlagReport:
+def ingest_cancellations(
+    feed: DataFrame, staging: Store, null_keys: NullKeys = "drop"
+) -> FlagReport:
     """Replace the flagged staging table from the staged flights and the notices in ``feed``."""
     flights = staging.read(STG_FLIGHTS)
-    notices, loss = merge_notices(feed).write_with(lambda rows: materialize(rows, "notices"))
+    merged = merge_notices(feed, null_keys=null_keys)
+    notices, loss = merged.write_with(lambda rows: materialize(rows, "notices"))
     matches = Observation()
     counts = named({"total_flights": "count(*)", "matched_flights": "count_if(has_notice)"})
     flagged = flag_flights(flights, read_flags(notices)).observe(matches, *counts)

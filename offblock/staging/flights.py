@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame
 
 from offblock.functions.delays import early_as_zero, hour_of
 from offblock.operators.frames import aggregate, derive
-from offblock.sources.feeds import FLIGHTS
+from offblock.sources.feeds import FLIGHTS, NullKeys
 from offblock.sources.tables import Store
 from offblock.staging.cleaning import MergedFeed, RowLoss
 from offblock.staging.schema import DELAYS, STG_FLIGHTS
 
 
-def merge_resent_flights(feed: DataFrame) -> MergedFeed:
+def merge_resent_flights(feed: DataFrame, null_keys: NullKeys = "drop") -> MergedFeed:
     """One typed row per set of resent rows, with the lowest ``line_no`` of the set.
 
     Rows are compared before their numbers are read: a leg reported as 3 and again as 5 minutes
     early is a correction, not a copy, although both delays become 0.
     """
-    groups = aggregate(
-        FLIGHTS.read_labels(feed), FLIGHTS.field_names, line_no="min(line_no)", num_rows="count(*)"
-    )
+    rows = FLIGHTS.read_labels(feed, null_keys)
+    groups = aggregate(rows, FLIGHTS.field_names, line_no="min(line_no)", num_rows="count(*)")
     return MergedFeed(FLIGHTS, read_times(groups))
 
 
@@ -40,10 +39,11 @@ def distinct_flight_keys(feed: DataFrame, *more_fields: str) -> DataFrame:
 
     Resent rows cannot add a combination, so this reads only those columns of the feed.
     """
-    groups = aggregate(FLIGHTS.read_labels(feed), [*FLIGHTS.keys, *more_fields], num_rows="count(*)")
+    fields = [*FLIGHTS.keys, *more_fields]
+    groups = aggregate(FLIGHTS.read_labels(feed), fields, num_rows="count(*)")
     return MergedFeed(FLIGHTS, groups).kept().drop("num_rows")
 
 
-def ingest_flights(feed: DataFrame, staging: Store) -> RowLoss:
+def ingest_flights(feed: DataFrame, staging: Store, null_keys: NullKeys = "drop") -> RowLoss:
     """Replace the flights staging table with the cleaned feed, in one scan and one shuffle."""
-    return merge_resent_flights(feed).write(staging, STG_FLIGHTS)
+    return merge_resent_flights(feed, null_keys).write(staging, STG_FLIGHTS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from offblock.functions.measures import snap_to_zero
 from offblock.operators.frames import aggregate, map_columns
-from offblock.sources.feeds import WEATHER
+from offblock.sources.feeds import WEATHER, NullKeys
 from offblock.sources.tables import Store
 from offblock.staging.cleaning import MergedFeed, RowLoss
 from offblock.staging.schema import MEASURES, STG_WEATHER
@@ -17,9 +17,9 @@ ACCUMULATING = ("prcp", "snow")
 _DECIMAL_LIMIT = 1e9
 
 
-def merge_readings(feed: DataFrame) -> MergedFeed:
+def merge_readings(feed: DataFrame, null_keys: NullKeys = "drop") -> MergedFeed:
     """One row per airport and day from a batch or stream of readings; resent ones count again."""
-    readings = WEATHER.read_numbers(WEATHER.read_labels(feed))
+    readings = WEATHER.read_numbers(WEATHER.read_labels(feed, null_keys))
     measures = {measure: _daily_value(measure) for measure in MEASURES}
     days = aggregate(readings, WEATHER.keys, num_rows="count(*)", **measures)
     return MergedFeed(WEATHER, map_columns(days, MEASURES, snap_to_zero))
@@ -45,6 +45,6 @@ def daily_weather(feed: DataFrame) -> DataFrame:
     return days.selectExpr(*WEATHER.keys, "num_rows AS num_readings", *MEASURES)
 
 
-def ingest_weather(feed: DataFrame, staging: Store) -> RowLoss:
+def ingest_weather(feed: DataFrame, staging: Store, null_keys: NullKeys = "drop") -> RowLoss:
     """Replace the weather staging table."""
-    return merge_readings(feed).write(staging, STG_WEATHER)
+    return merge_readings(feed, null_keys).write(staging, STG_WEATHER)

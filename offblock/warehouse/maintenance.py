@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from offblock.functions.dates import to_date_id
+from offblock.functions.dates import from_date_id, to_date_id
 from offblock.operators.frames import derive
 from offblock.operators.numbering import number_rows
 from offblock.operators.repeats import last_per_key
@@ -20,7 +20,14 @@ from offblock.staging.enrichment import with_day_and_lateness
 from offblock.staging.schema import STG_FLIGHTS_FLAGGED
 from offblock.warehouse import dimensions, facts
 from offblock.warehouse.constraints import Checked
-from offblock.warehouse.schema import DIM_WEATHER, FACT_FLIGHTS, UNMERGED_FLIGHTS, UNMERGED_WEATHER
+from offblock.warehouse.schema import (
+    DIM_AIRLINE,
+    DIM_DATE,
+    DIM_WEATHER,
+    FACT_FLIGHTS,
+    UNMERGED_FLIGHTS,
+    UNMERGED_WEATHER,
+)
 
 _NOTICE_KEY = ["flight_date_id", "airline_id", "dep_airport_id", "tail_number"]
 # What identifies a leg across deliveries: an aircraft leaves an airport once per slot.
@@ -28,11 +35,20 @@ MERGE_KEY = [*_NOTICE_KEY, "dep_time_label"]
 
 
 def merge_flights(flights: DataFrame, dim_airport: DataFrame, warehouse: Store) -> DataFrame:
-    """Merge staged flights into the fact table, quarantining those that cannot be merged."""
+    """Merge staged flights into the fact table, quarantining those that cannot be merged.
+
+    New days and airlines join their dimensions first, so no fact ever refers to a missing row.
+    """
     stored = warehouse.read_for_update(FACT_FLIGHTS)
     incoming = check_incoming_flights(flights, dim_airport)
     warehouse.write(UNMERGED_FLIGHTS, incoming.rejected())
-    return _apply(warehouse, FACT_FLIGHTS, stored, flight_changes(stored, incoming.accepted()))
+    changes = flight_changes(stored, incoming.accepted())
+    _extend_calendar(warehouse, changes, "flight_date_id")
+    if warehouse.has(DIM_AIRLINE):
+        airlines = dimensions.airline_dimension(changes.selectExpr("airline_id AS airline"))
+        warehouse.upsert(DIM_AIRLINE, airlines)
+    warehouse.upsert(FACT_FLIGHTS, changes, stored)
+    return changes
 
 
 def check_incoming_flights(flights: DataFrame, dim_airport: DataFrame) -> Checked:
@@ -46,6 +62,7 @@ def flight_changes(stored: DataFrame, accepted: DataFrame) -> DataFrame:
 
     Per merge key the last delivery wins. It corrects the delays of every stored flight with that
     key, or else becomes a new flight with the next free id and, until relinked, no weather.
+    The result no longer reads ``stored``, so it stays valid while that table is rewritten.
     """
     winners = materialize(last_per_key(facts.to_facts(accepted), MERGE_KEY, "line_no"), "winners")
     corrected = [*facts.ROUNDED_FROM, "is_delayed_15"]
@@ -70,6 +87,7 @@ def upsert_weather(weather: DataFrame, dim_airport: DataFrame, warehouse: Store)
     inserted = dimensions.with_weather_ids(
         members.join(stored, key, "left_anti"), _next_id(stored, "weather_id")
     )
+    _extend_calendar(warehouse, members, "date_id")
     return _apply(warehouse, DIM_WEATHER, stored, _label_changes(DIM_WEATHER, updated, inserted))
 
 
@@ -87,8 +105,9 @@ def relink_weather(dim_weather: DataFrame, warehouse: Store) -> DataFrame:
 def apply_late_notices(notices: DataFrame, warehouse: Store) -> DataFrame:
     """Give stored flights the flags of clean notices; keeps the old ones as ``was_<flag>``."""
     stored = warehouse.read_for_update(FACT_FLIGHTS)
+    columns = (*_NOTICE_KEY, "cancelled", "diverted")
     flags = derive(notices, date_id=to_date_id("flight_date")).selectExpr(
-        *(f"{facts.COPIED_FROM[name]} AS {name}" for name in (*_NOTICE_KEY, "cancelled", "diverted"))
+        *(f"{facts.COPIED_FROM[name]} AS {name}" for name in columns)
     )
     changes = (
         FACT_FLIGHTS.in_partitions(stored, FACT_FLIGHTS.partitions_of(flags))
@@ -99,6 +118,14 @@ def apply_late_notices(notices: DataFrame, warehouse: Store) -> DataFrame:
     return _apply(warehouse, FACT_FLIGHTS, stored, changes)
 
 
+def _extend_calendar(warehouse: Store, rows: DataFrame, date_id: str) -> None:
+    """Make the calendar, if the warehouse has one, span the days that ``rows`` will refer to."""
+    if warehouse.has(DIM_DATE):
+        stored = warehouse.read_for_update(DIM_DATE)
+        days = stored.select("full_date").union(rows.selectExpr(from_date_id(date_id)))
+        warehouse.upsert(DIM_DATE, dimensions.date_dimension(days.toDF("flight_date")), stored)
+
+
 def _next_id(stored: DataFrame, column: str) -> int:
     return stored.selectExpr(f"coalesce(max({column}), 0) + 1").first()[0]
 

@@ -160,14 +160,17 @@ def refreshed_delay_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         incoming = maintenance.check_incoming_flights(flights, known_airports(data))
         return maintenance.flight_changes(history, incoming.accepted())
 
-    changes, _ = run_together(spark, merge_changes, lambda: marts.build_history_mart(history, store))
+    changes, _ = run_together(
+        spark, merge_changes, lambda: marts.build_history_mart(history, store)
+    )
     marts.refresh_history_mart(FACT_FLIGHTS.with_changes(history, changes), changes, store)
     return store.read(marts.HISTORY_DELAY_MART)
 
 
 def known_airports(data: Dataset) -> DataFrame:
     """The airport dimension of the dataset's master feed, in scratch space."""
-    return materialize(dimensions.airport_dimension(clean_airports(data.feed(AIRPORTS))), "airports")
+    airports = clean_airports(data.feed(AIRPORTS))
+    return materialize(dimensions.airport_dimension(airports), "airports")
 
 
 def feed_weather(data: Dataset) -> DataFrame:

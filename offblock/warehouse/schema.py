@@ -75,6 +75,18 @@ FACT_FLIGHTS = Table(
 )
 STAR_TABLES = (DIM_DATE, DIM_AIRPORT, DIM_AIRLINE, DIM_WEATHER, FACT_FLIGHTS)
 
+# The columns that are never null.
+REQUIRED_FACT_COLUMNS = (
+    "flight_id",
+    "flight_date_id",
+    "dep_airport_id",
+    "airline_id",
+    "cancelled",
+    "diverted",
+    "is_delayed_15",
+)
+REQUIRED_WEATHER_COLUMNS = ("weather_id", *DIM_WEATHER.key)
+
 
 def _rejects(name: str, staged: Table) -> Table:
     """A staged row once for each of its columns that breaks a constraint."""

@@ -127,13 +127,14 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Equal columns, types and rows in any order; doubles may differ by ``tolerance``."""
     assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
+    assert _types(actual) == _types(expected), (actual.schema, expected.schema)
     assert len(actual) == len(expected), (len(actual), len(expected))
     for name, got, wanted in zip(actual.column_names, _sorted(actual), _sorted(expected)):
         if pa.types.is_floating(got.type):
             assert got.is_null().equals(wanted.is_null()), name
             np.testing.assert_allclose(got, wanted, rtol=tolerance, atol=tolerance, err_msg=name)
         else:
+            got = got.cast(wanted.type)
             assert got.equals(wanted), (name, next(p for p in zip(got, wanted) if p[0] != p[1]))
 
 
@@ -142,6 +143,10 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.toArrow(), expected.toArrow())
 
 
+def _types(table: pa.Table) -> list:
+    return [[kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types]
+
+
 def _sorted(table: pa.Table) -> list[pa.ChunkedArray]:
     plain = [column for column in table.columns if not pa.types.is_nested(column.type)]
     exact = [column for column in plain if not pa.types.is_floating(column.type)]
