@@ -1,7 +1,10 @@
-"""The reports and streams that the command line offers by name."""
+"""The reports, streams and ready-made queries that the command line offers by name."""
 
 from __future__ import annotations
 
+import inspect
+from importlib import import_module
+
 from offblock.anomalies import baseline, context
 from offblock.model import airport_models, backtest, training
 from offblock.quality import warehouse as audits
@@ -53,3 +56,18 @@ STREAMS = {
     "weather": (maintain_daily_weather, WEATHER.table_schema),
     "anomalies": (maintain_verdicts, FACT_FLIGHTS.schema),
 }
+
+
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    return "data_dir" in signature.parameters and signature.return_annotation == "DataFrame"
+
+
+_PACKAGES = "staging partners warehouse plans quality reports anomalies model streaming".split()
+QUERIES = {
+    f"{package}.{name}": query
+    for package in _PACKAGES
+    for name, query in inspect.getmembers(import_module(f"offblock.{package}.queries"), _is_query)
+}

@@ -9,10 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.anomalies.spikes import SpikeRule, anomaly_days
-from offblock.cli.catalog import REPORT_INPUTS, REPORTS, STREAMS
+from offblock.cli.catalog import QUERIES, REPORT_INPUTS, REPORTS, STREAMS
 from offblock.errors import OffblockError
 from offblock.functions.delays import LATE_MINUTES
 from offblock.model import scoring, training
+from offblock.model.delay_model import DelayModel
 from offblock.model.split import SEED, VALIDATION_SHARE
 from offblock.partners import imports
 from offblock.partners.delivery import PARTNER_FEEDS
@@ -303,6 +304,23 @@ def quality_gate(
     return result.passed
 
 
+@command
+def predict(
+    spark: SparkSession,
+    model: Store,
+    airport: str,
+    airline: str,
+    slot: str,
+    tavg: float,
+    prcp: float,
+    wspd: float,
+    departures: int = 1,
+) -> None:
+    """Print the chance that one flight leaves 15 or more minutes late."""
+    inputs = (airport, airline, slot, tavg, prcp, wspd, departures)
+    print(f"{scoring.predict_delay(spark, DelayModel.load(model), *inputs):.1%}")
+
+
 @command
 def score_requests(spark: SparkSession, source: str, model: Store, output: Store) -> None:
     """Answer a Parquet table of prediction requests with the saved model."""
@@ -358,6 +376,21 @@ def stream_requests(
     await_all(serve_requests(requests, model, Sink(output, interval)))
 
 
+@command
+def list_queries(spark: SparkSession) -> None:
+    """Describe the ready-made queries that run on a dataset folder."""
+    for name, run in QUERIES.items():
+        print(f"{name}: {run.__doc__}")
+
+
+@command
+def query(
+    spark: SparkSession, name: str, data: str, save: str | None = None, save_format: str = "parquet"
+) -> None:
+    """Run a ready-made query on a dataset folder, keeping nothing but its result."""
+    _show(QUERIES[name](spark, data), save, save_format)
+
+
 def _with_headers(feed: feeds.Feed, headers: Headers | None) -> feeds.Feed:
     return feed.with_headers((headers or {}).get(feed.name, {}))
 

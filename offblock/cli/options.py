@@ -7,7 +7,7 @@ from datetime import date
 from pathlib import Path
 from typing import Any, get_args
 
-from offblock.cli.catalog import REPORTS, STREAMS
+from offblock.cli.catalog import QUERIES, REPORTS, STREAMS
 from offblock.plans.rebuild import STAGE_NAMES
 from offblock.sources.feeds import NullKeys
 
@@ -45,8 +45,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "report": {"help": "one of: %(choices)s", "choices": REPORTS, "metavar": "NAME"},
     "start": {"help": "first day, YYYY-MM-DD; default: no limit", "type": date.fromisoformat},
     "end": {"help": "last day, YYYY-MM-DD; default: no limit", "type": date.fromisoformat},
-    "airport": {"help": "only departures from this airport"},
-    "airline": {"help": "only this airline"},
+    "airport": {"help": "the departure airport"},
+    "airline": {"help": "the airline"},
     "late_minutes": {"help": "delay from which a flight counts as late", "type": float},
     "sort_by": {"help": "dep_delay, delay_rate or cxl_rate"},
     "save": {"help": "write all rows to this new folder instead of showing the first ones"},
@@ -59,6 +59,13 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "validation_share": {"help": "share of the flights to hold back", "type": float},
     "seed": {"help": "seed of the random draws", "type": int},
     "limit": {"help": "use a random draw of at most this many flights", "type": int},
+    "slot": {"help": "the departure slot, such as Morning"},
+    "tavg": {"help": "mean temperature in degrees Celsius", "type": float},
+    "prcp": {"help": "precipitation in millimetres", "type": float},
+    "wspd": {"help": "wind speed in km/h", "type": float},
+    "departures": {"help": "departures from the airport in the same slot", "type": int},
+    "name": {"help": "a query from list-queries", "choices": QUERIES, "metavar": "NAME"},
+    "data": {"help": "folder with the input tables as <name>.parquet", "metavar": "DIR"},
     "table": {"help": "the table to keep current", "choices": STREAMS},
     "interval": {"help": "keep running at this pace, like '1 minute'; default: catch up and stop"},
     "files_per_batch": {"help": "most files in one batch", "type": int},

@@ -1,6 +1,6 @@
 """Built-in Spark expressions: how fields are read, calendar keys and exact measures.
 
 The helpers take and return Spark SQL text. The plans equal those of the Column API, but a wide
-projection costs one call into the JVM per column instead of several hundred. Values from users
-enter this text only as numbers or through ``logic.string_literal``.
+projection costs one call into the JVM per column instead of several hundred. Text from users
+never enters these expressions: it is bound as a literal or joined as data.
 """

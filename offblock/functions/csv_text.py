@@ -9,20 +9,20 @@ from __future__ import annotations
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_CONTENT = r'"?((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
 
 
 def split_fields(line: str) -> str:
-    """The line's fields, still quoted, or null if its quoting is bad.
+    """The line's fields without their enclosing quotes, or null if its quoting is bad.
 
     A field either holds no double quote or is wholly enclosed in them, with inner ones doubled.
     """
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{_LINE}' THEN regexp_extract_all({line} || ',', r'({_FIELD}),', 1)
+        WHEN {line} RLIKE r'{_LINE}' THEN regexp_extract_all({line} || ',', r'{_CONTENT}', 1)
     END"""
 
 
 def unquote(field: str) -> str:
-    """The value of one of ``split_fields``' fields."""
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+    """The value of one of ``split_fields``' fields, whose inner quotes are still doubled."""
+    return f"""replace({field}, '""', '"')"""

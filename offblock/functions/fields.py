@@ -32,8 +32,8 @@ def trimmed(field: str) -> str:
     """The field without Unicode white space at either end."""
     # Trimming a custom character set allocates per character. Most fields start and end with
     # visible ASCII, and a few byte comparisons let those skip it.
-    last = f"substring({field}, -1)"
-    is_bare = f"{field} >= '!' AND {field} < '~' AND {last} >= '!' AND {last} <= '~'"
+    last = f"substring(binary({field}), -1)"
+    is_bare = f"{field} >= '!' AND {field} < '~' AND {last} >= X'21' AND {last} <= X'7E'"
     return f"if({is_bare}, {field}, btrim({field}, '{WHITE_SPACE}'))"
 
 
@@ -57,8 +57,9 @@ def as_code(text: str) -> str:
 
 def as_number(text: str) -> str:
     """A finite decimal or scientific number. A bare cast would also accept ``5d`` or ``inf``."""
-    number = f"if({text} RLIKE r'{_NUMBER}', double({text}), NULL)"
-    return f"nullif(nullif({number}, double('inf')), double('-inf'))"
+    # Most minutes of delay by cause are a plain 0, which needs neither pattern nor parser.
+    number = f"if({text} = '0', 0D, if({text} RLIKE r'{_NUMBER}', double({text}), NULL))"
+    return f"if({number} > double('-inf') AND {number} < double('inf'), {number}, NULL)"
 
 
 def as_day(text: str) -> str:

@@ -28,8 +28,3 @@ def records(items: Iterable[Record]) -> str:
     """An array with one struct per item, where an item maps field names to expressions."""
     structs = (", ".join(f"{value} AS {name}" for name, value in item.items()) for item in items)
     return "array(" + ", ".join(f"struct({fields})" for fields in structs) + ")"
-
-
-def string_literal(value: str) -> str:
-    """Any text as a SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("{", "\\{") + "'"

@@ -8,14 +8,13 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from offblock.concurrency import run_together
 from offblock.functions.logic import records
 from offblock.model.features import CATEGORICAL, FEATURES, NUMERIC
-from offblock.operators.frames import aggregate, collect_bounded, derive, local_frame
+from offblock.operators.frames import aggregate, collect_bounded, derive, lookup_frame
 
-# Like any linear model's weights, the categories are held in memory and broadcast.
+# Like any linear model's weights, the categories are held in memory.
 MAX_CATEGORIES = 1_000_000
 
 
@@ -61,22 +60,18 @@ class Encoding:
         For a measure it is the scaled value. For a categorical feature it is the number that
         ``category_values`` gives the row's category, or null if training never saw it.
         """
-        known = local_frame(
-            rows.sparkSession,
-            ((f"{c.feature}={c.value}", x) for c, x in zip(self.categories, category_values)),
-            "category string, x double",
-        )
-        # The same relation serves all the joins, so it is broadcast only once.
-        known = F.broadcast(known)
+        valued, kinds = list(zip(self.categories, category_values)), dict(rows.dtypes)
+        for name in CATEGORICAL:
+            values = ((c.value, x) for c, x in valued if c.feature == name)
+            known = lookup_frame(rows.sparkSession, values, "value string, x double").selectExpr(
+                f"CAST(value AS {kinds[name]}) AS {name}", f"x AS x_{name}"
+            )
+            rows = rows.join(known, name, "left")
         scaled = {
             f"x_{name}": f"({name} - {center!r}D) / {scale!r}D"
             for name, (center, scale) in self.scalings.items()
         }
-        keys = {f"_{name}": f"'{name}=' || string({name})" for name in CATEGORICAL}
-        rows = derive(rows, **scaled, **keys)
-        for name, key in zip(CATEGORICAL, keys):
-            rows = rows.join(known.toDF(key, f"x_{name}"), key, "left")
-        return rows.drop(*keys)
+        return derive(rows, **scaled)
 
     def explain(self, rows: DataFrame, row_id: str) -> DataFrame:
         """One row per input with its ``encoded`` value; an unseen category has none."""

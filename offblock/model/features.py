@@ -21,7 +21,7 @@ CATEGORICAL = (*ROUTE, "month", "day_of_week", "is_weekend")
 NUMERIC = (*WEATHER_MEASURES, "slot_departures")
 FEATURES = (*CATEGORICAL, *NUMERIC)
 
-_SLOT = ["flight_date_id", "dep_airport_id", "dep_time_label"]
+SLOT = ["flight_date_id", "dep_airport_id", "dep_time_label"]
 
 
 def complete_flights(flights: DataFrame, weather: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def complete_flights(flights: DataFrame, weather: DataFrame) -> DataFrame:
 
 def training_features(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """One row of ``FEATURES`` and ``label`` per complete flight of the warehouse."""
-    features = _with_calendar_and_congestion(complete_flights(flights, weather))
+    complete = complete_flights(flights, weather)
+    features = complete.join(departure_slots(complete), SLOT)
     return features.selectExpr("flight_id", "flight_date_id", *FEATURES, "label")
 
 
@@ -62,21 +63,24 @@ def staged_features(flights: DataFrame, weather: DataFrame) -> DataFrame:
         )
         .where(all_present([*ROUTE, *WEATHER_MEASURES]))
     )
-    return _with_calendar_and_congestion(complete)
+    return complete.join(departure_slots(complete), SLOT)
 
 
-def _with_calendar_and_congestion(flights: DataFrame) -> DataFrame:
-    """Slots are counted and joined back; a window would gather a hub's whole slot in one task."""
+def departure_slots(flights: DataFrame) -> DataFrame:
+    """The calendar and congestion features of each ``SLOT``, to be joined to its flights.
+
+    Counting with a window instead would gather a hub's whole slot in one task.
+    """
     day = from_date_id("flight_date_id")
     slots = aggregate(
         flights,
-        _SLOT,
+        SLOT,
         month=f"month({day})",
         day_of_week=day_of_week(day),
         is_weekend=is_weekend(day),
         slot_departures="count(*)",
     )
-    return flights.join(materialize(slots, "slots"), _SLOT)
+    return materialize(slots, "slots")
 
 
 def to_cells(features: DataFrame, by: Sequence[str] = FEATURES) -> DataFrame:

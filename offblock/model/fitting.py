@@ -2,7 +2,7 @@
 
 With a few hundred airports the model has few enough weights for Newton's method, which reaches
 the exact optimum in about six passes over the data, and so gives the same model on every run.
-MLlib's L-BFGS needs many times as many passes on these collinear indicators. It takes over when
+MLlib's L-BFGS needs over ten times as many on these collinear indicators. It takes over when
 there are so many categories that a Hessian no longer fits comfortably into a task.
 """
 

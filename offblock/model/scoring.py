@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from offblock.errors import UnusableDataError
 from offblock.functions.fields import as_code, trimmed
 from offblock.functions.logic import names_where, records
 from offblock.functions.measures import mean_of_total
 from offblock.model.delay_model import DelayModel
 from offblock.model.features import complete_flights, staged_features
-from offblock.operators.frames import aggregate, derive
+from offblock.operators.frames import aggregate, derive, local_frame
 from offblock.sources.tables import Store, Table
 from offblock.staging.schema import STG_FLIGHTS, STG_WEATHER
 from offblock.warehouse.schema import WEATHER_MEASURES
@@ -92,6 +93,25 @@ def answer_requests(requests: DataFrame, model: DelayModel) -> DataFrame:
     return ANSWERS.conform(answers)
 
 
+def predict_delay(
+    spark: SparkSession,
+    model: DelayModel,
+    airport: str,
+    airline: str,
+    slot: str,
+    tavg: float,
+    prcp: float,
+    wspd: float,
+    departures: int = 1,
+) -> float:
+    """The answer to a single request; fails, naming them, if inputs are missing."""
+    request = (0, None, airport, airline, slot, tavg, prcp, wspd, departures)
+    answer = answer_requests(local_frame(spark, [request], REQUESTS.schema), model).first()
+    if not answer.is_scored:
+        raise UnusableDataError(f"Missing inputs: {', '.join(answer.missing_fields)}")
+    return answer.probability
+
+
 def score_requests(requests: DataFrame, models: Store, output: Store) -> None:
     """Answer a batch of requests with the saved model and replace the answer table."""
     output.write(ANSWERS, answer_requests(distinct_requests(requests), DelayModel.load(models)))

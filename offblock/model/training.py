@@ -15,9 +15,11 @@ from offblock.model.features import (
     CATEGORICAL,
     FEATURES,
     NUMERIC,
+    SLOT,
+    complete_flights,
+    departure_slots,
     stored_cells,
     to_cells,
-    training_features,
 )
 from offblock.model.split import SEED, VALIDATION_SHARE, stratified_split
 from offblock.operators.frames import derive
@@ -68,12 +70,6 @@ class Training:
     flights: DataFrame
     cells: DataFrame
 
-    @classmethod
-    def on(cls, split: DataFrame) -> Training:
-        """Fit on the rows of a ``stratified_split`` that are not held back."""
-        cells = materialize(to_cells(split, [*FEATURES, "is_validation"]), "cells")
-        return cls(DelayModel.train(cells.where("NOT is_validation")), split, cells)
-
     def outcomes(self) -> DataFrame:
         """One row of ``metrics.count_outcomes`` over the validation flights."""
         return metrics.count_outcomes(self.model.score(self.cells.where("is_validation")))
@@ -116,10 +112,16 @@ def train(
     Congestion is counted before the draw. Counted after it, slots would look emptier in training
     than they do when the model is used.
     """
-    features = training_features(flights, weather)
-    if limit is not None:
-        features, _ = _draw_flights(features, limit, seed)
-    return Training.on(stratified_split(features, validation_share, seed))
+    complete = complete_flights(flights, weather)
+    used = complete if limit is None else _draw_flights(complete, limit, seed)
+    split, slots = run_together(
+        flights.sparkSession,
+        partial(stratified_split, used, validation_share, seed),
+        partial(departure_slots, complete),
+    )
+    features = split.join(slots, SLOT)
+    cells = materialize(to_cells(features, [*FEATURES, "is_validation"]), "cells")
+    return Training(DelayModel.train(cells.where("NOT is_validation")), features, cells)
 
 
 def save_with_metrics(training: Training, store: Store) -> None:
@@ -154,27 +156,29 @@ def quality_gate(
     flights: DataFrame, weather: DataFrame, limit: int = GATE_FLIGHTS, seed: int = SEED
 ) -> GateResult:
     """Train on a repeatable draw of at most ``limit`` flights, and log every missed floor."""
-    drawn, n_loaded = _draw_flights(flights, limit, seed)
-    features = training_features(drawn, weather)
-    result = GateResult(n_loaded, features.count(), *_gate_metrics(features, seed))
+    drawn = _draw_flights(flights, limit, seed)
+    n_complete = complete_flights(drawn, weather).count()
+    result = GateResult(drawn.count(), n_complete, *_gate_metrics(drawn, weather, seed))
     for miss in result.missed_floors:
         log.warning("The delay model fails its acceptance test: %s", miss)
     return result
 
 
-def _gate_metrics(features: DataFrame, seed: int) -> tuple[float | None, float | None]:
+def _gate_metrics(
+    flights: DataFrame, weather: DataFrame, seed: int
+) -> tuple[float | None, float | None]:
     try:
-        outcomes = Training.on(stratified_split(features, seed=seed)).outcomes()
+        outcomes = train(flights, weather, seed=seed).outcomes()
     except OneLabelError:
         return None, None
     accuracy = metrics.MORE_LIKELY_THAN_NOT.measures["accuracy"]
     return outcomes.selectExpr("roc_auc", f"if(roc_auc IS NULL, NULL, {accuracy})").first()
 
 
-def _draw_flights(flights: DataFrame, limit: int, seed: int) -> tuple[DataFrame, int]:
-    """At most ``limit`` flights and their number. A plain limit would take only the first days."""
+def _draw_flights(flights: DataFrame, limit: int, seed: int) -> DataFrame:
+    """At most ``limit`` flights. A plain limit would take only the first days."""
     total = flights.count()
     if total <= limit:
-        return flights, total
+        return flights
     drawn = draw(flights, "flight_id", f"{int(limit)}L", seed=seed, flag="is_drawn", num_rows=total)
-    return materialize(drawn.where("is_drawn").drop("is_drawn"), "drawn-flights"), limit
+    return materialize(drawn.where("is_drawn").drop("is_drawn"), "drawn-flights")

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from offblock.errors import UnusableDataError
 from offblock.functions.logic import Record, records
 
+MAX_BROADCAST_ROWS = 250_000
+
 
 def named(expressions: Mapping[str, str]) -> list[Column]:
     """The expressions as columns under their names."""
@@ -41,6 +43,15 @@ def filter_parsed(rows: DataFrame, condition: str) -> DataFrame:
     return derive(rows, _kept=f"explode(if({condition}, array(0), NULL))").drop("_kept")
 
 
+def pin(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep the null checks that Catalyst infers from a join above the parsing of its keys.
+
+    As with ``filter_parsed``, nothing is pushed below the generator that now yields ``columns``.
+    """
+    names = ", ".join(columns)
+    return rows.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
+
+
 def aggregate(rows: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
     """One row per group of ``by`` with the named aggregates."""
     return rows.groupBy(*by).agg(*named(measures))
@@ -75,6 +86,13 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
 
 
+def lookup_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A ``local_frame`` to join to: broadcast if it is small enough, otherwise shuffled."""
+    rows = list(rows)
+    frame = local_frame(spark, rows, schema)
+    return F.broadcast(frame) if len(rows) <= MAX_BROADCAST_ROWS else frame
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All of ``rows``, which are a model's parameters; more than ``limit`` is an error."""
     collected = rows.take(limit + 1)

@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from offblock.operators.frames import derive, local_frame
+from offblock.operators.frames import derive, lookup_frame
 from offblock.sources.scratch import materialize
 
 # monotonically_increasing_id keeps a task's row counter in its lower 33 bits.
@@ -22,7 +21,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     The rows are range-partitioned, so a hot leading key is split like any other, and numbered
     within each range. They are then stored, which fixes the ranges even if executors are lost,
     and every range is shifted by the size of those before it. Only one count per range is
-    collected and broadcast. ``order`` should be unique, or ties are numbered arbitrarily.
+    collected. ``order`` should be unique, or ties are numbered arbitrarily.
     """
     in_ranges = derive(
         rows.repartitionByRange(*order).sortWithinPartitions(*order),
@@ -32,8 +31,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     in_ranges = materialize(in_ranges, "numbered")
     sizes = dict(sorted(in_ranges.groupBy("_range").count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=start))
-    offsets = local_frame(rows.sparkSession, starts, "_range int, _start bigint")
-    return in_ranges.join(F.broadcast(offsets), "_range").selectExpr(
+    offsets = lookup_frame(rows.sparkSession, starts, "_range int, _start bigint")
+    return in_ranges.join(offsets, "_range").selectExpr(
         "* EXCEPT (_range, _index, _start)", f"_start + _index AS {name}"
     )
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from offblock.operators.frames import aggregate
+from offblock.operators.frames import aggregate, derive
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -25,5 +25,11 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: str, pick: str) -> DataFrame:
     values = ", ".join(column for column in rows.columns if column not in keys)
-    picked = aggregate(rows, keys, _row=f"{pick}(struct({values}), {order})", num_rows="count(*)")
+    # Spark sorts for this aggregate. A leading hash settles nearly every comparison at once.
+    picked = aggregate(
+        derive(rows, _hash=f"xxhash64({', '.join(keys)})"),
+        ["_hash", *keys],
+        _row=f"{pick}(struct({values}), {order})",
+        num_rows="count(*)",
+    )
     return picked.select(*keys, "_row.*", "num_rows")

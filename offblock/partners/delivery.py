@@ -8,15 +8,13 @@ file never has to fit into one task and the number of files is not limited.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.errors import MissingInputError
 from offblock.functions.csv_text import split_fields, unquote
 from offblock.functions.fields import trimmed
-from offblock.functions.logic import all_present, records, string_literal
-from offblock.operators.frames import aggregate, derive, filter_parsed, map_columns, union_all
+from offblock.operators.frames import aggregate, derive, filter_parsed, local_frame
 from offblock.operators.repeats import first_per_key
 from offblock.sources.feeds import (
     AIRPORTS,
@@ -25,7 +23,6 @@ from offblock.sources.feeds import (
     PLACE_IN_FILE,
     WEATHER,
     Feed,
-    Field,
     number_lines,
 )
 from offblock.sources.files import Location
@@ -33,9 +30,7 @@ from offblock.sources.scratch import materialize
 
 FILE = ["feed", "file_id"]
 # Partners do not attribute delays to causes.
-PARTNER_FLIGHTS = replace(
-    FLIGHTS, fields=tuple(f for f in FLIGHTS.fields if not f.name.startswith("delay_"))
-)
+PARTNER_FLIGHTS = FLIGHTS.only(n for n in FLIGHTS.field_names if not n.startswith("delay_"))
 PARTNER_FEEDS = (PARTNER_FLIGHTS, CANCELLATIONS, WEATHER, AIRPORTS)
 
 # A line belongs to the first class whose condition holds.
@@ -74,20 +69,15 @@ class Delivery:
     def __init__(self, lines: DataFrame, feeds: Sequence[Feed] = PARTNER_FEEDS):
         self.feeds = {feed.name: feed for feed in feeds}
         self._lines = lines.select(*FILE, "line_no", "line_text")
-        names = f"transform({split_fields('line_text')}, name -> {unquote('name')})"
-        headers = first_per_key(self._lines, FILE, "line_no").selectExpr(
-            *FILE, "line_no AS header_line_no", f"coalesce({names}, array()) AS names"
-        )
-        self._headers = derive(materialize(headers, "headers"), header_fields="size(names)")
+        self._headers = materialize(_resolve_headers(self._lines, feeds), "headers")
 
     def header_mapping(self) -> DataFrame:
         """Per file of a known feed and standard column, the header name and position it has."""
-        return union_all(self._mapping(feed) for feed in self.feeds.values())
+        return self._headers.selectExpr(*FILE, "inline(sources)", "file_accepted")
 
     def rejected_files(self) -> DataFrame:
         """The files that lack a required column, with the ``missing_targets``."""
-        missing = self.header_mapping().where("is_required AND source_position IS NULL")
-        return aggregate(missing, FILE, missing_targets="sort_array(collect_list(target))")
+        return self._headers.where("NOT file_accepted").select(*FILE, "missing_targets")
 
     def line_audit(self) -> DataFrame:
         """Per file, its header's width and how many of its other lines are in each class."""
@@ -102,31 +92,15 @@ class Delivery:
     def records(self, feed_name: str) -> DataFrame:
         """The records of a feed's accepted files: ``line_no``, ``file_id`` and raw fields.
 
-        A field that the file or a short line lacks is null.
+        A field that the file or a short line lacks is null; ``has_<field>`` tells these apart.
         """
-        feed = self.feeds[feed_name]
-        lines = self._classify(self._layouts(feed).where("file_accepted"))
-        picks = [f"try_element_at(fields, {name}_at) AS {name}" for name in feed.field_names]
-        rows = filter_parsed(lines, f"line_class IN {RECORD_CLASSES}")
-        return map_columns(rows.selectExpr("line_no", "file_id", *picks), feed.field_names, unquote)
-
-    def _layouts(self, feed: Feed) -> DataFrame:
-        """The feed's headers with each field's position in ``<field>_at``."""
-        headers = self._headers.where(f"feed = {string_literal(feed.name)}")
-        positions = derive(headers, **{f"{f.name}_at": _position(f) for f in feed.fields})
-        return derive(positions, file_accepted=all_present(f"{key}_at" for key in feed.keys))
-
-    def _mapping(self, feed: Feed) -> DataFrame:
-        targets = records(
-            {
-                "target": f"'{name}'",
-                "source_name": f"element_at(names, {name}_at)",
-                "source_position": f"{name}_at",
-                "is_required": str(name in feed.keys),
-            }
-            for name in feed.field_names
-        )
-        return self._layouts(feed).selectExpr(*FILE, f"inline({targets})", "file_accepted")
+        files = self._headers.where(self._headers.feed == feed_name).where("file_accepted")
+        lines = self._classify(derive(files, positions="sources.source_position"))
+        columns = ["line_no", "file_id"]
+        for index, name in enumerate(self.feeds[feed_name].field_names):
+            value = unquote(f"try_element_at(fields, positions[{index}])")
+            columns += [f"{value} AS {name}", f"positions[{index}] IS NOT NULL AS has_{name}"]
+        return filter_parsed(lines, f"line_class IN {RECORD_CLASSES}").selectExpr(*columns)
 
     def _classify(self, headers: DataFrame) -> DataFrame:
         lines = derive(self._lines.join(headers, FILE), fields=split_fields("line_text"))
@@ -135,7 +109,34 @@ class Delivery:
         return derive(lines, line_class=line_class)
 
 
-def _position(field: Field) -> str:
-    """Where the header holds the field's most preferred name, counted from 1, else null."""
-    found = [f"nullif(array_position(names, {string_literal(name)}), 0)" for name in field.headers]
-    return f"int(coalesce({', '.join([*found, 'NULL'])}))"
+def _resolve_headers(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Per file, the ``sources`` of its feed's fields, in their order; null for other feeds."""
+    wanted = local_frame(
+        lines.sparkSession,
+        [
+            (feed.name, [(f.name, list(f.headers), f.name in feed.keys) for f in feed.fields])
+            for feed in feeds
+        ],
+        "feed string, targets array<struct<name string, headers array<string>, required boolean>>",
+    )
+    headers = first_per_key(lines, FILE, "line_no").selectExpr(
+        *FILE,
+        "line_no AS header_line_no",
+        f"coalesce(transform({split_fields('line_text')}, n -> {unquote('n')}), array()) AS names",
+    )
+    source = "get(filter(t.headers, name -> array_contains(names, name)), 0)"
+    sources = f"""transform(targets, t -> struct(
+        t.name AS target,
+        {source} AS source_name,
+        int(array_position(names, {source})) AS source_position,
+        t.required AS is_required
+    ))"""
+    missing = "filter(sources, s -> s.is_required AND s.source_name IS NULL).target"
+    return derive(headers.join(wanted, "feed", "left"), sources=sources).selectExpr(
+        *FILE,
+        "header_line_no",
+        "size(names) AS header_fields",
+        "sources",
+        f"{missing} AS missing_targets",
+        f"array_size({missing}) = 0 AS file_accepted",
+    )

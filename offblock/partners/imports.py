@@ -75,15 +75,12 @@ def read_flights(delivery: Delivery) -> DataFrame:
     the others. The choice is per file, so that one sender's slots are all of one kind.
     """
     feed = delivery.feeds["flights"]
-    timed_files = delivery.header_mapping().where("feed = 'flights' AND target = 'deptime'")
-    records = delivery.records("flights").join(
-        timed_files.selectExpr("file_id", "source_position IS NOT NULL AS has_time"), "file_id"
-    )
-    flights = feed.read_numbers(filter_parsed(feed.read_labels(records), feed.has_keys))
+    records = feed.read_labels(delivery.records("flights"))
+    flights = feed.read_numbers(filter_parsed(records, feed.has_keys))
     flights = derive(
         flights,
         dep_hour=hour_of("deptime"),
-        dep_time_slot=f"if(has_time, string({hour_of('deptime')}), deptime_label)",
+        dep_time_slot=f"if(has_deptime, string({hour_of('deptime')}), deptime_label)",
         dep_delay=early_as_zero("dep_delay"),
         arr_delay=early_as_zero("arr_delay"),
         is_delayed_15=is_late("dep_delay"),

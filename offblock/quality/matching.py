@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from offblock.functions.delays import is_late
 from offblock.functions.logic import all_present
 from offblock.functions.measures import share_of
-from offblock.operators.frames import aggregate, aggregate_to_rows, derive, filter_parsed
+from offblock.operators.frames import aggregate, aggregate_to_rows, derive, filter_parsed, pin
+from offblock.sources.feeds import FLIGHTS
 from offblock.staging.cancellations import NOTICE_KEY, flag_flights
 from offblock.staging.enrichment import enrich
+from offblock.staging.flights import clean_flights
 from offblock.staging.schema import FLAGS
 
 # What shows that a flight found its partner in each join.
@@ -36,13 +38,14 @@ def join_coverage(
     return aggregate_to_rows(enrich(flag_flights(flights, notices), weather, airports), [], joins)
 
 
-def ambiguous_notice_keys(flights: DataFrame, notices: DataFrame) -> DataFrame:
+def ambiguous_notice_keys(feed: DataFrame, notices: DataFrame) -> DataFrame:
     """Keys with several notices, of which only the first counts, or with several flight legs.
 
     A notice does not name a leg, so it flags every flight of the aircraft from that airport that
     day. Both sides are unique per key when they meet, however often a key was sent.
     """
-    legs = aggregate(flights, NOTICE_KEY, legs="count(*)")
+    flights = clean_flights(derive(_noticed(feed, notices), flight_date="string(flight_date)"))
+    legs = aggregate(pin(flights, NOTICE_KEY), NOTICE_KEY, legs="count(*)")
     keys = notices.join(legs, NOTICE_KEY, "left").selectExpr(
         *NOTICE_KEY,
         "num_rows AS num_notices",
@@ -52,12 +55,18 @@ def ambiguous_notice_keys(flights: DataFrame, notices: DataFrame) -> DataFrame:
     return keys.where("num_notices > 1 OR num_flights > 1")
 
 
-def unmatched_notices(flights: DataFrame, notices: DataFrame) -> DataFrame:
-    """The clean notices that fit no flight, and so are missing from every rate."""
-    flown = flights.select(*NOTICE_KEY).distinct()
+def unmatched_notices(feed: DataFrame, notices: DataFrame) -> DataFrame:
+    """The clean notices that fit no flight of the feed, and so are missing from every rate."""
+    flown = _noticed(feed, notices).select(*NOTICE_KEY).distinct()
     return notices.join(flown, NOTICE_KEY, "left_anti").select("line_no", *NOTICE_KEY, *FLAGS)
 
 
+def _noticed(feed: DataFrame, notices: DataFrame) -> DataFrame:
+    """The few rows of the flights feed that have a notice, with only their keys read so far."""
+    keyed = pin(FLIGHTS.only(NOTICE_KEY).read_labels(feed), NOTICE_KEY)
+    return keyed.join(notices, NOTICE_KEY, "left_semi")
+
+
 def corrected_flights(flights: DataFrame) -> DataFrame:
     """The legs that were staged in several versions, with their first and last departure delay.
 

@@ -13,7 +13,7 @@ from offblock.sources.feeds import AIRPORTS, CANCELLATIONS, FEEDS, FLIGHTS
 from offblock.sources.scratch import materialize
 from offblock.staging.airports import clean_airports
 from offblock.staging.cancellations import clean_notices, merge_notices
-from offblock.staging.flights import clean_flights, distinct_flight_keys
+from offblock.staging.flights import clean_flights
 from offblock.staging.queries import stage_everything, stage_flights
 from offblock.warehouse import dimensions
 from offblock.warehouse.queries import feed_weather, known_airports
@@ -46,15 +46,14 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def ambiguous_notice_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellation keys shared by several notices or several flight legs."""
     data = Dataset(spark, data_dir)
-    notices = merge_notices(data.feed(CANCELLATIONS)).kept()
-    return matching.ambiguous_notice_keys(clean_flights(data.feed(FLIGHTS)), notices)
+    notices = materialize(merge_notices(data.feed(CANCELLATIONS)).kept(), "notices")
+    return matching.ambiguous_notice_keys(data.feed(FLIGHTS), notices)
 
 
 def unmatched_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellation notices that match no flight of the feed."""
     data = Dataset(spark, data_dir)
-    flights = distinct_flight_keys(data.feed(FLIGHTS), "tail_number")
-    return matching.unmatched_notices(flights, clean_notices(data.feed(CANCELLATIONS)))
+    return matching.unmatched_notices(data.feed(FLIGHTS), clean_notices(data.feed(CANCELLATIONS)))
 
 
 def corrected_flights(spark: SparkSession, data_dir: str) -> DataFrame:

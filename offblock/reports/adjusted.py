@@ -13,11 +13,17 @@ from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from offblock.errors import UnusableDataError
 from offblock.functions.measures import mean_of_total
-from offblock.operators.frames import aggregate, cached, collect_bounded, derive, local_frame
+from offblock.operators.frames import (
+    aggregate,
+    cached,
+    collect_bounded,
+    derive,
+    local_frame,
+    lookup_frame,
+)
 from offblock.reports.filters import Period, select_flights
 from offblock.warehouse.facts import DEPARTURE_DAY
 
@@ -64,11 +70,9 @@ def _adjust(cells: DataFrame) -> list[tuple]:
     overall = np.average(mean_delay, weights=flights)
 
     def multiply(effects: np.ndarray) -> np.ndarray:
-        vector = local_frame(cells.sparkSession, zip(ids, effects), "airline_id string, x double")
+        vector = lookup_frame(cells.sparkSession, zip(ids, effects), "airline_id string, x double")
         day_effect = f"sum(flights * x) {_AIRPORT_DAY} / (day_flights + 1)"
-        terms = derive(
-            cells.join(F.broadcast(vector), "airline_id"), term=f"flights * (x - {day_effect})"
-        )
+        terms = derive(cells.join(vector, "airline_id"), term=f"flights * (x - {day_effect})")
         sums = dict(aggregate(terms, ["airline_id"], total="sum(term)").collect())
         return effects + np.array([sums[airline] for airline in ids])
 

@@ -80,7 +80,7 @@ def knock_on_delays(staged_flights: DataFrame) -> DataFrame:
     A turn is two consecutive legs of one aircraft on one day, the second leaving where the first
     arrived. This needs staged flights, because the facts do not keep the departure hour.
     """
-    aircraft_day, order = ["airline", "tail_number", "flight_date"], ["dep_hour", "line_no"]
+    aircraft_day, order = ["tail_number", "airline", "flight_date"], ["dep_hour", "line_no"]
     inbound = ["arr_airport", "arr_delay"]
     legs = filter_parsed(staged_flights, all_present(["tail_number", "dep_hour"])).select(
         *aircraft_day, *order, *inbound, "dep_airport", "dep_delay"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from offblock.functions.dates import from_date_id, to_month_id
+from offblock.functions.dates import from_date_id, to_date_id, to_month_id
 from offblock.functions.measures import NOISE, exact_mean, mean_of_total, share_of
 from offblock.operators.frames import aggregate, aggregate_to_rows, derive
 from offblock.reports.filters import Period, select_flights
@@ -35,6 +35,20 @@ def delay_overview(
     return days.drop("flight_date_id").orderBy("flight_date")
 
 
+def overview_from_cube(
+    cube: DataFrame,
+    period: Period | None = None,
+    airport: str | None = None,
+    airline: str | None = None,
+) -> DataFrame:
+    """``delay_overview`` looked up in the stored filter cube, without touching a single flight."""
+    days = cube.where(cube.dep_airport_id.eqNullSafe(airport) & cube.airline_id.eqNullSafe(airline))
+    if period is not None:
+        days = days.where(period.holds(to_date_id("flight_date")))
+    figures = ("avg_dep_delay", "num_flights", "delayed_15", "delay_rate")
+    return days.select("flight_date", *figures).orderBy("flight_date")
+
+
 def delay_histogram(
     flights: DataFrame,
     period: Period | None = None,

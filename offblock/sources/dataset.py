@@ -8,6 +8,8 @@ from offblock.errors import MissingInputError
 from offblock.sources.feeds import Feed, read_feed
 from offblock.sources.files import Location
 
+FLIGHT_HISTORY = "flight_history"
+
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     if not Location(spark, path).exists():
@@ -33,7 +35,7 @@ class Dataset:
 
     def flights(self) -> DataFrame:
         """The flight facts loaded so far."""
-        return self.table("flight_history")
+        return self.table(FLIGHT_HISTORY)
 
     def weather(self) -> DataFrame:
         """The weather dimension loaded so far."""

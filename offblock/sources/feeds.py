@@ -84,6 +84,11 @@ class Feed:
         fields = (replace(f, headers=tuple(headers.get(f.name, f.headers))) for f in self.fields)
         return replace(self, fields=tuple(fields))
 
+    def only(self, names: Iterable[str]) -> Feed:
+        """This feed with just the named fields."""
+        wanted = set(names)
+        return replace(self, fields=tuple(f for f in self.fields if f.name in wanted))
+
     def read_labels(self, rows: DataFrame, null_keys: NullKeys = "drop") -> DataFrame:
         """Read texts, codes and days. Numbers stay text, which is how repeats are compared."""
         if null_keys not in get_args(NullKeys):
@@ -193,9 +198,9 @@ def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     without a ``line_no`` column is numbered by file name and position in the file.
     """
     delivery = open_delivery(spark, feed, path)
-    if "line_no" in delivery.columns:
-        return derive(standardize(delivery, feed), line_no="bigint(line_no)")
-    return number_lines(standardize(derive(delivery, **PLACE_IN_FILE), feed, keep=PLACE_IN_FILE))
+    if "line_no" not in delivery.columns:
+        return number_lines(standardize(derive(delivery, **PLACE_IN_FILE), feed, PLACE_IN_FILE))
+    return derive(standardize(delivery, feed), line_no="bigint(line_no)")
 
 
 def open_delivery(spark: SparkSession, feed: Feed, path: str) -> DataFrame:

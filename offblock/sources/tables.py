@@ -60,10 +60,15 @@ class Table:
         return rows.where(f"{self.partition_by} IN ({values})" if partitions else "false")
 
     def with_changes(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """``stored`` with each row of ``changes`` added, or in place of the row with its key."""
-        changes = self.conform(changes)
-        unchanged = stored.join(changes.select(*self.key), list(self.key), "left_anti")
-        return self.conform(unchanged).unionByName(changes)
+        """``stored`` with each row of ``changes`` added, or in place of the row with its key.
+
+        Rows whose ``merge_action`` is ``inserted`` are not looked up. The rest is then often small
+        enough to be broadcast, which spares ``stored`` a shuffle.
+        """
+        is_labelled = "merge_action" in changes.columns
+        replacing = changes.where("merge_action != 'inserted'") if is_labelled else changes
+        unchanged = stored.join(replacing.select(*self.key), list(self.key), "left_anti")
+        return self.conform(unchanged).unionByName(self.conform(changes))
 
 
 class Store:

@@ -34,13 +34,12 @@ def clean_flights(feed: DataFrame) -> DataFrame:
     return STG_FLIGHTS.conform(merge_resent_flights(feed).kept())
 
 
-def distinct_flight_keys(feed: DataFrame, *more_fields: str) -> DataFrame:
-    """The combinations of day, airline, airport and ``more_fields`` among the clean flights.
+def distinct_flight_keys(feed: DataFrame) -> DataFrame:
+    """The combinations of day, airline and airport among the clean flights.
 
     Resent rows cannot add a combination, so this reads only those columns of the feed.
     """
-    fields = [*FLIGHTS.keys, *more_fields]
-    groups = aggregate(FLIGHTS.read_labels(feed), fields, num_rows="count(*)")
+    groups = aggregate(FLIGHTS.read_labels(feed), FLIGHTS.keys, num_rows="count(*)")
     return MergedFeed(FLIGHTS, groups).kept().drop("num_rows")
 
 

@@ -13,8 +13,6 @@ from offblock.staging.schema import MEASURES, STG_WEATHER
 
 # Precipitation and snow add up over a day; the other measures are averaged.
 ACCUMULATING = ("prcp", "snow")
-# Readings of this size are sensor garbage that no decimal holds; they are added as doubles.
-_DECIMAL_LIMIT = 1e9
 
 
 def merge_readings(feed: DataFrame, null_keys: NullKeys = "drop") -> MergedFeed:
@@ -26,17 +24,19 @@ def merge_readings(feed: DataFrame, null_keys: NullKeys = "drop") -> MergedFeed:
 
 
 def _daily_value(measure: str) -> str:
-    """The day's sum (0 without readings) or mean (null without), in decimal arithmetic.
+    """The day's exact sum (0 without readings) or mean (null without).
 
-    Added as doubles, a mean of exactly 10.275 would land a hair above or below that, depending on
-    the row order, and the warehouse would store 10.28 in one run and 10.27 in the next.
+    Simply added as doubles, a mean of exactly 10.275 would land a hair above or below that,
+    depending on the row order, and the warehouse would store 10.28 in one run and 10.27 in the
+    next. So whole units and trillionths are added apart, as whole numbers, and only the totals
+    become decimals. Sensor garbage too large for a decimal stays a double.
     """
-    is_plausible = f"abs({measure}) < {_DECIMAL_LIMIT}"
-    exact = f"coalesce(sum(CAST(if({is_plausible}, {measure}, NULL) AS DECIMAL(28, 18))), 0)"
-    rest = f"coalesce(sum(if({is_plausible}, NULL, {measure})), 0)"
-    if measure in ACCUMULATING:
-        return f"double({exact}) + {rest}"
-    return f"double(try_divide({exact}, count({measure}))) + try_divide({rest}, count({measure}))"
+    units = f"coalesce(sum(rint({measure})), 0)"
+    trillionths = f"coalesce(sum(rint(({measure} - rint({measure})) * 1e12)), 0)"
+    total = f"try_cast({units} AS DECIMAL(16)) + try_cast({trillionths} AS DECIMAL(24)) * 1e-12BD"
+    divisor = "1" if measure in ACCUMULATING else f"count({measure})"
+    exact = f"try_divide(try_cast({total} AS DECIMAL(28, 12)), {divisor})"
+    return f"coalesce(double({exact}), try_divide({units}, {divisor}))"
 
 
 def daily_weather(feed: DataFrame) -> DataFrame:

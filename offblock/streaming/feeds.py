@@ -22,7 +22,9 @@ _FIELDS = f"struct({', '.join(FLIGHTS.field_names)})"
 def new_flights(flights: DataFrame) -> DataFrame:
     """Each clean flight once. The state keeps a SHA-256 digest per flight instead of its fields."""
     keyed = filter_parsed(FLIGHTS.read_labels(standardize(flights, FLIGHTS)), FLIGHTS.has_keys)
-    digested = derive(keyed, digest=f"unhex(sha2(to_json({_FIELDS}), 256))")
+    # Clean text is never empty and UTF-8 never holds the byte FF, so this encoding is unambiguous.
+    content = " || X'FF' || ".join(f"binary(nvl(string({f}), ''))" for f in FLIGHTS.field_names)
+    digested = derive(keyed, digest=f"unhex(sha2({content}, 256))")
     return read_times(first_arrivals(digested, "digest"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.model.queries import saved_model
 from offblock.model.scoring import ANSWERS, REQUESTS
-from offblock.sources.dataset import Dataset
+from offblock.sources.dataset import FLIGHT_HISTORY, Dataset
 from offblock.sources.feeds import CANCELLATIONS, FLIGHTS, WEATHER, Feed
 from offblock.sources.tables import Store
 from offblock.staging.schema import STG_FLIGHTS
@@ -49,7 +49,7 @@ def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly verdicts after streaming the flight history."""
     sink = _scratch_sink(spark)
-    facts = replay(Dataset(spark, data_dir).flights(), FACT_FLIGHTS.schema)
+    facts = replay(spark, Dataset(spark, data_dir).path(FLIGHT_HISTORY), FACT_FLIGHTS.schema)
     await_all(anomalies.maintain_verdicts(facts, sink))
     return anomalies.current_verdicts(sink.store)
 
@@ -57,14 +57,15 @@ def delay_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def answered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers after streaming the prediction requests past the saved model."""
     sink = _scratch_sink(spark)
-    arriving = replay(Dataset(spark, data_dir).requests(), REQUESTS.schema)
+    arriving = replay(spark, Dataset(spark, data_dir).path(REQUESTS.name), REQUESTS.schema)
     await_all(requests.serve_requests(arriving, saved_model(spark, data_dir), sink))
     return sink.store.read(ANSWERS).drop("is_scored")
 
 
 def _replay_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return replay(Dataset(spark, data_dir).table(feed.table_name), feed.table_schema)
+    return replay(spark, Dataset(spark, data_dir).path(feed.table_name), feed.table_schema)
 
 
 def _scratch_sink(spark: SparkSession) -> Sink:
-    return Sink(Store.scratch(spark, "stream"))
+    cores = spark.sparkContext.defaultParallelism
+    return Sink(Store.scratch(spark, "stream"), state_partitions=cores)

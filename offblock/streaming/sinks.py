@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from offblock.operators.frames import cached
 from offblock.sources.tables import Store, Table
 
+# Used unless the session sets them otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,10 +29,12 @@ class Sink:
 
     Checkpoints are kept inside the store, so a stream resumes wherever its tables are. Without an
     ``interval`` such as ``"1 minute"``, a stream handles what has arrived and then stops.
+    ``state_partitions`` defaults to the session's shuffle partitions and is fixed at first start.
     """
 
     store: Store
     interval: str | None = None
+    state_partitions: int | None = None
 
     def append(self, rows: DataFrame, table: Table) -> StreamingQuery:
         """Append through Spark's file sink, whose log shows readers each batch exactly once."""
@@ -62,7 +65,11 @@ class Sink:
     def _start(self, writer: DataStreamWriter, table: Table) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = self.store.root / "_checkpoints" / table.name
-        with _defaults(self.store.spark, _STATE_SETTINGS):
+        conf = self.store.spark.conf
+        settings = {key: conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _temporarily(self.store.spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint.path)
 
 
@@ -78,13 +85,16 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not made, for as long as a query takes to copy them."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings just long enough for a starting query to copy them."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

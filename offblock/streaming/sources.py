@@ -25,15 +25,18 @@ def watch(
     return reader.option("maxFileAge", "36500d").parquet(str(folder))
 
 
-def replay(rows: DataFrame, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill or rehearse a job."""
-    spark = rows.sparkSession
-    landing = scratch_folder(spark, "replay") / "landing"
-    wanted_files = batches * spark.sparkContext.defaultParallelism
-    rows_per_file = math.ceil(rows.count() / wanted_files)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing.path)
-    files = len(spark.read.schema(schema).parquet(landing.path).inputFiles())
-    return watch(spark, landing.path, schema, math.ceil(files / batches))
+def replay(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A stored table as a stream of about ``batches`` batches, to backfill or rehearse a job.
+
+    The table's own files are streamed. Only one with too few of them is first cut into more.
+    """
+    rows = spark.read.schema(schema).parquet(str(path))
+    num_files = len(rows.inputFiles())
+    if num_files < batches:
+        num_files = batches * spark.sparkContext.defaultParallelism
+        path = (scratch_folder(spark, "replay") / "landing").path
+        rows.repartition(num_files).write.parquet(path)
+    return watch(spark, path, schema, math.ceil(num_files / batches))
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:

@@ -67,8 +67,10 @@ def flight_changes(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     winners = materialize(last_per_key(facts.to_facts(accepted), MERGE_KEY, "line_no"), "winners")
     corrected = [*facts.ROUNDED_FROM, "is_delayed_15"]
     candidates = FACT_FLIGHTS.in_partitions(stored, FACT_FLIGHTS.partitions_of(winners))
-    corrections = winners.selectExpr(*MERGE_KEY, *corrected, "line_no")
-    updated = materialize(candidates.drop(*corrected).join(corrections, MERGE_KEY), "corrections")
+    # Most of a delivery is for new days. Only the rest can match, and it is often tiny.
+    late = FACT_FLIGHTS.in_partitions(winners, FACT_FLIGHTS.partitions_of(candidates))
+    corrections = materialize(late.select(*MERGE_KEY, *corrected, "line_no"), "corrections")
+    updated = materialize(candidates.drop(*corrected).join(corrections, MERGE_KEY), "updated")
 
     unmatched = winners.join(updated.select("line_no").distinct(), "line_no", "left_anti")
     inserted = number_rows(unmatched, ["line_no"], "flight_id", _next_id(stored, "flight_id"))

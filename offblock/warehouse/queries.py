@@ -105,7 +105,7 @@ def merged_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     flights = flag_flights(staging.read(STG_FLIGHTS), notices)
     changes = maintenance.merge_flights(flights, airports, warehouse)
-    return _with_merge_action(warehouse, FACT_FLIGHTS, changes).select(
+    return _with_merge_action(warehouse.read(FACT_FLIGHTS), changes, "flight_id").select(
         "flight_id",
         *maintenance.MERGE_KEY,
         "arr_airport_id",
@@ -128,7 +128,7 @@ def upserted_weather(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _copy(DIM_WEATHER, data.weather()),
     )
     changes = maintenance.upsert_weather(weather, airports, warehouse)
-    return _with_merge_action(warehouse, DIM_WEATHER, changes)
+    return _with_merge_action(warehouse.read(DIM_WEATHER), changes, "weather_id")
 
 
 def relinked_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +184,10 @@ def _copy(table: Table, rows: DataFrame) -> Store:
     return warehouse
 
 
-def _with_merge_action(warehouse: Store, table: Table, changes: DataFrame) -> DataFrame:
-    actions = changes.select(*table.key, "merge_action")
-    stored = warehouse.read(table).join(actions, list(table.key), "left")
-    return stored.selectExpr(*table.columns, "coalesce(merge_action, 'kept') AS merge_action")
+def _with_merge_action(stored: DataFrame, changes: DataFrame, row_id: str) -> DataFrame:
+    """Inserted rows are told by their ids, which follow all others, so only updates are joined."""
+    first_new = changes.where("merge_action = 'inserted'").selectExpr(f"min({row_id})").scalar()
+    updates = changes.where("merge_action = 'updated'").select(row_id, "merge_action")
+    action = f"if({row_id} >= first_new, 'inserted', coalesce(merge_action, 'kept'))"
+    labelled = stored.join(updates, row_id, "left").withColumn("first_new", first_new)
+    return labelled.selectExpr(*stored.columns, f"{action} AS merge_action")

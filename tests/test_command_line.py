@@ -117,7 +117,7 @@ def test_anomalous_days_are_counted(run, built, capsys):
     assert "1 anomalous days" in capsys.readouterr().out
 
 
-def test_a_trained_model_scores_the_staged_flights(spark, run, built, tmp_path):
+def test_a_trained_model_scores_the_staged_flights(spark, run, built, tmp_path, capsys):
     assert run("train-model", warehouse=built / "warehouse", model=tmp_path, limit=50) == 0
     assert run("score-flights", staging=built / "staging", model=tmp_path, output=tmp_path) == 0
     store = Store(spark, tmp_path)
@@ -125,6 +125,12 @@ def test_a_trained_model_scores_the_staged_flights(spark, run, built, tmp_path):
     assert values(summary, "n_train", "n_validation", "roc_auc") == [(40, 10, 1)]
     assert store.read(scoring.FLIGHT_SCORES).where("round(probability) = label").count() == 60
 
+    request = {"model": tmp_path, "airline": "Test Air", "slot": "Night", "tavg": 5, "wspd": 9}
+    assert run("predict", **request, airport="aaa", prcp=30) == 0
+    assert float(capsys.readouterr().out.split()[-1].rstrip("%")) > 80
+    assert run("predict", **request, airport=" ", prcp="nan") == 2
+    assert "Missing inputs: airport_id, prcp" in capsys.readouterr().err
+
 
 def test_a_later_delivery_is_merged_into_a_sound_warehouse(spark, run, built, tmp_path):
     later = {
@@ -154,6 +160,14 @@ def test_a_later_delivery_is_merged_into_a_sound_warehouse(spark, run, built, tm
     assert values(store.read(HISTORY_DELAY_MART).where("is_restated"), "date_id") == [(20230305,)]
 
 
+@pytest.mark.dataset
+def test_ready_made_queries_are_listed_and_run(run, capsys):
+    assert run("list-queries") == 0
+    assert "reports.delay_overview: Mean departure delay" in capsys.readouterr().out
+    assert run("query", name="reports.delay_overview", data=data_dir("sf0.001")) == 0
+    assert "avg_dep_delay" in capsys.readouterr().out
+
+
 @pytest.mark.dataset
 def test_a_rebuild_from_csv_stores_every_row(spark):
     folder = data_dir("sf0.001")

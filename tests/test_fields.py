@@ -9,7 +9,6 @@ import pytest
 
 from offblock.functions import dates, delays, fields
 from offblock.functions.csv_text import split_fields, unquote
-from offblock.functions.logic import string_literal
 from offblock.operators.frames import local_frame
 
 
@@ -78,11 +77,6 @@ def test_date_keys_round_trip(spark):
     assert evaluate(spark, round_trip, days, "date") == {day: day for day in days}
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash\\", "${spark.app.name}", "50\\%", "é\n"])
-def test_any_text_survives_as_a_literal(spark, value):
-    assert spark.range(1).selectExpr(string_literal(value)).first()[0] == value
-
-
 def test_lines_written_by_the_csv_module_are_split_back(spark):
     rng, cases = random.Random(1), {}
     for _ in range(300):

@@ -50,13 +50,13 @@ def test_only_unprotected_columns_fail_for_being_empty(spark):
 
 def test_doubtful_and_unmatched_notices_and_corrections_are_listed(spark):
     legs = [{"dep_delay": "20"}, {"arr_delay": "1"}, {"tail_number": "T3"}]
-    flights = clean_flights(feed_rows(spark, FLIGHTS, legs))
+    flights = feed_rows(spark, FLIGHTS, legs)
     tails = [{"tail_number": tail} for tail in ("T1", "T2", "T2", "T3")]
     notices = clean_notices(feed_rows(spark, CANCELLATIONS, tails))
     ambiguous = matching.ambiguous_notice_keys(flights, notices)
     assert [row[3:] for row in values(ambiguous)] == [("T1", 1, 2, 1), ("T2", 2, 0, 2)]
     assert values(matching.unmatched_notices(flights, notices), "line_no") == [(2,)]
-    corrected = matching.corrected_flights(flights)
+    corrected = matching.corrected_flights(clean_flights(flights))
     assert [row[5:] for row in values(corrected)] == [(2, 2, 20, None, True)]
 
 

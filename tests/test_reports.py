@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ import pytest
 from offblock.reports import airlines, cancellations, delays, estimates, queries, weather
 from offblock.reports.adjusted import adjusted_airline_delay
 from offblock.reports.filters import Period, filter_options
+from offblock.warehouse.marts import FILTER_CUBE, build_filter_cube
 from offblock.warehouse.schema import DIM_AIRLINE, DIM_AIRPORT
 from tests.support import data_dir, day_id, facts, run_sql, table_rows, values, weather_days
 
@@ -42,6 +44,19 @@ def test_a_half_filled_period_gives_no_rows_but_the_usual_columns(spark):
         assert whole.collect() and not nothing.collect() and whole.dtypes == nothing.dtypes
 
 
+def test_the_cube_answers_every_filter_like_the_flights(spark, store):
+    rows = [
+        {"dep_airport_id": "AB"[n % 2], "airline_id": "XYZ"[n % 3], "dep_delay_min": n or None}
+        | {"flight_date_id": day_id(n % 5)}
+        for n in range(90)
+    ]
+    flights, period = facts(spark, rows), Period.of("2023-01-01", "2023-01-03")
+    build_filter_cube(flights, store)
+    for choice in product([period], ["A", None], ["X", None]):
+        looked_up = delays.overview_from_cube(store.read(FILTER_CUBE), *choice).collect()
+        assert looked_up == delays.delay_overview(flights, *choice).collect() != []
+
+
 def test_values_on_a_bin_edge_belong_to_the_upper_bin(spark):
     histogram = delays.delay_histogram(daily(spark, [None, *(n * 7 / 100 for n in range(1, 42))]))
     assert values(histogram, "bin_no", "num_days") == [(n, 1) for n in range(39)] + [(39, 2)]

@@ -100,8 +100,11 @@ def test_a_late_flight_withdraws_a_later_day_s_alert(spark, store, tmp_path):
     assert alerts_after({20: 1990}) == [(1000,)]
 
 
-def test_a_replay_arrives_in_several_batches(spark, store):
-    readings = replay(feed_table(spark, WEATHER, [{"prcp": "1"}] * 100), WEATHER.table_schema)
+@pytest.mark.parametrize("num_files", [1, 4])
+def test_a_replay_arrives_in_several_batches(spark, store, tmp_path, num_files):
+    table = feed_table(spark, WEATHER, [{"prcp": "1"}] * 100)
+    table.repartition(num_files).write.parquet(str(tmp_path / "readings"))
+    readings = replay(spark, tmp_path / "readings", WEATHER.table_schema)
     [query] = feeds.maintain_daily_weather(readings, Sink(store))
     await_all([query])
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) > 1
