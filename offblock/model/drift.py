@@ -15,9 +15,10 @@ DRIFT_LIMIT = 0.25
 # Keeps the logarithm finite for a bin that one side lacks.
 _LEAST_SHARE = 1e-6
 # Weather is binned in steps of 5 degrees, millimetres or km/h, and congestion in doublings.
+# Readings beyond 500 are sensor garbage and share the outermost bins.
 _BINS = {
     **{name: name for name in CATEGORICAL},
-    **{name: f"floor({name} / 5 + {NOISE})" for name in WEATHER_MEASURES},
+    **{m: f"floor(greatest(least({m}, 500), -500) / 5 + {NOISE})" for m in WEATHER_MEASURES},
     "slot_departures": "length(bin(slot_departures))",
 }
 

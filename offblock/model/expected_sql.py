@@ -1,6 +1,6 @@
 """The results of those model queries that need no fit, stated in DuckDB SQL."""
 
-from offblock.functions.expected_sql import count_where, date_of, share, trim
+from offblock.functions.expected_sql import count_where, date_of, each, share, trim
 from offblock.staging.expected_sql import STAGED_FLIGHTS, STAGED_WEATHER
 
 TRAINING_FEATURES = f"""
@@ -26,9 +26,11 @@ WHERE arr_airport IS NOT NULL AND deptime_label IS NOT NULL AND tavg IS NOT NULL
     AND wspd IS NOT NULL
 """
 
-_BINS = """dep_airport_id, arr_airport_id, airline_id, dep_time_label, month, day_of_week,
-    is_weekend, floor(round(COLUMNS(['tavg', 'prcp', 'wspd']) / 5, 9)) + 0,
-    length(bin(slot_departures)) AS slot_departures"""
+_WEATHER_BINS = each(
+    "tavg prcp wspd", lambda m: f"floor(round(greatest(least({m}, 500), -500) / 5, 9))::INT"
+)
+_BINS = f"""dep_airport_id, arr_airport_id, airline_id, dep_time_label, month, day_of_week,
+    is_weekend, {_WEATHER_BINS}, length(bin(slot_departures)) AS slot_departures"""
 FEATURE_DRIFT = f"""
 WITH binned AS (
     SELECT is_new, COLUMNS(* EXCLUDE (is_new))::VARCHAR FROM (

@@ -25,12 +25,5 @@ def stratified_split(
     total, delayed = features.selectExpr("count(*)", "count_if(label = 1)").first()
     held_back = math.ceil(total * Fraction(str(validation_share)))
     held_back_delayed = math.floor(Fraction(held_back * delayed, total or 1) + Fraction(1, 2))
-    return draw(
-        features,
-        "flight_id",
-        quota=f"if(label = 1, {held_back_delayed}L, {held_back - held_back_delayed}L)",
-        strata=["label"],
-        seed=seed,
-        flag="is_validation",
-        num_rows=total,
-    )
+    quota = f"if(label = 1, {held_back_delayed}L, {held_back - held_back_delayed}L)"
+    return draw(features, "flight_id", quota, strata=["label"], seed=seed, flag="is_validation")

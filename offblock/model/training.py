@@ -177,8 +177,7 @@ def _gate_metrics(
 
 def _draw_flights(flights: DataFrame, limit: int, seed: int) -> DataFrame:
     """At most ``limit`` flights. A plain limit would take only the first days."""
-    total = flights.count()
-    if total <= limit:
+    if flights.count() <= limit:
         return flights
-    drawn = draw(flights, "flight_id", f"{int(limit)}L", seed=seed, flag="is_drawn", num_rows=total)
+    drawn = draw(flights, "flight_id", f"{int(limit)}L", seed=seed, flag="is_drawn")
     return materialize(drawn.where("is_drawn").drop("is_drawn"), "drawn-flights")

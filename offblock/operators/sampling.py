@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,55 +9,63 @@ from pyspark.sql import DataFrame
 from offblock.operators.frames import aggregate, derive
 from offblock.sources.scratch import materialize
 
+# A histogram has 2^12 buckets per stratum, few enough for every task to count its own rows.
+BUCKET_BITS = 12
+# The most rows of one stratum that are ever ranked in one task.
+MAX_RANKED_ROWS = 1_000_000
+
 
 def draw(
-    rows: DataFrame,
-    row_id: str,
-    quota: str,
-    *,
-    strata: Sequence[str] = (),
-    seed: int,
-    flag: str,
-    num_rows: int | None = None,
+    rows: DataFrame, row_id: str, quota: str, *, strata: Sequence[str] = (), seed: int, flag: str
 ) -> DataFrame:
     """Add the boolean ``flag``, true for exactly ``quota`` rows of each stratum.
 
     ``quota`` is a SQL expression over ``strata`` and ``stratum_rows``, the stratum's size.
     ``row_id`` must be unique and the strata not null. The name of the flag is part of the seed,
-    so draws for different purposes are independent. Pass ``num_rows`` if it is already known.
+    so draws for different purposes are independent.
 
-    Every row gets a lot, a hash of its id, and the lowest lots win. The last winning lot is found
-    without sorting or shuffling the rows: a histogram of about sqrt(n) buckets shows which bucket
-    it lies in, and only that bucket's rows, again about sqrt(n), are ranked.
+    Every row gets a lot, a hash of its id, and the lowest lots win. The rows are neither sorted
+    nor shuffled: they are only compared with their stratum's last winning lot.
     """
-    num_rows = rows.count() if num_rows is None else num_rows
-    bucket_bits = max(1, math.isqrt(num_rows).bit_length())
     lots = derive(rows, _lot=f"xxhash64('{flag}', {int(seed)}L, {row_id})")
-    lots = derive(lots, _bucket=f"shiftright(_lot, {64 - bucket_bits})")
+    last_winners = materialize(_last_winners(lots, row_id, quota, strata), "draw-limits")
+    if strata:
+        lots = lots.join(last_winners, list(strata), "left")
+    else:
+        lots = lots.withColumn("_last", last_winners.scalar())
+    wins = f"coalesce(struct(_lot, {row_id}) <= _last, false) AS {flag}"
+    return lots.selectExpr(*rows.columns, wins)
+
+
+def _last_winners(lots: DataFrame, row_id: str, quota: str, strata: Sequence[str]) -> DataFrame:
+    """Narrow each stratum down to the bucket that holds its last winner, then rank that bucket.
+
+    One histogram is enough for four billion rows per stratum, and two for sixteen trillion.
+    """
+    bucket = [*strata, "_bucket"]
+    candidates = lots.selectExpr(*strata, "_lot", row_id, "bigint(NULL) AS _wanted")
+    for shift in range(64 - BUCKET_BITS, -1, -BUCKET_BITS):
+        candidates = derive(candidates, _bucket=f"shiftright(_lot, {shift})")
+        deciding = materialize(_deciding_buckets(candidates, quota, strata), "draw-buckets")
+        candidates = candidates.drop("_wanted").join(deciding.drop("_size"), bucket)
+        if deciding.where(f"_size > {MAX_RANKED_ROWS}").isEmpty():
+            break
+        candidates = materialize(candidates, "draw-candidates")
+    rank = f"row_number() OVER (PARTITION BY {', '.join(bucket)} ORDER BY _lot, {row_id})"
+    last = derive(candidates, _rank=rank).where("_rank = _wanted")
+    return last.selectExpr(*strata, f"struct(_lot, {row_id}) AS _last")
+
 
+def _deciding_buckets(candidates: DataFrame, quota: str, strata: Sequence[str]) -> DataFrame:
+    """Per stratum, the bucket where the winners end, and how many of its rows are ``_wanted``."""
     stratum = f"PARTITION BY {', '.join(strata)}" if strata else ""
     histogram = derive(
-        aggregate(lots, [*strata, "_bucket"], _size="count(*)"),
+        aggregate(candidates, [*strata, "_wanted", "_bucket"], _size="count(*)"),
         stratum_rows=f"sum(_size) OVER ({stratum})",
         _before=f"sum(_size) OVER ({stratum} ORDER BY _bucket) - _size",
     )
-    deciding_buckets = (
-        derive(histogram, _wanted=f"least({quota}, stratum_rows) - _before")
+    return (
+        derive(histogram, _wanted=f"coalesce(_wanted, least({quota}, stratum_rows)) - _before")
         .where("_wanted BETWEEN 1 AND _size")
-        .select(*strata, "_bucket", "_wanted")
-    )
-
-    bucket = [*strata, "_bucket"]
-    rank = f"row_number() OVER (PARTITION BY {', '.join(bucket)} ORDER BY _lot, {row_id})"
-    last_winners = (
-        derive(lots.join(materialize(deciding_buckets, "draw-buckets"), bucket), _rank=rank)
-        .where("_rank = _wanted")
-        .selectExpr(*strata, f"struct(_lot, {row_id}) AS _last")
+        .select(*strata, "_bucket", "_size", "_wanted")
     )
-    last_winners = materialize(last_winners, "draw-limits")
-    if strata:
-        lots = lots.join(last_winners, list(strata), "left")
-    else:
-        lots = lots.withColumn("_last", last_winners.scalar())
-    wins = f"coalesce(struct(_lot, {row_id}) <= _last, false) AS {flag}"
-    return lots.selectExpr(*rows.columns, wins)

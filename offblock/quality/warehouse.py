@@ -10,6 +10,7 @@ from offblock.functions.dates import from_date_id
 from offblock.functions.delays import is_late
 from offblock.functions.logic import all_present
 from offblock.operators.frames import aggregate, aggregate_to_rows, derive, union_all
+from offblock.sources.scratch import materialize
 from offblock.warehouse.facts import DEPARTURE_DAY, weather_links
 from offblock.warehouse.schema import (
     DIM_WEATHER,
@@ -35,7 +36,7 @@ def audit_warehouse(flights: DataFrame, weather: DataFrame) -> DataFrame:
     findings = union_all(
         [
             _surplus_rows("flight_id_unique", flights, FACT_FLIGHTS.key),
-            _surplus_rows("repeated_flight", flights, flight_content),
+            _surplus_rows("repeated_flight", _lookalikes(flights, flight_content), flight_content),
             _surplus_rows("weather_id_unique", weather, ["weather_id"]),
             _surplus_rows("weather_airport_day_unique", weather, DIM_WEATHER.key),
             _count(flights, flight_rules),
@@ -56,6 +57,13 @@ def _surplus_rows(check: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return _count(aggregate(rows, key, copies="count(*)"), {check: "sum(copies - 1)"})
 
 
+def _lookalikes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that share a hash with another. Only these need a shuffle of their full width."""
+    hashed = derive(rows, _hash=f"xxhash64({', '.join(columns)})")
+    shared = aggregate(hashed, ["_hash"], copies="count(*)").where("copies > 1")
+    return hashed.join(materialize(shared, "shared-hashes"), "_hash", "left_semi")
+
+
 def _link_findings(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Flights are counted per distinct link first, so only links are joined, never flights."""
     link = [*DEPARTURE_DAY, "weather_id"]

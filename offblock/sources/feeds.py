@@ -27,7 +27,12 @@ _PLACEHOLDER = "nan"
 _IDENTIFIERS = ("airline", "tail_number", "dep_airport", "arr_airport", "airport_id")
 
 # RFC 4180, with nothing trimmed.
-_CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 # A CSV file beyond this size is worth reading in several tasks.
 LARGE_FILE_BYTES = 128 * 2**20
 # What orders the rows of a file scan, whose tasks do not read files and splits in their order.

@@ -101,6 +101,8 @@ def relink_weather(dim_weather: DataFrame, warehouse: Store) -> DataFrame:
         .join(facts.weather_links(dim_weather), facts.DEPARTURE_DAY)
         .where("weather_id IS DISTINCT FROM old_weather_id")
     )
+    # Three columns show which days change; only those days are then read in full.
+    changes = FACT_FLIGHTS.in_partitions(changes, FACT_FLIGHTS.partitions_of(changes))
     return _apply(warehouse, FACT_FLIGHTS, stored, changes)
 
 

@@ -4,6 +4,7 @@ from importlib import import_module
 
 import pytest
 
+from tests.hostile_data import write_hostile_dataset
 from tests.support import assert_same_table, data_dir, queries_with_sql, run_sql
 
 PACKAGES = "staging partners warehouse quality reports anomalies model streaming".split()
@@ -15,12 +16,45 @@ CASES = {
         import_module(f"offblock.{package}.expected_sql"),
     ).items()
 }
+# The queries on which all others build, or whose arithmetic has edge cases of its own.
+ROUGH_CASES = (
+    "staging.enriched_flights",
+    "partners.line_audit",
+    "partners.header_mapping",
+    "partners.partner_flights",
+    "partners.partner_notices",
+    "warehouse.flight_facts",
+    "warehouse.weather_dimension",
+    "quality.feed_field_profile",
+    "quality.ambiguous_notice_keys",
+    "quality.warehouse_audit",
+    "reports.weather_sensitivity",
+    "reports.filter_options",
+    "reports.knock_on_delays",
+    "anomalies.rolling_baseline",
+    "model.encoded_requests",
+    "model.feature_drift",
+)
+
+
+@pytest.fixture(scope="module")
+def hostile_dir(spark, tmp_path_factory):
+    return write_hostile_dataset(spark, tmp_path_factory.mktemp("hostile"), seed=1)
 
 
 @pytest.mark.dataset
 @pytest.mark.parametrize("name", CASES)
 def test_query_returns_what_its_sql_states(spark, name):
+    assert_matches_sql(spark, name, data_dir("sf0.01"))
+
+
+@pytest.mark.parametrize("name", ROUGH_CASES)
+def test_query_copes_with_hostile_values(spark, hostile_dir, name):
+    assert_matches_sql(spark, name, hostile_dir)
+
+
+def assert_matches_sql(spark, name, folder):
     query, sql = CASES[name]
-    expected = run_sql(sql, data_dir("sf0.01"))
+    expected = run_sql(sql, folder)
     assert len(expected) > 0
-    assert_same_table(query(spark, data_dir("sf0.01")).toArrow(), expected)
+    assert_same_table(query(spark, folder).toArrow(), expected)

@@ -235,6 +235,15 @@ def test_the_solver_for_wide_models_finds_the_same_optimum(cells, model, monkeyp
     np.testing.assert_allclose(*scores, atol=1e-4)
 
 
+def test_the_fit_still_converges_on_a_trillion_flights(cells):
+    counts = ("num_flights", "delayed_flights")
+    huge = cells.withColumns({name: cells[name] * 10**11 for name in counts})
+    model = DelayModel.train(huge)
+    assert model.fit.converged and model.fit.iterations < 10
+    rates = model.score(huge).selectExpr("probability", "delayed_flights / num_flights").collect()
+    np.testing.assert_allclose(*zip(*rates), atol=0.06)
+
+
 def test_a_fit_that_is_cut_short_says_so(cells, caplog):
     assert not DelayModel.train(cells, max_iterations=1).fit.converged
     assert "did not converge" in caplog.text

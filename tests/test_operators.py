@@ -7,6 +7,7 @@ import pytest
 
 from offblock.concurrency import run_together
 from offblock.errors import UnusableDataError
+from offblock.operators import sampling
 from offblock.operators.frames import collect_bounded, derive
 from offblock.operators.numbering import number_rows, with_previous
 from offblock.operators.repeats import first_per_key, last_per_key
@@ -60,6 +61,13 @@ def test_a_draw_has_exact_sizes_and_depends_only_on_rows_and_seed(rows):
     assert sum(row_id < 0 for row_id, _, _ in drawn) / len(drawn) == pytest.approx(1 / 3, abs=0.06)
 
 
+def test_narrowing_down_in_several_steps_finds_the_same_winners(rows, monkeypatch):
+    in_one_step = winners(rows, "stratum_rows div 2")
+    monkeypatch.setattr(sampling, "BUCKET_BITS", 3)
+    monkeypatch.setattr(sampling, "MAX_RANKED_ROWS", 8)
+    assert winners(rows, "stratum_rows div 2") == in_one_step
+
+
 def test_a_quota_may_be_nothing_or_more_than_everything(rows):
     assert Counter(key for _, key, _ in winners(rows, "if(key = 'hot', 5000, 0)")) == {"hot": 1000}
 

@@ -34,7 +34,7 @@ def files_of(store, day):
 def test_awkward_values_survive_csv_files(spark, tmp_path):
     # Deliberately awkward names, made up for the test.
     names = ["a,b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", "lone\rcr", " pad\t", "\\"]
-    names += ["é€\N{AIRPLANE DEPARTURE}", None]
+    names += ["é€\N{AIRPLANE DEPARTURE}", 'nul\0"', None]
     table = feed_table(spark, AIRPORTS, [{"name": name, "longitude": name} for name in names])
     write_csv(table, str(tmp_path / "airports"))
     assert values(read_feed(spark, AIRPORTS, tmp_path / "airports")) == values(table)
