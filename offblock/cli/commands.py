@@ -82,10 +82,12 @@ def ingest_flights(
     source: str,
     staging: Store,
     headers: Headers | None = None,
+    date_format: str | None = None,
     null_keys: NullKeys = "drop",
 ) -> None:
     """Clean the flights feed into the flights staging table."""
-    stage_flights(_read_feed(spark, feeds.FLIGHTS, source, headers), staging, null_keys)
+    rows = _read_feed(spark, feeds.FLIGHTS, source, headers, date_format)
+    stage_flights(rows, staging, null_keys)
 
 
 @command
@@ -94,10 +96,12 @@ def ingest_cancellations(
     source: str,
     staging: Store,
     headers: Headers | None = None,
+    date_format: str | None = None,
     null_keys: NullKeys = "drop",
 ) -> None:
     """Flag the staged flights with cancellation and diversion notices."""
-    stage_notices(_read_feed(spark, feeds.CANCELLATIONS, source, headers), staging, null_keys)
+    rows = _read_feed(spark, feeds.CANCELLATIONS, source, headers, date_format)
+    stage_notices(rows, staging, null_keys)
 
 
 @command
@@ -106,10 +110,12 @@ def ingest_weather(
     source: str,
     staging: Store,
     headers: Headers | None = None,
+    date_format: str | None = None,
     null_keys: NullKeys = "drop",
 ) -> None:
     """Merge weather readings into the daily weather staging table."""
-    stage_weather(_read_feed(spark, feeds.WEATHER, source, headers), staging, null_keys)
+    rows = _read_feed(spark, feeds.WEATHER, source, headers, date_format)
+    stage_weather(rows, staging, null_keys)
 
 
 @command
@@ -214,10 +220,14 @@ def relink_weather(spark: SparkSession, warehouse: Store) -> None:
 
 @command
 def apply_notices(
-    spark: SparkSession, source: str, warehouse: Store, headers: Headers | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: Store,
+    headers: Headers | None = None,
+    date_format: str | None = None,
 ) -> None:
     """Apply late cancellation and diversion notices to the stored flights."""
-    notices = clean_notices(_read_feed(spark, feeds.CANCELLATIONS, source, headers))
+    notices = clean_notices(_read_feed(spark, feeds.CANCELLATIONS, source, headers, date_format))
     print(f"Changed {maintenance.apply_late_notices(notices, warehouse).count()} flights")
 
 
@@ -341,10 +351,12 @@ def stream(
     output: Store,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> None:
     """Keep a table current from the Parquet files that land in a folder."""
     start, schema = STREAMS[table]
-    await_all(start(watch(spark, source, schema, files_per_batch), Sink(output, interval)))
+    arriving = watch(spark, source, schema, files_per_batch, file_format)
+    await_all(start(arriving, Sink(output, interval)))
 
 
 @command
@@ -355,10 +367,13 @@ def stream_cancellations(
     output: Store,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> None:
     """Keep the airlines' daily cancellation rates current from two landing folders."""
-    arriving = watch(spark, flights, feeds.FLIGHTS.table_schema, files_per_batch)
-    notices = watch(spark, cancellations, feeds.CANCELLATIONS.table_schema, files_per_batch)
+    arriving, notices = (
+        watch(spark, folder, feed.table_schema, files_per_batch, file_format)
+        for folder, feed in ((flights, feeds.FLIGHTS), (cancellations, feeds.CANCELLATIONS))
+    )
     await_all(maintain_cancellation_rates(arriving, notices, Sink(output, interval)))
 
 
@@ -370,9 +385,10 @@ def stream_requests(
     output: Store,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> None:
     """Answer prediction requests as their files land in a folder."""
-    requests = watch(spark, source, scoring.REQUESTS.schema, files_per_batch)
+    requests = watch(spark, source, scoring.REQUESTS.schema, files_per_batch, file_format)
     await_all(serve_requests(requests, model, Sink(output, interval)))
 
 
@@ -396,9 +412,14 @@ def _with_headers(feed: feeds.Feed, headers: Headers | None) -> feeds.Feed:
 
 
 def _read_feed(
-    spark: SparkSession, feed: feeds.Feed, path: str, headers: Headers | None
+    spark: SparkSession,
+    feed: feeds.Feed,
+    path: str,
+    headers: Headers | None,
+    date_format: str | None = None,
 ) -> DataFrame:
-    return feeds.read_feed(spark, _with_headers(feed, headers), path)
+    rows = feeds.read_feed(spark, _with_headers(feed, headers), path)
+    return feeds.with_date_format(rows, feed, date_format) if date_format else rows
 
 
 def _show(rows: DataFrame, save: str | None = None, save_format: str = "parquet") -> None:

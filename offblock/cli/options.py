@@ -36,6 +36,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
         "help": 'JSON file of accepted header names, like {"weather": {"tavg": ["TEMP"]}}',
         "type": _json_file,
     },
+    "date_format": {"help": "a further date pattern to accept, like M/d/yyyy"},
     "null_keys": {
         "help": "drop rows with a missing identifier, or keep them under a placeholder",
         "choices": get_args(NullKeys),
@@ -68,5 +69,6 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "data": {"help": "folder with the input tables as <name>.parquet", "metavar": "DIR"},
     "table": {"help": "the table to keep current", "choices": STREAMS},
     "interval": {"help": "keep running at this pace, like '1 minute'; default: catch up and stop"},
+    "file_format": {"help": "format of the landing files", "choices": ("parquet", "csv")},
     "files_per_batch": {"help": "most files in one batch", "type": int},
 }

@@ -10,6 +10,10 @@ SETTINGS = {
     # A hub's join partition is worth splitting even when the next step then has to reshuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A rebuild generates several hundred classes. Keeping them keeps their compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every Column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

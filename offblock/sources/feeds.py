@@ -8,11 +8,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from offblock.errors import MissingColumnError, MissingInputError
-from offblock.functions.fields import Reader, as_code, as_day, as_number, as_text, text_of
+from offblock.functions.fields import Reader, as_code, as_day, as_number, as_text, text_of, trimmed
 from offblock.functions.logic import all_present
 from offblock.operators.frames import derive, map_columns
 from offblock.operators.numbering import number_rows
@@ -27,7 +28,7 @@ _PLACEHOLDER = "nan"
 _IDENTIFIERS = ("airline", "tail_number", "dep_airport", "arr_airport", "airport_id")
 
 # RFC 4180, with nothing trimmed.
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -208,6 +209,16 @@ def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     return derive(standardize(delivery, feed), line_no="bigint(line_no)")
 
 
+def with_date_format(rows: DataFrame, feed: Feed, pattern: str) -> DataFrame:
+    """Also accept days written in a Spark datetime ``pattern``, such as ``M/d/yyyy``."""
+
+    def in_iso_format(name: str) -> Column:
+        return F.coalesce(F.try_to_date(F.expr(trimmed(name)), pattern).cast("string"), name)
+
+    days = [field.name for field in feed.fields if field.reader is as_day]
+    return rows.withColumns({name: in_iso_format(name) for name in days})
+
+
 def open_delivery(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """The files at ``path`` as delivered; fails if they or one of the feed's keys are missing."""
     location = Location(spark, str(path))
@@ -241,7 +252,7 @@ def standardize(delivery: DataFrame, feed: Feed, keep: Iterable[str] = ("line_no
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files with headers that ``read_feed`` reads back unchanged."""
-    rows.write.options(**_CSV_DIALECT).csv(path, header=True, quoteAll=True)
+    rows.write.options(**CSV_DIALECT).csv(path, header=True, quoteAll=True)
 
 
 def _positional_names(columns: Sequence[str]) -> list[str]:
@@ -270,7 +281,7 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     # Spark takes names that differ only in case for one column. Such files are read by position.
     by_position = len({name.lower() for name in header}) < len(header) or "" in header
     names = _positional_names(header) if by_position else header
-    rows = spark.read.options(**_CSV_DIALECT).csv(
+    rows = spark.read.options(**CSV_DIALECT).csv(
         path,
         StructType([StructField(name, StringType()) for name in names]),
         header=True,

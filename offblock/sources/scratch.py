@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +29,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     adaptive execution splits a hot key's partition. It cannot do either for an aggregate that
     feeds a join directly.
     """
-    path = (scratch_folder(rows.sparkSession, label) / "rows").path
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, for streams, which must not pile up files.
+
+    The files are read through ``spark``, since a micro-batch belongs to its stream's own session.
+    """
+    folder = Location(spark, _shared_root(spark)).new_folder("offblock-batch")
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
+    path = (folder / "rows").path
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -25,7 +25,7 @@ class Table:
 
     ``defaults`` lists the columns that stored files may lack, with the value they then have.
     ``partition_by`` is a calendar key, so a table has a bounded number of partitions.
-    ``sort_by`` orders the rows within files, which lets Parquet statistics skip row groups.
+    ``sort_by`` clusters a partition's rows, which lets Parquet statistics skip most of its files.
     """
 
     name: str
@@ -172,8 +172,8 @@ class Store:
         rows = table.conform(rows)
         partitions = [table.partition_by] if table.partition_by else []
         if partitions:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *partitions)
-            rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
+            # Ranges give a quiet day one file and spread a crowded one, however it is skewed.
+            order = list(dict.fromkeys([*partitions, *table.sort_by, *table.key]))
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*partitions).parquet(self.location(table).path)

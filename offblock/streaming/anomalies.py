@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from offblock.anomalies.spikes import DEFAULT_RULE, SpikeRule, daily_delays, with_rolling_scores
-from offblock.operators.frames import cached, derive
+from offblock.operators.frames import derive
+from offblock.sources.scratch import materialized
 from offblock.sources.tables import Store
 from offblock.streaming.schema import LIVE_VERDICTS, with_month
 from offblock.streaming.sinks import Sink
@@ -37,5 +38,5 @@ def _revise_verdicts(store: Store, rule: SpikeRule, changed_days: DataFrame) ->
         .unionByName(changed_days, allowMissingColumns=True)
     )
     moved = with_rolling_scores(series, rule).where("z_score IS DISTINCT FROM stored_z_score")
-    with cached(derive(moved, is_anomaly=rule.is_spike)) as verdicts:
+    with materialized(derive(moved, is_anomaly=rule.is_spike), store.spark) as verdicts:
         store.upsert(LIVE_VERDICTS, verdicts, stored)

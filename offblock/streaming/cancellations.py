@@ -16,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offblock.functions.fields import is_nonzero_number, is_true_word
 from offblock.functions.logic import records
-from offblock.operators.frames import aggregate, cached, derive, filter_parsed
+from offblock.operators.frames import aggregate, derive, filter_parsed
 from offblock.sources.feeds import CANCELLATIONS, standardize
+from offblock.sources.scratch import materialized
 from offblock.sources.tables import Store
 from offblock.staging.schema import FLAGS
 from offblock.streaming.feeds import new_flights
@@ -76,5 +77,5 @@ def _restate_rates(store: Store, changes: DataFrame) -> None:
         cancelled_rate="cancelled_count / total_flights",
         diverted_rate="diverted_count / total_flights",
     )
-    with cached(rates):
-        store.upsert(LIVE_CANCELLATION_RATES, rates)
+    with materialized(rates, store.spark) as restated:
+        store.upsert(LIVE_CANCELLATION_RATES, restated)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from offblock.operators.frames import cached
+from offblock.sources.scratch import materialized
 from offblock.sources.tables import Store, Table
 
 # Used unless the session sets them otherwise.
@@ -56,8 +56,9 @@ class Sink:
             self.store.create_if_absent(table)
 
         def handle(batch: DataFrame, _batch_id: int) -> None:
-            with cached(batch):
-                update(batch)
+            # Every action on the batch itself would run the stateful operators again.
+            with materialized(batch, self.store.spark) as changes:
+                update(changes)
 
         writer = aggregates.writeStream.outputMode("update").foreachBatch(handle)
         return self._start(writer, tables[0])

@@ -9,20 +9,31 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from offblock.errors import MissingInputError
+from offblock.sources.feeds import CSV_DIALECT
+from offblock.sources.files import Location
 from offblock.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
 
 
 def watch(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the declared schema."""
-    reader = spark.readStream.schema(schema)
+    """The Parquet or CSV files that land in ``folder``, as a stream with the declared schema."""
+    if not Location(spark, str(folder)).exists():
+        raise MissingInputError(f"There is no folder {folder} to watch.")
+    reader = spark.readStream.format(file_format).schema(schema)
+    if file_format == "csv":
+        reader = reader.options(**CSV_DIALECT, header=True, enforceSchema=False, multiLine=True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores a file that is a week older than the newest, as a backfill's are.
-    return reader.option("maxFileAge", "36500d").parquet(str(folder))
+    return reader.option("maxFileAge", "36500d").load(str(folder))
 
 
 def replay(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -14,7 +14,6 @@ pytest.register_assert_rewrite("tests.support")
 TEST_SETTINGS = {
     **SETTINGS,
     "spark.driver.memory": "4g",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
     # No result may depend on the time zone, so the tests run far from UTC.
     "spark.sql.session.timeZone": "Pacific/Auckland",

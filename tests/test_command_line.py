@@ -11,13 +11,15 @@ from offblock.cli.commands import COMMANDS
 from offblock.errors import MissingColumnError
 from offblock.model import scoring, training
 from offblock.plans import queries, rebuild
+from offblock.sources.feeds import WEATHER, write_csv
 from offblock.sources.tables import Store
 from offblock.staging import expected_sql as staged
 from offblock.staging.schema import STG_WEATHER
+from offblock.streaming.schema import LIVE_WEATHER
 from offblock.warehouse import expected_sql as warehouse
 from offblock.warehouse.marts import HISTORY_DELAY_MART
 from offblock.warehouse.schema import FACT_FLIGHTS
-from tests.support import data_dir, run_sql, values
+from tests.support import data_dir, feed_table, run_sql, values
 
 FLIGHT_HEADER = "FlightDate,Airline,Tail_Number,Dep_Airport,Arr_Airport,DepTime_label,Dep_Delay\n"
 # A made-up airline that is late whenever it rains.
@@ -160,6 +162,14 @@ def test_a_later_delivery_is_merged_into_a_sound_warehouse(spark, run, built, tm
     assert values(store.read(HISTORY_DELAY_MART).where("is_restated"), "date_id") == [(20230305,)]
 
 
+def test_csv_files_can_be_streamed(spark, run, tmp_path):
+    options = {"table": "weather", "source": tmp_path / "landing", "output": tmp_path}
+    assert run("stream", **options) == 2
+    write_csv(feed_table(spark, WEATHER, [{"prcp": "1.5\n"}] * 2), str(tmp_path / "landing"))
+    assert run("stream", **options, file_format="csv") == 0
+    assert values(Store(spark, tmp_path).read(LIVE_WEATHER), "prcp") == [(3,)]
+
+
 @pytest.mark.dataset
 def test_ready_made_queries_are_listed_and_run(run, capsys):
     assert run("list-queries") == 0

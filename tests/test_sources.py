@@ -1,5 +1,6 @@
 """Feeds, stored tables and scratch space."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,7 +13,7 @@ from offblock.sources import feeds
 from offblock.sources.feeds import AIRPORTS, FLIGHTS, WEATHER, read_feed, write_csv
 from offblock.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from offblock.sources.tables import Store, Table
-from tests.support import feed_table, values
+from tests.support import feed_rows, feed_table, values
 
 COUNTS = Table(
     "counts",
@@ -64,6 +65,13 @@ def test_other_header_names_can_be_accepted(spark, tmp_path):
         WEATHER.with_headers({"humidity": ["RH"]})
 
 
+def test_a_further_date_format_can_be_accepted(spark):
+    days = [{"flight_date": day} for day in (" 3/7/2023", "2023-03-08", "2/30/2023", "3/7/23")]
+    rows = feeds.with_date_format(feed_rows(spark, FLIGHTS, days), FLIGHTS, "M/d/yyyy")
+    read = values(FLIGHTS.read_labels(rows), "line_no", "flight_date")
+    assert read == [(1, date(2023, 3, 7)), (2, date(2023, 3, 8)), (3, None), (4, None)]
+
+
 @pytest.mark.parametrize("city", ["Plain", '"Two\nlines"'])
 def test_large_files_are_split_if_they_can_be_and_numbered_in_order(
     spark, tmp_path, configure, monkeypatch, city

@@ -107,7 +107,8 @@ def test_a_replay_arrives_in_several_batches(spark, store, tmp_path, num_files):
     readings = replay(spark, tmp_path / "readings", WEATHER.table_schema)
     [query] = feeds.maintain_daily_weather(readings, Sink(store))
     await_all([query])
-    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) > 1
+    rows_read = [progress.numInputRows for progress in query.recentProgress]
+    assert max(rows_read) < sum(rows_read) == 100
     assert values(store.read(schema.LIVE_WEATHER), "prcp") == [(100,)]
 
 
