@@ -25,8 +25,8 @@ class SpikeRule:
     """A day is a spike if it lies more than ``threshold`` deviations from its window's mean.
 
     The window is the airport's last ``window`` days with data, the day itself included. It needs
-    ``min_days`` of them. A day with under ``min_flights`` flights is too noisy to be judged, but
-    still fills windows.
+    ``min_days`` of them. A day with under ``min_flights`` flights is too noisy to be assessed,
+    but still fills windows.
     """
 
     threshold: float = 3.0
@@ -39,12 +39,12 @@ class SpikeRule:
             raise ValueError("The window must hold at least one day.")
 
     @property
-    def is_judged(self) -> str:
+    def is_assessed(self) -> str:
         return f"num_flights >= {int(self.min_flights)}"
 
     @property
     def is_spike(self) -> str:
-        return f"{self.is_judged} AND abs(z_score) > {float(self.threshold)}"
+        return f"{self.is_assessed} AND abs(z_score) > {float(self.threshold)}"
 
 
 DEFAULT_RULE = SpikeRule()
@@ -81,7 +81,7 @@ def detect_anomalies(
     airport: str | None = None,
     rule: SpikeRule = DEFAULT_RULE,
 ) -> DataFrame:
-    """Every judged airport day of the period with its ``z_score`` and ``is_anomaly``.
+    """Every assessed airport day of the period with its ``z_score`` and ``is_anomaly``.
 
     One window's worth of days before the period is read too, so its first days have a baseline.
     """
@@ -93,7 +93,8 @@ def detect_anomalies(
     scores = with_rolling_scores(daily_delays(select_flights(flights, history, airport)), rule)
     if period is not None:
         scores = scores.where(period.holds(to_date_id("flight_date")))
-    return scores.where(rule.is_judged).selectExpr(*SCORE_COLUMNS, f"{rule.is_spike} AS is_anomaly")
+    assessed = scores.where(rule.is_assessed)
+    return assessed.selectExpr(*SCORE_COLUMNS, f"{rule.is_spike} AS is_anomaly")
 
 
 def anomaly_days(

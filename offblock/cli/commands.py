@@ -141,10 +141,10 @@ def enrich(spark: SparkSession, staging: Store, late_minutes: float = LATE_MINUT
 
 
 @command
-def check_staging(spark: SparkSession, staging: Store) -> bool:
+def check_staging(spark: SparkSession, staging: Store, may_be_empty: Sequence[str] = ()) -> bool:
     """Test the staging tables and store the findings beside them."""
     flights = staging_checks.check_staged_flights(staging)
-    return _all_passed(flights, staging_checks.check_staged_columns(staging))
+    return _all_passed(flights, staging_checks.check_staged_columns(staging, may_be_empty))
 
 
 @command

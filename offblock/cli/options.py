@@ -41,6 +41,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
         "help": "drop rows with a missing identifier, or keep them under a placeholder",
         "choices": get_args(NullKeys),
     },
+    "may_be_empty": {"help": "columns that the feeds are known not to fill", "nargs": "+"},
     "allow_empty": {"help": "load even if there are no flights", "action": "store_true"},
     "stage": {"help": "run only this stage", "choices": STAGE_NAMES},
     "report": {"help": "one of: %(choices)s", "choices": REPORTS, "metavar": "NAME"},
@@ -56,7 +57,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "threshold": {"help": "deviations beyond which a day is anomalous", "type": float},
     "window": {"help": "days in the rolling window", "type": int},
     "min_days": {"help": "days that a window needs", "type": int},
-    "min_flights": {"help": "flights that a day needs to be judged", "type": int},
+    "min_flights": {"help": "flights that a day needs to be assessed", "type": int},
     "validation_share": {"help": "share of the flights to hold back", "type": float},
     "seed": {"help": "seed of the random draws", "type": int},
     "limit": {"help": "use a random draw of at most this many flights", "type": int},

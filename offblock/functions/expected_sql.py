@@ -1,6 +1,6 @@
 """The reading rules in DuckDB's dialect, for the ``expected_sql`` modules.
 
-Those modules state each query's result in plain SQL, with no regard for scale. They share no code
+Those modules state each query's result in plain SQL, with no regard for scale. They share no logic
 with the Spark jobs, so the tests compare two independent statements of the same result.
 """
 

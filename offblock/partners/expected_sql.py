@@ -11,56 +11,15 @@ from offblock.functions.expected_sql import (
     text,
     trim,
 )
+from offblock.partners.delivery import PARTNER_FEEDS
 from offblock.staging.expected_sql import DAILY_MEASURES, MEASURES, NOTICE_KEY
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
-# The header names of each feed's columns by priority; a star marks a required column.
-_HEADERS = {
-    "flights": {
-        "flight_date*": "FlightDate",
-        "airline*": "Airline",
-        "dep_airport*": "Dep_Airport",
-        "arr_airport": "Arr_Airport",
-        "tail_number": "Tail_Number",
-        "deptime": "DepTime CRSDepTime",
-        "deptime_label": "DepTime_label",
-        "dep_delay": "Dep_Delay",
-        "arr_delay": "Arr_Delay",
-    },
-    "cancellations": {
-        "flight_date*": "FlightDate",
-        "airline*": "Airline",
-        "dep_airport*": "Dep_Airport",
-        "tail_number*": "Tail_Number",
-        "is_cancelled": "Cancelled IsCancelled is_cancelled",
-        "is_diverted": "Diverted IsDiverted is_diverted",
-    },
-    "weather": {
-        "airport_id*": (
-            "airport_id AIRPORT_ID IATA_CODE iata_code station STATION Dep_Airport origin"
-        ),
-        "weather_date*": "time DATE dt day",
-        "tavg": "tavg TAVG temp_avg temperature temp",
-        "prcp": "prcp PRCP precip precipitation rain",
-        "wspd": "wspd WSPD w_speed wind_speed",
-        "tmin": "tmin TMIN temp_min",
-        "tmax": "tmax TMAX temp_max",
-        "snow": "snow SNOW",
-    },
-    "airports": {
-        "airport_id*": "IATA_CODE IATA airport_code code iata_code",
-        "name": "AIRPORT name airport_name",
-        "city": "CITY city metro_area",
-        "state": "STATE state region province",
-        "country": "COUNTRY country country_name COUNTRY_NAME",
-        "latitude": "LATITUDE lat latitude",
-        "longitude": "LONGITUDE lon lng longitude",
-    },
-}
+_FEEDS = {feed.name: feed for feed in PARTNER_FEEDS}
 _TARGETS = ", ".join(
-    f"('{feed}', '{target.rstrip('*')}', {target.endswith('*')}, {names.split()})"
-    for feed, targets in _HEADERS.items()
-    for target, names in targets.items()
+    f"('{feed.name}', '{field.name}', {field.name in feed.keys}, {list(field.headers)})"
+    for feed in PARTNER_FEEDS
+    for field in feed.fields
 )
 
 _LINES = f"""
@@ -108,7 +67,7 @@ SELECT feed, file_id, header_fields, {_LINE_COUNTS} FROM ({_CLASSIFIED_LINES}) G
 
 def _records(feed: str) -> str:
     """A feed's records as text. Those of rejected files lack a key and drop out later."""
-    columns = {target.rstrip("*"): names.split() for target, names in _HEADERS[feed].items()}
+    columns = {field.name: field.headers for field in _FEEDS[feed].fields}
     picks = ", ".join(
         f"fields[coalesce({', '.join(f'list_position(names, {n!r})' for n in names)})] AS {target}"
         for target, names in columns.items()

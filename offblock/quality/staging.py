@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -109,14 +109,14 @@ def flight_checks(flights: DataFrame, stage: str) -> DataFrame:
     )
 
 
-def column_checks(enriched: DataFrame) -> DataFrame:
+def column_checks(enriched: DataFrame, may_be_empty: Collection[str] = ()) -> DataFrame:
     """Per column, its rows with and without a value. An unprotected, all-null column fails."""
     columns = (
         {
             "column_name": f"'{name}'",
             "non_null_rows": f"count({name})",
             "null_rows": f"count(*) - count({name})",
-            "is_protected": str(name in PROTECTED_COLUMNS),
+            "is_protected": str(name in PROTECTED_COLUMNS or name in may_be_empty),
         }
         for name in enriched.columns
         if name != "line_no"
@@ -143,10 +143,14 @@ def check_staged_flights(staging: Store, feed: DataFrame | None = None) -> DataF
     return _publish(staging, FLIGHT_CHECKS, checks)
 
 
-def check_staged_columns(staging: Store) -> DataFrame:
-    """Check all staging tables' schemas, then store, log and return the empty-column test."""
+def check_staged_columns(staging: Store, may_be_empty: Collection[str] = ()) -> DataFrame:
+    """Check all staging tables' schemas, then store, log and return the empty-column test.
+
+    ``may_be_empty`` protects further columns, those that a sender is known not to deliver.
+    """
     require_expected_columns(staging)
-    return _publish(staging, COLUMN_CHECKS, column_checks(staging.read(STG_FLIGHTS_ENRICHED)))
+    checks = column_checks(staging.read(STG_FLIGHTS_ENRICHED), may_be_empty)
+    return _publish(staging, COLUMN_CHECKS, checks)
 
 
 def _publish(staging: Store, table: Table, checks: DataFrame) -> DataFrame:

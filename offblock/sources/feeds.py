@@ -279,7 +279,7 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     first_line = lines.where("value != ''").first()
     header = next(csv.reader([first_line.value])) if first_line else []
     # Spark takes names that differ only in case for one column. Such files are read by position.
-    by_position = len({name.lower() for name in header}) < len(header) or "" in header
+    by_position = len({name.lower() for name in header}) < len(header)
     names = _positional_names(header) if by_position else header
     rows = spark.read.options(**CSV_DIALECT).csv(
         path,

@@ -14,6 +14,7 @@ from offblock.sources.files import Location
 from offblock.sources.scratch import scratch_folder
 
 _WRITTEN = "_SUCCESS"
+_BEING_WRITTEN = "_temporary"
 _SETTLED = "_SETTLED"
 # What Spark puts into a table folder: markers, checksums, data files and partition folders.
 _TABLE_FILES = "{_*,.*,part-*.parquet,[a-z]*=*}"
@@ -87,9 +88,11 @@ class Store:
         return self.root / table.name
 
     def has(self, table: Table) -> bool:
-        """Whether the table was written. The bare folder of an aborted write does not count."""
-        is_marked = (self.location(table) / _WRITTEN).exists()
-        return is_marked or self._has_files(table) or bool(self._unsettled_rewrites(table))
+        """Whether the table was written. What an aborted write left behind does not count."""
+        location = self.location(table)
+        if (location / _WRITTEN).exists() or self._unsettled_rewrites(table):
+            return True
+        return self._has_files(table) and not (location / _BEING_WRITTEN).exists()
 
     def require(self, table: Table) -> None:
         if not self.has(table):
@@ -99,10 +102,10 @@ class Store:
         """The stored rows in the declared schema; fails on a missing table or required column."""
         if self._unsettled_rewrites(table):
             raise UnusableDataError(f"{table.name} has an unfinished update; let that job finish.")
-        if self._has_files(table):
-            return table.conform(self.spark.read.parquet(self.location(table).path))
         self.require(table)
-        return table.empty(self.spark)
+        if not self._has_files(table):
+            return table.empty(self.spark)
+        return table.conform(self.spark.read.parquet(self.location(table).path))
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's content. A folder that holds anything else is left alone."""

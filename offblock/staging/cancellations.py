@@ -40,7 +40,7 @@ def merge_notices(
 
 
 def read_flags(notices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Turn the flag texts into booleans, judging each column as a whole per group of ``within``.
+    """Turn the flag texts into booleans, reading each column as a whole per group of ``within``.
 
     A sender writes a flag either as numbers or as words. If any value of a column is a number,
     nonzero numbers are true and stray words are not; otherwise the true words are.

@@ -24,8 +24,8 @@ def maintain_verdicts(
 
 
 def current_verdicts(store: Store, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
-    """The days with enough flights to be judged. Thinner ones are stored only to fill windows."""
-    return store.read(LIVE_VERDICTS).where(rule.is_judged).drop("month_id")
+    """The days with enough flights for a verdict. Thinner ones are stored only to fill windows."""
+    return store.read(LIVE_VERDICTS).where(rule.is_assessed).drop("month_id")
 
 
 def _revise_verdicts(store: Store, rule: SpikeRule, changed_days: DataFrame) -> None:

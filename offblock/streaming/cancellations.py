@@ -53,7 +53,7 @@ def _flight_events(flights: DataFrame) -> DataFrame:
 
 
 def _notice_events(notices: DataFrame) -> DataFrame:
-    """A stream has no whole column to judge, so numbers and words both count in each flag."""
+    """A stream has no whole column to look at, so numbers and words both count in each flag."""
     read = CANCELLATIONS.read_labels(standardize(notices, CANCELLATIONS))
     flags = (f"{is_nonzero_number(flag)} OR {is_true_word(flag)} AS {flag}" for flag in FLAGS)
     keyed = filter_parsed(read, CANCELLATIONS.has_keys)

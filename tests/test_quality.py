@@ -45,6 +45,7 @@ def test_only_unprotected_columns_fail_for_being_empty(spark):
     flights = flights.select("line_no", "dep_delay", "delay_nas", "dep_hour")
     verdicts = values(staging.column_checks(flights), "column_name", "passed")
     assert verdicts == [("delay_nas", True), ("dep_delay", True), ("dep_hour", False)]
+    assert staging.column_checks(flights, ["dep_hour"]).where("NOT passed").isEmpty()
     assert staging.column_checks(flights.where("false")).where("NOT passed").isEmpty()
 
 

@@ -56,7 +56,7 @@ def test_headers_that_differ_only_in_case_are_told_apart(spark, tmp_path):
 
 
 def test_other_header_names_can_be_accepted(spark, tmp_path):
-    (tmp_path / "weather.csv").write_text("station,obs.date\nAAA,2023-03-01\n")
+    (tmp_path / "weather.csv").write_text(",station,obs.date\n0,AAA,2023-03-01\n")
     with pytest.raises(MissingColumnError, match="weather_date"):
         read_feed(spark, WEATHER, tmp_path)
     feed = read_feed(spark, WEATHER.with_headers({"weather_date": ["obs.date"]}), tmp_path)
@@ -116,8 +116,12 @@ def test_writing_replaces_all_partitions_whatever_the_session_prefers(spark, sto
     assert (store.read(COUNTS).dtypes, store.read(COUNTS).count()) == ([*COUNTS.columns.items()], 0)
 
 
-def test_an_aborted_write_is_not_an_empty_table(store):
-    Path(store.location(COUNTS).path, "_temporary").mkdir(parents=True)
+@pytest.mark.parametrize("leftovers", [[], ["_temporary", "part-00000.parquet"]])
+def test_an_aborted_write_is_not_a_table(store, leftovers):
+    folder = Path(store.location(COUNTS).path)
+    folder.mkdir(parents=True)
+    for name in leftovers:
+        (folder / name).touch()
     with pytest.raises(MissingInputError):
         store.read(COUNTS)
 
