@@ -1,7 +1,8 @@
 """The command line: ``python -m offblock <command> --help``.
 
-A command is a function in ``commands``. Its parameters after ``spark`` become its options, as
-described in ``options.OPTIONS``, and are required unless they have a default.
+A command is a function ``run_<command>`` in one of the ``*_commands`` modules. Its parameters after
+``spark`` become its options, as described in ``options.OPTIONS``, and are required unless they have
+a default. A command that is a check returns whether it passed.
 """
 
 from __future__ import annotations
@@ -15,12 +16,26 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 import offblock
-from offblock.cli.commands import COMMANDS
+from offblock.cli import (
+    analysis_commands,
+    model_commands,
+    staging_commands,
+    stream_commands,
+    warehouse_commands,
+)
 from offblock.cli.options import OPTIONS, STORE_OPTIONS
 from offblock.errors import OffblockError
 from offblock.session import build_session
 from offblock.sources.tables import Store
 
+_GROUPS = (staging_commands, warehouse_commands, analysis_commands, model_commands, stream_commands)
+COMMANDS = {
+    name.removeprefix("run_").replace("_", "-"): run
+    for group in _GROUPS
+    for name, run in vars(group).items()
+    if name.startswith("run_")
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offblock", description=offblock.__doc__)

@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from offblock.cli import build_parser, main
+from offblock.cli import COMMANDS, build_parser, main
 from offblock.cli.catalog import REPORTS
-from offblock.cli.commands import COMMANDS
 from offblock.errors import MissingColumnError
 from offblock.model import scoring, training
 from offblock.plans import queries, rebuild
@@ -114,6 +113,26 @@ def test_checks_set_the_exit_status(run, built, capsys):
     assert "delay_carrier" in capsys.readouterr().out
 
 
+def test_single_jobs_write_their_tables(run, built, tmp_path):
+    staging, warehouse = built / "staging", built / "warehouse"
+    assert run("ingest-airports", source=built / "airports.csv", staging=tmp_path) == 0
+    assert run("build-marts", staging=staging, marts=tmp_path) == 0
+    assert run("list-rejects", staging=staging, output=tmp_path) == 0
+    assert run("sample-flights", warehouse=warehouse, marts=tmp_path) == 0
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == [
+        "fact_cancellations_daily",
+        "fact_delays_daily",
+        "flight_sample",
+        "rejected_flights",
+        "stg_airports",
+    ]
+
+
+def test_a_single_stage_can_be_run(run, tmp_path):
+    assert run("rebuild", **write_feeds(tmp_path), output=tmp_path, stage="weather") == 0
+    assert [table.name for table in (tmp_path / "staging").iterdir()] == ["stg_weather"]
+
+
 def test_anomalous_days_are_counted(run, built, capsys):
     assert run("detect-anomalies", warehouse=built / "warehouse", min_days=2, threshold=0.5) == 0
     assert "1 anomalous days" in capsys.readouterr().out
