@@ -2,7 +2,6 @@
 
 from offblock.functions.expected_sql import count_where, date_of, day, each, number, share, text
 from offblock.staging import expected_sql as staged
-from offblock.warehouse.expected_sql import AIRPORT_DIMENSION
 
 _FEED_COLUMNS = {
     "flights_feed": {
@@ -149,54 +148,6 @@ WAREHOUSE_AUDIT = " UNION ALL ".join(
     for name, rows in _VIOLATING_ROWS.items()
 )
 
-_KEYS = (
-    ("dim_date", "date_id"),
-    ("dim_airport", "airport_id"),
-    ("dim_airline", "airline_id"),
-    ("dim_weather", "weather_id"),
-    ("dim_weather", "airport_id, date_id"),
-    ("fact_flights", "flight_id"),
-)
-_NOT_AN_AIRPORT = "? NOT IN (SELECT airport_id FROM dim_airport)"
-_RULES = (
-    ("dim_date", "missing_key", "date_id", "? IS NULL"),
-    ("dim_airport", "missing_key", "airport_id", "? IS NULL"),
-    ("dim_airport", "too_long", "airport_id", "length(?) > 50"),
-    ("dim_airline", "missing_key", "airline_id", "? IS NULL"),
-    ("dim_airline", "too_long", "airline_id", "length(?) > 50"),
-    ("dim_weather", "missing_key", "weather_id airport_id date_id", "? IS NULL"),
-    ("dim_weather", "unknown_airport", "airport_id", _NOT_AN_AIRPORT),
-    ("dim_weather", "unknown_date", "date_id", "? NOT IN (FROM dim_date)"),
-    ("fact_flights", "missing_key", "flight_id flight_date_id dep_airport_id", "? IS NULL"),
-    ("fact_flights", "missing_key", "airline_id cancelled diverted is_delayed_15", "? IS NULL"),
-    ("fact_flights", "unknown_date", "flight_date_id", "? NOT IN (FROM dim_date)"),
-    ("fact_flights", "unknown_airport", "dep_airport_id arr_airport_id", _NOT_AN_AIRPORT),
-    ("fact_flights", "unknown_airline", "airline_id", "? NOT IN (FROM dim_airline)"),
-    ("fact_flights", "unknown_weather", "weather_id", "? NOT IN (SELECT ? FROM dim_weather)"),
-    ("fact_flights", "too_long", "tail_number", "length(?) > 20"),
-    ("fact_flights", "too_long", "dep_time_label", "length(?) > 10"),
-)
-_CONSTRAINT_COUNTS = [
-    f"SELECT '{table}', '{key}', 'repeated_key', count(*) - count(DISTINCT row({key})) FROM {table}"
-    for table, key in _KEYS
-] + [
-    f"SELECT '{table}', '{column}', '{reason}', count({'*' if 'NULL' in broken else column}) "
-    f"FROM {table} WHERE {broken.replace('?', column)}"
-    for table, reason, columns, broken in _RULES
-    for column in columns.split()
-]
-STAR_CONSTRAINTS = f"""
-WITH fact_flights AS (FROM flight_history), dim_weather AS (FROM weather_history),
-    dim_airport AS ({AIRPORT_DIMENSION}),
-    dim_airline AS (SELECT DISTINCT airline_id FROM flight_history WHERE length(airline_id) <= 50),
-    dim_date AS (
-        SELECT unnest(generate_series(min(flight_date_id), max(flight_date_id))) AS date_id
-        FROM flight_history
-    )
-SELECT *, violations = 0 AS passed
-FROM ({" UNION ALL ".join(_CONSTRAINT_COUNTS)}) t(table_name, column_name, reason, violations)
-"""
-
 WEATHER_GAPS = f"""
 WITH gap_days AS (
     SELECT dep_airport_id AS airport, {date_of("flight_date_id")} AS d, count(*) AS flights

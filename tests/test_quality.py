@@ -6,11 +6,13 @@ import pytest
 
 from offblock.errors import MissingColumnError
 from offblock.quality import feeds, matching, staging
+from offblock.quality.star import audit_constraints
 from offblock.quality.warehouse import audit_warehouse, weather_gaps
 from offblock.sources.feeds import CANCELLATIONS, FLIGHTS, WEATHER
 from offblock.staging.cancellations import clean_notices
 from offblock.staging.flights import clean_flights, ingest_flights
 from offblock.staging.schema import STG_FLIGHTS
+from offblock.warehouse.schema import DIM_AIRLINE, DIM_AIRPORT, DIM_DATE
 from tests.support import day_id, facts, feed_rows, table_rows, values, weather_days
 
 
@@ -79,6 +81,30 @@ def test_the_audit_finds_each_kind_of_damage_once(spark):
     assert values(empty, "violations", "passed") == [(0, True)] * 9
 
 
+def test_every_reference_of_the_star_is_followed(spark):
+    orphan = {"flight_date_id": 20200101, "dep_airport_id": "X", "arr_airport_id": "X"}
+    orphan |= {"airline_id": "X", "weather_id": 9, "tail_number": "t" * 21}
+    audit = audit_constraints(
+        facts(spark, [{"arr_airport_id": None}, orphan]),
+        weather_days(spark, [{}, {"airport_id": "X", "date_id": 20200101}]),
+        table_rows(spark, DIM_AIRPORT, [{"airport_id": "AAA"}] * 2),
+        table_rows(spark, DIM_AIRLINE, [{"airline_id": "Test Air"}, {}]),
+        table_rows(spark, DIM_DATE, [{"date_id": 20230301}]),
+    )
+    assert values(audit.where("NOT passed").drop("passed")) == [
+        ("dim_airline", "airline_id", "missing_key", 1),
+        ("dim_airport", "airport_id", "repeated_key", 1),
+        ("dim_weather", "airport_id", "unknown_airport", 1),
+        ("dim_weather", "date_id", "unknown_date", 1),
+        ("fact_flights", "airline_id", "unknown_airline", 1),
+        ("fact_flights", "arr_airport_id", "unknown_airport", 1),
+        ("fact_flights", "dep_airport_id", "unknown_airport", 1),
+        ("fact_flights", "flight_date_id", "unknown_date", 1),
+        ("fact_flights", "tail_number", "too_long", 1),
+        ("fact_flights", "weather_id", "unknown_weather", 1),
+    ]
+
+
 def test_weather_gaps_cross_months_and_end_on_days_without_flights(spark):
     flights = facts(spark, [{"flight_date_id": day_id(n)} for n in (29, 30, 30, 31, 33)])
     weather = weather_days(spark, [{"date_id": day_id(29)}, {"date_id": day_id(31), "wspd": None}])
