@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from offblock.anomalies.spikes import DEFAULT_RULE, SpikeRule, anomaly_days
 from offblock.functions.dates import to_date_id
-from offblock.operators.frames import aggregate, derive
+from offblock.operators.frames import aggregate, derive, pin
 from offblock.reports.filters import Period, select_flights
 from offblock.sources.scratch import materialize
 from offblock.warehouse.schema import CAUSE_COLUMNS
@@ -31,7 +31,7 @@ def anomaly_context(
         {"dep_airport_id": "airport_id", "flight_date_id": "date_id"}
     )
     airlines = aggregate(
-        departures.join(alerts, _AIRPORT_DAY, "left_semi"),
+        pin(departures.join(alerts, _AIRPORT_DAY, "left_semi"), _AIRPORT_DAY),
         [*_AIRPORT_DAY, "airline_id"],
         cancelled="count_if(cancelled)",
         delay_minutes="coalesce(sum(dep_delay_min), 0)",

@@ -44,9 +44,11 @@ def filter_parsed(rows: DataFrame, condition: str) -> DataFrame:
 
 
 def pin(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep the null checks that Catalyst infers from a join above the parsing of its keys.
+    """The same rows, but with ``columns`` yielded by a generator, which hides their origin.
 
-    As with ``filter_parsed``, nothing is pushed below the generator that now yields ``columns``.
+    Before a join, this keeps the null checks that Catalyst infers above the parsing of the keys.
+    Between a join and an aggregate on its keys, it keeps the aggregate from relying on the join's
+    partitioning, which would forbid adaptive execution to split a hot key's partition.
     """
     names = ", ".join(columns)
     return rows.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offblock.errors import MissingInputError
 from offblock.functions.csv_text import split_fields, unquote
 from offblock.functions.fields import trimmed
-from offblock.operators.frames import aggregate, derive, filter_parsed, local_frame
+from offblock.operators.frames import aggregate, derive, filter_parsed, local_frame, pin
 from offblock.operators.repeats import first_per_key
 from offblock.sources.feeds import (
     AIRPORTS,
@@ -82,7 +82,8 @@ class Delivery:
     def line_audit(self) -> DataFrame:
         """Per file, its header's width and how many of its other lines are in each class."""
         counts = {f"{name}_lines": f"count_if(line_class = '{name}')" for name in LINE_CLASSES}
-        return aggregate(self._classify(self._headers), [*FILE, "header_fields"], **counts)
+        lines = pin(self._classify(self._headers), FILE)
+        return aggregate(lines, [*FILE, "header_fields"], **counts)
 
     def unreadable_lines(self) -> DataFrame:
         """The lines whose fields cannot be assigned to columns, with the ``reason``."""

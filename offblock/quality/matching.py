@@ -57,7 +57,7 @@ def ambiguous_notice_keys(feed: DataFrame, notices: DataFrame) -> DataFrame:
 
 def unmatched_notices(feed: DataFrame, notices: DataFrame) -> DataFrame:
     """The clean notices that fit no flight of the feed, and so are missing from every rate."""
-    flown = _noticed(feed, notices).select(*NOTICE_KEY).distinct()
+    flown = pin(_noticed(feed, notices), NOTICE_KEY).select(*NOTICE_KEY).distinct()
     return notices.join(flown, NOTICE_KEY, "left_anti").select("line_no", *NOTICE_KEY, *FLAGS)
 
 

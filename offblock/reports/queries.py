@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.concurrency import run_together
+from offblock.operators.frames import pin
 from offblock.reports import adjusted, airlines, cancellations, delays, estimates, filters, weather
 from offblock.reports.filters import Period
 from offblock.sources.dataset import Dataset
@@ -107,7 +108,7 @@ def state_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     dim_weather = dimensions.with_weather_ids(dimensions.weather_members(usable_weather))
     flights = with_day_and_lateness(flag_flights(flights, notices))
     accepted = facts.to_facts(facts.check_flights(flights, dim_airport).accepted())
-    fact_flights = facts.link_weather(accepted, dim_weather)
+    fact_flights = pin(facts.link_weather(accepted, dim_weather), facts.DEPARTURE_DAY)
     return weather.state_punctuality(fact_flights, dim_weather, dim_airport, dim_date)
 
 

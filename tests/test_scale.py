@@ -7,6 +7,8 @@ import pytest
 from offblock.anomalies.spikes import detect_anomalies
 from offblock.model.features import training_features
 from offblock.operators import frames
+from offblock.partners.delivery import Delivery
+from offblock.quality.matching import unmatched_notices
 from offblock.reports.delays import delay_histogram, delay_overview
 from offblock.reports.filters import Period
 from offblock.sources.feeds import CANCELLATIONS, FLIGHTS, WEATHER
@@ -90,6 +92,30 @@ def test_a_hub_s_slot_is_split_when_nothing_can_be_broadcast(spark, skew_shows_e
     assert re.search(r"Join\(skew=true\) \[[^\]]*dep_airport_id", physical_plan(features))
 
 
+def test_a_huge_partner_file_is_audited_by_several_tasks(spark, skew_shows_early):
+    lines = spark.range(60_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS line_no",
+        "'airports' AS feed",
+        "if(id % 3 = 0, 0, id % 2000) AS file_id",
+        "'IATA' AS line_text",
+    )
+    audit = Delivery(materialize(lines, "lines")).line_audit()
+    assert len(audit.collect()) == 2000
+    assert "skew=true" in physical_plan(audit)
+
+
+def test_flights_on_one_notice_key_are_matched_by_several_tasks(spark, skew_shows_early):
+    usual = feed_rows(spark, FLIGHTS, [{}]).select(*FLIGHTS.keys).first().asDict()
+    feed = spark.range(120_000, numPartitions=8).selectExpr(
+        *(f"{value!r} AS {name}" for name, value in usual.items()),
+        "if(id % 100 = 0, string(id), 'T1') AS tail_number",
+    )
+    notices = clean_notices(feed_rows(spark, CANCELLATIONS, [{}, {"tail_number": "T2"}]))
+    unmatched = unmatched_notices(materialize(feed, "feed"), notices)
+    assert [notice.tail_number for notice in unmatched.collect()] == ["T2"]
+    assert "skew=true" in physical_plan(unmatched)
+
+
 def test_a_crowded_day_is_written_by_several_tasks(spark, store, skew_shows_early):
     flights = hub_heavy_flights(spark).unionByName(facts(spark, []), allowMissingColumns=True)
     store.write(FACT_FLIGHTS, flights)
