@@ -95,15 +95,19 @@ def upsert_weather(weather: DataFrame, dim_airport: DataFrame, warehouse: Store)
 
 def relink_weather(dim_weather: DataFrame, warehouse: Store) -> DataFrame:
     """Point every flight whose airport and day have weather at it; keeps ``old_weather_id``."""
+
+    def relinked(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumnRenamed("weather_id", "old_weather_id")
+            .join(facts.weather_links(dim_weather), facts.DEPARTURE_DAY)
+            .where("weather_id IS DISTINCT FROM old_weather_id")
+        )
+
     stored = warehouse.read_for_update(FACT_FLIGHTS)
-    changes = (
-        stored.withColumnRenamed("weather_id", "old_weather_id")
-        .join(facts.weather_links(dim_weather), facts.DEPARTURE_DAY)
-        .where("weather_id IS DISTINCT FROM old_weather_id")
-    )
-    # Three columns show which days change; only those days are then read in full.
-    changes = FACT_FLIGHTS.in_partitions(changes, FACT_FLIGHTS.partitions_of(changes))
-    return _apply(warehouse, FACT_FLIGHTS, stored, changes)
+    # The distinct links show which days change; only those days are then read in full.
+    links = stored.select(*facts.DEPARTURE_DAY, "weather_id").distinct()
+    affected = FACT_FLIGHTS.in_partitions(stored, FACT_FLIGHTS.partitions_of(relinked(links)))
+    return _apply(warehouse, FACT_FLIGHTS, stored, relinked(affected))
 
 
 def apply_late_notices(notices: DataFrame, warehouse: Store) -> DataFrame:
