@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.errors import OffblockError
-from offblock.sources.files import Location
+from offblock.sources.files import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder that every executor can reach. It is removed when the application ends."""
-    folder = Location(spark, _shared_root(spark)).new_folder(f"offblock-{label}")
+    folder = _shared_root(spark).new_folder(f"offblock-{label}")
     folder.remove_on_exit()
     return folder
 
@@ -32,17 +30,31 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
 
 
+class Workspace:
+    """The intermediate tables of one job, which are removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = _shared_root(spark).new_folder(f"offblock-{label}")
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` for the life of this workspace."""
+        return _write_and_read(rows, self._folder.new_folder("table"))
+
+
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, for streams, which must not pile up files.
+    """``materialize`` for the length of a block.
 
     The files are read through ``spark``, since a micro-batch belongs to its stream's own session.
     """
-    folder = Location(spark, _shared_root(spark)).new_folder("offblock-batch")
-    try:
-        yield _write_and_read(rows, folder)
-    finally:
-        folder.remove()
+    with Workspace(spark, "batch") as work:
+        yield work.keep(rows)
 
 
 def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
@@ -51,12 +63,9 @@ def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(path)
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+def _shared_root(spark: SparkSession) -> Location:
+    """The checkpoint folder or, if none is set, a folder in the session's SQL warehouse."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
-        return root
-    if not context.master.startswith("local"):
-        raise OffblockError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="offblock-"))
-    return context.getCheckpointDir()
+        return Location(spark, root)
+    return Location(spark, spark.conf.get("spark.sql.warehouse.dir")) / "_scratch"
