@@ -1,0 +1,36 @@
+"""Running sums over groups of any size, without the single task that a window needs."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from offblock.sources.scratch import Workspace
+
+
+def with_sums_before(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], work: Workspace, /, **sums: str
+) -> DataFrame:
+    """Add each named sum of an expression over the rows of the group that come earlier.
+
+    The rows are range-partitioned, which cuts a hot group like any other, and stored, which fixes
+    the ranges even if executors are lost. One window then runs within each range and another over
+    the ranges' totals. ``group`` columns must not be null.
+    """
+    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    ranged, part = work.keep(ranged), [*group, "_range"]
+
+    totals = ranged.groupBy(*part).agg(*(F.sum(F.expr(sums[name])).alias(name) for name in sums))
+    across = Window.partitionBy(*group).orderBy("_range")
+    offsets = totals.select(*part, *(_before(name, across).alias(f"_{name}") for name in sums))
+
+    within = Window.partitionBy(*part).orderBy(*order)
+    added = {name: F.col(f"_{name}") + _before(sums[name], within) for name in sums}
+    return ranged.join(offsets, part).withColumns(added).select(*rows.columns, *sums)
+
+
+def _before(expression: str, window: WindowSpec) -> Column:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(F.expr(expression)).over(earlier), F.lit(0))
