@@ -71,6 +71,13 @@ def gram_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return mix(hashes)
 
 
+def packed_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to the first eight bytes of some stretches of ``data``, as little-endian integers."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    return eight_bytes[starts] & _ALL_BITS >> (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts and each text's offset in them. Null counts as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -126,12 +133,9 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, taken eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
 
         def load(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-            mask = _ALL_BITS >> (8 * np.maximum(8 - left, 0)).view(np.uint64)
-            return mix((eight_bytes[at] & mask) + left.view(np.uint64) * _MIX_A)
+            return mix(packed_bytes(self.data, at, left) + left.view(np.uint64) * _MIX_A)
 
         lengths = self.ends - self.starts
         hashes = load(self.starts, lengths)
@@ -140,3 +144,28 @@ class Words:
         word, skipped = np.repeat(long, extra), 8 * ranges(1, extra)
         np.add.at(hashes, word, load(self.starts[word] + skipped, lengths[word] - skipped))
         return hashes
+
+    def passages(self, firsts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """Non-empty ranges of words, each joined by single spaces."""
+        content = self.data.tobytes()
+        spans = zip(self.starts[firsts].tolist(), self.ends[ends - 1].tolist())
+        return [b" ".join(content[start:end].split()) for start, end in spans]
+
+
+@dataclass(frozen=True)
+class Bytes:
+    """The bytes of some texts, with the interface of ``Words``."""
+
+    data: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Bytes:
+        return cls(*flat_bytes(texts))
+
+    def hashes(self) -> np.ndarray:
+        return self.data
+
+    def passages(self, firsts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        content = self.data.tobytes()
+        return [content[first:end] for first, end in zip(firsts.tolist(), ends.tolist())]

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 from offblock.errors import require_columns
 from offblock.llm.arrays import text_slices
 
-DOC_KEY = "doc_key struct<id: bigint, variant: int>"
+KEY_TYPE = "struct<id: bigint, variant: int>"
+DOC_KEY = f"doc_key {KEY_TYPE}"
 SLICE_BYTES = 256 << 10
 # No result depends on these. They bound the text that a Python worker holds at a time, and free
 # a step's shuffle files as soon as its output is stored.
@@ -66,6 +67,15 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(keys, doc_key(docs) == keys["doc_key"], "left_anti")
 
 
+def one_row_per_key(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each key in ``wanted``; the same every run."""
+    rows = docs.select(doc_key(docs).alias("doc_key"), F.struct("*").alias("row"))
+    tie_break = F.to_json(F.col("row").dropFields("text"))
+    place = F.row_number().over(Window.partitionBy("doc_key").orderBy(tie_break))
+    firsts = rows.withColumn("place", place).where("place = 1")
+    return firsts.join(wanted.select("doc_key"), "doc_key", "left_semi").select("row.*")
+
+
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:

@@ -14,11 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.errors import MissingInputError
+from offblock.llm.decontamination import flag_contaminated
 from offblock.llm.documents import tune_for_text
+from offblock.llm.jaccard_join import Similarity, near_duplicate_groups
 from offblock.llm.labelled import TextModel, score_documents
+from offblock.llm.line_dedup import remove_repeated_lines
 from offblock.llm.mixing import plan_mix
 from offblock.llm.quality import train_quality_model
+from offblock.llm.substring_dedup import remove_repeated_passages
+from offblock.llm.suffix_dedup import remove_repeated_bytes
 from offblock.llm.token_files import read_token_files, write_token_files
+from offblock.llm.toxicity import train_toxicity_model
 from offblock.sources.dataset import Dataset
 from offblock.sources.scratch import scratch_folder
 
@@ -41,6 +47,45 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without all 200-byte strings that the corpus repeats."""
+    return remove_repeated_bytes(read_documents(spark, data_dir), min_bytes=200).selectExpr(
+        *("doc_id", "n_bytes", "n_removed"),
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 20-word passages that came earlier."""
+    left = remove_repeated_passages(read_documents(spark, data_dir), 20, keep_layout=False)
+    return left.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are within one word of an earlier line."""
+    left = remove_repeated_lines(read_documents(spark, data_dir))
+    n_removed = "bigint(size(removed_lines)) AS n_removed"
+    return left.selectExpr("doc_id", "n_lines", n_removed, "removed_lines", "text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linked by 90% similarity of three-word shingles."""
+    groups = near_duplicate_groups(read_documents(spark, data_dir), Similarity(3, 0.9))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark."""
+    benchmark = Dataset(spark, data_dir).table("benchmark")
+    return flag_contaminated(read_documents(spark, data_dir), benchmark)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, from a model that never saw a third of the labels."""
+    return _scores(spark, data_dir, train_toxicity_model, _in_fold(1, of=3))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, from a model that never saw a quarter of the labels."""
     return _scores(spark, data_dir, train_quality_model, _in_fold(2, of=4))
