@@ -37,6 +37,8 @@ from offblock.llm.labelled import Sample, draw_sample
 _AFFIX_BYTES = range(3, 9)
 _WINDOWS_PER_PASS = 512
 _KEY_RANGES = 16
+# Chance takes about one input in five thousand beyond this.
+_SIGNIFICANT_G = 13.7
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class ToxicitySettings:
     vocabulary: int = 20_000
     embedding: int = 8
     hidden: int = 8
-    steps: int = 240
+    steps: int = 200
     batch: int = 24
     learning_rate: float = 0.03
     embedding_rate: float = 0.3
@@ -188,18 +190,23 @@ def _read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _telling_inputs(sample: Sample, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The input keys most clearly tied to a label, and the evidence that each gives for label 1.
+    """The input keys that a G-test ties to a label, and the evidence each gives for label 1.
 
-    The evidence is the logarithm of how much more often than expected an input occurs in toxic
-    texts, less a margin for chance. Starting an embedding dimension from it (Li et al., 2017)
-    points training at the right windows from the first step.
+    Leaving out all others keeps the network from memorising rare words, which would make it find
+    fault with any long text. The evidence is the logarithm of how much more often than expected
+    an input occurs in toxic texts, less a margin for chance. Starting an embedding dimension from
+    it (Li et al., 2017) points training at the right windows from the first step.
     """
     keys, toxic, total = _count_texts(sample)
-    share = (toxic.sum() + 1) / (total.sum() + 2)
-    surprise = np.abs(toxic - share * total) / np.sqrt(total)
-    best = np.argsort(-surprise, kind="stable")[:limit]
-    expected = (total[best] - toxic[best] + 1) * share / (1 - share)
-    at_least = toxic[best] - 2 * np.sqrt(toxic[best])
+    share, clean = (toxic.sum() + 1) / (total.sum() + 2), total - toxic
+    g_statistic = sum(
+        2 * seen * np.log(np.maximum(seen, 1) / (rate * total))
+        for seen, rate in ((toxic, share), (clean, 1 - share))
+    )
+    best = np.argsort(-g_statistic, kind="stable")[:limit]
+    best = best[g_statistic[best] > _SIGNIFICANT_G]
+    expected = (clean[best] + 1) * share / (1 - share)
+    at_least = toxic[best] - 1.5 * np.sqrt(toxic[best])
     return keys[best], 0.1 * np.log(np.maximum(at_least / (2 * expected), 1))
 
 
@@ -219,5 +226,5 @@ def _count_texts(sample: Sample) -> tuple[np.ndarray, ...]:
         coded = pa.array(np.concatenate(in_range)).dictionary_encode()
         labels = np.repeat(sample.labels, list(map(len, in_range)))
         toxic, total = np.bincount(coded.indices, labels), np.bincount(coded.indices)
-        counted.append(tuple(part[total > 1] for part in (np.array(coded.dictionary), toxic, total)))
+        counted.append([part[total > 1] for part in (np.array(coded.dictionary), toxic, total)])
     return tuple(map(np.concatenate, zip(*counted)))
