@@ -7,12 +7,14 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from offblock.operators.frames import derive, lookup_frame
-from offblock.sources.scratch import materialize
+from offblock.operators.frames import aggregate, derive, lookup_frame
+from offblock.operators.running_sums import with_sums_before
+from offblock.sources.scratch import Workspace, materialize
 
 # monotonically_increasing_id keeps a task's row counter in its lower 33 bits.
 _ROW_COUNTER_MASK = (1 << 33) - 1
 _NEIGHBOUR_BLOCK_ROWS = 4096
+_RANK_BLOCK_BITS = 14
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
@@ -37,6 +39,26 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     )
 
 
+class Ranks:
+    """Dense numbers in the order of a unique integer column, for rows too wide to be copied.
+
+    One narrow scan counts the values in each block of consecutive integers. A block is small and
+    follows from the value alone, so the rows need neither sampling nor storing to be numbered.
+    """
+
+    def __init__(self, rows: DataFrame, order: str, work: Workspace):
+        self._order, self._block = order, f"shiftright({order}, {_RANK_BLOCK_BITS})"
+        sizes = aggregate(derive(rows, _block=self._block), ["_block"], _size="count(*)")
+        offsets = with_sums_before(sizes, [], ["_block"], work, _before="_size")
+        self._offsets = work.keep(offsets.drop("_size"))
+
+    def number(self, rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+        """Add the column ``name``, from ``start`` without gaps, to the rows that were counted."""
+        within = f"row_number() OVER (PARTITION BY _block ORDER BY {self._order})"
+        placed = derive(rows, _block=self._block).join(self._offsets, "_block")
+        return placed.selectExpr(*rows.columns, f"{start - 1}L + _before + {within} AS {name}")
+
+
 def with_previous(
     rows: DataFrame,
     group: Sequence[str],

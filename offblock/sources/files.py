@@ -24,6 +24,10 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def _resolve(self):
         path = getattr(self.spark._jvm, _HADOOP_PATH)(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -77,11 +81,20 @@ class Location:
         finally:
             stream.close()
 
+    def create_folder(self) -> None:
+        system, path = self._resolve()
+        system.mkdirs(path)
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder to ``target``, which must not exist yet."""
+        (system, path), (_, new_path) = self._resolve(), target._resolve()
+        if system.exists(new_path) or not system.rename(path, new_path):
+            raise OSError(f"Cannot move {self} to {target}.")
+
     def new_folder(self, label: str) -> OwnFolder:
         """Create a subfolder under a name that nothing else uses."""
         folder = OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)
-        system, path = folder._resolve()
-        system.mkdirs(path)
+        folder.create_folder()
         return folder
 
 
@@ -91,6 +104,7 @@ class OwnFolder(Location):
     def remove(self) -> None:
         system, path = self._resolve()
         system.delete(path, True)
+        system.cancelDeleteOnExit(path)
 
     def remove_on_exit(self) -> None:
         system, path = self._resolve()

@@ -31,10 +31,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 class Workspace:
-    """The intermediate tables of one job, which are removed when its ``with`` block ends."""
+    """A job's intermediate tables, kept until its ``with`` block or the application ends."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self._folder = _shared_root(spark).new_folder(f"offblock-{label}")
+        self._folder = scratch_folder(spark, label)
 
     def __enter__(self) -> Workspace:
         return self

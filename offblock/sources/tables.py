@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.concurrency import run_together
 from offblock.errors import MissingInputError, OffblockError, UnusableDataError, require_columns
 from offblock.sources.files import Location
 from offblock.sources.scratch import scratch_folder
@@ -16,6 +19,7 @@ from offblock.sources.scratch import scratch_folder
 _WRITTEN = "_SUCCESS"
 _BEING_WRITTEN = "_temporary"
 _SETTLED = "_SETTLED"
+_ADDS_ROWS = "_ADDS_ROWS"
 # What Spark puts into a table folder: markers, checksums, data files and partition folders.
 _TABLE_FILES = "{_*,.*,part-*.parquet,[a-z]*=*}"
 
@@ -40,6 +44,10 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly this table's columns and types; fails if one without a default is absent."""
         require_columns(rows, (c for c in self.columns if c not in self.defaults), self.name)
@@ -78,6 +86,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | PathLike | Location):
         self.spark = spark
         self.root = Location(spark, str(root))
+        self._reloading: Sequence[Table] = ()
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Store:
@@ -90,7 +99,7 @@ class Store:
     def has(self, table: Table) -> bool:
         """Whether the table was written. What an aborted write left behind does not count."""
         location = self.location(table)
-        if (location / _WRITTEN).exists() or self._unsettled_rewrites(table):
+        if (location / _WRITTEN).exists() or self._unsettled(table):
             return True
         return self._has_files(table) and not (location / _BEING_WRITTEN).exists()
 
@@ -100,8 +109,10 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows in the declared schema; fails on a missing table or required column."""
-        if self._unsettled_rewrites(table):
+        if self._unsettled(table):
             raise UnusableDataError(f"{table.name} has an unfinished update; let that job finish.")
+        if table not in self._reloading and self._reload_mark(table).read_text():
+            raise UnusableDataError(f"{table.name} is part of an unfinished load; run it again.")
         self.require(table)
         if not self._has_files(table):
             return table.empty(self.spark)
@@ -111,9 +122,26 @@ class Store:
         """Replace the table's content. A folder that holds anything else is left alone."""
         if not self.location(table).holds_only(_TABLE_FILES):
             raise OffblockError(f"{self.location(table)} holds files that are not a table's.")
-        for rewrite in self._unsettled_rewrites(table):
-            (rewrite / _SETTLED).write_text("superseded")
-        self._save(table, rows, "static")
+        for change in self._unsettled(table):
+            (change / _SETTLED).write_text("superseded")
+        _save(table, _clustered(table, rows), self.location(table))
+        if table.partition_by and not self._has_files(table):
+            # Spark writes no file for no partitions, which would leave readers without a schema.
+            empty = table.empty(self.spark).drop(table.partition_by)
+            empty.write.parquet((self.location(table) / f"{table.partition_by}=0").path)
+
+    @contextmanager
+    def reloading(self, tables: Sequence[Table]) -> Iterator[None]:
+        """Let nobody else read ``tables`` until the block, which replaces them all, has succeeded."""
+        for table in tables:
+            self._reload_mark(table).write_text("unfinished")
+        self._reloading = tables
+        try:
+            yield
+        finally:
+            self._reloading = ()
+        for table in tables:
+            self._reload_mark(table).write_text("")
 
     def create_if_absent(self, table: Table) -> None:
         if not self.has(table):
@@ -121,12 +149,12 @@ class Store:
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others untouched."""
-        self._save(table, rows, "dynamic")
+        _save(table, _clustered(table, rows), self.location(table), "dynamic")
 
     def read_for_update(self, table: Table) -> DataFrame:
-        """Like ``read``, after completing an ``upsert`` that was stopped halfway."""
-        for rewrite in self._unsettled_rewrites(table):
-            self._settle(table, rewrite)
+        """Like ``read``, after completing an ``upsert`` or ``append`` that was stopped halfway."""
+        for change in self._unsettled(table):
+            self._settle(table, change)
         return self.read(table)
 
     def upsert(self, table: Table, changes: DataFrame, stored: DataFrame | None = None) -> None:
@@ -134,7 +162,8 @@ class Store:
 
         Replacing Parquet files is not atomic, and a partition's unchanged rows exist nowhere
         else. So the new content is first written next to the table; if the job stops after that,
-        the next ``read_for_update`` finishes from this copy.
+        the next ``read_for_update`` finishes from this copy. New partitions are moved from there
+        into the table, so only those that existed are written a second time.
 
         ``changes`` is read more than once and must not move a row to another partition. Passing
         ``stored``, the result of ``read_for_update``, saves listing the table again.
@@ -146,37 +175,83 @@ class Store:
             if not touched:
                 return
             stored = table.in_partitions(stored, touched)
-        rewrite = self._rewrites(table).new_folder("rewrite")
-        table.with_changes(stored, changes).write.parquet((rewrite / "rows").path)
-        (rewrite / _WRITTEN).write_text("")
-        self._settle(table, rewrite)
-        rewrite.remove()
+        journal = self._journal.new_folder("change")
+        _save(table, _clustered(table, table.with_changes(stored, changes)), journal / table.name)
+        (journal / _WRITTEN).write_text("")
+        self._settle(table, journal / table.name)
+        journal.remove()
+
+    def append(self, additions: Sequence[tuple[Table, DataFrame]]) -> None:
+        """Add rows to several existing tables, so that readers find all of them or none.
+
+        The files are written next to the tables, committed by one marker and then moved in. Until
+        a table has all its files it cannot be read, and ``read_for_update`` moves the rest.
+        """
+
+        def prepare(table: Table, rows: DataFrame) -> None:
+            _save(table, _clustered(table, rows), journal / table.name)
+            (journal / table.name / _ADDS_ROWS).write_text("")
+
+        journal = self._journal.new_folder("change")
+        run_together(self.spark, *(partial(prepare, *addition) for addition in additions))
+        (journal / _WRITTEN).write_text("")
+        for table, _ in additions:
+            self._settle(table, journal / table.name)
+        journal.remove()
+
+    @property
+    def _journal(self) -> Location:
+        return self.root / "_journal"
+
+    def _reload_mark(self, table: Table) -> Location:
+        return self.root / "_reloads" / table.name
 
     def _has_files(self, table: Table) -> bool:
         location = self.location(table)
         return location.exists() and any(location.data_files())
 
-    def _rewrites(self, table: Table) -> Location:
-        return self.root / "_rewrites" / table.name
-
-    def _unsettled_rewrites(self, table: Table) -> list[Location]:
-        return [
-            rewrite
-            for rewrite in self._rewrites(table).children()
-            if (rewrite / _WRITTEN).exists() and not (rewrite / _SETTLED).exists()
-        ]
-
-    def _settle(self, table: Table, rewrite: Location) -> None:
-        rows = self.spark.read.schema(table.schema).parquet((rewrite / "rows").path)
-        self.replace_partitions(table, rows)
-        (rewrite / _SETTLED).write_text("applied")
-
-    def _save(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
-        rows = table.conform(rows)
-        partitions = [table.partition_by] if table.partition_by else []
-        if partitions:
-            # Ranges give a quiet day one file and spread a crowded one, however it is skewed.
-            order = list(dict.fromkeys([*partitions, *table.sort_by, *table.key]))
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*partitions).parquet(self.location(table).path)
+    def _unsettled(self, table: Table) -> list[Location]:
+        """The committed changes that have not fully reached the table."""
+        committed = (entry for entry in self._journal.children() if (entry / _WRITTEN).exists())
+        changes = (entry / table.name for entry in committed)
+        return [change for change in changes if change.exists() and not (change / _SETTLED).exists()]
+
+    def _settle(self, table: Table, change: Location) -> None:
+        target = self.location(table)
+        if (change / _ADDS_ROWS).exists():
+            _move_new_entries(change, target, merge=True)
+        else:
+            if table.partition_by:
+                _move_new_entries(change, target, merge=False)
+            if any(change.data_files()):
+                self._overwrite_from(table, change)
+        (change / _SETTLED).write_text("applied")
+
+    def _overwrite_from(self, table: Table, change: Location) -> None:
+        rows = self.spark.read.schema(table.schema).parquet(change.path)
+        _save(table, rows, self.location(table), "dynamic")
+
+
+def _clustered(table: Table, rows: DataFrame) -> DataFrame:
+    """Adaptive execution gives a quiet day one file and splits a crowded one, without sampling."""
+    rows = table.conform(rows)
+    return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
+
+
+def _save(table: Table, rows: DataFrame, location: Location, overwrite: str = "static") -> None:
+    if table.partition_by:
+        rows = rows.sortWithinPartitions(table.partition_by, *table.sort_by, *table.key)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+    writer.partitionBy(*table.partition_columns).parquet(location.path)
+
+
+def _move_new_entries(source: Location, target: Location, merge: bool) -> None:
+    """Move the files and partitions that ``target`` lacks; with ``merge``, within partitions too."""
+    taken = {entry.name for entry in target.children()}
+    for entry in source.children():
+        if entry.name.startswith(("_", ".")):
+            continue
+        if entry.name not in taken:
+            entry.move_to(target / entry.name)
+        elif merge:
+            _move_new_entries(entry, target / entry.name, merge=False)

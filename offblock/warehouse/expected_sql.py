@@ -54,14 +54,17 @@ SELECT DISTINCT airline AS airline_id, airline AS airline_name FROM ({STAGED_FLI
 WHERE length(airline) <= 50
 """
 
-AIRPORT_DIMENSION = f"""
-SELECT * REPLACE ({rounded("latitude", "DECIMAL(9,6)")} AS latitude,
-    {rounded("longitude", "DECIMAL(9,6)")} AS longitude)
-FROM ({STAGED_AIRPORTS}) a
-WHERE length(airport_id) <= 50
-    AND (a.latitude IS NULL OR {rounded("a.latitude", "DECIMAL(9,6)")} IS NOT NULL)
-    AND (a.longitude IS NULL OR {rounded("a.longitude", "DECIMAL(9,6)")} IS NOT NULL)
-"""
+
+def airport_members(staged: str) -> str:
+    """The staged airports that fit the dimension."""
+    return f"""
+    SELECT * REPLACE ({rounded("latitude", "DECIMAL(9,6)")} AS latitude,
+        {rounded("longitude", "DECIMAL(9,6)")} AS longitude)
+    FROM ({staged}) a
+    WHERE length(airport_id) <= 50
+        AND (a.latitude IS NULL OR {rounded("a.latitude", "DECIMAL(9,6)")} IS NOT NULL)
+        AND (a.longitude IS NULL OR {rounded("a.longitude", "DECIMAL(9,6)")} IS NOT NULL)
+    """
 
 
 def _hundredths(measure: str, count: str) -> str:
@@ -71,19 +74,25 @@ def _hundredths(measure: str, count: str) -> str:
     return f"sign({total}) * ((2 * abs({total}) + {unit}) // (2 * {unit}))"
 
 
-_WEATHER_MEMBERS = f"""
-SELECT airport_id, {date_id("weather_date")} AS date_id,
-    (t::INT * 0.01)::DECIMAL(5,2) AS tavg, (p::INT * 0.01)::DECIMAL(6,2) AS prcp,
-    (w::INT * 0.01)::DECIMAL(5,2) AS wspd
-FROM (
-    SELECT airport_id, weather_date, {_hundredths("tavg", "count(tavg)")} AS t,
-        coalesce({_hundredths("prcp", "1")}, 0) AS p, {_hundredths("wspd", "count(wspd)")} AS w
-    FROM ({READINGS}) GROUP BY ALL
-    HAVING coalesce(max(greatest(abs(tavg), abs(prcp), abs(wspd))), 0) < 1e18
-)
-WHERE airport_id IN (SELECT airport_id FROM ({AIRPORT_DIMENSION}))
-    AND coalesce(abs(t), 0) < 100000 AND abs(p) < 1000000 AND coalesce(abs(w), 0) < 100000
-"""
+def weather_members(readings: str, airports: str) -> str:
+    """The daily weather of known airports that fits the dimension."""
+    return f"""
+    SELECT airport_id, {date_id("weather_date")} AS date_id,
+        (t::INT * 0.01)::DECIMAL(5,2) AS tavg, (p::INT * 0.01)::DECIMAL(6,2) AS prcp,
+        (w::INT * 0.01)::DECIMAL(5,2) AS wspd
+    FROM (
+        SELECT airport_id, weather_date, {_hundredths("tavg", "count(tavg)")} AS t,
+            coalesce({_hundredths("prcp", "1")}, 0) AS p, {_hundredths("wspd", "count(wspd)")} AS w
+        FROM ({readings}) GROUP BY ALL
+        HAVING coalesce(max(greatest(abs(tavg), abs(prcp), abs(wspd))), 0) < 1e18
+    )
+    WHERE airport_id IN (SELECT airport_id FROM ({airports}))
+        AND coalesce(abs(t), 0) < 100000 AND abs(p) < 1000000 AND coalesce(abs(w), 0) < 100000
+    """
+
+
+AIRPORT_DIMENSION = airport_members(STAGED_AIRPORTS)
+_WEATHER_MEMBERS = weather_members(READINGS, AIRPORT_DIMENSION)
 
 WEATHER_DIMENSION = f"""
 SELECT row_number() OVER (ORDER BY airport_id, date_id) AS weather_id, * FROM ({_WEATHER_MEMBERS})

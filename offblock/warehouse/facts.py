@@ -52,11 +52,11 @@ def check_flights(
     )
 
 
-def to_facts(accepted: DataFrame) -> DataFrame:
-    """Accepted flights under the fact table's names, with ``line_no`` but without ids."""
+def to_facts(accepted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Accepted flights under the fact table's names, with ``line_no`` and ``keep`` but no ids."""
     copied = [f"{source} AS {name}" for name, source in COPIED_FROM.items()]
     rounded = [f"{_to_minutes(source)} AS {name}" for name, source in ROUNDED_FROM.items()]
-    return accepted.selectExpr("line_no", *copied, *rounded)
+    return accepted.selectExpr("line_no", *keep, *copied, *rounded)
 
 
 def _to_minutes(delay: str) -> str:

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 
 from offblock.functions.dates import from_date_id, to_date_id
 from offblock.operators.frames import derive
-from offblock.operators.numbering import number_rows
+from offblock.operators.numbering import Ranks
 from offblock.operators.repeats import last_per_key
-from offblock.sources.scratch import materialize
+from offblock.sources.scratch import Workspace, materialize
 from offblock.sources.tables import Store, Table
 from offblock.staging.enrichment import with_day_and_lateness
 from offblock.staging.schema import STG_FLIGHTS_FLAGGED
@@ -64,17 +64,19 @@ def flight_changes(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     key, or else becomes a new flight with the next free id and, until relinked, no weather.
     The result no longer reads ``stored``, so it stays valid while that table is rewritten.
     """
-    winners = materialize(last_per_key(facts.to_facts(accepted), MERGE_KEY, "line_no"), "winners")
     corrected = [*facts.ROUNDED_FROM, "is_delayed_15"]
-    candidates = FACT_FLIGHTS.in_partitions(stored, FACT_FLIGHTS.partitions_of(winners))
-    # Most of a delivery is for new days. Only the rest can match, and it is often tiny.
-    late = FACT_FLIGHTS.in_partitions(winners, FACT_FLIGHTS.partitions_of(candidates))
-    corrections = materialize(late.select(*MERGE_KEY, *corrected, "line_no"), "corrections")
-    updated = materialize(candidates.drop(*corrected).join(corrections, MERGE_KEY), "updated")
+    with Workspace(stored.sparkSession, "merge") as work:
+        winners = work.keep(last_per_key(facts.to_facts(accepted), MERGE_KEY, "line_no"))
+        candidates = FACT_FLIGHTS.in_partitions(stored, FACT_FLIGHTS.partitions_of(winners))
+        # Most of a delivery is for new days. Only the rest can match, and it is often tiny.
+        late = FACT_FLIGHTS.in_partitions(winners, FACT_FLIGHTS.partitions_of(candidates))
+        corrections = work.keep(late.select(*MERGE_KEY, *corrected, "line_no"))
+        updated = work.keep(candidates.drop(*corrected).join(corrections, MERGE_KEY))
 
-    unmatched = winners.join(updated.select("line_no").distinct(), "line_no", "left_anti")
-    inserted = number_rows(unmatched, ["line_no"], "flight_id", _next_id(stored, "flight_id"))
-    return _label_changes(FACT_FLIGHTS, updated, derive(inserted, weather_id="NULL"))
+        new = winners.join(updated.select("line_no"), "line_no", "left_anti")
+        new = Ranks(new, "line_no", work).number(new, "flight_id", next_id(stored, "flight_id"))
+        changes = _label_changes(FACT_FLIGHTS, updated, derive(new, weather_id="NULL"))
+        return materialize(changes, "changes")
 
 
 def upsert_weather(weather: DataFrame, dim_airport: DataFrame, warehouse: Store) -> DataFrame:
@@ -87,7 +89,7 @@ def upsert_weather(weather: DataFrame, dim_airport: DataFrame, warehouse: Store)
     members = dimensions.weather_members(incoming.accepted())
     updated = members.join(stored.select(*key, "weather_id"), key)
     inserted = dimensions.with_weather_ids(
-        members.join(stored, key, "left_anti"), _next_id(stored, "weather_id")
+        members.join(stored, key, "left_anti"), next_id(stored, "weather_id")
     )
     _extend_calendar(warehouse, members, "date_id")
     return _apply(warehouse, DIM_WEATHER, stored, _label_changes(DIM_WEATHER, updated, inserted))
@@ -134,7 +136,8 @@ def _extend_calendar(warehouse: Store, rows: DataFrame, date_id: str) -> None:
         warehouse.upsert(DIM_DATE, dimensions.date_dimension(days.toDF("flight_date")), stored)
 
 
-def _next_id(stored: DataFrame, column: str) -> int:
+def next_id(stored: DataFrame, column: str) -> int:
+    """One more than the highest stored id."""
     return stored.selectExpr(f"coalesce(max({column}), 0) + 1").first()[0]
 
 

@@ -88,14 +88,14 @@ REQUIRED_FACT_COLUMNS = (
 REQUIRED_WEATHER_COLUMNS = ("weather_id", *DIM_WEATHER.key)
 
 
-def _rejects(name: str, staged: Table) -> Table:
+def rejects_of(name: str, staged: Table) -> Table:
     """A staged row once for each of its columns that breaks a constraint."""
     columns = {**staged.columns, "column_name": "string", "reason": "string"}
     return Table(name, columns, key=(*staged.key, "column_name"))
 
 
-REJECTED_AIRPORTS = _rejects("rejected_airports", STG_AIRPORTS)
-REJECTED_WEATHER = _rejects("rejected_weather", STG_WEATHER)
-REJECTED_FLIGHTS = _rejects("rejected_flights", STG_FLIGHTS)
-UNMERGED_WEATHER = _rejects("unmerged_weather", STG_WEATHER)
-UNMERGED_FLIGHTS = _rejects("unmerged_flights", STG_FLIGHTS)
+REJECTED_AIRPORTS = rejects_of("rejected_airports", STG_AIRPORTS)
+REJECTED_WEATHER = rejects_of("rejected_weather", STG_WEATHER)
+REJECTED_FLIGHTS = rejects_of("rejected_flights", STG_FLIGHTS)
+UNMERGED_WEATHER = rejects_of("unmerged_weather", STG_WEATHER)
+UNMERGED_FLIGHTS = rejects_of("unmerged_flights", STG_FLIGHTS)

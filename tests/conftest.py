@@ -23,8 +23,9 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = SparkSession.builder.master("local[*]").config(map=TEST_SETTINGS).getOrCreate()
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    settings = {**TEST_SETTINGS, "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -45,7 +46,7 @@ def configure(spark: SparkSession) -> Iterator:
             spark.conf.set(key, value)
 
     yield apply
-    for key, value in earlier.items():
+    for key, value in reversed(earlier.items()):
         if value is None:
             spark.conf.unset(key)
         else:

@@ -106,6 +106,28 @@ def test_a_fresh_load_meets_every_constraint(loaded):
     assert values(audit_constraints(*map(loaded.read, tables)).where("NOT passed")) == []
 
 
+def test_a_stopped_reload_is_never_read_as_a_mixed_star(spark, staging, store, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    store.write(FACT_FLIGHTS, facts(spark, [{"weather_id": 1}]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(load.facts, "link_weather", stop)
+        load.load_warehouse(staging, store)
+    assert spark.read.parquet(store.location(FACT_FLIGHTS).path).isEmpty()
+    for table in schema.STAR_TABLES:
+        with pytest.raises(UnusableDataError, match="unfinished load"):
+            store.read(table)
+    load.load_warehouse(staging, store)
+    assert store.read(FACT_FLIGHTS).count() == 2
+
+
+def test_the_five_empty_tables_carry_their_schemas_for_any_reader(spark, store):
+    load.setup_warehouse(store)
+    for table in schema.STAR_TABLES:
+        assert dict(spark.read.parquet(store.location(table).path).dtypes) == table.columns
+
+
 def test_unusable_staging_fails_before_anything_is_written(spark, store, tmp_path):
     warehouse = Store(spark, tmp_path / "warehouse")
     with pytest.raises(MissingInputError):
