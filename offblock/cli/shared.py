@@ -1,33 +1,12 @@
-"""Reading feeds and presenting results, as several commands do."""
+"""Presenting results, as several commands do."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-
-from offblock.sources import feeds
-
-Headers = Mapping[str, Mapping[str, Sequence[str]]]
+from pyspark.sql import DataFrame
 
 _SHOWN_ROWS = 50
 
 
-def with_headers(feed: feeds.Feed, headers: Headers | None) -> feeds.Feed:
-    return feed.with_headers((headers or {}).get(feed.name, {}))
-
-
-def read_delivery(
-    spark: SparkSession,
-    feed: feeds.Feed,
-    path: str,
-    headers: Headers | None,
-    date_format: str | None = None,
-) -> DataFrame:
-    rows = feeds.read_feed(spark, with_headers(feed, headers), path)
-    return feeds.with_date_format(rows, feed, date_format) if date_format else rows
-
-
 def present(rows: DataFrame, save: str | None = None, save_format: str = "parquet") -> None:
     if save:
         rows.write.format(save_format).option("header", True).save(save)

@@ -6,14 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from offblock.cli.shared import Headers, all_passed, present, read_delivery, with_headers
-from offblock.functions.delays import LATE_MINUTES
+from offblock.cli.shared import all_passed, present
 from offblock.partners import imports
 from offblock.partners.delivery import PARTNER_FEEDS
 from offblock.plans.rebuild import Rebuild
 from offblock.quality import staging as staging_checks
 from offblock.sources import feeds
-from offblock.sources.feeds import NullKeys
+from offblock.sources.feeds import Headers, NullKeys, ReadOptions
 from offblock.sources.tables import Store
 from offblock.staging import enrichment
 from offblock.staging.airports import ingest_airports
@@ -31,10 +30,12 @@ def run_rebuild(
     output: Store,
     stage: str | None = None,
     allow_empty: bool = False,
+    headers: Headers | None = None,
+    date_format: str | None = None,
 ) -> None:
     """Build staging, marts and warehouse from the four feeds, resuming after a stop."""
     sources = dict(flights=flights, cancellations=cancellations, weather=weather, airports=airports)
-    run = Rebuild(spark, sources, output.root.path, allow_empty)
+    run = Rebuild(spark, sources, output.root.path, allow_empty, ReadOptions(headers, date_format))
     if stage:
         run.run_stage(stage)
     else:
@@ -51,7 +52,7 @@ def run_ingest_flights(
     null_keys: NullKeys = "drop",
 ) -> None:
     """Clean the flights feed into the flights staging table."""
-    rows = read_delivery(spark, feeds.FLIGHTS, source, headers, date_format)
+    rows = ReadOptions(headers, date_format).read(spark, feeds.FLIGHTS, source)
     ingest_flights(rows, staging, null_keys)
 
 
@@ -64,7 +65,7 @@ def run_ingest_cancellations(
     null_keys: NullKeys = "drop",
 ) -> None:
     """Flag the staged flights with cancellation and diversion notices."""
-    rows = read_delivery(spark, feeds.CANCELLATIONS, source, headers, date_format)
+    rows = ReadOptions(headers, date_format).read(spark, feeds.CANCELLATIONS, source)
     ingest_cancellations(rows, staging, null_keys)
 
 
@@ -77,7 +78,7 @@ def run_ingest_weather(
     null_keys: NullKeys = "drop",
 ) -> None:
     """Merge weather readings into the daily weather staging table."""
-    rows = read_delivery(spark, feeds.WEATHER, source, headers, date_format)
+    rows = ReadOptions(headers, date_format).read(spark, feeds.WEATHER, source)
     ingest_weather(rows, staging, null_keys)
 
 
@@ -85,19 +86,19 @@ def run_ingest_airports(
     spark: SparkSession, source: str, staging: Store, headers: Headers | None = None
 ) -> None:
     """Clean the airport master into the airports staging table."""
-    ingest_airports(read_delivery(spark, feeds.AIRPORTS, source, headers), staging)
+    ingest_airports(ReadOptions(headers).read(spark, feeds.AIRPORTS, source), staging)
 
 
 def run_import_partner_files(
     spark: SparkSession, source: str, output: Store, headers: Headers | None = None
 ) -> None:
     """Import CSV files of differing layouts from one subfolder per feed."""
-    imports.import_folder(source, output, [with_headers(feed, headers) for feed in PARTNER_FEEDS])
+    imports.import_folder(source, output, list(map(ReadOptions(headers).adapted, PARTNER_FEEDS)))
 
 
-def run_enrich(spark: SparkSession, staging: Store, late_minutes: float = LATE_MINUTES) -> None:
+def run_enrich(spark: SparkSession, staging: Store) -> None:
     """Join weather and airports to the flagged flights."""
-    enrichment.enrich_flights(staging, late_minutes)
+    enrichment.enrich_flights(staging)
 
 
 def run_check_staging(

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from offblock.cli.catalog import REPORT_INPUTS
-from offblock.cli.shared import Headers, all_passed, present, read_delivery
+from offblock.cli.shared import all_passed, present
+from offblock.partners.delivery import PARTNER_FEEDS, Delivery, read_lines
+from offblock.partners.loading import load_delivery
 from offblock.quality import star
 from offblock.quality import warehouse as audits
 from offblock.sources import feeds
+from offblock.sources.feeds import Headers, ReadOptions
 from offblock.sources.scratch import materialize
 from offblock.sources.tables import Store
 from offblock.staging.cancellations import clean_notices
@@ -89,5 +92,14 @@ def run_apply_notices(
     date_format: str | None = None,
 ) -> None:
     """Apply late cancellation and diversion notices to the stored flights."""
-    notices = clean_notices(read_delivery(spark, feeds.CANCELLATIONS, source, headers, date_format))
-    print(f"Changed {maintenance.apply_late_notices(notices, warehouse).count()} flights")
+    notices = ReadOptions(headers, date_format).read(spark, feeds.CANCELLATIONS, source)
+    changes = maintenance.apply_late_notices(clean_notices(notices), warehouse)
+    print(f"Changed {changes.count()} flights")
+
+
+def run_load_partner_files(
+    spark: SparkSession, source: str, warehouse: Store, headers: Headers | None = None
+) -> None:
+    """Append partners' CSV files, from one subfolder per feed, to the warehouse."""
+    accepted = list(map(ReadOptions(headers).adapted, PARTNER_FEEDS))
+    load_delivery(Delivery(read_lines(spark, source), accepted), warehouse)

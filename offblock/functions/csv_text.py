@@ -1,11 +1,14 @@
-"""Splitting single CSV lines whose layout is only known per file.
+"""Splitting CSV records whose layout is only known per file, and finding their fields by name.
 
-Spark's CSV reader needs one schema for all files and quietly repairs bad quoting. Partner files
-have their own layouts and their broken lines must be quarantined, so they are split here.
+The expressions here read a record from two arrays: its ``fields`` and its header's ``names``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from offblock.functions.fields import text_of
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -26,3 +29,43 @@ def split_fields(line: str) -> str:
 def unquote(field: str) -> str:
     """The value of one of ``split_fields``' fields, whose inner quotes are still doubled."""
     return f"""replace({field}, '""', '"')"""
+
+
+def header_names(line: str) -> str:
+    """The column names in a header line; none if its quoting is bad."""
+    return f"coalesce(transform({split_fields(line)}, name -> {unquote('name')}), array())"
+
+
+def position_of(accepted: Iterable[str]) -> str:
+    """The position, from 1, of the first of the ``accepted`` names that the header has, or null."""
+    literals = (f"string(X'{name.encode().hex()}')" for name in accepted)
+    found = (f"nullif(array_position(names, {literal}), 0)" for literal in literals)
+    return f"int(coalesce({', '.join([*found, 'NULL'])}))"
+
+
+def value_at(position: str) -> str:
+    """The record's value at a position; null if there is no such position."""
+    return unquote(f"try_element_at(fields, {position})")
+
+
+def unmapped(positions: str) -> str:
+    """The header's positions that are not in the array ``positions``."""
+    return f"array_except(transform(names, (name, index) -> index + 1), {positions})"
+
+
+def extras_of(entries: str) -> str:
+    """Raw ``(name, value)`` entries in sorted order, read as text and without the null ones."""
+    texts = f"transform({entries}, e -> struct(e.name AS name, {text_of('e.value')} AS value))"
+    return f"sort_array(filter({texts}, e -> e.value IS NOT NULL))"
+
+
+def extras_at(positions: str) -> str:
+    """The ``extras_of`` the record's fields at an array of positions."""
+    entry = f"struct(names[p - 1] AS name, {value_at('p')} AS value)"
+    return extras_of(f"transform({positions}, p -> {entry})")
+
+
+def by_name(extras: str) -> str:
+    """Sorted extras as a map. A name that a header repeats gets its lowest value."""
+    is_first = f"get({extras}, index - 1).name IS DISTINCT FROM e.name"
+    return f"map_from_entries(filter({extras}, (e, index) -> {is_first}))"

@@ -28,3 +28,8 @@ def records(items: Iterable[Record]) -> str:
     """An array with one struct per item, where an item maps field names to expressions."""
     structs = (", ".join(f"{value} AS {name}" for name, value in item.items()) for item in items)
     return "array(" + ", ".join(f"struct({fields})" for fields in structs) + ")"
+
+
+def digest_of(columns: Iterable[str]) -> str:
+    """32 bytes that are equal exactly for rows that agree in ``columns``, nulls included."""
+    return f"unhex(sha2(to_json(struct({', '.join(columns)})), 256))"

@@ -12,21 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.errors import MissingInputError
-from offblock.functions.csv_text import split_fields, unquote
+from offblock.functions import csv_text
 from offblock.functions.fields import trimmed
 from offblock.operators.frames import aggregate, derive, filter_parsed, local_frame, pin
 from offblock.operators.repeats import first_per_key
-from offblock.sources.feeds import (
-    AIRPORTS,
-    CANCELLATIONS,
-    FLIGHTS,
-    PLACE_IN_FILE,
-    WEATHER,
-    Feed,
-    number_lines,
-)
+from offblock.sources.csv_files import with_line_numbers
+from offblock.sources.feeds import AIRPORTS, CANCELLATIONS, EXTRAS, FLIGHTS, WEATHER, Feed
 from offblock.sources.files import Location
-from offblock.sources.scratch import materialize
+from offblock.sources.scratch import Workspace
 
 FILE = ["feed", "file_id"]
 # Partners do not attribute delays to causes.
@@ -50,26 +43,35 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     location = Location(spark, str(folder))
     if not (location.exists() and any(location.data_files())):
         raise MissingInputError(f"No partner files in {folder}.")
-    text = spark.read.text(location.path, recursiveFileLookup=True)
-    return number_lines(derive(text, file_path="_metadata.file_path", **PLACE_IN_FILE)).selectExpr(
+    return Workspace(spark, "partner-lines").keep(lines_of_files(spark, [location.path]))
+
+
+def lines_of_files(spark: SparkSession, paths: list[str], first_file_no: int = 0) -> DataFrame:
+    """``read_lines`` for some files. Store the result, as each scan may number it differently."""
+    text = spark.read.text(paths, recursiveFileLookup=True)
+    return with_line_numbers(text, first_file_no).selectExpr(
         "line_no",
-        "split_part(file_path, '/', -2) AS feed",
-        "xxhash64(file_path) AS file_id",
+        "split_part(_file, '/', -2) AS feed",
+        "xxhash64(_file) AS file_id",
         "value AS line_text",
-        "file_path",
+        "_file AS file_path",
     )
 
 
 class Delivery:
     """Partner files with their headers resolved.
 
-    Pass ``feeds`` made with ``Feed.with_headers`` to accept other header names.
+    Pass ``feeds`` made with ``Feed.with_headers`` to accept other header names. Intermediate
+    tables go to ``work``, by default a workspace that lasts as long as the application.
     """
 
-    def __init__(self, lines: DataFrame, feeds: Sequence[Feed] = PARTNER_FEEDS):
+    def __init__(
+        self, lines: DataFrame, feeds: Sequence[Feed] = PARTNER_FEEDS, work: Workspace | None = None
+    ):
+        self.work = work or Workspace(lines.sparkSession, "delivery")
         self.feeds = {feed.name: feed for feed in feeds}
         self._lines = lines.select(*FILE, "line_no", "line_text")
-        self._headers = materialize(_resolve_headers(self._lines, feeds), "headers")
+        self._headers = self.work.keep(_resolve_headers(self._lines, feeds))
 
     def header_mapping(self) -> DataFrame:
         """Per file of a known feed and standard column, the header name and position it has."""
@@ -79,6 +81,12 @@ class Delivery:
         """The files that lack a required column, with the ``missing_targets``."""
         return self._headers.where("NOT file_accepted").select(*FILE, "missing_targets")
 
+    def flagless_files(self) -> DataFrame:
+        """The accepted files of notices that have neither flag column."""
+        has_flag = "exists(sources, s -> NOT s.is_required AND s.source_name IS NOT NULL)"
+        notices = self._headers.where(f"feed = '{CANCELLATIONS.name}' AND file_accepted")
+        return notices.where(f"NOT {has_flag}").select(*FILE)
+
     def line_audit(self) -> DataFrame:
         """Per file, its header's width and how many of its other lines are in each class."""
         counts = {f"{name}_lines": f"count_if(line_class = '{name}')" for name in LINE_CLASSES}
@@ -94,17 +102,21 @@ class Delivery:
         """The records of a feed's accepted files: ``line_no``, ``file_id`` and raw fields.
 
         A field that the file or a short line lacks is null; ``has_<field>`` tells these apart.
+        If the feed keeps them, ``extras`` has the texts of the columns that no field claims.
         """
         files = self._headers.where(self._headers.feed == feed_name).where("file_accepted")
-        lines = self._classify(derive(files, positions="sources.source_position"))
-        columns = ["line_no", "file_id"]
-        for index, name in enumerate(self.feeds[feed_name].field_names):
-            value = unquote(f"try_element_at(fields, positions[{index}])")
+        files = derive(files, positions="sources.source_position")
+        lines = self._classify(derive(files, unmapped=csv_text.unmapped("positions")))
+        feed, columns = self.feeds[feed_name], ["line_no", "file_id"]
+        if feed.keeps_extras:
+            columns.append(f"{csv_text.extras_at('unmapped')} AS {EXTRAS}")
+        for index, name in enumerate(feed.field_names):
+            value = csv_text.value_at(f"positions[{index}]")
             columns += [f"{value} AS {name}", f"positions[{index}] IS NOT NULL AS has_{name}"]
         return filter_parsed(lines, f"line_class IN {RECORD_CLASSES}").selectExpr(*columns)
 
     def _classify(self, headers: DataFrame) -> DataFrame:
-        lines = derive(self._lines.join(headers, FILE), fields=split_fields("line_text"))
+        lines = derive(self._lines.join(headers, FILE), fields=csv_text.split_fields("line_text"))
         cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in LINE_CLASSES.items())
         line_class = f"CASE WHEN line_no = header_line_no THEN 'header' {cases} END"
         return derive(lines, line_class=line_class)
@@ -121,9 +133,7 @@ def _resolve_headers(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         "feed string, targets array<struct<name string, headers array<string>, required boolean>>",
     )
     headers = first_per_key(lines, FILE, "line_no").selectExpr(
-        *FILE,
-        "line_no AS header_line_no",
-        f"coalesce(transform({split_fields('line_text')}, n -> {unquote('n')}), array()) AS names",
+        *FILE, "line_no AS header_line_no", f"{csv_text.header_names('line_text')} AS names"
     )
     source = "get(filter(t.headers, name -> array_contains(names, name)), 0)"
     sources = f"""transform(targets, t -> struct(
@@ -136,6 +146,7 @@ def _resolve_headers(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return derive(headers.join(wanted, "feed", "left"), sources=sources).selectExpr(
         *FILE,
         "header_line_no",
+        "names",
         "size(names) AS header_fields",
         "sources",
         f"{missing} AS missing_targets",

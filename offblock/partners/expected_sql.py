@@ -2,17 +2,20 @@
 
 from offblock.functions.expected_sql import (
     count_where,
+    date_id,
     day,
     delay,
     each,
     flag,
     hour,
     number,
+    rounded,
     text,
     trim,
 )
 from offblock.partners.delivery import PARTNER_FEEDS
 from offblock.staging.expected_sql import DAILY_MEASURES, MEASURES, NOTICE_KEY
+from offblock.warehouse.expected_sql import airport_members, weather_members
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
 _FEEDS = {feed.name: feed for feed in PARTNER_FEEDS}
@@ -68,14 +71,19 @@ SELECT feed, file_id, header_fields, {_LINE_COUNTS} FROM ({_CLASSIFIED_LINES}) G
 def _records(feed: str) -> str:
     """A feed's records as text. Those of rejected files lack a key and drop out later."""
     columns = {field.name: field.headers for field in _FEEDS[feed].fields}
-    picks = ", ".join(
-        f"fields[coalesce({', '.join(f'list_position(names, {n!r})' for n in names)})] AS {target}"
+    positions = {
+        target: f"coalesce({', '.join(f'list_position(names, {n!r})' for n in names)})"
         for target, names in columns.items()
-    )
+    }
+    picks = ", ".join(f"fields[{position}] AS {target}" for target, position in positions.items())
     return f"""
-    SELECT line_no, file_id, names, {each(" ".join(columns), text)} FROM (
-        SELECT line_no, file_id, names, {picks} FROM ({_CLASSIFIED_LINES})
-        WHERE feed = '{feed}' AND kind IN ('short', 'full')
+    SELECT line_no, file_id, names, extra_fields, {each(" ".join(columns), text)} FROM (
+        SELECT line_no, file_id, names, {picks}, list_sort([
+            names[p] || '=' || {text("fields[p]")} FOR p IN range(1, len(names) + 1)
+            IF NOT list_contains([{", ".join(positions.values())}], p)
+                AND {text("fields[p]")} IS NOT NULL
+        ]) AS extra_fields
+        FROM ({_CLASSIFIED_LINES}) WHERE feed = '{feed}' AND kind IN ('short', 'full')
     )"""
 
 
@@ -109,12 +117,17 @@ SELECT line_no, file_id, {NOTICE_KEY},
 FROM kept
 """
 
-PARTNER_WEATHER = f"""
-SELECT airport_id, weather_date, count(*) AS num_readings, {DAILY_MEASURES} FROM (
+_READINGS = f"""
+FROM (
     SELECT upper(airport_id) AS airport_id, {day("weather_date")} AS weather_date,
         {each(MEASURES, number)}
     FROM ({_records("weather")})
-) WHERE airport_id IS NOT NULL AND weather_date IS NOT NULL GROUP BY ALL
+) WHERE airport_id IS NOT NULL AND weather_date IS NOT NULL
+"""
+
+PARTNER_WEATHER = f"""
+SELECT airport_id, weather_date, count(*) AS num_readings, {DAILY_MEASURES}
+FROM ({_READINGS}) GROUP BY ALL
 """
 
 PARTNER_AIRPORTS = f"""
@@ -123,3 +136,52 @@ SELECT code AS airport_id, name, city, state, country, {each("latitude longitude
 FROM (SELECT *, upper(airport_id) AS code FROM ({_records("airports")})) WHERE code IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY code ORDER BY line_no) = 1
 """
+
+STAGED_PARTNER_FLIGHTS = f"""
+WITH firsts AS (
+    SELECT min(line_no) AS line_no, {number("deptime")} AS time, deptime_label, extra_fields,
+        count(*) AS num_records
+    FROM ({_records("flights")})
+    GROUP BY {day("flight_date")}, airline, tail_number, upper(dep_airport), upper(arr_airport),
+        deptime, deptime_label, dep_delay, arr_delay, extra_fields
+)
+SELECT line_no, file_id, flight_date, airline, tail_number, dep_airport, arr_airport,
+    time AS deptime, deptime_label, dep_hour, dep_time_slot, dep_delay, arr_delay, is_delayed_15,
+    extra_fields, num_records
+FROM ({PARTNER_FLIGHTS}) JOIN firsts USING (line_no)
+"""
+
+FLAGGED_PARTNER_FLIGHTS = f"""
+SELECT f.*, coalesce(is_cancelled, false) AS cancelled, coalesce(is_diverted, false) AS diverted
+FROM ({STAGED_PARTNER_FLIGHTS}) f LEFT JOIN (
+    FROM ({PARTNER_NOTICES})
+    QUALIFY row_number() OVER (PARTITION BY {NOTICE_KEY} ORDER BY line_no) = 1
+) USING ({NOTICE_KEY})
+"""
+
+LOADED_PARTNER_FLIGHTS = f"""
+WITH flights AS MATERIALIZED (
+    SELECT *, {date_id("flight_date")} AS flight_date_id FROM ({FLAGGED_PARTNER_FLIGHTS})
+), airports AS MATERIALIZED (
+    SELECT airport_id FROM airport_history
+    UNION SELECT airport_id FROM ({airport_members(PARTNER_AIRPORTS)})
+), weather AS (
+    SELECT * EXCLUDE (weather_id) FROM weather_history
+    UNION ALL
+    FROM ({weather_members(_READINGS, "FROM airports")})
+    ANTI JOIN weather_history USING (airport_id, date_id)
+)
+SELECT line_no,
+    (SELECT coalesce(max(flight_id), 0) FROM flight_history) + row_number() OVER (ORDER BY line_no)
+        AS flight_id,
+    flight_date_id, dep_airport AS dep_airport_id, arr_airport AS arr_airport_id,
+    airline AS airline_id, tail_number, deptime_label AS dep_time_label,
+    {rounded("dep_delay", "DECIMAL(6,2)")} AS dep_delay_min,
+    {rounded("arr_delay", "DECIMAL(6,2)")} AS arr_delay_min,
+    cancelled, diverted, is_delayed_15, tavg, prcp, wspd
+FROM flights LEFT JOIN weather ON airport_id = dep_airport AND date_id = flight_date_id
+WHERE dep_airport IN (FROM airports) AND (arr_airport IS NULL OR arr_airport IN (FROM airports))
+    AND length(airline) <= 50 AND coalesce(length(tail_number), 0) <= 20
+    AND coalesce(length(deptime_label), 0) <= 10
+    AND coalesce(greatest(dep_delay, arr_delay), 0) < 9999.995
+"""

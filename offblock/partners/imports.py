@@ -8,43 +8,58 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from offblock.concurrency import run_together
+from offblock.functions.csv_text import by_name
 from offblock.functions.delays import early_as_zero, hour_of, is_late
-from offblock.operators.frames import aggregate, derive, filter_parsed
-from offblock.partners.delivery import FILE, PARTNER_FEEDS, Delivery, read_lines
-from offblock.sources.feeds import Feed
+from offblock.functions.logic import digest_of
+from offblock.operators.frames import derive, filter_parsed
+from offblock.operators.repeats import first_per_key
+from offblock.partners.delivery import PARTNER_FEEDS, Delivery, read_lines
+from offblock.sources.feeds import EXTRAS, Feed
 from offblock.sources.tables import Store, Table
 from offblock.staging.airports import merge_airport_records
 from offblock.staging.cancellations import NOTICE_KEY, clean_notices
+from offblock.staging.cleaning import MergedFeed, RowLoss
 from offblock.staging.schema import FLAGS, MEASURES, STG_AIRPORTS, STG_FLIGHTS
 from offblock.staging.weather import daily_weather
 
 log = logging.getLogger(__name__)
 
-_LOGGED_FILES = 20
 _FILE = {"feed": "string", "file_id": "bigint"}
 _RECORD = {"line_no": "bigint", "file_id": "bigint"}
 
 FILE_PATHS = Table("partner_files", {**_FILE, "file_path": "string"})
 REJECTED_FILES = Table("partner_rejected_files", {**_FILE, "missing_targets": "array<string>"})
+FLAGLESS_FILES = Table("partner_flagless_files", _FILE)
 UNREADABLE_LINES = Table(
     "partner_unreadable_lines",
     {**_FILE, "line_no": "bigint", "reason": "string", "line_text": "string"},
 )
-IMPORTED_FLIGHTS = Table(
-    "partner_flights",
+_LEG = {
+    "flight_date": "date",
+    **dict.fromkeys(("airline", "tail_number", "dep_airport", "arr_airport"), "string"),
+}
+_TIMES = {
+    "dep_hour": "int",
+    "dep_time_slot": "string",
+    "dep_delay": "double",
+    "arr_delay": "double",
+    "is_delayed_15": "boolean",
+}
+IMPORTED_FLIGHTS = Table("partner_flights", {**_RECORD, **_LEG, **_TIMES})
+# Unmapped columns are kept as a sorted list of name=value, and as a map to read them by name.
+STAGED_FLIGHTS = Table(
+    "stg_partner_flights",
     {
         **_RECORD,
-        "flight_date": "date",
-        "airline": "string",
-        "tail_number": "string",
-        "dep_airport": "string",
-        "arr_airport": "string",
-        "dep_hour": "int",
-        "dep_time_slot": "string",
-        "dep_delay": "double",
-        "arr_delay": "double",
-        "is_delayed_15": "boolean",
+        **_LEG,
+        "deptime": "double",
+        "deptime_label": "string",
+        **_TIMES,
+        "extra_fields": "array<string>",
+        "num_records": "bigint",
+        "extra_columns": "map<string, string>",
     },
+    key=("line_no",),
 )
 IMPORTED_NOTICES = Table(
     "partner_notices",
@@ -76,25 +91,38 @@ def read_flights(delivery: Delivery) -> DataFrame:
     """
     feed = delivery.feeds["flights"]
     records = feed.read_labels(delivery.records("flights"))
-    flights = feed.read_numbers(filter_parsed(records, feed.has_keys))
+    return IMPORTED_FLIGHTS.conform(_with_times(feed, filter_parsed(records, feed.has_keys)))
+
+
+def merge_repeated_flights(delivery: Delivery) -> MergedFeed:
+    """The first of the records, over all files, that agree in every mapped and unmapped column.
+
+    Their ``digest`` identifies the flight across deliveries too.
+    """
+    feed = delivery.feeds["flights"]
+    listed = f"sort_array(transform({EXTRAS}, e -> e.name || '=' || e.value))"
+    records = derive(feed.read_labels(delivery.records("flights")), extra_fields=listed)
+    compared = [*feed.field_names, "extra_fields"]
+    records = records.select(*compared, "line_no", "file_id", "has_deptime", EXTRAS)
     flights = derive(
-        flights,
-        dep_hour=hour_of("deptime"),
-        dep_time_slot=f"if(has_deptime, string({hour_of('deptime')}), deptime_label)",
-        dep_delay=early_as_zero("dep_delay"),
-        arr_delay=early_as_zero("arr_delay"),
-        is_delayed_15=is_late("dep_delay"),
+        first_per_key(records, compared, "line_no"),
+        digest=digest_of(compared),
+        extra_columns=by_name(EXTRAS),
+        num_records="num_rows",
     )
-    return IMPORTED_FLIGHTS.conform(flights)
+    return MergedFeed(feed, _with_times(feed, flights))
+
+
+def stage_flights(delivery: Delivery, store: Store) -> RowLoss:
+    """Replace the partners' flight staging table, and account for the records that are not in it."""
+    return merge_repeated_flights(delivery).write(store, STAGED_FLIGHTS)
 
 
 def read_notices(delivery: Delivery) -> DataFrame:
     """Each file's first notice per key, with flags read in that file's own notation."""
-    flags = delivery.header_mapping().where(f"file_accepted AND target IN {FLAGS}")
-    flagless = aggregate(flags, FILE, flags="count(source_position)").where("flags = 0")
-    _warn_about(flagless.select(*FILE), "has neither flag column, so all its flags are false")
-    notices = clean_notices(delivery.records("cancellations"), within=["file_id"])
-    return IMPORTED_NOTICES.conform(notices)
+    _warn_about(delivery.flagless_files(), "has neither flag column, so all its flags are false")
+    records = delivery.records("cancellations")
+    return IMPORTED_NOTICES.conform(clean_notices(records, ["file_id"], delivery.work))
 
 
 def read_weather(delivery: Delivery) -> DataFrame:
@@ -109,7 +137,7 @@ def read_airports(delivery: Delivery) -> DataFrame:
 
 
 def report_rejected_files(delivery: Delivery, store: Store) -> None:
-    """Store every file that lacks a required column, and name the first ones in the log."""
+    """Store every file that lacks a required column, and name it in the log."""
     store.write(REJECTED_FILES, delivery.rejected_files())
     _warn_about(store.read(REJECTED_FILES), "is skipped")
 
@@ -119,20 +147,22 @@ def quarantine_unreadable_lines(delivery: Delivery, store: Store) -> None:
 
 
 def set_aside_rejects(delivery: Delivery, store: Store) -> None:
-    """Record the files and lines that the readers pass over."""
+    """Record the files and lines that the readers pass over, and the files without flags."""
     run_together(
         store.spark,
         lambda: report_rejected_files(delivery, store),
         lambda: quarantine_unreadable_lines(delivery, store),
+        lambda: store.write(FLAGLESS_FILES, delivery.flagless_files()),
     )
 
 
 def import_delivery(delivery: Delivery, store: Store) -> None:
-    """Replace the four partner tables and their rejects. No bad file or line stops the import."""
+    """Replace the partner tables and their rejects. No bad file or line stops the import."""
     set_aside_rejects(delivery, store)
     run_together(
         store.spark,
         lambda: store.write(IMPORTED_FLIGHTS, read_flights(delivery)),
+        lambda: stage_flights(delivery, store),
         lambda: store.write(IMPORTED_NOTICES, read_notices(delivery)),
         lambda: store.write(IMPORTED_WEATHER, read_weather(delivery)),
         lambda: store.write(IMPORTED_AIRPORTS, read_airports(delivery)),
@@ -146,9 +176,17 @@ def import_folder(folder: str, store: Store, feeds: Sequence[Feed] = PARTNER_FEE
     import_delivery(Delivery(lines, feeds), store)
 
 
+def _with_times(feed: Feed, flights: DataFrame) -> DataFrame:
+    return derive(
+        feed.read_numbers(flights),
+        dep_hour=hour_of("deptime"),
+        dep_time_slot=f"if(has_deptime, string({hour_of('deptime')}), deptime_label)",
+        dep_delay=early_as_zero("dep_delay"),
+        arr_delay=early_as_zero("arr_delay"),
+        is_delayed_15=is_late("dep_delay"),
+    )
+
+
 def _warn_about(files: DataFrame, problem: str) -> None:
-    first_files = files.orderBy(*FILE).take(_LOGGED_FILES + 1)
-    for file in first_files[:_LOGGED_FILES]:
+    for file in files.toLocalIterator():
         log.warning("Partner file %s %s", file.asDict(), problem)
-    if len(first_files) > _LOGGED_FILES:
-        log.warning("The same holds for further partner files")

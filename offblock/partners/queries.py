@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.partners import imports
+from offblock.concurrency import run_together
+from offblock.partners import imports, loading
 from offblock.partners.delivery import PARTNER_FEEDS, PARTNER_FLIGHTS, Delivery
 from offblock.sources.dataset import Dataset
 from offblock.sources.feeds import AIRPORTS, CANCELLATIONS, WEATHER, Feed
 from offblock.sources.tables import Store
+from offblock.warehouse.schema import DIM_WEATHER, STAR_TABLES, WEATHER_MEASURES
 
 
 def header_mapping(
@@ -34,6 +37,29 @@ def partner_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return imports.read_flights(_receive(spark, data_dir, PARTNER_FLIGHTS))
 
 
+def staged_partner_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partners' flights with their unmapped columns, without records that repeat in full."""
+    store = Store.scratch(spark, "partners")
+    imports.stage_flights(_receive(spark, data_dir, PARTNER_FLIGHTS), store)
+    return store.read(imports.STAGED_FLIGHTS).drop("extra_columns")
+
+
+def loaded_partner_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts, with their weather, that the partners' files add to a copy of the stored star."""
+    data, warehouse = Dataset(spark, data_dir), Store.scratch(spark, "warehouse")
+    stored = (data.calendar(), data.airports(), data.airlines(), data.weather(), data.flights())
+    copies = (partial(warehouse.write, *copy) for copy in zip(STAR_TABLES, stored))
+    delivery, *_ = run_together(spark, partial(Delivery, data.partner_lines()), *copies)
+    loading.load_delivery(delivery, warehouse)
+    weather = warehouse.read(DIM_WEATHER).select("weather_id", *WEATHER_MEASURES)
+    added = loading.loaded_flights(warehouse).join(weather, "weather_id", "left")
+    return added.select(
+        *("line_no", "flight_id", "flight_date_id", "dep_airport_id", "arr_airport_id"),
+        *("airline_id", "tail_number", "dep_time_label", "dep_delay_min", "arr_delay_min"),
+        *("cancelled", "diverted", "is_delayed_15", *WEATHER_MEASURES),
+    )
+
+
 def partner_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices of all accepted cancellation files in one schema."""
     return imports.read_notices(_receive(spark, data_dir, CANCELLATIONS))

@@ -15,10 +15,15 @@ from offblock.sources.scratch import scratch_folder
 
 def rebuilt_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four feeds as CSV, rebuild everything from the files and count what is stored."""
+    return rebuild_from_csv(spark, data_dir).row_counts()
+
+
+def rebuild_from_csv(spark: SparkSession, data_dir: str) -> Rebuild:
+    """The finished run on the dataset's feeds as CSV files; fails if there are no flights."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "rebuild")
     sources = {feed.name: (folder / "raw" / feed.name).path for feed in FEEDS}
     exports = (partial(write_csv, data.table(f.table_name), sources[f.name]) for f in FEEDS)
     run_together(spark, *exports)
-    rebuild = Rebuild(spark, sources, folder.path, allow_empty=True)
+    rebuild = Rebuild(spark, sources, folder.path)
     rebuild.run()
-    return rebuild.row_counts()
+    return rebuild

@@ -58,7 +58,7 @@ class Rebuild:
 
     ``sources`` maps each feed's name to its path. A finished stage leaves a marker with a digest
     of the input files' names, sizes and times, so a run that was stopped resumes where it was,
-    while a new delivery rebuilds everything.
+    while a new delivery, or other ``options`` for reading it, rebuilds everything.
     """
 
     def __init__(
@@ -67,8 +67,11 @@ class Rebuild:
         sources: Mapping[str, str],
         output: str,
         allow_empty: bool = False,
+        options: feeds.ReadOptions = feeds.ReadOptions(),
     ):
         self.spark = spark
+        self.options = options
+        self._deliveries: dict[str, DataFrame] = {}
         self.sources = {feed: str(sources[feed.name]) for feed in feeds.FEEDS}
         root = Location(spark, str(output))
         self._progress = root / "_progress"
@@ -92,21 +95,23 @@ class Rebuild:
 
     def run(self) -> list[str]:
         """Run the unfinished stages and return their names. Bad inputs fail before any write."""
-        delivery = self._check_delivery()
-        ran = []
+        delivery, due = self._digest(), []
         for phase in PHASES:
-            due = [name for name in phase if not self._is_finished(name, delivery)]
-            for name in due:
+            due += [name for name in phase if due or not self._is_finished(name, delivery)]
+        self._open_feeds(due)
+        for phase in PHASES:
+            names = [name for name in phase if name in due]
+            for name in names:
                 self._reopen(name)
-            run_together(self.spark, *(partial(self._finish, name, delivery) for name in due))
-            ran += due
-        return ran
+            run_together(self.spark, *(partial(self._finish, name, delivery) for name in names))
+        return due
 
     def run_stage(self, name: str) -> None:
         """Run one stage even if it is finished; the later phases then count as unfinished."""
         if name not in STAGE_NAMES:
             raise ValueError(f"Unknown stage {name!r}; the stages are {', '.join(STAGE_NAMES)}.")
-        delivery = self._check_delivery()
+        delivery = self._digest()
+        self._open_feeds([name])
         self._reopen(name)
         self._finish(name, delivery)
 
@@ -122,22 +127,26 @@ class Rebuild:
     def _ingest(
         self, job: Callable[[DataFrame, Store], object], feed: feeds.Feed, output: Table
     ) -> _Stage:
-        def run() -> None:
-            job(feeds.read_feed(self.spark, feed, self.sources[feed]), self.staging)
-
-        return _Stage(run, self.staging, (output,))
+        return _Stage(lambda: job(self._deliveries[feed.name], self.staging), self.staging, (output,))
 
     def _check_staging(self) -> None:
         checks.check_staged_flights(self.staging)
         checks.check_staged_columns(self.staging)
 
-    def _check_delivery(self) -> str:
-        """Fail on a missing feed or key column, and return the digest of the input files."""
+    def _open_feeds(self, stages: list[str]) -> None:
+        """Check the columns and quotes of the feeds that ``stages`` ingest, and keep them open."""
+        wanted = [feed for feed in self.sources if feed.name in stages]
+        readers = (partial(self.options.read, self.spark, f, self.sources[f]) for f in wanted)
+        self._deliveries = dict(zip((f.name for f in wanted), run_together(self.spark, *readers)))
+
+    def _digest(self) -> str:
+        """What identifies the delivery, from the files' listing alone; fails on a missing feed."""
         for feed, path in self.sources.items():
-            feeds.open_delivery(self.spark, feed, path)
+            feeds.first_file(feed, Location(self.spark, path))
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         digest = "count(*) || ':' || bit_xor(xxhash64(path, length, modificationTime))"
-        return listing.load(list(self.sources.values())).selectExpr(digest).first()[0]
+        files = listing.load(list(self.sources.values())).selectExpr(digest).first()[0]
+        return f"{files} {self.options}"
 
     def _is_finished(self, name: str, delivery: str) -> bool:
         stage = self._stages[name]

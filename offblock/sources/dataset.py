@@ -41,6 +41,15 @@ class Dataset:
         """The weather dimension loaded so far."""
         return self.table("weather_history")
 
+    def airports(self) -> DataFrame:
+        return self.table("airport_history").drop("row_no")
+
+    def airlines(self) -> DataFrame:
+        return self.table("airline_history").drop("row_no")
+
+    def calendar(self) -> DataFrame:
+        return self.table("date_history").drop("row_no")
+
     def requests(self) -> DataFrame:
         return self.table("delay_requests")
 

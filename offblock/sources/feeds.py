@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import csv
 import logging
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from offblock.errors import MissingColumnError, MissingInputError
+from offblock.functions import csv_text
 from offblock.functions.fields import Reader, as_code, as_day, as_number, as_text, text_of, trimmed
 from offblock.functions.logic import all_present
 from offblock.operators.frames import derive, map_columns
-from offblock.operators.numbering import number_rows
+from offblock.sources.csv_files import CsvFiles, with_line_numbers
 from offblock.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 # "drop" leaves a missing identifier null, so its row is dropped or matches nothing. "literal"
 # spells it out as pandas does, for reconciling with figures from tools that kept such rows.
 NullKeys = Literal["drop", "literal"]
+Headers = Mapping[str, Mapping[str, Sequence[str]]]
 _PLACEHOLDER = "nan"
 _IDENTIFIERS = ("airline", "tail_number", "dep_airport", "arr_airport", "airport_id")
 
@@ -34,14 +35,9 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A CSV file beyond this size is worth reading in several tasks.
-LARGE_FILE_BYTES = 128 * 2**20
-# What orders the rows of a file scan, whose tasks do not read files and splits in their order.
-PLACE_IN_FILE = {
-    "_file": "_metadata.file_path",
-    "_split": "_metadata.file_block_start",
-    "_row": "monotonically_increasing_id()",
-}
+# The column that holds a row's values under headers that no field claims.
+EXTRAS = "extras"
+EXTRAS_TYPE = "array<struct<name: string, value: string>>"
 
 
 @dataclass(frozen=True)
@@ -56,14 +52,22 @@ class Field:
     column: str
     headers: tuple[str, ...]
 
+    @property
+    def accepted_names(self) -> tuple[str, ...]:
+        return (*self.headers, self.column)
+
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed's fields and the keys among them, without which a delivery or a row is useless."""
+    """A feed's fields and the keys among them, without which a delivery or a row is useless.
+
+    With ``keeps_extras``, columns that no field claims are kept, and tell rows apart.
+    """
 
     name: str
     keys: tuple[str, ...]
     fields: tuple[Field, ...]
+    keeps_extras: bool = False
 
     @property
     def table_name(self) -> str:
@@ -133,6 +137,7 @@ FLIGHTS = Feed(
         Field("delay_security", as_number, "delay_security", ("Delay_Security",)),
         Field("delay_lastaircraft", as_number, "delay_lastaircraft", ("Delay_LastAircraft",)),
     ),
+    keeps_extras=True,
 )
 CANCELLATIONS = Feed(
     "cancellations",
@@ -197,16 +202,64 @@ AIRPORTS = Feed(
 FEEDS = (FLIGHTS, CANCELLATIONS, WEATHER, AIRPORTS)
 
 
+@dataclass(frozen=True)
+class ReadOptions:
+    """A sender's habits: other ``headers`` by feed and field, and a further ``date_format``."""
+
+    headers: Headers | None = None
+    date_format: str | None = None
+
+    def adapted(self, feed: Feed) -> Feed:
+        return feed.with_headers((self.headers or {}).get(feed.name, {}))
+
+    def read(self, spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+        rows = read_feed(spark, self.adapted(feed), path)
+        return with_date_format(rows, feed, self.date_format) if self.date_format else rows
+
+
 def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """A delivery of ``feed`` as ``line_no`` plus one raw string per field, under standard names.
 
-    ``path`` is a Parquet table, a CSV file or a folder of CSV files with one layout. A delivery
-    without a ``line_no`` column is numbered by file name and position in the file.
+    ``path`` is a Parquet table, a CSV file or a folder of CSV files, each with its own header. A
+    delivery without a ``line_no`` column is numbered by file name and position in the file. Fails
+    if the files or one of the feed's keys are missing.
     """
-    delivery = open_delivery(spark, feed, path)
+    location = Location(spark, str(path))
+    names = (location.path.rstrip("/"), first_file(feed, location).path)
+    if not any(name.endswith(".parquet") for name in names):
+        return read_csv_files(spark, feed, [location.path])
+    delivery = spark.read.parquet(location.path)
     if "line_no" not in delivery.columns:
-        return number_lines(standardize(derive(delivery, **PLACE_IN_FILE), feed, PLACE_IN_FILE))
-    return derive(standardize(delivery, feed), line_no="bigint(line_no)")
+        delivery = with_line_numbers(delivery).drop("_file")
+    return standardize(delivery, feed)
+
+
+def first_file(feed: Feed, location: Location) -> Location:
+    """One of a delivery's files; fails if there is none."""
+    found = next(location.data_files(), None) if location.exists() else None
+    if found is None:
+        raise MissingInputError(f"No files of the {feed.name} feed at {location}.")
+    return found
+
+
+def read_csv_files(
+    spark: SparkSession, feed: Feed, paths: list[str], first_file_no: int = 0
+) -> DataFrame:
+    """``read_feed`` for CSV files, whose line numbers follow those of ``first_file_no`` others."""
+    files, has_extras = CsvFiles(spark, paths, first_file_no), False
+    for names, file in files.layouts().toLocalIterator():
+        has_extras |= bool(_extra_names(names, feed, _find_sources(names, feed, file)))
+
+    accepted = [("line_no",), *(field.accepted_names for field in feed.fields)]
+    positions = f"array({', '.join(map(csv_text.position_of, accepted))})"
+    records = files.records(positions=positions, unmapped=csv_text.unmapped(positions))
+    picked = (csv_text.value_at(f"positions[{n}]") for n in range(len(accepted)))
+    given_no, *values = (f"nullif({value}, '')" for value in picked)
+    return records.selectExpr(
+        f"coalesce(bigint({given_no}), line_no) AS line_no",
+        *(f"{value} AS {name}" for value, name in zip(values, feed.field_names)),
+        *([f"{csv_text.extras_at('unmapped')} AS {EXTRAS}"] if has_extras else []),
+    )
 
 
 def with_date_format(rows: DataFrame, feed: Feed, pattern: str) -> DataFrame:
@@ -219,35 +272,25 @@ def with_date_format(rows: DataFrame, feed: Feed, pattern: str) -> DataFrame:
     return rows.withColumns({name: in_iso_format(name) for name in days})
 
 
-def open_delivery(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-    """The files at ``path`` as delivered; fails if they or one of the feed's keys are missing."""
-    location = Location(spark, str(path))
-    first_file = next(location.data_files(), None) if location.exists() else None
-    if first_file is None:
-        raise MissingInputError(f"No files of the {feed.name} feed at {path}.")
-    if location.path.rstrip("/").endswith(".parquet") or first_file.path.endswith(".parquet"):
-        delivery = spark.read.parquet(location.path)
-    else:
-        delivery = _read_csv(spark, location.path)
-    _find_sources(delivery.columns, feed)
-    return delivery
-
-
-def standardize(delivery: DataFrame, feed: Feed, keep: Iterable[str] = ("line_no",)) -> DataFrame:
+def standardize(delivery: DataFrame, feed: Feed) -> DataFrame:
     """Rename a batch or stream of raw rows to the feed's standard names; absent fields are null."""
-    sources = _find_sources(delivery.columns, feed)
-    absent = [name for name, source in sources.items() if source is None]
-    if absent:
-        log.warning("The %s feed has no column for: %s", feed.name, ", ".join(absent))
-    columns = delivery.columns
-    positions = _positional_names(columns)
+    names = delivery.columns
+    sources = _find_sources(names, feed, "The delivery")
 
     def pick(source: str | None) -> str:
-        return "NULL" if source is None else positions[columns.index(source)]
+        return "NULL" if source is None else f"_c{names.index(source)}"
 
-    kept = (f"{pick(name)} AS {name}" for name in keep)
-    fields = (f"string({pick(source)}) AS {name}" for name, source in sources.items())
-    return delivery.toDF(*positions).selectExpr(*kept, *fields)
+    rows = delivery.toDF(*(f"_c{position}" for position in range(len(names))))
+    columns = [f"bigint({pick('line_no')}) AS line_no"]
+    columns += [f"string({pick(source)}) AS {name}" for name, source in sources.items()]
+    if dict(delivery.dtypes).get(EXTRAS, "").startswith("array<struct"):
+        columns.append(f"{pick(EXTRAS)} AS {EXTRAS}")
+    elif others := _extra_names(names, feed, sources):
+        values = (F.col(pick(name)).cast("string").alias("value") for name in others)
+        entries = map(F.struct, (F.lit(name).alias("name") for name in others), values)
+        rows = rows.withColumn(EXTRAS, F.array(*entries))
+        columns.append(f"{csv_text.extras_of(EXTRAS)} AS {EXTRAS}")
+    return rows.selectExpr(*columns)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -255,50 +298,23 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_DIALECT).csv(path, header=True, quoteAll=True)
 
 
-def _positional_names(columns: Sequence[str]) -> list[str]:
-    return [f"_c{position}" for position in range(len(columns))]
-
-
-def _find_sources(columns: Sequence[str], feed: Feed) -> dict[str, str | None]:
+def _find_sources(names: Sequence[str], feed: Feed, origin: str) -> dict[str, str | None]:
+    """The column that each field comes from. A missing key fails, and other gaps are logged."""
     sources = {
-        field.name: next((c for c in (*field.headers, field.column) if c in columns), None)
+        field.name: next((name for name in field.accepted_names if name in names), None)
         for field in feed.fields
     }
-    missing = [key for key in feed.keys if sources[key] is None]
-    if missing:
+    absent = [name for name, source in sources.items() if source is None]
+    if missing := [key for key in feed.keys if key in absent]:
         raise MissingColumnError(
-            f"The {feed.name} feed has no column for {', '.join(missing)}; "
-            f"its columns are: {', '.join(columns)}"
+            f"The {feed.name} feed has no column for {', '.join(missing)}. "
+            f"{origin} has the columns: {', '.join(names)}"
         )
+    if absent:
+        log.warning("%s of the %s feed has no column for: %s", origin, feed.name, ", ".join(absent))
     return sources
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as a string: types come from the reading rules, never from inference."""
-    lines = spark.read.text(path)
-    first_line = lines.where("value != ''").first()
-    header = next(csv.reader([first_line.value])) if first_line else []
-    # Spark takes names that differ only in case for one column. Such files are read by position.
-    by_position = len({name.lower() for name in header}) < len(header)
-    names = _positional_names(header) if by_position else header
-    rows = spark.read.options(**CSV_DIALECT).csv(
-        path,
-        StructType([StructField(name, StringType()) for name in names]),
-        header=True,
-        enforceSchema=by_position,
-        multiLine=not _should_split(lines),
-    )
-    return rows.toDF(*header) if by_position else rows
-
-
-def _should_split(lines: DataFrame) -> bool:
-    """Whether a file is large and, as no line leaves a quote open, no value spans lines."""
-    if lines.where(f"_metadata.file_size > {LARGE_FILE_BYTES}").isEmpty():
-        return False
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return lines.where(f"({quotes}) % 2 = 1").isEmpty()
-
-
-def number_lines(rows: DataFrame) -> DataFrame:
-    """Replace the ``PLACE_IN_FILE`` columns by ``line_no``."""
-    return number_rows(rows, list(PLACE_IN_FILE), "line_no").drop(*PLACE_IN_FILE)
+def _extra_names(names: Sequence[str], feed: Feed, sources: Mapping[str, str | None]) -> list[str]:
+    unclaimed = Counter(names) - Counter({"line_no", *sources.values()})
+    return list(unclaimed) if feed.keeps_extras else []

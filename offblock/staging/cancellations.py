@@ -12,7 +12,7 @@ from offblock.functions.fields import as_number, is_nonzero_number, is_true_word
 from offblock.operators.frames import aggregate, derive, named
 from offblock.operators.repeats import first_per_key
 from offblock.sources.feeds import CANCELLATIONS, NullKeys
-from offblock.sources.scratch import materialize
+from offblock.sources.scratch import Workspace
 from offblock.sources.tables import Store
 from offblock.staging.cleaning import MergedFeed, RowLoss
 from offblock.staging.schema import FLAGS, STG_FLIGHTS, STG_FLIGHTS_FLAGGED
@@ -39,7 +39,7 @@ def merge_notices(
     return MergedFeed(CANCELLATIONS, first_per_key(notices, [*within, *NOTICE_KEY], "line_no"))
 
 
-def read_flags(notices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def read_flags(notices: DataFrame, work: Workspace, within: Sequence[str] = ()) -> DataFrame:
     """Turn the flag texts into booleans, reading each column as a whole per group of ``within``.
 
     A sender writes a flag either as numbers or as words. If any value of a column is a number,
@@ -48,16 +48,19 @@ def read_flags(notices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     has_number = ", ".join(f"bool_or({as_number(flag)} IS NOT NULL) AS {flag}" for flag in FLAGS)
     notations = aggregate(notices, within, _is_numeric=f"struct({has_number})")
     if within:
-        notices = notices.join(materialize(notations, "flag-notations"), list(within))
+        notices = notices.join(work.keep(notations), list(within))
     else:
         notices = notices.withColumn("_is_numeric", notations.scalar())
     flags = {f: f"if(_is_numeric.{f}, {is_nonzero_number(f)}, {is_true_word(f)})" for f in FLAGS}
     return derive(notices, **flags).drop("_is_numeric")
 
 
-def clean_notices(feed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def clean_notices(
+    feed: DataFrame, within: Sequence[str] = (), work: Workspace | None = None
+) -> DataFrame:
     """One notice per complete key, with boolean flags and its ``line_no``."""
-    return read_flags(materialize(merge_notices(feed, within).kept(), "notices"), within)
+    work = work or Workspace(feed.sparkSession, "notices")
+    return read_flags(work.keep(merge_notices(feed, within).kept()), work, within)
 
 
 def flag_flights(flights: DataFrame, notices: DataFrame) -> DataFrame:
@@ -75,12 +78,12 @@ def ingest_cancellations(
 ) -> FlagReport:
     """Replace the flagged staging table from the staged flights and the notices in ``feed``."""
     flights = staging.read(STG_FLIGHTS)
-    merged = merge_notices(feed, null_keys=null_keys)
-    notices, loss = merged.write_with(lambda rows: materialize(rows, "notices"))
     matches = Observation()
     counts = named({"total_flights": "count(*)", "matched_flights": "count_if(has_notice)"})
-    flagged = flag_flights(flights, read_flags(notices)).observe(matches, *counts)
-    staging.write(STG_FLIGHTS_FLAGGED, flagged)
+    with Workspace(staging.spark, "notices") as work:
+        notices, loss = merge_notices(feed, null_keys=null_keys).write_with(work.keep)
+        flagged = flag_flights(flights, read_flags(notices, work)).observe(matches, *counts)
+        staging.write(STG_FLIGHTS_FLAGGED, flagged)
     report = FlagReport(loss, **matches.get)
     log.info("%d of %d flights have a notice", report.matched_flights, report.total_flights)
     return report

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from offblock.functions.dates import to_date_id
-from offblock.functions.delays import LATE_MINUTES, is_late
+from offblock.functions.delays import is_late
 from offblock.operators.frames import derive
 from offblock.sources.tables import Store
 from offblock.staging.schema import (
@@ -18,11 +18,9 @@ from offblock.staging.schema import (
 )
 
 
-def with_day_and_lateness(flights: DataFrame, late_minutes: float = LATE_MINUTES) -> DataFrame:
+def with_day_and_lateness(flights: DataFrame) -> DataFrame:
     """Add ``date_id`` and ``is_delayed_15``, the enrichment that needs no other table."""
-    return derive(
-        flights, date_id=to_date_id("flight_date"), is_delayed_15=is_late("dep_delay", late_minutes)
-    )
+    return derive(flights, date_id=to_date_id("flight_date"), is_delayed_15=is_late("dep_delay"))
 
 
 def with_departure_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
@@ -43,15 +41,13 @@ def with_departure_airport(flights: DataFrame, airports: DataFrame) -> DataFrame
     return flights.join(departures, "dep_airport", "left")
 
 
-def enrich(
-    flights: DataFrame, weather: DataFrame, airports: DataFrame, late_minutes: float = LATE_MINUTES
-) -> DataFrame:
+def enrich(flights: DataFrame, weather: DataFrame, airports: DataFrame) -> DataFrame:
     """Every flight exactly once, since staged weather and airports are unique per join key."""
     located = with_departure_airport(with_departure_weather(flights, weather), airports)
-    return with_day_and_lateness(located, late_minutes)
+    return with_day_and_lateness(located)
 
 
-def enrich_flights(staging: Store, late_minutes: float = LATE_MINUTES) -> None:
+def enrich_flights(staging: Store) -> None:
     """Replace the enriched staging table from the flagged flights, weather and airports."""
     flights, weather, airports = map(staging.read, (STG_FLIGHTS_FLAGGED, STG_WEATHER, STG_AIRPORTS))
-    staging.write(STG_FLIGHTS_ENRICHED, enrich(flights, weather, airports, late_minutes))
+    staging.write(STG_FLIGHTS_ENRICHED, enrich(flights, weather, airports))

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from offblock.functions.csv_text import by_name
 from offblock.functions.delays import early_as_zero, hour_of
 from offblock.operators.frames import aggregate, derive
-from offblock.sources.feeds import FLIGHTS, NullKeys
+from offblock.sources.feeds import EXTRAS, FLIGHTS, NullKeys
 from offblock.sources.tables import Store
 from offblock.staging.cleaning import MergedFeed, RowLoss
-from offblock.staging.schema import DELAYS, STG_FLIGHTS
+from offblock.staging.schema import DELAYS, STG_FLIGHTS, STG_FLIGHTS_WITH_EXTRAS
+
+
+def compared_columns(flights: DataFrame) -> list[str]:
+    """What must agree for a row to be a repeat: all fields, and any unmapped columns."""
+    return [name for name in (*FLIGHTS.field_names, EXTRAS) if name in flights.columns]
 
 
 def merge_resent_flights(feed: DataFrame, null_keys: NullKeys = "drop") -> MergedFeed:
@@ -19,7 +25,7 @@ def merge_resent_flights(feed: DataFrame, null_keys: NullKeys = "drop") -> Merge
     early is a correction, not a copy, although both delays become 0.
     """
     rows = FLIGHTS.read_labels(feed, null_keys)
-    groups = aggregate(rows, FLIGHTS.field_names, line_no="min(line_no)", num_rows="count(*)")
+    groups = aggregate(rows, compared_columns(rows), line_no="min(line_no)", num_rows="count(*)")
     return MergedFeed(FLIGHTS, read_times(groups))
 
 
@@ -45,4 +51,8 @@ def distinct_flight_keys(feed: DataFrame) -> DataFrame:
 
 def ingest_flights(feed: DataFrame, staging: Store, null_keys: NullKeys = "drop") -> RowLoss:
     """Replace the flights staging table with the cleaned feed, in one scan and one shuffle."""
-    return merge_resent_flights(feed, null_keys).write(staging, STG_FLIGHTS)
+    merged = merge_resent_flights(feed, null_keys)
+    if EXTRAS not in feed.columns:
+        return merged.write(staging, STG_FLIGHTS)
+    named = derive(merged.groups, extra_columns=by_name(EXTRAS))
+    return MergedFeed(FLIGHTS, named).write(staging, STG_FLIGHTS_WITH_EXTRAS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from offblock.sources.tables import Table
 
 DELAYS = (
@@ -41,6 +43,12 @@ STG_FLIGHTS = Table(
     key=("line_no",),
     defaults=dict.fromkeys(("deptime_label", "dep_hour", *DELAYS[1:])),
 )
+# The same table with the values of a delivery's unmapped columns, by header name.
+STG_FLIGHTS_WITH_EXTRAS = replace(
+    STG_FLIGHTS,
+    columns={**STG_FLIGHTS.columns, "extra_columns": "map<string, string>"},
+    defaults={**STG_FLIGHTS.defaults, "extra_columns": None},
+)
 STG_FLIGHTS_FLAGGED = Table(
     "stg_flights_flagged",
     {**STG_FLIGHTS.columns, **dict.fromkeys(FLAGS, "boolean")},

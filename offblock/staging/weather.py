@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from offblock.functions.measures import snap_to_zero
@@ -18,9 +20,14 @@ ACCUMULATING = ("prcp", "snow")
 def merge_readings(feed: DataFrame, null_keys: NullKeys = "drop") -> MergedFeed:
     """One row per airport and day from a batch or stream of readings; resent ones count again."""
     readings = WEATHER.read_numbers(WEATHER.read_labels(feed, null_keys))
+    return MergedFeed(WEATHER, days_of(readings))
+
+
+def days_of(readings: DataFrame, key: Sequence[str] = WEATHER.keys) -> DataFrame:
+    """The daily values and ``num_rows`` of typed readings."""
     measures = {measure: _daily_value(measure) for measure in MEASURES}
-    days = aggregate(readings, WEATHER.keys, num_rows="count(*)", **measures)
-    return MergedFeed(WEATHER, map_columns(days, MEASURES, snap_to_zero))
+    days = aggregate(readings, key, num_rows="count(*)", **measures)
+    return map_columns(days, MEASURES, snap_to_zero)
 
 
 def _daily_value(measure: str) -> str:

@@ -29,6 +29,9 @@ INPUT_TABLES = (
     "partner_csv_lines",
     "flight_history",
     "weather_history",
+    "date_history",
+    "airport_history",
+    "airline_history",
     "delay_requests",
 )
 # Airlines, airports and aircraft in the tests are made up.

@@ -4,9 +4,11 @@ import pytest
 
 from offblock.errors import MissingInputError
 from offblock.operators.frames import local_frame
-from offblock.partners import imports
-from offblock.partners.delivery import Delivery
+from offblock.partners import imports, loading
+from offblock.partners.delivery import Delivery, read_lines
+from offblock.quality.star import audit_constraints
 from offblock.sources.feeds import AIRPORTS
+from offblock.warehouse import schema
 from tests.support import values
 
 FLIGHT_KEYS, A_FLIGHT = "FlightDate,Airline,Dep_Airport", "2023-03-01,Test Air,AAA"
@@ -88,3 +90,47 @@ def test_a_folder_is_imported_despite_bad_files_and_lines(store, tmp_path):
     paths = store.read(imports.FILE_PATHS)
     [rejected] = store.read(imports.REJECTED_FILES).join(paths, "file_id").collect()
     assert rejected.file_path.endswith("c.csv") and rejected.missing_targets == ["weather_date"]
+
+
+def test_every_file_without_flags_is_named_and_stored(spark, store, caplog):
+    delivery = Delivery(lines(spark, "cancellations", *[[f"{FLIGHT_KEYS},Tail_Number"]] * 25))
+    imports.set_aside_rejects(delivery, store)
+    imports.read_notices(delivery)
+    assert store.read(imports.FLAGLESS_FILES).count() == 25 == caplog.text.count("neither flag")
+
+
+def test_only_records_that_repeat_in_every_column_are_merged(spark, store):
+    first = [f"{FLIGHT_KEYS},Gate,Note", f"{A_FLIGHT},7,", f"{A_FLIGHT},7,late", f"{A_FLIGHT},8"]
+    second = [f"Gate,{FLIGHT_KEYS}", f" 7,{A_FLIGHT.replace('AAA', 'aaa')}", "7,never"]
+    loss = imports.stage_flights(Delivery(lines(spark, "flights", first, second)), store)
+    assert (loss.missing_key_rows, loss.merged_rows) == (1, 1)
+    staged = store.read(imports.STAGED_FLIGHTS)
+    assert values(staged, "extra_fields", "extra_columns.Gate", "num_records") == [
+        (["Gate=7"], "7", 2),
+        (["Gate=7", "Note=late"], "7", 1),
+        (["Gate=8"], "8", 1),
+    ]
+
+
+def test_a_delivery_founds_a_sound_warehouse_and_loads_only_once(spark, store, tmp_path):
+    files = {
+        "flights": f"{FLIGHT_KEYS},Tail_Number\n{A_FLIGHT},T1\n2023-03-03,Test Air,XXX,T2\n",
+        "cancellations": f"{FLIGHT_KEYS},Tail_Number,Cancelled\n{A_FLIGHT},T1,yes\n",
+        "weather": "station,dt,rain\nAAA,2023-03-01,2\nAAA,2023-03-09,2\n",
+        "airports": "IATA\nAAA\n",
+    }
+    for feed, content in files.items():
+        (tmp_path / "in" / feed).mkdir(parents=True)
+        (tmp_path / "in" / feed / "b.csv").write_text(content)
+    loading.load_delivery(Delivery(read_lines(spark, tmp_path / "in")), store)
+    (tmp_path / "in/flights/a.csv").write_text(f"{FLIGHT_KEYS}\n2023-03-01,New Air,AAA\n")
+    loading.load_delivery(Delivery(read_lines(spark, tmp_path / "in")), store)
+
+    columns = ("flight_id", "airline_id", "cancelled", "weather_id")
+    loaded = values(store.read(schema.FACT_FLIGHTS), *columns)
+    assert loaded == [(1, "Test Air", True, 1), (2, "New Air", False, 1)]
+    assert values(store.read(loading.REFUSED_FLIGHTS), "reason") == [("unknown_airport",)]
+    assert values(store.read(loading.REFUSED_WEATHER), "reason") == [("unknown_date",)]
+    calendar, airports, airlines, weather, flights = map(store.read, schema.STAR_TABLES)
+    audit = audit_constraints(flights, weather, airports, airlines, calendar)
+    assert calendar.count() == 3 and audit.where("NOT passed").isEmpty()

@@ -1,8 +1,8 @@
 """Feeds, stored tables and scratch space."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
-from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -11,8 +11,10 @@ from offblock.errors import MissingColumnError, MissingInputError, OffblockError
 from offblock.operators.frames import local_frame
 from offblock.sources import feeds
 from offblock.sources.feeds import AIRPORTS, FLIGHTS, WEATHER, read_feed, write_csv
-from offblock.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from offblock.sources.scratch import CHECKPOINT_SETTING, Workspace, materialize
 from offblock.sources.tables import Store, Table
+from offblock.staging.flights import ingest_flights
+from offblock.staging.schema import STG_FLIGHTS_WITH_EXTRAS
 from tests.support import feed_rows, feed_table, values
 
 COUNTS = Table(
@@ -72,26 +74,57 @@ def test_a_further_date_format_can_be_accepted(spark):
     assert read == [(1, date(2023, 3, 7)), (2, date(2023, 3, 8)), (3, None), (4, None)]
 
 
-@pytest.mark.parametrize("city", ["Plain", '"Two\nlines"'])
-def test_large_files_are_split_if_they_can_be_and_numbered_in_order(
-    spark, tmp_path, configure, monkeypatch, city
-):
-    monkeypatch.setattr(feeds, "LARGE_FILE_BYTES", 500)
-    configure({"spark.sql.files.maxPartitionBytes": "500"})
-    for name, codes in {"b.csv": range(20, 300), "a.csv": range(20)}.items():
-        (tmp_path / name).write_text("IATA,CITY\n" + "".join(f"{code},{city}\n" for code in codes))
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_files_give_the_same_rows_however_they_are_split(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    cities = ["Plain"] * 100 + ["Two\nlines", "Plain", 'Four\r\n\n""li,nes""\r'] * 30
+    endings = ["\n", "\r\n", "\r", "\n\n"]
+    records = [f'{code},"{city}"{endings[code % 4]}' for code, city in enumerate(cities)]
+    for name, part in {"b.csv": records[100:], "a.csv": records[:100]}.items():
+        (tmp_path / name).write_bytes("".join(["IATA,CITY\r", *part]).encode())
     feed = values(read_feed(spark, AIRPORTS, tmp_path), "line_no", "airport_id", "city")
-    assert [row[1:] for row in feed] == [(str(code), city.strip('"')) for code in range(300)]
-    assert len({row[0] for row in feed}) == 300
-    tasks = feeds.open_delivery(spark, AIRPORTS, tmp_path).rdd.getNumPartitions()
-    assert (tasks > 2) == (city == "Plain")
+    expected = [(str(code), city.replace('""', '"')) for code, city in enumerate(cities)]
+    assert [row[1:] for row in feed] == expected
+    assert len({row[0] for row in feed}) == len(cities)
+
+
+def test_a_file_with_line_breaks_in_values_leaves_the_others_splittable(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "10k"})
+    (tmp_path / "a.csv").write_text("IATA,CITY\n" + "AAA,Plain\n" * 8000)
+    (tmp_path / "b.csv").write_text('IATA,CITY\nBBB,"Two\nlines"\n')
+    tasks = read_feed(spark, AIRPORTS, tmp_path).selectExpr("city", "spark_partition_id()")
+    assert len({task for city, task in tasks.collect() if city == "Plain"}) > 5
+
+
+# Deliberately broken records, made up for the test.
+@pytest.mark.parametrize("broken", ['"T10', '"T10\nAAA,x\nAAA,"T12', 'T"1"0', "T10,surplus"])
+def test_a_broken_record_fails_with_its_file_instead_of_losing_rows(spark, tmp_path, broken):
+    (tmp_path / "sent.csv").write_text(f"IATA,CITY\nAAA,{broken}\n" + "BBB,Beton\n" * 999)
+    with pytest.raises(Exception, match=r"sent\.csv( has a quote that is never closed|: AAA)"):
+        read_feed(spark, AIRPORTS, tmp_path).count()
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("station,dt,TAVG,tavg,prcp\nAAA,2023-03-01,0,1,2\n")
+    (tmp_path / "b.csv").write_text("station,dt,prcp,TAVG,tavg\nBBB,2023-03-01,50,1,2\n")
+    feed = read_feed(spark, WEATHER, tmp_path)
+    assert values(feed, "airport_id", "tavg", "prcp") == [("AAA", "1", "2"), ("BBB", "2", "50")]
+    (tmp_path / "c.csv").write_text("station,tavg\nCCC,3\n")
+    with pytest.raises(MissingColumnError, match=r"weather_date.*c\.csv"):
+        read_feed(spark, WEATHER, tmp_path)
 
 
-def test_files_of_another_layout_fail_instead_of_shifting_columns(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("IATA,CITY\nAAA,Aton\n")
-    (tmp_path / "b.csv").write_text("CITY,IATA\nBeton,BBB\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_feed(spark, AIRPORTS, tmp_path).collect()
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_flights_that_differ_only_in_an_unmapped_column_both_stay(
+    spark, store, tmp_path, file_format
+):
+    rows = [("2023-03-01", "Test Air", "AAA", number) for number in ("10", "11", " 10", None)]
+    schema = "FlightDate string, Airline string, Dep_Airport string, Flight_Number string"
+    path = str(tmp_path / "flights")
+    local_frame(spark, rows, schema).write.option("header", True).save(path, file_format)
+    assert ingest_flights(read_feed(spark, FLIGHTS, path), store).merged_rows == 1
+    numbers = store.read(STG_FLIGHTS_WITH_EXTRAS).select("extra_columns.Flight_Number")
+    assert values(numbers) == [(None,), ("10",), ("11",)]
 
 
 def test_a_missing_or_empty_delivery_fails(spark, tmp_path):
@@ -145,15 +178,15 @@ def broken_upsert(spark, store, monkeypatch):
 
     store.write(COUNTS, counts(spark, (2, 2, 20), (3, 2, 30)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Store, "replace_partitions", lose_partition)
-        store.upsert(COUNTS, counts(spark, (2, 2, 21)))
+        patch.setattr(Store, "_overwrite_from", lose_partition)
+        store.upsert(COUNTS, counts(spark, (2, 2, 21), (4, 3, 40)))
 
 
 def test_a_stopped_upsert_is_finished_by_the_next_update(store, broken_upsert):
     with pytest.raises(OffblockError, match="unfinished"):
         store.read(COUNTS)
     store.create_if_absent(COUNTS)
-    assert values(store.read_for_update(COUNTS), "id", "n") == [(2, 21), (3, 30)]
+    assert values(store.read_for_update(COUNTS), "id", "n") == [(2, 21), (3, 30), (4, 40)]
 
 
 def test_a_stopped_upsert_does_not_outlive_a_reload(spark, store, broken_upsert):
@@ -161,6 +194,25 @@ def test_a_stopped_upsert_does_not_outlive_a_reload(spark, store, broken_upsert)
     assert values(store.read_for_update(COUNTS), "id", "n") == [(9, 90)]
 
 
+def test_a_stopped_append_is_never_seen_in_part(spark, store, monkeypatch):
+    def settle_counts_only(self, table, change):
+        if table is not COUNTS:
+            raise InterruptedError
+        settle(self, table, change)
+
+    settle, totals = Store._settle, replace(COUNTS, name="totals", partition_by=None)
+    additions = [(table, counts(spark, (2, 1, 20), (3, 2, 30))) for table in (COUNTS, totals)]
+    for table, _ in additions:
+        store.write(table, counts(spark, (1, 1, 10)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Store, "_settle", settle_counts_only)
+        store.append(additions)
+    with pytest.raises(OffblockError, match="unfinished"):
+        store.read(totals)
+    for table, _ in additions:
+        assert values(store.read_for_update(table), "n") == [(10,), (20,), (30,)]
+
+
 def test_a_folder_that_is_not_a_table_is_never_overwritten(spark, store):
     keepsake = Path(store.location(COUNTS).path, "notes.txt")
     keepsake.parent.mkdir(parents=True)
@@ -170,14 +222,17 @@ def test_a_folder_that_is_not_a_table_is_never_overwritten(spark, store):
     assert keepsake.exists()
 
 
-def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
-    rows = materialize(spark.range(3), "test")
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert all(urlparse(file).path.startswith(urlparse(root).path) for file in rows.inputFiles())
+@pytest.mark.parametrize("setting", [CHECKPOINT_SETTING, "spark.sql.warehouse.dir"])
+def test_scratch_tables_lie_in_a_shared_folder(spark, configure, tmp_path, setting):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({CHECKPOINT_SETTING: str(tmp_path) if setting == CHECKPOINT_SETTING else ""})
+    rows, root = materialize(spark.range(3), "test"), urlparse(spark.conf.get(setting)).path
+    assert all(urlparse(file).path.startswith(root) for file in rows.inputFiles())
     assert rows.count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(OffblockError, match=CHECKPOINT_SETTING):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+def test_a_workspace_releases_its_tables(spark):
+    with Workspace(spark, "test") as work:
+        files = [Path(urlparse(file).path) for file in work.keep(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
