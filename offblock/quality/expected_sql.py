@@ -163,3 +163,62 @@ SELECT airport AS airport_id, min(d) AS first_date, max(d) AS last_date, count(*
     sum(flights)::BIGINT AS num_flights
 FROM runs GROUP BY airport, run
 """
+
+_STAR_KEYS = (
+    ("dim_date", "date_id"),
+    ("dim_airport", "airport_id"),
+    ("dim_airline", "airline_id"),
+    ("dim_weather", "weather_id"),
+    ("dim_weather", "airport_id, date_id"),
+    ("fact_flights", "flight_id"),
+)
+_IS_MISSING = ("missing_key", "t.? IS NULL")
+
+
+def _longer_than(characters: int) -> tuple[str, str]:
+    return "too_long", f"length(t.?) > {characters}"
+
+
+def _unknown(member: str) -> tuple[str, str]:
+    is_known = f"EXISTS (FROM dim_{member} d WHERE d.{member}_id = t.?)"
+    return f"unknown_{member}", f"t.? IS NOT NULL AND NOT {is_known}"
+
+
+_STAR_RULES = (
+    ("dim_date", "date_id full_date year month day day_of_week day_name", _IS_MISSING),
+    ("dim_date", "week_of_year is_weekend", _IS_MISSING),
+    ("dim_date", "day_name", _longer_than(10)),
+    ("dim_airport", "airport_id", _IS_MISSING),
+    ("dim_airport", "airport_id", _longer_than(50)),
+    ("dim_airline", "airline_id", _IS_MISSING),
+    ("dim_airline", "airline_id", _longer_than(50)),
+    ("dim_weather", "weather_id airport_id date_id", _IS_MISSING),
+    ("dim_weather", "airport_id", _longer_than(50)),
+    ("dim_weather", "airport_id", _unknown("airport")),
+    ("dim_weather", "date_id", _unknown("date")),
+    ("fact_flights", "flight_id flight_date_id dep_airport_id airline_id", _IS_MISSING),
+    ("fact_flights", "cancelled diverted is_delayed_15", _IS_MISSING),
+    ("fact_flights", "flight_date_id", _unknown("date")),
+    ("fact_flights", "dep_airport_id arr_airport_id", _unknown("airport")),
+    ("fact_flights", "airline_id", _unknown("airline")),
+    ("fact_flights", "weather_id", _unknown("weather")),
+    ("fact_flights", "dep_airport_id arr_airport_id airline_id", _longer_than(50)),
+    ("fact_flights", "tail_number", _longer_than(20)),
+    ("fact_flights", "dep_time_label", _longer_than(10)),
+)
+_STAR_COUNTS = [
+    f"SELECT '{table}', '{key}', 'repeated_key', count(*) - count(DISTINCT row({key})) FROM {table}"
+    for table, key in _STAR_KEYS
+] + [
+    f"SELECT '{table}', '{column}', '{reason}', count(*) FROM {table} t "
+    f"WHERE {broken.replace('?', column)}"
+    for table, columns, (reason, broken) in _STAR_RULES
+    for column in columns.split()
+]
+STAR_CONSTRAINTS = f"""
+WITH fact_flights AS (FROM flight_history), dim_weather AS (FROM weather_history),
+    dim_airport AS (FROM airport_history), dim_airline AS (FROM airline_history),
+    dim_date AS (FROM date_history)
+SELECT *, violations = 0 AS passed
+FROM ({" UNION ALL ".join(_STAR_COUNTS)}) t(table_name, column_name, reason, violations)
+"""

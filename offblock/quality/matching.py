@@ -11,7 +11,7 @@ from offblock.operators.frames import aggregate, aggregate_to_rows, derive, filt
 from offblock.sources.feeds import FLIGHTS
 from offblock.staging.cancellations import NOTICE_KEY, flag_flights
 from offblock.staging.enrichment import enrich
-from offblock.staging.flights import clean_flights
+from offblock.staging.flights import compared_columns
 from offblock.staging.schema import FLAGS
 
 # What shows that a flight found its partner in each join.
@@ -44,7 +44,9 @@ def ambiguous_notice_keys(feed: DataFrame, notices: DataFrame) -> DataFrame:
     A notice does not name a leg, so it flags every flight of the aircraft from that airport that
     day. Both sides are unique per key when they meet, however often a key was sent.
     """
-    flights = clean_flights(derive(_noticed(feed, notices), flight_date="string(flight_date)"))
+    unread = FLIGHTS.only(set(FLIGHTS.field_names) - set(NOTICE_KEY))
+    flights = unread.read_labels(pin(_noticed(feed, notices), NOTICE_KEY))
+    flights = flights.select(*compared_columns(flights)).distinct()
     legs = aggregate(pin(flights, NOTICE_KEY), NOTICE_KEY, legs="count(*)")
     keys = notices.join(legs, NOTICE_KEY, "left").selectExpr(
         *NOTICE_KEY,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.concurrency import run_together
 from offblock.operators.frames import union_all
-from offblock.quality import feeds, matching, staging, warehouse
+from offblock.quality import feeds, matching, staging, star, warehouse
 from offblock.sources.dataset import Dataset
 from offblock.sources.feeds import AIRPORTS, CANCELLATIONS, FEEDS, FLIGHTS
 from offblock.sources.scratch import materialize
@@ -76,6 +76,14 @@ def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.audit_warehouse(data.flights(), data.weather())
 
 
+def star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The violations of every key, reference, required column and length in the stored star."""
+    data = Dataset(spark, data_dir)
+    return star.audit_constraints(
+        data.flights(), data.weather(), data.airports(), data.airlines(), data.calendar()
+    )
+
+
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days in the history with flights but without complete weather."""
     data = Dataset(spark, data_dir)

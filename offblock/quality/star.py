@@ -26,11 +26,16 @@ def audit_constraints(
         keys = materialize(dimension.select(f"{member}_id").distinct(), "keys")
         return references(column, keys, f"{member}_id", f"unknown_{member}")
 
-    def short_id(column: str) -> list[Constraint]:
-        return [not_null(column), max_length(column, schema.MAX_ID_LENGTH)]
+    def short_id(column: str) -> Constraint:
+        return max_length(column, schema.MAX_ID_LENGTH)
 
+    calendar_constraints = [
+        *map(not_null, schema.DIM_DATE.columns),
+        max_length("day_name", schema.MAX_LABEL_LENGTH),
+    ]
     weather_constraints = [
         *map(not_null, schema.REQUIRED_WEATHER_COLUMNS),
+        short_id("airport_id"),
         refers_to("airport_id", airports, "airport"),
         refers_to("date_id", calendar, "date"),
     ]
@@ -41,14 +46,15 @@ def audit_constraints(
         refers_to("arr_airport_id", airports, "airport"),
         refers_to("airline_id", airlines, "airline"),
         refers_to("weather_id", weather, "weather"),
+        *map(short_id, ("dep_airport_id", "arr_airport_id", "airline_id")),
         max_length("tail_number", schema.MAX_TAIL_LENGTH),
         max_length("dep_time_label", schema.MAX_LABEL_LENGTH),
     ]
     return union_all(
         [
-            _audit(schema.DIM_DATE, calendar, [not_null("date_id")]),
-            _audit(schema.DIM_AIRPORT, airports, short_id("airport_id")),
-            _audit(schema.DIM_AIRLINE, airlines, short_id("airline_id")),
+            _audit(schema.DIM_DATE, calendar, calendar_constraints),
+            _audit(schema.DIM_AIRPORT, airports, [not_null("airport_id"), short_id("airport_id")]),
+            _audit(schema.DIM_AIRLINE, airlines, [not_null("airline_id"), short_id("airline_id")]),
             _audit(schema.DIM_WEATHER, weather, weather_constraints, ["weather_id"]),
             _audit(schema.FACT_FLIGHTS, flights, flight_constraints),
         ]

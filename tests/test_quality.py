@@ -5,14 +5,18 @@ from datetime import date
 import pytest
 
 from offblock.errors import MissingColumnError
+from offblock.operators.frames import local_frame
 from offblock.quality import feeds, matching, staging
 from offblock.quality.star import audit_constraints
 from offblock.quality.warehouse import audit_warehouse, weather_gaps
-from offblock.sources.feeds import CANCELLATIONS, FLIGHTS, WEATHER
-from offblock.staging.cancellations import clean_notices
+from offblock.sources.feeds import AIRPORTS, CANCELLATIONS, FLIGHTS, WEATHER
+from offblock.staging.airports import clean_airports
+from offblock.staging.cancellations import clean_notices, merge_notices
 from offblock.staging.flights import clean_flights, ingest_flights
 from offblock.staging.schema import STG_FLIGHTS
-from offblock.warehouse.schema import DIM_AIRLINE, DIM_AIRPORT, DIM_DATE
+from offblock.staging.weather import daily_weather
+from offblock.warehouse.dimensions import date_dimension
+from offblock.warehouse.schema import DIM_AIRLINE, DIM_AIRPORT, DIM_DATE, DIM_WEATHER, FACT_FLIGHTS
 from tests.support import day_id, facts, feed_rows, table_rows, values, weather_days
 
 
@@ -81,27 +85,47 @@ def test_the_audit_finds_each_kind_of_damage_once(spark):
     assert values(empty, "violations", "passed") == [(0, True)] * 9
 
 
-def test_every_reference_of_the_star_is_followed(spark):
-    orphan = {"flight_date_id": 20200101, "dep_airport_id": "X", "arr_airport_id": "X"}
-    orphan |= {"airline_id": "X", "weather_id": 9, "tail_number": "t" * 21}
+def test_every_rule_of_the_star_finds_its_planted_violation(spark):
+    long_id, known = "x" * 51, date_dimension(local_frame(spark, [[date(2023, 3, 1)]], "flight_date date"))
+    a_day = known.first().asDict()
+    orphan = dict.fromkeys(("dep_airport_id", "arr_airport_id", "airline_id"), "y" * 51)
+    orphan |= {"flight_id": 1, "flight_date_id": 20200101, "weather_id": 9}
+    orphan |= {"tail_number": "t" * 21, "dep_time_label": "l" * 11}
+    stray_weather = {"weather_id": 1, "airport_id": "y" * 51, "date_id": 20200101}
     audit = audit_constraints(
-        facts(spark, [{"arr_airport_id": None}, orphan]),
-        weather_days(spark, [{}, {"airport_id": "X", "date_id": 20200101}]),
-        table_rows(spark, DIM_AIRPORT, [{"airport_id": "AAA"}] * 2),
-        table_rows(spark, DIM_AIRLINE, [{"airline_id": "Test Air"}, {}]),
-        table_rows(spark, DIM_DATE, [{"date_id": 20230301}]),
+        facts(spark, [{"tail_number": "t" * 20}, orphan, dict.fromkeys(FACT_FLIGHTS.columns)]),
+        weather_days(spark, [{}, {}, stray_weather, dict.fromkeys(DIM_WEATHER.columns)]),
+        table_rows(spark, DIM_AIRPORT, [{"airport_id": n} for n in ("AAA", "BBB", "BBB", long_id, None)]),
+        table_rows(spark, DIM_AIRLINE, [{"airline_id": n} for n in (*["Test Air"] * 2, long_id, None)]),
+        table_rows(spark, DIM_DATE, [a_day, a_day | {"day_name": "d" * 11}, {}]),
     )
-    assert values(audit.where("NOT passed").drop("passed")) == [
-        ("dim_airline", "airline_id", "missing_key", 1),
-        ("dim_airport", "airport_id", "repeated_key", 1),
-        ("dim_weather", "airport_id", "unknown_airport", 1),
-        ("dim_weather", "date_id", "unknown_date", 1),
-        ("fact_flights", "airline_id", "unknown_airline", 1),
-        ("fact_flights", "arr_airport_id", "unknown_airport", 1),
-        ("fact_flights", "dep_airport_id", "unknown_airport", 1),
-        ("fact_flights", "flight_date_id", "unknown_date", 1),
-        ("fact_flights", "tail_number", "too_long", 1),
-        ("fact_flights", "weather_id", "unknown_weather", 1),
+    assert values(audit, "violations", "passed") == [(1, False)] * 43
+    assert dict(audit.groupBy("reason").count().where("count > 5").collect()) == {
+        "missing_key": 21,
+        "too_long": 9,
+        "repeated_key": 6,
+    }
+
+
+def test_a_code_that_spells_a_missing_marker_is_read_only_once(spark):
+    flights = feed_rows(spark, FLIGHTS, [{"dep_airport": "na", "deptime": t} for t in "122"])
+    notices = merge_notices(feed_rows(spark, CANCELLATIONS, [{"dep_airport": "na"}])).kept()
+    keys = matching.ambiguous_notice_keys(flights, notices)
+    assert values(keys, "dep_airport", "num_notices", "num_flights") == [("NA", 1, 2)]
+
+
+def test_coverage_counts_the_flights_that_find_each_partner(spark):
+    flights = [{}, {"tail_number": None}, {"flight_date": "2023-03-02"}, {"dep_airport": "CCC"}]
+    coverage = matching.join_coverage(
+        clean_flights(feed_rows(spark, FLIGHTS, flights)),
+        clean_notices(feed_rows(spark, CANCELLATIONS, [{"is_cancelled": "0"}] * 2)),
+        daily_weather(feed_rows(spark, WEATHER, [{}, {}])),
+        clean_airports(feed_rows(spark, AIRPORTS, [{"name": "Aton"}, {"airport_id": "CCC"}])),
+    )
+    assert values(coverage) == [
+        ("airports", 4, 3, 0.75),
+        ("cancellations", 4, 1, 0.25),
+        ("weather", 4, 2, 0.5),
     ]
 
 
