@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from offblock.cli.shared import present
-from offblock.model import scoring, training
+from offblock.model import promotion, scoring, training
 from offblock.model.delay_model import DelayModel
+from offblock.model.features import staged_features
 from offblock.model.split import SEED, VALIDATION_SHARE
 from offblock.sources.dataset import read_parquet
 from offblock.sources.tables import Store
+from offblock.staging.schema import STG_FLIGHTS, STG_WEATHER
 from offblock.warehouse.schema import DIM_WEATHER, FACT_FLIGHTS
 
 
@@ -24,9 +26,16 @@ def run_train_model(
     """Train, validate and save the delay model."""
     flights, weather = warehouse.read(FACT_FLIGHTS), warehouse.read(DIM_WEATHER)
     trained = training.train(flights, weather, validation_share, seed, limit)
-    training.save_with_metrics(trained, model)
-    present(model.read(training.THRESHOLD_METRICS))
-    present(model.read(training.CLASS_REPORT))
+    version = training.save_with_metrics(trained, model)
+    present(version.read(training.THRESHOLD_METRICS))
+    present(version.read(training.CLASS_REPORT))
+
+
+def run_promote_model(spark: SparkSession, warehouse: Store, staging: Store, model: Store) -> None:
+    """Retrain with the staged flights, and use the new model if it does better."""
+    new = staged_features(staging.read(STG_FLIGHTS), staging.read(STG_WEATHER))
+    flights, weather = warehouse.read(FACT_FLIGHTS), warehouse.read(DIM_WEATHER)
+    present(promotion.promote(flights, weather, new, model))
 
 
 def run_quality_gate(

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from offblock.concurrency import run_together
 from offblock.functions.dates import to_month_id
 from offblock.model.delay_model import DelayModel
-from offblock.model.features import FEATURES, to_cells, training_features
+from offblock.model.features import stored_cells, to_cells
 from offblock.model.metrics import MORE_LIKELY_THAN_NOT, Prediction, count_outcomes
 from offblock.operators.frames import aggregate, derive, union_all
 from offblock.sources.scratch import materialize
@@ -34,22 +31,17 @@ _TOTALS = {"num_flights": "sum(num_flights)", "delayed_flights": "sum(delayed_fl
 def monthly_backtest(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Per month, how a model trained on all earlier months would have done in it.
 
-    The flights are reduced to cells once, and all months' models are fitted from those.
+    The features are stored once, and each month's fit starts from the weights of the one before.
     """
-    features = derive(training_features(flights, weather), month_id=to_month_id("flight_date_id"))
-    cells = materialize(to_cells(features, ["month_id", *FEATURES]), "cells")
-
-    def score_month(month_id: int) -> DataFrame:
-        model = DelayModel.train(cells.where(f"month_id < {month_id}"))
-        scored = model.score(cells.where(f"month_id = {month_id}")).selectExpr(
-            "month_id", f"{model.encoding.num_flights}L AS n_train", "probability", *_TOTALS
-        )
-        return materialize(scored, "month-scores")
-
-    months = _months_with_a_past(cells)
-    if not months:
+    cells = derive(stored_cells(flights, weather), month_id=to_month_id("flight_date_id"))
+    model, scores = None, []
+    for month_id in _months_with_a_past(cells):
+        model = DelayModel.train(cells.where(f"flight_date_id < {month_id}00"), like=model)
+        scored = model.score(cells.where(f"flight_date_id BETWEEN {month_id}01 AND {month_id}31"))
+        n_train = f"{model.encoding.num_flights}L AS n_train"
+        scores.append(scored.selectExpr("month_id", n_train, "probability", *_TOTALS))
+    if not scores:
         return BACKTEST.empty(flights.sparkSession)
-    scores = run_together(flights.sparkSession, *(partial(score_month, month) for month in months))
     results = derive(
         count_outcomes(union_all(scores), ["month_id", "n_train"], [MORE_LIKELY_THAN_NOT]),
         n_test="delayed + punctual",

@@ -1,4 +1,4 @@
-"""The fitted model: scoring with built-in expressions, and saving as a plain table."""
+"""The fitted model: a table of terms, which scoring joins and saving copies."""
 
 from __future__ import annotations
 
@@ -6,15 +6,17 @@ import logging
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from offblock.concurrency import run_together
 from offblock.errors import MissingInputError, UnusableDataError
-from offblock.model.encoding import MAX_CATEGORIES, Category, Encoding, Scaling, in_model_order
+from offblock.model import versions
+from offblock.model.encoding import LISTED_TERM, Encoding, Scaling
 from offblock.model.features import CATEGORICAL, NUMERIC
 from offblock.model.fitting import fit_weights
-from offblock.model.newton import MAX_ITERATIONS, Fit
-from offblock.operators.frames import collect_bounded, local_frame
+from offblock.model.newton import MAX_ITERATIONS, Fit, base_rate_weights
+from offblock.operators.frames import derive, local_frame
+from offblock.sources.scratch import materialize
 from offblock.sources.tables import Store, Table
 
 log = logging.getLogger(__name__)
@@ -35,6 +37,7 @@ MODEL_TERMS = Table(
         "converged": "boolean",
     },
     key=("feature", "category"),
+    defaults={"center": None, "scale": None},
 )
 
 
@@ -44,58 +47,86 @@ class OneLabelError(UnusableDataError):
 
 @dataclass(frozen=True)
 class DelayModel:
-    """A ridge logistic regression on the indicators and scaled measures of an ``Encoding``."""
+    """A ridge logistic regression on the indicators and scaled measures of an ``Encoding``.
 
+    ``terms`` is a stored table in the columns of ``MODEL_TERMS``. Only the five ``dense_weights``,
+    of the measures and the intercept, are held in memory.
+    """
+
+    terms: DataFrame
     encoding: Encoding
-    fit: Fit
+    dense_weights: dict[str, float]
+    iterations: int
+    converged: bool
 
     @classmethod
-    def train(cls, cells: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DelayModel:
-        """Learn encoding and weights from stored ``to_cells`` rows, which are read repeatedly."""
-        totals = cells.selectExpr("sum(num_flights)", "sum(delayed_flights)")
-        (flights, delayed), encoding = run_together(
-            cells.sparkSession, totals.first, lambda: Encoding.learn(cells)
-        )
-        if not delayed or delayed == flights:
+    def train(
+        cls, cells: DataFrame, max_iterations: int = MAX_ITERATIONS, like: DelayModel | None = None
+    ) -> DelayModel:
+        """Learn encoding and weights from stored cells, which are read repeatedly.
+
+        Starting from a model ``like`` the wanted one saves passes and does not change the result.
+        """
+        encoding = Encoding.learn(cells)
+        listed = derive(encoding.categories, term=LISTED_TERM)
+        if like:
+            earlier = like.terms.select(*MODEL_TERMS.key, "weight")
+            listed = listed.join(earlier, list(MODEL_TERMS.key), "left").fillna(0.0, "weight")
+        known = listed.drop(*MODEL_TERMS.key).toArrow().sort_by("term")
+        flights, delayed = encoding.num_flights, np.sum(known["delayed_flights"]) // len(CATEGORICAL)
+        if not 0 < delayed < flights:
             raise OneLabelError("Training needs both delayed and punctual flights.")
-        fit = fit_weights(cells, encoding, delayed, max_iterations)
+
+        start = base_rate_weights(len(known) + len(_DENSE_TERMS), flights, delayed)
+        if like:
+            start = np.append(known["weight"], list(like.dense_weights.values()))
+        terms = known["term"].to_numpy()
+        fit = fit_weights(cells, encoding, terms, start, max_iterations)
         if fit.converged:
             log.info("The fit on %d flights converged in %d iterations", flights, fit.iterations)
         else:
             log.warning("The fit did not converge within %d iterations", fit.iterations)
-        return cls(encoding, fit)
+        return cls.from_terms(materialize(_term_rows(encoding, terms, fit), "model"))
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability`` to a batch or stream of features. Unseen categories add nothing."""
-        *weights, intercept = self.fit.weights.tolist()
-        terms = [f"coalesce(x_{name}, 0)" for name in CATEGORICAL]
-        terms += [f"{w!r}D * x_{name}" for name, w in zip(NUMERIC, weights[-len(NUMERIC) :])]
-        log_odds = " + ".join([f"{intercept!r}D", *terms])
-        encoded = self.encoding.apply(rows, weights)
-        return encoded.selectExpr(*rows.columns, f"1 / (1 + exp(-({log_odds}))) AS probability")
-
-    def terms(self, spark: SparkSession) -> DataFrame:
-        """One row per weight, in the columns of ``MODEL_TERMS``."""
-        encoding, (weights, iterations, converged) = self.encoding, self.fit
-        dense = (Category(name, "", encoding.num_flights) for name in _DENSE_TERMS)
-        rows = (
-            (*term, w, *encoding.scalings.get(term.feature, (None, None)), iterations, converged)
-            for term, w in zip([*encoding.categories, *dense], weights)
-        )
-        return local_frame(spark, rows, MODEL_TERMS.schema)
-
-    def save(self, store: Store) -> None:
-        store.write(MODEL_TERMS, self.terms(store.spark).coalesce(1))
+    @classmethod
+    def from_terms(cls, terms: DataFrame) -> DelayModel:
+        dense = {row.feature: row for row in terms.where(f"feature IN {_DENSE_TERMS}").collect()}
+        scalings = {name: Scaling(dense[name].center, dense[name].scale) for name in NUMERIC}
+        weights, intercept = {name: dense[name].weight for name in _DENSE_TERMS}, dense[INTERCEPT]
+        encoding = Encoding(terms, scalings, intercept.num_flights)
+        return cls(terms, encoding, weights, intercept.iterations, intercept.converged)
 
     @classmethod
     def load(cls, store: Store) -> DelayModel:
-        if not store.has(MODEL_TERMS):
+        """The model that is in use in ``store``."""
+        version = versions.in_use(store)
+        if not version.has(MODEL_TERMS):
             raise MissingInputError(f"There is no delay model in {store.root}; train one first.")
-        rows = collect_bounded(store.read(MODEL_TERMS), MAX_CATEGORIES + len(_DENSE_TERMS), "terms")
-        indicators = {Category(*row[:3]): row.weight for row in rows if row.feature in CATEGORICAL}
-        dense = {row.feature: row for row in rows if row.feature in _DENSE_TERMS}
-        categories = tuple(sorted(indicators, key=in_model_order))
-        scalings = {name: Scaling(dense[name].center, dense[name].scale) for name in NUMERIC}
-        weights = [*map(indicators.get, categories), *(dense[name].weight for name in _DENSE_TERMS)]
-        fit = Fit(np.array(weights), dense[INTERCEPT].iterations, dense[INTERCEPT].converged)
-        return cls(Encoding(categories, scalings), fit)
+        return cls.from_terms(version.read(MODEL_TERMS))
+
+    def save(self, store: Store) -> None:
+        """Add this model to ``store`` as a new version, and put it into use."""
+        version = versions.new_version(store)
+        version.write(MODEL_TERMS, self.terms)
+        versions.put_into_use(store, version)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``probability`` to a batch or stream of features. Unseen categories add nothing."""
+        summands = [f"{self.dense_weights[INTERCEPT]!r}D"]
+        summands += [f"coalesce(x_{name}, 0)" for name in CATEGORICAL]
+        summands += [f"{self.dense_weights[name]!r}D * x_{name}" for name in NUMERIC]
+        probability = f"1 / (1 + exp(-({' + '.join(summands)}))) AS probability"
+        return self.encoding.apply(rows, "weight").selectExpr(*rows.columns, probability)
+
+
+def _term_rows(encoding: Encoding, terms: np.ndarray, fit: Fit) -> DataFrame:
+    spark, (weights, iterations, converged) = encoding.categories.sparkSession, fit
+    fitted = spark.createDataFrame(pa.table({"term": terms, "weight": weights[: len(terms)]}))
+    indicators = derive(encoding.categories, term=LISTED_TERM).join(fitted, "term")
+    indicators = derive(indicators, iterations=str(iterations), converged=str(converged))
+    dense = (
+        (name, "", encoding.num_flights, weight, *encoding.scalings.get(name, (None, None)), *fit[1:])
+        for name, weight in zip(_DENSE_TERMS, weights[len(terms) :])
+    )
+    dense_rows = local_frame(spark, dense, MODEL_TERMS.schema).coalesce(1)
+    return MODEL_TERMS.conform(indicators).unionByName(dense_rows)

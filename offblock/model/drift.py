@@ -15,10 +15,11 @@ DRIFT_LIMIT = 0.25
 # Keeps the logarithm finite for a bin that one side lacks.
 _LEAST_SHARE = 1e-6
 # Weather is binned in steps of 5 degrees, millimetres or km/h, and congestion in doublings.
-# Readings beyond 500 are sensor garbage and share the outermost bins.
+# The steps stay doubles, so that even absurd readings have bins of their own.
+_STEPS = {measure: f"({measure} / 5 + {NOISE})" for measure in WEATHER_MEASURES}
 _BINS = {
     **{name: name for name in CATEGORICAL},
-    **{m: f"floor(greatest(least({m}, 500), -500) / 5 + {NOISE})" for m in WEATHER_MEASURES},
+    **{measure: f"rint({steps} - pmod({steps}, 1))" for measure, steps in _STEPS.items()},
     "slot_departures": "length(bin(slot_departures))",
 }
 

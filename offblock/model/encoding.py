@@ -1,27 +1,31 @@
-"""How inputs become numbers: an indicator per category seen in training, and scaled measures."""
+"""How inputs become numbers: an indicator per category seen in training, and scaled measures.
+
+The categories stay in a table, however many there are, and are looked up by joining it.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from offblock.concurrency import run_together
 from offblock.functions.logic import records
 from offblock.model.features import CATEGORICAL, FEATURES, NUMERIC
-from offblock.operators.frames import aggregate, collect_bounded, derive, lookup_frame
+from offblock.operators.frames import aggregate, derive
+from offblock.sources.scratch import materialize
 
-# Like any linear model's weights, the categories are held in memory.
-MAX_CATEGORIES = 1_000_000
 
+def term_id(feature: str, category: str) -> str:
+    """Eight bytes that stand for a category, however long its name is."""
+    return f"xxhash64({feature}, string({category}))"
 
-class Category(NamedTuple):
-    feature: str
-    value: str
-    num_flights: int
+
+# The term of each categorical feature's value in a row of features.
+ROW_TERMS = {name: term_id(f"'{name}'", name) for name in CATEGORICAL}
+LISTED_TERM = term_id("feature", "category")
 
 
 class Scaling(NamedTuple):
@@ -33,45 +37,58 @@ class Scaling(NamedTuple):
 
 @dataclass(frozen=True)
 class Encoding:
-    """What was learned about the inputs. ``categories`` is in the order of ``CATEGORICAL``."""
+    """What was learned from ``num_flights`` flights about the inputs.
+
+    ``categories`` is a stored table with a row per ``feature`` and ``category``.
+    """
 
-    categories: tuple[Category, ...]
+    categories: DataFrame
     scalings: Mapping[str, Scaling]
+    num_flights: int
 
     @classmethod
     def learn(cls, cells: DataFrame) -> Encoding:
-        """Learn from the output of ``to_cells``, weighting each row by its flights."""
-        return cls(
-            *run_together(cells.sparkSession, lambda: _categories(cells), lambda: _scalings(cells))
-        )
+        """Learn from cells, weighting each by its flights.
 
-    @property
-    def sizes(self) -> list[int]:
-        """The number of categories of each categorical feature."""
-        return [sum(c.feature == feature for c in self.categories) for feature in CATEGORICAL]
+        This takes two passes, since the one-pass formula loses a small variance beside a large
+        mean. The second also counts each category's ``num_flights`` and ``delayed_flights``.
+        """
+        mean = "sum(double({0}) * num_flights) / sum(num_flights)"
+        center = f"coalesce(if(min({{0}}) = max({{0}}), double(min({{0}})), {mean}), 0)"
+        flights, *centers = cells.selectExpr("sum(num_flights)", *map(center.format, NUMERIC)).first()
+
+        values = records({"feature": f"'{n}'", "category": f"string({n})"} for n in CATEGORICAL)
+        sums = {name: f"sum({name})" for name in ("num_flights", "delayed_flights")}
+        squares = {n: f"sum(pow({n} - {c!r}D, 2) * num_flights)" for n, c in zip(NUMERIC, centers)}
+        listed = cells.selectExpr(f"inline({values})", *sums, *NUMERIC)
+        listed = materialize(aggregate(listed, ["feature", "category"], **sums, **squares), "terms")
+
+        variances = listed.selectExpr(*(f"sum({n}) / sum(num_flights)" for n in NUMERIC)).first()
+        scalings = {
+            name: Scaling(center, math.sqrt(variance or 0) or 1.0)
+            for name, center, variance in zip(NUMERIC, centers, variances)
+        }
+        return cls(listed.drop(*NUMERIC), scalings, flights or 0)
 
     @property
-    def num_flights(self) -> int:
-        return sum(c.num_flights for c in self.categories if c.feature == CATEGORICAL[0])
+    def scaled(self) -> dict[str, str]:
+        """Each measure's scaled value, under the name ``x_<measure>``."""
+        return {
+            f"x_{name}": f"({name} - {center!r}D) / {scale!r}D"
+            for name, (center, scale) in self.scalings.items()
+        }
 
-    def apply(self, rows: DataFrame, category_values: Iterable[float]) -> DataFrame:
+    def apply(self, rows: DataFrame, value: str) -> DataFrame:
         """Add ``x_<feature>`` for every feature to a batch or stream.
 
-        For a measure it is the scaled value. For a categorical feature it is the number that
-        ``category_values`` gives the row's category, or null if training never saw it.
+        For a measure it is the scaled value. For a categorical feature it is ``value``, an
+        expression over ``categories``, or null if training never saw the row's category. All
+        joins have the same small side, so Spark broadcasts it once if its size allows.
         """
-        valued, kinds = list(zip(self.categories, category_values)), dict(rows.dtypes)
-        for name in CATEGORICAL:
-            values = ((c.value, x) for c, x in valued if c.feature == name)
-            known = lookup_frame(rows.sparkSession, values, "value string, x double").selectExpr(
-                f"CAST(value AS {kinds[name]}) AS {name}", f"x AS x_{name}"
-            )
-            rows = rows.join(known, name, "left")
-        scaled = {
-            f"x_{name}": f"({name} - {center!r}D) / {scale!r}D"
-            for name, (center, scale) in self.scalings.items()
-        }
-        return derive(rows, **scaled)
+        known = self.categories.selectExpr(LISTED_TERM, value)
+        for name, term in ROW_TERMS.items():
+            rows = derive(rows, _term=term).join(known.toDF("_term", f"x_{name}"), "_term", "left")
+        return derive(rows, **self.scaled).drop("_term")
 
     def explain(self, rows: DataFrame, row_id: str) -> DataFrame:
         """One row per input with its ``encoded`` value; an unseen category has none."""
@@ -83,39 +100,5 @@ class Encoding:
             }
             for name in FEATURES
         )
-        encoded = self.apply(rows, [1.0] * len(self.categories))
-        is_known = "encoded IS NOT NULL" if self.categories else "false"
-        return encoded.selectExpr(row_id, f"inline({inputs})").where(is_known)
-
-
-def in_model_order(category: Category) -> tuple[int, str]:
-    return CATEGORICAL.index(category.feature), category.value
-
-
-def _categories(cells: DataFrame) -> tuple[Category, ...]:
-    values = records({"feature": f"'{name}'", "value": f"string({name})"} for name in CATEGORICAL)
-    counts = aggregate(
-        cells.selectExpr(f"inline({values})", "num_flights"),
-        ["feature", "value"],
-        num_flights="sum(num_flights)",
-    )
-    found = (Category(*row) for row in collect_bounded(counts, MAX_CATEGORIES, "categories"))
-    return tuple(sorted(found, key=in_model_order))
-
-
-def _scalings(cells: DataFrame) -> dict[str, Scaling]:
-    """Two passes, since the one-pass formula loses a small variance beside a large mean."""
-
-    def mean(value: str) -> str:
-        return f"coalesce(sum(double({value}) * num_flights) / sum(num_flights), 0)"
-
-    centers = cells.selectExpr(
-        *(f"if(min({name}) = max({name}), double(min({name})), {mean(name)})" for name in NUMERIC)
-    ).first()
-    variances = cells.selectExpr(
-        *(mean(f"pow({name} - {center!r}D, 2)") for name, center in zip(NUMERIC, centers))
-    ).first()
-    return {
-        name: Scaling(center, math.sqrt(variance) or 1.0)
-        for name, center, variance in zip(NUMERIC, centers, variances)
-    }
+        is_known = "encoded IS NOT NULL" if self.num_flights else "false"
+        return self.apply(rows, "1D").selectExpr(row_id, f"inline({inputs})").where(is_known)

@@ -27,7 +27,7 @@ WHERE arr_airport IS NOT NULL AND deptime_label IS NOT NULL AND tavg IS NOT NULL
 """
 
 _WEATHER_BINS = each(
-    "tavg prcp wspd", lambda m: f"floor(round(greatest(least({m}, 500), -500) / 5, 9))::INT"
+    "tavg prcp wspd", lambda m: f"floor(round({m} / 5, 9)) + 0"
 )
 _BINS = f"""dep_airport_id, arr_airport_id, airline_id, dep_time_label, month, day_of_week,
     is_weekend, {_WEATHER_BINS}, length(bin(slot_departures)) AS slot_departures"""

@@ -10,7 +10,7 @@ from offblock.errors import require_columns
 from offblock.functions.dates import day_of_week, from_date_id, is_weekend, to_date_id
 from offblock.functions.delays import is_late
 from offblock.functions.logic import all_present
-from offblock.operators.frames import aggregate
+from offblock.operators.frames import aggregate, derive
 from offblock.sources.scratch import materialize
 from offblock.staging.enrichment import with_departure_weather
 from offblock.warehouse.facts import COPIED_FROM
@@ -83,15 +83,19 @@ def departure_slots(flights: DataFrame) -> DataFrame:
     return materialize(slots, "slots")
 
 
-def to_cells(features: DataFrame, by: Sequence[str] = FEATURES) -> DataFrame:
-    """Flights with equal inputs as one row, with ``num_flights`` and ``delayed_flights``.
+def to_cells(features: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Flights that agree in ``by`` as one cell: a row with ``num_flights`` and ``delayed_flights``.
 
-    These counts are all that fitting and evaluation need, and their number is limited by the
-    timetable rather than by the traffic, so the iterations get no dearer as flights are added.
+    These counts are all that fitting and evaluation need.
     """
     return aggregate(features, by, num_flights="count(*)", delayed_flights="sum(label)")
 
 
+def as_cells(features: DataFrame) -> DataFrame:
+    """Each flight as a cell of its own. Too few agree in all features to pay for a shuffle."""
+    return derive(features, num_flights="1L", delayed_flights="bigint(label)")
+
+
 def stored_cells(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """The cells of all complete flights, in scratch space."""
-    return materialize(to_cells(training_features(flights, weather)), "cells")
+    return as_cells(materialize(training_features(flights, weather).drop("flight_id"), "cells"))

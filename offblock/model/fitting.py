@@ -1,117 +1,90 @@
-"""Fitting the weights on the cluster.
+"""Fitting the weights on the cluster, by Newton's method at any number of categories.
 
-With a few hundred airports the model has few enough weights for Newton's method, which reaches
-the exact optimum in about six passes over the data, and so gives the same model on every run.
-MLlib's L-BFGS needs over ten times as many on these collinear indicators. It takes over when
-there are so many categories that a Hessian no longer fits comfortably into a task.
+Newton's method reaches the exact optimum in about six passes over the data, and so gives the same
+model on every run. The Hessian is kept sparse: it has an entry only for two categories that occur
+together, so it grows with the routes flown and not with the square of the airports.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import accumulate, combinations, pairwise
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 
-from offblock.model.encoding import Encoding
+from offblock.model.encoding import ROW_TERMS, Encoding
 from offblock.model.features import CATEGORICAL, NUMERIC
-from offblock.model.newton import Curvature, Fit, base_rate_weights, loss_terms, minimize
-from offblock.operators.frames import cached
+from offblock.model.newton import Curvature, Fit, SparseSymmetric, loss_terms, minimize
+from offblock.operators.frames import cached, named
 
-# A Hessian of this width takes 32 MiB.
-MAX_NEWTON_WEIGHTS = 2048
+_BATCHES_AT_ONCE = 10
 
-_CODES = [f"x_{name}" for name in CATEGORICAL]
-_MEASURES = [f"x_{name}" for name in NUMERIC]
+# Rows, columns and values of entries in the Hessian's upper triangle. One more column holds the
+# gradient, and below that the loss.
+Entries = tuple[np.ndarray | int, np.ndarray | int, np.ndarray | float]
 
 
-def fit_weights(cells: DataFrame, encoding: Encoding, num_delayed: int, max_iterations: int) -> Fit:
-    """The weights of the encoding's categories, then of the measures, then the intercept."""
-    sizes = encoding.sizes
-    codes = (code for size in sizes for code in range(size))
-    design = encoding.apply(cells, codes).selectExpr(
-        *(f"int({code}) AS {code}" for code in _CODES), *_MEASURES, "num_flights", "delayed_flights"
-    )
-    num_weights = sum(sizes) + len(NUMERIC) + 1
+def fit_weights(
+    cells: DataFrame, encoding: Encoding, terms: np.ndarray, start: np.ndarray, max_iterations: int
+) -> Fit:
+    """The weights of the sorted ``terms``, then of the measures, then the intercept."""
+    design = cells.select(*named(ROW_TERMS | encoding.scaled), "num_flights", "delayed_flights")
     with cached(design):
-        if num_weights > MAX_NEWTON_WEIGHTS:
-            return _fit_with_lbfgs(design, encoding.num_flights, max_iterations)
-        start = base_rate_weights(num_weights, encoding.num_flights, num_delayed)
-        return minimize(partial(_measure, design, sizes), start, max_iterations)
-
+        return minimize(partial(_measure, design, terms), start, max_iterations)
 
-def _measure(design: DataFrame, sizes: Sequence[int], weights: np.ndarray) -> Curvature:
-    """One pass: each task sums its own rows, and Spark adds up the tasks' nonzero sums."""
-    partial_sums = design.mapInArrow(partial(_sum_task, sizes, weights), "slot long, value double")
-    totals = partial_sums.groupBy("slot").sum("value").toArrow()
-    packed, gradient, upper = _allocate(len(weights))
-    packed[totals[0].to_numpy()] = totals[1].to_numpy()
-    return Curvature(packed[0], gradient, np.triu(upper) + np.triu(upper, 1).T)
 
-
-def _allocate(width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One flat array for loss, gradient and Hessian, with views of the latter two."""
-    packed = np.zeros(1 + width + width * width)
-    return packed, packed[1 : 1 + width], packed[1 + width :].reshape(width, width)
+def _measure(design: DataFrame, terms: np.ndarray, weights: np.ndarray) -> Curvature:
+    """One pass: each task sums its own rows, and Spark adds up the tasks' sums."""
+    partial_sums = design.mapInArrow(partial(_sum_task, terms, weights), "slot long, value double")
+    slots, values = map(np.array, partial_sums.groupBy("slot").sum("value").toArrow())
+    width = len(weights)
+    rows, columns = np.divmod(slots, width + 1)
+    inner = columns < width
+    border = np.bincount(rows[~inner], values[~inner], width + 1)
+    hessian = SparseSymmetric(rows[inner], columns[inner], values[inner], width)
+    return Curvature(border[-1], border[:-1], hessian)
 
 
 def _sum_task(
-    sizes: Sequence[int], weights: np.ndarray, batches: Iterator[pa.RecordBatch]
+    terms: np.ndarray, weights: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Loss, gradient and the Hessian's upper triangle, without ever building the indicators."""
-    packed, gradient, hessian = _allocate(len(weights))
-    blocks = [slice(*ends) for ends in pairwise(accumulate(sizes, initial=0))]
-    dense = slice(sum(sizes), None)
-    for batch in batches:
-        codes = [batch[name].to_numpy() for name in _CODES]
-        values = np.array([*(batch[name].to_numpy() for name in _MEASURES), np.ones(len(batch))])
-        log_odds = np.einsum("i,in->n", weights[dense], values)
-        log_odds += sum(weights[block][code] for block, code in zip(blocks, codes))
-        loss, slope, bend = loss_terms(
-            log_odds, batch["num_flights"].to_numpy(), batch["delayed_flights"].to_numpy()
-        )
-        bent_values = values * bend
-
-        packed[0] += loss
-        gradient[dense] += np.einsum("in,n->i", values, slope)
-        hessian[dense, dense] += np.einsum("in,jn->ij", bent_values, values)
-        for block, code, size in zip(blocks, codes, sizes):
-            gradient[block] += np.bincount(code, slope, size)
-            hessian[block, block] += np.diag(np.bincount(code, bend, size))
-            hessian[block, dense] += np.transpose([np.bincount(code, v, size) for v in bent_values])
-        for a, b in combinations(range(len(sizes)), 2):
-            together = np.bincount(codes[a] * sizes[b] + codes[b], bend, sizes[a] * sizes[b])
-            hessian[blocks[a], blocks[b]] += together.reshape(sizes[a], sizes[b])
-    slots = np.flatnonzero(packed)
-    yield pa.record_batch({"slot": slots, "value": packed[slots]})
-
-
-def _fit_with_lbfgs(design: DataFrame, num_flights: int, max_iterations: int) -> Fit:
-    outcomes = design.selectExpr(
-        *_CODES,
-        *_MEASURES,
-        "stack(2, 1, delayed_flights, 0, num_flights - delayed_flights) AS (label, flights)",
-    ).where("flights > 0")
-    indicators = [f"{code}_indicators" for code in _CODES]
-    stages = [
-        OneHotEncoder(inputCols=_CODES, outputCols=indicators, dropLast=False),
-        VectorAssembler(inputCols=[*indicators, *_MEASURES], outputCol="features"),
-        # MLlib penalises the mean loss, so the unit penalty on the summed loss becomes 1 / n.
-        LogisticRegression(
-            weightCol="flights",
-            regParam=1 / num_flights,
-            standardization=False,
-            maxIter=max_iterations,
-            tol=1e-9,
-        ),
-    ]
-    model = Pipeline(stages=stages).fit(outcomes).stages[-1]
-    iterations = model.summary.totalIterations
-    weights = np.append(model.coefficients.toArray(), model.intercept)
-    return Fit(weights, iterations, iterations < max_iterations)
+    sums = np.empty(0, np.int64), np.empty(0)
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        parts = [sums]
+        for row, column, value in _entries(pa.Table.from_batches(some), terms, weights):
+            slot = np.minimum(row, column) * (len(weights) + 1) + np.maximum(row, column)
+            parts.append((np.ravel(slot), np.ravel(value)))
+        sums = _sum_by(*map(np.concatenate, zip(*parts)))
+    yield pa.record_batch(list(sums), ["slot", "value"])
+
+
+def _entries(cells: pa.Table, terms: np.ndarray, weights: np.ndarray) -> Iterator[Entries]:
+    """The cells' share of loss, gradient and Hessian, without ever building the indicators."""
+    border, dense = len(weights), np.arange(len(terms), len(weights))
+    coded = (cells[name].combine_chunks().dictionary_encode() for name in CATEGORICAL)
+    features = [(np.searchsorted(terms, each.dictionary), np.array(each.indices)) for each in coded]
+    codes = [present[index] for present, index in features]
+    values = np.array([*(cells[f"x_{name}"].to_numpy() for name in NUMERIC), np.ones(len(cells))])
+    log_odds = np.einsum("i,in->n", weights[dense], values) + sum(weights[code] for code in codes)
+    loss, slope, bend = loss_terms(
+        log_odds, cells["num_flights"].to_numpy(), cells["delayed_flights"].to_numpy()
+    )
+    bent_values, upper = values * bend, np.triu_indices(len(dense))
+
+    yield border, border, loss
+    yield dense, border, np.einsum("in,n->i", values, slope)
+    yield dense[upper[0]], dense[upper[1]], np.einsum("in,jn->ij", bent_values, values)[upper]
+    for present, index in features:
+        for column, summands in ((border, slope), (present, bend), *zip(dense, bent_values)):
+            yield present, column, np.bincount(index, summands)
+    for first, second in combinations(codes, 2):
+        pairs, together = _sum_by(first * border + second, bend)
+        yield *np.divmod(pairs, border), together
+
+
+def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    coded = pa.array(keys).dictionary_encode()
+    return np.array(coded.dictionary), np.bincount(coded.indices, values)

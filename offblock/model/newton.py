@@ -10,6 +10,25 @@ import numpy as np
 MAX_ITERATIONS = 1000
 # The fit ends with the step that promises less than this share of the objective.
 _TOLERANCE = 1e-9
+# A step is solved until its residual has shrunk to this share.
+_STEP_TOLERANCE = 1e-9
+
+
+class SparseSymmetric:
+    """A symmetric matrix, given by the distinct entries of its upper triangle."""
+
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, size: int):
+        mirrored = rows != columns
+        self._rows = np.append(rows, columns[mirrored])
+        self._columns = np.append(columns, rows[mirrored])
+        self._values = np.append(values, values[mirrored])
+        self._diagonal = np.bincount(rows[~mirrored], values[~mirrored], size)
+
+    def diagonal(self) -> np.ndarray:
+        return self._diagonal
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self._rows, self._values * vector[self._columns], len(vector))
 
 
 class Curvature(NamedTuple):
@@ -17,7 +36,7 @@ class Curvature(NamedTuple):
 
     loss: float
     gradient: np.ndarray
-    hessian: np.ndarray
+    hessian: np.ndarray | SparseSymmetric
 
 
 class Fit(NamedTuple):
@@ -60,7 +79,26 @@ def minimize(
             continue
         best, best_objective = weights, objective
         gradient = gradient + penalty * weights
-        step = np.linalg.solve(hessian + np.diag(penalty), gradient)
+        step = _solve(hessian, penalty, gradient)
         if gradient @ step / 2 <= _TOLERANCE * objective:
             return Fit(best - step, iteration, True)
     return Fit(best, max_iterations, False)
+
+
+def _solve(
+    hessian: np.ndarray | SparseSymmetric, penalty: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """Solve for the penalised Hessian by conjugate gradients, preconditioned with its diagonal."""
+    diagonal = hessian.diagonal() + penalty
+    solution, residual, direction = np.zeros_like(target), target, target / diagonal
+    progress = first_progress = residual @ direction
+    # Exact arithmetic needs at most one step per unknown; rounding can add a few.
+    for _ in range(10 * len(target)):
+        if progress <= _STEP_TOLERANCE**2 * first_progress:
+            break
+        product = hessian @ direction + penalty * direction
+        length = progress / (direction @ product)
+        solution, residual = solution + length * direction, residual - length * product
+        earlier_progress, progress = progress, residual @ (residual / diagonal)
+        direction = residual / diagonal + progress / earlier_progress * direction
+    return solution

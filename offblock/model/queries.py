@@ -13,6 +13,7 @@ from offblock.model import (
     drift,
     features,
     metrics,
+    promotion,
     scoring,
     split,
     training,
@@ -54,9 +55,8 @@ def trained_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation metrics at three thresholds, as stored beside the model."""
-    store = Store.scratch(spark, "model")
-    training.save_with_metrics(training.train(*_history(spark, data_dir)), store)
-    return store.read(training.THRESHOLD_METRICS)
+    trained, store = training.train(*_history(spark, data_dir)), Store.scratch(spark, "model")
+    return training.save_with_metrics(trained, store).read(training.THRESHOLD_METRICS)
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +112,15 @@ def scored_new_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.read(scoring.FLIGHT_SCORES)
 
 
+def promoted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model against one retrained with the feed's flights, and which is now in use."""
+    models, staging = run_together(
+        spark, lambda: saved_model(spark, data_dir), lambda: _stage_new_flights(spark, data_dir)
+    )
+    new = features.staged_features(staging.read(STG_FLIGHTS), staging.read(STG_WEATHER))
+    return promotion.promote(*_history(spark, data_dir), new, models)
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model input of the newly delivered flights has moved from the history."""
     known, staging = run_together(

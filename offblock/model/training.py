@@ -9,22 +9,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from offblock.concurrency import run_together
-from offblock.model import metrics
+from offblock.model import metrics, versions
 from offblock.model.delay_model import MODEL_TERMS, DelayModel, OneLabelError
 from offblock.model.features import (
     CATEGORICAL,
-    FEATURES,
     NUMERIC,
     SLOT,
+    as_cells,
     complete_flights,
     departure_slots,
     stored_cells,
-    to_cells,
 )
 from offblock.model.split import SEED, VALIDATION_SHARE, stratified_split
 from offblock.operators.frames import derive
 from offblock.operators.sampling import draw
-from offblock.sources.scratch import materialize
+from offblock.sources.scratch import Workspace, materialize, materialized
 from offblock.sources.tables import Store, Table
 
 log = logging.getLogger(__name__)
@@ -64,15 +63,15 @@ CLASS_REPORT = Table(
 
 @dataclass(frozen=True)
 class Training:
-    """A fitted model with the flights, and their cells, that ``is_validation`` divides."""
+    """A fitted model with the stored flights that ``is_validation`` divides."""
 
     model: DelayModel
     flights: DataFrame
-    cells: DataFrame
 
     def outcomes(self) -> DataFrame:
         """One row of ``metrics.count_outcomes`` over the validation flights."""
-        return metrics.count_outcomes(self.model.score(self.cells.where("is_validation")))
+        held_back = as_cells(self.flights.where("is_validation"))
+        return metrics.count_outcomes(self.model.score(held_back))
 
     def calibration(self) -> DataFrame:
         return metrics.calibration(self.model.score(self.flights.where("is_validation")))
@@ -110,44 +109,53 @@ def train(
     """Split the warehouse's complete flights, or a draw of ``limit`` of them, and fit.
 
     Congestion is counted before the draw. Counted after it, slots would look emptier in training
-    than they do when the model is used.
+    than they do when the model is used. The facts are scanned once.
     """
-    complete = complete_flights(flights, weather)
-    used = complete if limit is None else _draw_flights(complete, limit, seed)
-    split, slots = run_together(
-        flights.sparkSession,
-        partial(stratified_split, used, validation_share, seed),
-        partial(departure_slots, complete),
-    )
-    features = split.join(slots, SLOT)
-    cells = materialize(to_cells(features, [*FEATURES, "is_validation"]), "cells")
-    return Training(DelayModel.train(cells.where("NOT is_validation")), features, cells)
-
-
-def save_with_metrics(training: Training, store: Store) -> None:
-    """Validate the model, then save it with its summary, threshold metrics and class report."""
-    outcomes = materialize(training.outcomes(), "outcomes")
-    summary = derive(
-        outcomes,
-        categorical_features=f"array{CATEGORICAL}",
-        numeric_features=f"array{NUMERIC}",
-        n_train=f"{training.model.encoding.num_flights}L",
-        n_validation="delayed + punctual",
-        **metrics.MORE_LIKELY_THAN_NOT.measures,
-    )
-    run_together(
-        store.spark,
-        partial(training.model.save, store),
-        partial(store.write, VALIDATION_SUMMARY, summary),
-        partial(store.write, THRESHOLD_METRICS, metrics.threshold_metrics(outcomes)),
-        partial(store.write, CLASS_REPORT, metrics.class_report(outcomes)),
-    )
+    with Workspace(flights.sparkSession, "training") as work:
+        complete = work.keep(complete_flights(flights, weather))
+        used = complete if limit is None else _draw_flights(complete, limit, seed)
+        split, slots = run_together(
+            flights.sparkSession,
+            partial(stratified_split, used, validation_share, seed),
+            partial(departure_slots, complete),
+        )
+        features = materialize(split.join(slots, SLOT), "features")
+    return Training(DelayModel.train(as_cells(features.where("NOT is_validation"))), features)
+
+
+def save_with_metrics(training: Training, store: Store) -> Store:
+    """Validate the model, save it with its metrics, put it into use and return its version."""
+    version = save_version(training.model, training.outcomes(), store)
+    versions.put_into_use(store, version)
+    return version
+
+
+def save_version(model: DelayModel, outcomes: DataFrame, store: Store) -> Store:
+    """Add a version with the model and its summary, threshold metrics and class report."""
+    version = versions.new_version(store)
+    with materialized(outcomes, store.spark) as counted:
+        summary = derive(
+            counted,
+            categorical_features=f"array{CATEGORICAL}",
+            numeric_features=f"array{NUMERIC}",
+            n_train=f"{model.encoding.num_flights}L",
+            n_validation="delayed + punctual",
+            **metrics.MORE_LIKELY_THAN_NOT.measures,
+        )
+        run_together(
+            store.spark,
+            partial(version.write, MODEL_TERMS, model.terms),
+            partial(version.write, VALIDATION_SUMMARY, summary),
+            partial(version.write, THRESHOLD_METRICS, metrics.threshold_metrics(counted)),
+            partial(version.write, CLASS_REPORT, metrics.class_report(counted)),
+        )
+    return version
 
 
 def explain_delays(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """The terms of a model fitted on all complete flights; none unless both labels occur."""
     try:
-        return DelayModel.train(stored_cells(flights, weather)).terms(flights.sparkSession)
+        return DelayModel.train(stored_cells(flights, weather)).terms
     except OneLabelError:
         return MODEL_TERMS.empty(flights.sparkSession)
 

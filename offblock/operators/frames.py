@@ -7,12 +7,11 @@ from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from offblock.errors import UnusableDataError
 from offblock.functions.logic import Record, records
 
 MAX_BROADCAST_ROWS = 250_000
@@ -89,15 +88,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def lookup_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A ``local_frame`` to join to: broadcast if it is small enough, otherwise shuffled."""
+    """A ``local_frame`` of numbers to join to: broadcast if it is small enough, else shuffled."""
     rows = list(rows)
     frame = local_frame(spark, rows, schema)
     return F.broadcast(frame) if len(rows) <= MAX_BROADCAST_ROWS else frame
-
-
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """All of ``rows``, which are a model's parameters; more than ``limit`` is an error."""
-    collected = rows.take(limit + 1)
-    if len(collected) > limit:
-        raise UnusableDataError(f"There are more than {limit:,} {what}; is an id column corrupt?")
-    return collected

@@ -3,35 +3,24 @@
 A delay is modelled as the overall mean plus an effect of the airline and an effect of the airport
 day, with a unit ridge penalty on all effects. Given the airline effects, an airport day's effect
 is simply its residual over its flights plus one. Substituting that leaves a linear system with
-one unknown per airline, which conjugate gradients solve in about ten passes. The airport days,
-of which there can be millions, never leave the cluster, and no pairs of airlines are formed.
+one unknown per airline, which conjugate gradients solve in about ten passes. Their vectors are
+tables, so only a few sums ever leave the cluster, and no pairs of airlines are formed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
 from pyspark.sql import DataFrame
 
 from offblock.errors import UnusableDataError
 from offblock.functions.measures import mean_of_total
-from offblock.operators.frames import (
-    aggregate,
-    cached,
-    collect_bounded,
-    derive,
-    local_frame,
-    lookup_frame,
-)
+from offblock.operators.frames import aggregate, cached, derive
 from offblock.reports.filters import Period, select_flights
+from offblock.sources.scratch import Workspace, materialize
 from offblock.warehouse.facts import DEPARTURE_DAY
 
-MAX_AIRLINES = 1_000_000
 # The solver stops when no airline's equation is off by more than this many minutes.
 _TOLERANCE = 1e-10
 _AIRPORT_DAY = f"OVER (PARTITION BY {', '.join(DEPARTURE_DAY)})"
-_RESULT = "airline_id string, num_flights bigint, avg_dep_delay double, adjusted_delay double"
 
 
 def adjusted_airline_delay(flights: DataFrame, period: Period | None = None) -> DataFrame:
@@ -48,53 +37,54 @@ def adjusted_airline_delay(flights: DataFrame, period: Period | None = None) ->
         day_flights=f"sum(flights) {_AIRPORT_DAY}",
         day_minutes=f"double(sum(minutes) {_AIRPORT_DAY})",
     )
-    with cached(cells):
-        return local_frame(flights.sparkSession, _adjust(cells), _RESULT)
+    with cached(cells), Workspace(flights.sparkSession, "effects") as work:
+        airlines = work.keep(_airline_totals(cells))
+        overall = _flight_mean(airlines, "avg_dep_delay")
+        solved = _solve(cells, derive(airlines, residual=f"minutes - {overall} * share"), work)
+        adjusted = f"{overall} + effect - {_flight_mean(solved, 'effect')} AS adjusted_delay"
+        result = solved.selectExpr("airline_id", "num_flights", "avg_dep_delay", adjusted)
+        return materialize(result, "adjusted-delays")
 
 
-def _adjust(cells: DataFrame) -> list[tuple]:
-    totals = aggregate(
+def _airline_totals(cells: DataFrame) -> DataFrame:
+    return aggregate(
         derive(cells, day_share="flights / (day_flights + 1)"),
         ["airline_id"],
-        flights="sum(flights)",
-        mean_delay=mean_of_total("sum(minutes)", "sum(flights)"),
-        own_minutes="sum(double(minutes) - day_share * day_minutes)",
-        own_flights="sum(day_share)",
+        num_flights="sum(flights)",
+        avg_dep_delay=mean_of_total("sum(minutes)", "sum(flights)"),
+        minutes="sum(double(minutes) - day_share * day_minutes)",
+        share="sum(day_share)",
         diagonal="1 + sum(flights * (1 - day_share))",
     )
-    airlines = collect_bounded(totals, MAX_AIRLINES, "airlines")
-    if not airlines:
-        return []
-    ids, *columns = zip(*sorted(airlines))
-    flights, mean_delay, own_minutes, own_flights, diagonal = map(np.array, columns)
-    overall = np.average(mean_delay, weights=flights)
 
-    def multiply(effects: np.ndarray) -> np.ndarray:
-        vector = lookup_frame(cells.sparkSession, zip(ids, effects), "airline_id string, x double")
-        day_effect = f"sum(flights * x) {_AIRPORT_DAY} / (day_flights + 1)"
-        terms = derive(cells.join(vector, "airline_id"), term=f"flights * (x - {day_effect})")
-        sums = dict(aggregate(terms, ["airline_id"], total="sum(term)").collect())
-        return effects + np.array([sums[airline] for airline in ids])
 
-    effects = _conjugate_gradients(multiply, own_minutes - overall * own_flights, diagonal)
-    adjusted = overall + effects - np.average(effects, weights=flights)
-    return list(zip(ids, flights, mean_delay, adjusted))
+def _flight_mean(airlines: DataFrame, column: str) -> str:
+    """The mean of an airline's column over all flights, as a SQL literal."""
+    mean = airlines.selectExpr(f"sum({column} * num_flights) / sum(num_flights)").first()[0]
+    return f"({mean or 0.0!r}D)"
 
 
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    """Solve a positive definite system that is known by its products and its diagonal."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    progress = residual @ direction
+def _solve(cells: DataFrame, airlines: DataFrame, work: Workspace) -> DataFrame:
+    """Add the ``effect`` that leaves no ``residual``, by preconditioned conjugate gradients."""
+    state, earlier_progress = derive(airlines, effect="0D", direction="0D"), 1.0
+    norms = ("sum(residual * residual / diagonal)", "coalesce(max(abs(residual / diagonal)), 0)")
     # Exact arithmetic needs at most one pass per unknown; rounding can add a few.
-    for _ in range(10 * len(target) + 10):
-        if np.abs(residual / diagonal).max() <= _TOLERANCE:
-            return solution
-        product = multiply(direction)
-        step = progress / (direction @ product)
-        solution, residual = solution + step * direction, residual - step * product
-        earlier_progress, progress = progress, residual @ (residual / diagonal)
-        direction = residual / diagonal + progress / earlier_progress * direction
+    for _ in range(10 * airlines.count() + 10):
+        progress, error = state.selectExpr(*norms).first()
+        if error <= _TOLERANCE:
+            return state
+        turned = f"residual / diagonal + {progress / earlier_progress!r}D * direction"
+        state = work.keep(_with_product(cells, derive(state, direction=turned)))
+        step = f"{progress / state.selectExpr('sum(direction * product)').first()[0]!r}D"
+        moved = {"effect": f"effect + {step} * direction", "residual": f"residual - {step} * product"}
+        state, earlier_progress = derive(state, **moved).drop("product"), progress
     raise UnusableDataError("The airline effects did not converge.")
+
+
+def _with_product(cells: DataFrame, state: DataFrame) -> DataFrame:
+    """Add the ``product`` of the system's matrix with the airlines' ``direction``."""
+    day_effect = f"sum(flights * direction) {_AIRPORT_DAY} / (day_flights + 1)"
+    terms = cells.join(state.select("airline_id", "direction"), "airline_id")
+    terms = derive(terms, term=f"flights * (direction - {day_effect})")
+    sums = aggregate(terms, ["airline_id"], product="sum(term)")
+    return derive(state.join(sums, "airline_id"), product="product + direction")

@@ -5,16 +5,19 @@ from dataclasses import astuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from offblock.errors import MissingColumnError, MissingInputError
-from offblock.model import expected_sql, fitting, metrics, queries, scoring, training
+from offblock.model import expected_sql, metrics, queries, scoring, training, versions
 from offblock.model.backtest import baseline_metrics, monthly_backtest
 from offblock.model.delay_model import DelayModel, OneLabelError
+from offblock.model.drift import feature_drift
 from offblock.model.encoding import Encoding
-from offblock.model.features import CATEGORICAL, NUMERIC, stored_cells, training_features
+from offblock.model.features import CATEGORICAL, NUMERIC, as_cells, stored_cells, training_features
+from offblock.model.promotion import promote
 from offblock.model.split import stratified_split
-from offblock.operators.frames import local_frame
+from offblock.operators.frames import derive, local_frame
 from offblock.warehouse.schema import WEATHER_MEASURES
 from tests.support import data_dir, facts, run_sql, table_rows, values, weather_days
 
@@ -159,6 +162,22 @@ class TestOnTheDataset:
         result = values(queries.monthly_backtest(spark, small))
         np.testing.assert_allclose(result, expected, rtol=0, atol=1e-4)
 
+    def test_the_candidate_learns_from_all_but_the_latest_month(
+        self, spark, small, features, scored, optimum
+    ):
+        new = run_sql(expected_sql.STAGED_FEATURES, small).to_pandas()
+        days = pd.to_datetime(new.flight_date).dt.strftime("%Y%m%d").astype(int)
+        is_test = days // 100 == days.max() // 100
+        known = pd.concat([features, new[(days > features.flight_date_id.max()) & ~is_test]])
+        test, expected = new[is_test], []
+        for n_train, dense in [(len(known), DenseModel(known)), (sum(~scored.is_validation), optimum)]:
+            p = dense.score(test)
+            accuracy = ((p > 0.5) == test.label).mean()
+            expected.append((n_train, len(test), accuracy, pairwise_auc(p, test.label)))
+        candidate, current = values(queries.promoted_model(spark, small))
+        np.testing.assert_allclose([candidate[1:5], current[1:5]], expected, rtol=0, atol=1e-4)
+        assert current[5] != candidate[5] == (min(candidate[3:5]) >= 0.6 and candidate[4] > current[4])
+
     def test_each_large_airport_gets_its_own_optimum(self, spark):
         flights = run_sql(expected_sql.TRAINING_FEATURES, data_dir("sf0.01")).to_pandas()
         result = queries.airport_weather_models(spark, data_dir("sf0.01")).collect()
@@ -227,25 +246,38 @@ def test_the_split_holds_back_exact_counts(spark, rows, delayed, share, expected
     assert held_back.selectExpr("count(*)", "count_if(label = 1)").first() == expected
 
 
-def test_the_solver_for_wide_models_finds_the_same_optimum(cells, model, monkeypatch):
-    monkeypatch.setattr(fitting, "MAX_NEWTON_WEIGHTS", 0)
-    wide = DelayModel.train(cells)
-    assert wide.fit.converged and model.fit.converged
-    scores = [values(each.score(cells), "probability") for each in (wide, model)]
-    np.testing.assert_allclose(*scores, atol=1e-4)
+def test_a_model_of_thousands_of_categories_is_at_its_optimum(spark):
+    rng, sizes = np.random.default_rng(3), dict(zip(CATEGORICAL, (1500, 1500, 30, 4, 3, 7, 2)))
+    rows = pd.DataFrame({name: rng.integers(size, size=12_000) for name, size in sizes.items()})
+    rows = rows.assign(**{name: rng.normal(size=len(rows)) for name in NUMERIC})
+    rows["label"] = (rng.logistic(size=len(rows)) < rows.dep_airport_id % 3 - rows.prcp).astype(int)
+    cells = as_cells(spark.createDataFrame(pa.table(rows)))
+    model = DelayModel.train(cells)
+    weights = model.terms.toPandas().set_index(["feature", "category"]).weight
+    assert model.converged and len(weights) > 3000
+
+    # At the optimum, each category's weight equals the summed residuals of its flights.
+    scored = model.score(cells).toPandas()
+    for name in CATEGORICAL:
+        residuals = (scored.label - scored.probability).groupby(scored[name].astype(str)).sum()
+        np.testing.assert_allclose(weights[name][residuals.index], residuals, atol=1e-5)
+
+
+def test_starting_from_a_similar_model_saves_passes(cells, model):
+    assert DelayModel.train(cells, like=model).iterations == 1 < model.iterations
 
 
 def test_the_fit_still_converges_on_a_trillion_flights(cells):
     counts = ("num_flights", "delayed_flights")
     huge = cells.withColumns({name: cells[name] * 10**11 for name in counts})
     model = DelayModel.train(huge)
-    assert model.fit.converged and model.fit.iterations < 10
+    assert model.converged and model.iterations < 10
     rates = model.score(huge).selectExpr("probability", "delayed_flights / num_flights").collect()
     np.testing.assert_allclose(*zip(*rates), atol=0.06)
 
 
 def test_a_fit_that_is_cut_short_says_so(cells, caplog):
-    assert not DelayModel.train(cells, max_iterations=1).fit.converged
+    assert not DelayModel.train(cells, max_iterations=1).converged
     assert "did not converge" in caplog.text
 
 
@@ -309,3 +341,61 @@ def test_a_missed_floor_is_reported_with_its_value():
 def test_an_empty_history_encodes_nothing(spark, weather, cells):
     encoding = Encoding.learn(stored_cells(facts(spark, []), weather))
     assert encoding.explain(cells, "num_flights").isEmpty()
+
+
+def test_a_candidate_replaces_the_model_only_if_it_is_better(spark, store, rainy_history, weather):
+    def chosen(new):
+        comparison = promote(rainy_history, weather, new, store)
+        return [name for (name,) in values(comparison.where("is_chosen"), "model_name")]
+
+    old = training_features(rainy_history, weather)
+    april = derive(old, flight_date_id="20230401")
+    with pytest.raises(MissingInputError, match="no delay model"):
+        chosen(april)
+    DelayModel.train(as_cells(derive(old, label="1 - label"))).save(store)
+    poor = versions.in_use(store).root
+    assert chosen(old) == [] and versions.in_use(store).root == poor
+    assert chosen(april) == ["candidate"]
+    better = versions.in_use(store).root
+    assert better != poor and poor.exists()
+    assert chosen(april) == ["current"] and versions.in_use(store).root == better
+
+
+def test_a_request_is_encoded_as_the_history_suggests(spark, cells):
+    request = {"request_id": 1, "airport_id": " aaa", "airline_id": "New Air"}
+    request |= {"dep_time_label": "Morning", "tavg": 12, "prcp": 25, "wspd": 5, "num_departures": 1}
+    inputs = scoring.request_features(table_rows(spark, scoring.REQUESTS, [request]))
+    # The history is 80 flights from AAA to BBB on a Wednesday in March, with rain of 10 ± 10 mm.
+    assert values(Encoding.learn(cells).explain(inputs, "request_id").drop("request_id")) == [
+        ("dep_airport_id", "AAA", 1),
+        ("dep_time_label", "Morning", 1),
+        ("is_weekend", "false", 1),
+        ("prcp", None, 1.5),
+        ("slot_departures", None, -79),
+        ("tavg", None, 2),
+        ("wspd", None, 0),
+    ]
+
+
+def test_the_baseline_predicts_the_latest_month_from_past_rates(spark):
+    past = [("AAA", True), ("AAA", False), ("BBB", False), ("BBB", False)]
+    # The past rates are 1/2 at AAA and 0 at BBB; CCC gets the overall 1/4, which is below 0.3.
+    latest = [("AAA", True), ("AAA", False), ("BBB", False), ("CCC", True)]
+    flights = (
+        {"flight_date_id": day, "dep_airport_id": airport, "is_delayed_15": late}
+        for day, month in {20230201: past, 20230301: latest}.items()
+        for airport, late in month
+    )
+    assert values(baseline_metrics(facts(spark, flights))) == [
+        ("Test Air", 4, 2, 2.5 / 4, 1 / 2, 1 / 2, 1 / 2)
+    ]
+
+
+def test_drift_compares_the_shares_of_bins_however_extreme(spark):
+    def flights(*rain):
+        others = [f"1 AS {name}" for name in (*CATEGORICAL, *NUMERIC) if name != "prcp"]
+        return local_frame(spark, zip(rain), "prcp double").selectExpr("prcp", *others)
+
+    drift = feature_drift(flights(0, 4.9, 5, 600), flights(1, 9.9, 5, 900))
+    index = 0.25 * math.log(2) * 2 + (0.25 - 1e-6) * math.log(0.25 / 1e-6) * 2
+    assert values(drift.where("has_drifted")) == [("prcp", 4, 4, 0.25, pytest.approx(index), True)]

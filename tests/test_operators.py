@@ -6,12 +6,13 @@ from collections import Counter
 import pytest
 
 from offblock.concurrency import run_together
-from offblock.errors import UnusableDataError
 from offblock.operators import sampling
-from offblock.operators.frames import collect_bounded, derive
-from offblock.operators.numbering import number_rows, with_previous
+from offblock.operators.frames import derive
+from offblock.operators.numbering import Ranks, number_rows, with_previous
 from offblock.operators.repeats import first_per_key, last_per_key
+from offblock.operators.running_sums import with_sums_before
 from offblock.operators.sampling import draw
+from offblock.sources.scratch import Workspace
 from tests.support import assert_same_rows, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -76,10 +77,16 @@ def test_a_draw_needs_no_strata(rows):
     assert len(winners(rows, "123", strata=())) == 123
 
 
-def test_collecting_more_than_the_bound_fails_instead_of_truncating(rows):
-    assert len(collect_bounded(rows, 3000, "rows")) == 3000
-    with pytest.raises(UnusableDataError, match="more than 2,999 rows"):
-        collect_bounded(rows, 2999, "rows")
+def test_ranks_are_dense_however_the_values_are_spread(spark, rows):
+    expected = derive(rows, n="row_number() OVER (ORDER BY id) + 6L")
+    with Workspace(spark, "test") as work:
+        assert_same_rows(Ranks(rows, "id", work).number(rows, "n", start=7), expected)
+
+
+def test_running_sums_carry_across_the_ranges_of_a_hot_key(spark, rows):
+    expected = derive(rows, before="sum(id) OVER (PARTITION BY key ORDER BY id) - id")
+    with Workspace(spark, "test") as work:
+        assert_same_rows(with_sums_before(rows, ["key"], ["id"], work, before="id"), expected)
 
 
 def test_concurrent_actions_keep_their_order_and_raise_failures(spark):
