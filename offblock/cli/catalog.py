@@ -49,12 +49,12 @@ REPORTS = {
     "baseline-metrics": backtest.baseline_metrics,
     "airport-weather-models": airport_models.airport_weather_models,
 }
-# Each single-source stream with the schema of the files that it watches.
+# Each single-source stream with the feed or table whose files it watches.
 STREAMS = {
-    "flights": (stage_flights, FLIGHTS.table_schema),
-    "delay-mart": (maintain_delay_mart, FLIGHTS.table_schema),
-    "weather": (maintain_daily_weather, WEATHER.table_schema),
-    "anomalies": (maintain_verdicts, FACT_FLIGHTS.schema),
+    "flights": (stage_flights, FLIGHTS),
+    "delay-mart": (maintain_delay_mart, FLIGHTS),
+    "weather": (maintain_daily_weather, WEATHER),
+    "anomalies": (maintain_verdicts, FACT_FLIGHTS),
 }
 
 

@@ -2,18 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from offblock.cli.catalog import STREAMS
 from offblock.model import scoring
-from offblock.sources import feeds
-from offblock.sources.tables import Store
+from offblock.partners.delivery import PARTNER_FEEDS
+from offblock.sources.feeds import CANCELLATIONS, FLIGHTS, Feed, Headers, ReadOptions
+from offblock.sources.tables import Store, Table
 from offblock.streaming.cancellations import maintain_cancellation_rates
+from offblock.streaming.intake import take_in_csv
+from offblock.streaming.partners import watch_partner_folder
 from offblock.streaming.requests import serve_requests
 from offblock.streaming.sinks import Sink, await_all
 from offblock.streaming.sources import watch
 
 
+class _Landing:
+    """Opens landing folders as streams, and keeps the intakes that CSV feeds need beside them."""
+
+    def __init__(self, sink: Sink, files_per_batch: int | None, file_format: str):
+        self.sink, self.intakes = sink, list[StreamingQuery]()
+        self._files_per_batch, self._format = files_per_batch, file_format
+
+    def open(self, folder: str, content: Feed | Table) -> DataFrame:
+        if isinstance(content, Feed) and self._format == "csv":
+            rows, intake = take_in_csv(folder, content, self.sink, self._files_per_batch)
+            self.intakes.append(intake)
+            return rows
+        schema = content.table_schema if isinstance(content, Feed) else content.schema
+        return watch(self.sink.store.spark, folder, schema, self._files_per_batch, self._format)
+
+
 def run_stream(
     spark: SparkSession,
     table: str,
@@ -24,9 +44,22 @@ def run_stream(
     file_format: str = "parquet",
 ) -> None:
     """Keep a table current from the files that land in a folder."""
-    start, schema = STREAMS[table]
-    arriving = watch(spark, source, schema, files_per_batch, file_format)
-    await_all(start(arriving, Sink(output, interval)))
+    start, content = STREAMS[table]
+    landing = _Landing(Sink(output, interval), files_per_batch, file_format)
+    await_all([*start(landing.open(source, content), landing.sink), *landing.intakes])
+
+
+def run_stream_partner_files(
+    spark: SparkSession,
+    source: str,
+    output: Store,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+    headers: Headers | None = None,
+) -> None:
+    """Keep each airport's daily figures current from CSV files in one subfolder per feed."""
+    accepted = list(map(ReadOptions(headers).adapted, PARTNER_FEEDS))
+    await_all(watch_partner_folder(source, Sink(output, interval), accepted, files_per_batch))
 
 
 def run_stream_cancellations(
@@ -39,11 +72,9 @@ def run_stream_cancellations(
     file_format: str = "parquet",
 ) -> None:
     """Keep the airlines' daily cancellation rates current from two landing folders."""
-    arriving, notices = (
-        watch(spark, folder, feed.table_schema, files_per_batch, file_format)
-        for folder, feed in ((flights, feeds.FLIGHTS), (cancellations, feeds.CANCELLATIONS))
-    )
-    await_all(maintain_cancellation_rates(arriving, notices, Sink(output, interval)))
+    landing = _Landing(Sink(output, interval), files_per_batch, file_format)
+    streams = landing.open(flights, FLIGHTS), landing.open(cancellations, CANCELLATIONS)
+    await_all([*maintain_cancellation_rates(*streams, landing.sink), *landing.intakes])
 
 
 def run_stream_requests(

@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from offblock.functions.dates import to_date_id
 from offblock.functions.fields import is_nonzero_number, is_true_word
 from offblock.functions.logic import records
 from offblock.operators.frames import aggregate, derive, filter_parsed
@@ -41,7 +42,8 @@ def maintain_cancellation_rates(
         num_flights="count_if(notice_no IS NULL)",
         **{flag: f"min_by({flag}, notice_no)" for flag in FLAGS},
     )
-    relevant = with_month(ledger.where(f"{_IS_WHOLE_DAY} OR is_cancelled IS NOT NULL"))
+    relevant = ledger.where(f"{_IS_WHOLE_DAY} OR is_cancelled IS NOT NULL")
+    relevant = derive(relevant, date_id=to_date_id("flight_date"))
     tables = [LIVE_CANCELLATION_RATES, NOTICE_LEDGER]
     return [sink.on_change(relevant, tables, partial(_restate_rates, sink.store))]
 
@@ -62,9 +64,9 @@ def _notice_events(notices: DataFrame) -> DataFrame:
 
 def _restate_rates(store: Store, changes: DataFrame) -> None:
     store.upsert(NOTICE_LEDGER, changes)
-    months = NOTICE_LEDGER.partitions_of(changes)
-    ledger = NOTICE_LEDGER.in_partitions(store.read(NOTICE_LEDGER), months)
-    airline_day = [*LIVE_CANCELLATION_RATES.key, "month_id"]
+    days = NOTICE_LEDGER.partitions_of(changes)
+    ledger = NOTICE_LEDGER.in_partitions(store.read(NOTICE_LEDGER), days)
+    airline_day = list(LIVE_CANCELLATION_RATES.key)
     counts = aggregate(
         ledger.join(changes.select(*airline_day).distinct(), airline_day, "left_semi"),
         airline_day,
@@ -77,5 +79,5 @@ def _restate_rates(store: Store, changes: DataFrame) -> None:
         cancelled_rate="cancelled_count / total_flights",
         diverted_rate="diverted_count / total_flights",
     )
-    with materialized(rates, store.spark) as restated:
+    with materialized(with_month(rates), store.spark) as restated:
         store.upsert(LIVE_CANCELLATION_RATES, restated)

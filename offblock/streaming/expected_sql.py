@@ -1,7 +1,8 @@
 """The streams' final tables, stated in DuckDB SQL over the dataset's tables."""
 
 from offblock.anomalies.expected_sql import ALL_VERDICTS
-from offblock.functions.expected_sql import number
+from offblock.functions.expected_sql import count_where, number
+from offblock.partners import expected_sql as partners
 from offblock.staging import expected_sql as staged
 from offblock.warehouse import expected_sql as warehouse
 
@@ -24,3 +25,16 @@ FROM ({staged.STAGED_FLIGHTS})
 LEFT JOIN (SELECT *, {_FLAGS} FROM ({staged.FIRST_NOTICES})) USING ({staged.NOTICE_KEY})
 GROUP BY ALL
 """
+
+PARTNER_AIRPORT_DAYS = f"""
+SELECT flight_date, dep_airport, name AS dep_airport_name, days.* EXCLUDE (flight_date, dep_airport),
+    tavg, prcp, wspd
+FROM (
+    SELECT flight_date, dep_airport, count(*) AS total_flights,
+        {count_where("is_delayed_15")} AS delayed_15_count, avg(dep_delay) AS avg_dep_delay,
+        {count_where("cancelled")} AS cancelled_count, {count_where("diverted")} AS diverted_count
+    FROM ({partners.FLAGGED_PARTNER_FLIGHTS}) GROUP BY ALL
+) days
+LEFT JOIN ({partners.PARTNER_AIRPORTS}) a ON a.airport_id = dep_airport
+LEFT JOIN ({partners.PARTNER_WEATHER}) w ON w.airport_id = dep_airport AND weather_date = flight_date
+"""

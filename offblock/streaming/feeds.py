@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offblock.functions.logic import names_where
 from offblock.operators.frames import derive, filter_parsed
-from offblock.sources.feeds import FLIGHTS, WEATHER, standardize
+from offblock.sources.feeds import EXTRAS, FLIGHTS, WEATHER, standardize
 from offblock.staging.flights import read_times
 from offblock.staging.schema import STG_FLIGHTS
 from offblock.staging.weather import daily_weather
@@ -24,6 +24,8 @@ def new_flights(flights: DataFrame) -> DataFrame:
     keyed = filter_parsed(FLIGHTS.read_labels(standardize(flights, FLIGHTS)), FLIGHTS.has_keys)
     # Clean text is never empty and UTF-8 never holds the byte FF, so this encoding is unambiguous.
     content = " || X'FF' || ".join(f"binary(nvl(string({f}), ''))" for f in FLIGHTS.field_names)
+    if EXTRAS in keyed.columns:
+        content += f" || X'FF' || binary(to_json({EXTRAS}))"
     digested = derive(keyed, digest=f"unhex(sha2({content}, 256))")
     return read_times(first_arrivals(digested, "digest"))
 

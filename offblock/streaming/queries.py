@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.model.queries import saved_model
 from offblock.model.scoring import ANSWERS, REQUESTS
+from offblock.partners.delivery import FILE
 from offblock.sources.dataset import FLIGHT_HISTORY, Dataset
 from offblock.sources.feeds import CANCELLATIONS, FLIGHTS, WEATHER, Feed
 from offblock.sources.tables import Store
 from offblock.staging.schema import STG_FLIGHTS
-from offblock.streaming import anomalies, cancellations, feeds, requests
-from offblock.streaming.schema import LIVE_CANCELLATION_RATES, LIVE_DELAYS, LIVE_WEATHER
+from offblock.streaming import anomalies, cancellations, feeds, partners, requests
+from offblock.streaming.schema import (
+    LIVE_AIRPORT_DAYS,
+    LIVE_CANCELLATION_RATES,
+    LIVE_DELAYS,
+    LIVE_WEATHER,
+)
 from offblock.streaming.sinks import Sink, await_all
-from offblock.streaming.sources import replay
+from offblock.streaming.sources import replay, replay_groups
 from offblock.warehouse.schema import FACT_FLIGHTS
 
 
@@ -62,10 +68,20 @@ def answered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.store.read(ANSWERS).drop("is_scored")
 
 
+def partner_airport_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport's daily punctuality and weather after streaming the partners' files."""
+    sink = _scratch_sink(spark)
+    for lines in replay_groups(Dataset(spark, data_dir).partner_lines(), FILE):
+        await_all(partners.maintain_airport_days(lines, sink))
+    return sink.store.read(LIVE_AIRPORT_DAYS).drop("month_id")
+
+
 def _replay_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return replay(spark, Dataset(spark, data_dir).path(feed.table_name), feed.table_schema)
 
 
 def _scratch_sink(spark: SparkSession) -> Sink:
-    cores = spark.sparkContext.defaultParallelism
-    return Sink(Store.scratch(spark, "stream"), state_partitions=cores)
+    """State is partitioned as the session asks; if it does not, by core rather than 200-fold."""
+    asked = spark.conf.get("spark.sql.shuffle.partitions", None)
+    partitions = int(asked or spark.sparkContext.defaultParallelism)
+    return Sink(Store.scratch(spark, "stream"), state_partitions=partitions)

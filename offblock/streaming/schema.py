@@ -1,4 +1,4 @@
-"""The tables that streams maintain. The daily ones are small, so they are partitioned by month."""
+"""The streams' tables. Daily summaries are small, so they are partitioned by month."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from offblock.sources.feeds import CANCELLATIONS, FLIGHTS
 from offblock.sources.tables import Table
 from offblock.staging.schema import FLAGS, MEASURES, STG_FLIGHTS
 from offblock.warehouse.marts import CANCELLATION_FIGURES, DELAY_FIGURES
+from offblock.warehouse.schema import WEATHER_MEASURES
 
 
 def with_month(rows: DataFrame, day: str = "flight_date") -> DataFrame:
@@ -45,10 +46,28 @@ LIVE_WEATHER = _daily(
 LIVE_CANCELLATION_RATES = _daily(
     "live_cancellation_rates", {"flight_date": "date", "airline": "string"}, CANCELLATION_FIGURES
 )
-NOTICE_LEDGER = _daily(
+# This one grows with the feed, so a late notice must not rewrite more than its day.
+NOTICE_LEDGER = Table(
     "live_notice_ledger",
-    {key: STG_FLIGHTS.columns[key] for key in CANCELLATIONS.keys},
-    {"num_flights": "bigint", **dict.fromkeys(FLAGS, "boolean")},
+    {
+        **{key: STG_FLIGHTS.columns[key] for key in CANCELLATIONS.keys},
+        "num_flights": "bigint",
+        **dict.fromkeys(FLAGS, "boolean"),
+        "date_id": "int",
+    },
+    key=CANCELLATIONS.keys,
+    partition_by="date_id",
+)
+LIVE_AIRPORT_DAYS = _daily(
+    "live_airport_days",
+    {"flight_date": "date", "dep_airport": "string"},
+    {
+        "dep_airport_name": "string",
+        **dict.fromkeys(("total_flights", "delayed_15_count"), "bigint"),
+        "avg_dep_delay": "double",
+        **dict.fromkeys(("cancelled_count", "diverted_count"), "bigint"),
+        **dict.fromkeys(WEATHER_MEASURES, "double"),
+    },
 )
 LIVE_VERDICTS = _daily(
     "live_delay_verdicts",

@@ -39,7 +39,7 @@ class Sink:
     def append(self, rows: DataFrame, table: Table) -> StreamingQuery:
         """Append through Spark's file sink, whose log shows readers each batch exactly once."""
         writer = table.conform(rows).writeStream.format("parquet")
-        return self._start(writer.option("path", self.store.location(table).path), table)
+        return self._start(writer.option("path", self.store.location(table).path), table.name)
 
     def upsert(self, aggregates: DataFrame, table: Table) -> StreamingQuery:
         """Upsert the groups that each batch changed."""
@@ -60,12 +60,17 @@ class Sink:
             with materialized(batch, self.store.spark) as changes:
                 update(changes)
 
-        writer = aggregates.writeStream.outputMode("update").foreachBatch(handle)
-        return self._start(writer, tables[0])
+        return self.for_each_batch(aggregates, tables[0].name, handle)
 
-    def _start(self, writer: DataStreamWriter, table: Table) -> StreamingQuery:
+    def for_each_batch(
+        self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Call ``handle`` with each batch and its id. A stop makes the last one come again."""
+        return self._start(rows.writeStream.outputMode("update").foreachBatch(handle), name)
+
+    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = self.store.root / "_checkpoints" / table.name
+        checkpoint = self.store.root / "_checkpoints" / name
         conf = self.store.spark.conf
         settings = {key: conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
         if self.state_partitions:

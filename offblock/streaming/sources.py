@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,11 +23,16 @@ def watch(
     schema: str,
     files_per_batch: int | None = None,
     file_format: str = "parquet",
+    recursive: bool = False,
 ) -> DataFrame:
-    """The Parquet or CSV files that land in ``folder``, as a stream with the declared schema."""
+    """The files that land in ``folder``, as a stream with the declared schema.
+
+    CSV files must have exactly these columns. ``intake.take_in_csv`` accepts any feed's layouts.
+    """
     if not Location(spark, str(folder)).exists():
         raise MissingInputError(f"There is no folder {folder} to watch.")
     reader = spark.readStream.format(file_format).schema(schema)
+    reader = reader.option("recursiveFileLookup", recursive)
     if file_format == "csv":
         reader = reader.options(**CSV_DIALECT, header=True, enforceSchema=False, multiLine=True)
     if files_per_batch is not None:
@@ -50,6 +55,20 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BA
     return watch(spark, path, schema, math.ceil(num_files / batches))
 
 
+def replay_groups(
+    rows: DataFrame, group: Sequence[str], batches: int = REPLAY_BATCHES
+) -> Iterator[DataFrame]:
+    """Land stored rows in ``batches`` steps that never divide a ``group``.
+
+    After each step this yields the stream of all that has landed, for a job to catch up with.
+    """
+    spark, lot = rows.sparkSession, f"pmod(xxhash64({', '.join(group)}), {batches})"
+    landing = (scratch_folder(spark, "replay") / "landing").path
+    for step in range(batches):
+        rows.where(f"{lot} = {step}").write.mode("append").parquet(landing)
+        yield watch(spark, landing, rows.schema.toDDL())
+
+
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """The first row to arrive for each value of ``key``, however much later the others come.
 

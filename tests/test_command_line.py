@@ -18,7 +18,7 @@ from offblock.streaming.schema import LIVE_WEATHER
 from offblock.warehouse import expected_sql as warehouse
 from offblock.warehouse.marts import HISTORY_DELAY_MART
 from offblock.warehouse.schema import FACT_FLIGHTS
-from tests.support import data_dir, feed_table, run_sql, values
+from tests.support import assert_same_table, data_dir, feed_table, run_sql, values
 
 FLIGHT_HEADER = "FlightDate,Airline,Tail_Number,Dep_Airport,Arr_Airport,DepTime_label,Dep_Delay\n"
 # A made-up airline that is late whenever it rains.
@@ -128,8 +128,12 @@ def test_single_jobs_write_their_tables(run, built, tmp_path):
     ]
 
 
-def test_a_single_stage_can_be_run(run, tmp_path):
-    assert run("rebuild", **write_feeds(tmp_path), output=tmp_path, stage="weather") == 0
+def test_a_single_stage_can_be_run_with_the_ingest_options(spark, run, tmp_path):
+    options = {**write_feeds(tmp_path), "headers": tmp_path / "names", "date_format": "M/d/yyyy"}
+    (tmp_path / "names").write_text(json.dumps({"weather": {"weather_date": ["when"]}}))
+    Path(options["weather"]).write_text("station,when\nAAA,3/1/2023\n")
+    assert run("rebuild", **options, output=tmp_path, stage="weather") == 0
+    assert Store(spark, tmp_path / "staging").read(STG_WEATHER).count() == 1
     assert [table.name for table in (tmp_path / "staging").iterdir()] == ["stg_weather"]
 
 
@@ -187,6 +191,9 @@ def test_csv_files_can_be_streamed(spark, run, tmp_path):
     write_csv(feed_table(spark, WEATHER, [{"prcp": "1.5\n"}] * 2), str(tmp_path / "landing"))
     assert run("stream", **options, file_format="csv") == 0
     assert values(Store(spark, tmp_path).read(LIVE_WEATHER), "prcp") == [(3,)]
+    (tmp_path / "landing/raw.csv").write_text("time,tavg,rain,airport_id\n2023-03-01,5,4,aaa\n")
+    assert run("stream", **options, file_format="csv") == 0
+    assert values(Store(spark, tmp_path).read(LIVE_WEATHER), "tavg", "prcp") == [(5, 7)]
 
 
 @pytest.mark.dataset
@@ -198,21 +205,27 @@ def test_ready_made_queries_are_listed_and_run(run, capsys):
 
 
 @pytest.mark.dataset
-def test_a_rebuild_from_csv_stores_every_row(spark):
+def test_a_rebuild_from_csv_stores_every_value(spark):
     folder = data_dir("sf0.001")
+    built = queries.rebuild_from_csv(spark, folder)
     tables = {
-        "stg_flights": staged.STAGED_FLIGHTS,
-        "stg_flights_flagged": staged.FLAGGED_FLIGHTS,
-        "stg_airports": staged.STAGED_AIRPORTS,
-        "stg_weather": staged.STAGED_WEATHER,
-        "stg_flights_enriched": staged.ENRICHED_FLIGHTS,
-        "fact_delays_daily": warehouse.DAILY_DELAY_MART,
-        "fact_cancellations_daily": warehouse.DAILY_CANCELLATION_MART,
-        "dim_date": warehouse.DATE_DIMENSION,
-        "dim_airport": warehouse.AIRPORT_DIMENSION,
-        "dim_airline": warehouse.AIRLINE_DIMENSION,
-        "dim_weather": warehouse.WEATHER_DIMENSION,
-        "fact_flights": warehouse.FLIGHT_FACTS,
+        "stg_flights": (built.staging, staged.STAGED_FLIGHTS),
+        "stg_flights_flagged": (built.staging, staged.FLAGGED_FLIGHTS),
+        "stg_airports": (built.staging, staged.STAGED_AIRPORTS),
+        "stg_weather": (built.staging, staged.STAGED_WEATHER),
+        "stg_flights_enriched": (built.staging, staged.ENRICHED_FLIGHTS),
+        "fact_delays_daily": (built.marts, warehouse.DAILY_DELAY_MART),
+        "fact_cancellations_daily": (built.marts, warehouse.DAILY_CANCELLATION_MART),
+        "dim_date": (built.warehouse, warehouse.DATE_DIMENSION),
+        "dim_airport": (built.warehouse, warehouse.AIRPORT_DIMENSION),
+        "dim_airline": (built.warehouse, warehouse.AIRLINE_DIMENSION),
+        "dim_weather": (built.warehouse, warehouse.WEATHER_DIMENSION),
+        "fact_flights": (built.warehouse, warehouse.FLIGHT_FACTS),
     }
-    expected = {table: len(run_sql(sql, folder)) for table, sql in tables.items()}
-    assert dict(queries.rebuilt_tables(spark, folder).collect()) == expected
+    counts = dict(built.row_counts().collect())
+    assert counts.keys() == tables.keys()
+    for name, (store, sql) in tables.items():
+        expected = run_sql(sql, folder)
+        stored = spark.read.parquet((store.root / name).path).select(expected.column_names)
+        assert_same_table(stored.toArrow(), expected)
+        assert counts[name] == len(expected)

@@ -9,16 +9,27 @@ from pyspark.errors import StreamingQueryException
 from offblock.anomalies.spikes import SpikeRule
 from offblock.errors import MissingInputError
 from offblock.model import queries as model_queries
-from offblock.model.scoring import REQUESTS
+from offblock.model.delay_model import DelayModel
+from offblock.model.features import stored_cells
+from offblock.model.scoring import ANSWERS, REQUESTS
 from offblock.sources.feeds import CANCELLATIONS, FLIGHTS, WEATHER
 from offblock.sources.tables import Store
 from offblock.staging.schema import STG_FLIGHTS
-from offblock.streaming import anomalies, cancellations, feeds, queries, schema
+from offblock.streaming import anomalies, cancellations, feeds, partners, queries, schema
 from offblock.streaming.requests import serve_requests
 from offblock.streaming.sinks import Sink, await_all
 from offblock.streaming.sources import replay, watch
 from offblock.warehouse.schema import FACT_FLIGHTS
-from tests.support import assert_same_rows, data_dir, day_id, facts, feed_table, values
+from tests.support import (
+    assert_same_rows,
+    data_dir,
+    day_id,
+    facts,
+    feed_table,
+    table_rows,
+    values,
+    weather_days,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -81,9 +92,12 @@ def test_the_lowest_notice_wins_whenever_it_arrives(store, deliver):
         rates = store.read(schema.LIVE_CANCELLATION_RATES)
         return values(rates, "total_flights", "cancelled_count", "diverted_count")
 
-    assert run([], [{"line_no": 5, "is_cancelled": "Y", "is_diverted": "0"}]) == []
+    next_day = {"line_no": 7, "flight_date": "2023-03-02"}
+    assert run([], [{"line_no": 5, "is_cancelled": "Y", "is_diverted": "0"}, next_day]) == []
+    untouched = list(Path(store.location(schema.NOTICE_LEDGER).path).glob("*=20230302/*.parquet"))
     assert run([{}, {"deptime": "900"}, {"tail_number": None}], [{"line_no": 6}]) == [(3, 2, 0)]
     assert run([{}], [{"line_no": 4, "is_diverted": "2"}]) == [(3, 0, 2)]
+    assert untouched and all(file.exists() for file in untouched)
 
 
 def test_a_late_flight_withdraws_a_later_day_s_alert(spark, store, tmp_path):
@@ -117,6 +131,49 @@ def test_requests_are_not_served_without_a_model(spark, store, tmp_path):
         serve_requests(watch(spark, tmp_path, REQUESTS.schema), store, Sink(store))
 
 
+def test_a_restarted_server_answers_each_request_once(spark, store, tmp_path):
+    history = facts(spark, [{"weather_id": 1, "is_delayed_15": n == 0} for n in range(4)])
+    DelayModel.train(stored_cells(history, weather_days(spark, [{}]))).save(store)
+    inputs = {"airport_id": "AAA", "airline_id": "Test Air", "dep_time_label": "Morning"}
+    inputs |= {"tavg": 1, "prcp": 1, "wspd": 1, "num_departures": 1}
+    for ids in ([1, 2, 2], [2, 3]):
+        requests = table_rows(spark, REQUESTS, [{"request_id": n, **inputs} for n in ids])
+        requests.write.mode("append").parquet(str(tmp_path / "in"))
+        await_all(serve_requests(watch(spark, tmp_path / "in", REQUESTS.schema), store, Sink(store)))
+    answers = values(store.read(ANSWERS), "request_id", "probability")
+    assert answers == [(n, pytest.approx(1 / 4)) for n in (1, 2, 3)]
+
+
+def test_late_partner_files_revise_their_airport_days_across_a_stop(store, tmp_path, monkeypatch):
+    def land(name, **files):
+        for feed, content in files.items():
+            (tmp_path / "in" / feed).mkdir(parents=True, exist_ok=True)
+            (tmp_path / "in" / feed / name).write_text(content)
+        await_all(partners.watch_partner_folder(tmp_path / "in", Sink(store)))
+
+    def stop(*_):
+        raise InterruptedError
+
+    keys, leg = "FlightDate,Airline,Dep_Airport,Tail_Number", "2023-03-01,Test Air,AAA"
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Store, "upsert", stop)
+        # The last flight is a deliberately broken line.
+        flights = f'{keys},Dep_Delay\n{leg},T1,30\n2023-04-02,Test Air,AAA\n{leg},"T9\n'
+        land("1.csv", flights=flights, weather="station,dt,rain\nAAA,2023-03-01,1\n")
+    land(
+        "2.csv",
+        flights=f"Dep_Delay,{keys}\n30,{leg},T1\n10,{leg},T2\n",
+        cancellations=f"{keys},Cancelled\n{leg},T1,1\n",
+        weather="station,rain\nAAA,5\n",
+        airports="IATA,name\nAAA,Aton\n",
+    )
+    columns = ("dep_airport_name", "total_flights", "avg_dep_delay", "cancelled_count", "prcp")
+    days = values(store.read(schema.LIVE_AIRPORT_DAYS), *columns)
+    assert days == [("Aton", 1, None, 0, None), ("Aton", 2, 20, 1, 1)]
+    assert values(store.read(partners.REJECTED_FILES), "feed") == [("weather",)]
+    assert values(store.read(partners.UNREADABLE_LINES), "reason") == [("bad_quote",)]
+
+
 @pytest.mark.dataset
 def test_streamed_answers_equal_the_batch_answers(spark):
     folder = data_dir("sf0.001")
