@@ -73,7 +73,8 @@ class DelayModel:
             earlier = like.terms.select(*MODEL_TERMS.key, "weight")
             listed = listed.join(earlier, list(MODEL_TERMS.key), "left").fillna(0.0, "weight")
         known = listed.drop(*MODEL_TERMS.key).toArrow().sort_by("term")
-        flights, delayed = encoding.num_flights, np.sum(known["delayed_flights"]) // len(CATEGORICAL)
+        flights = encoding.num_flights
+        delayed = known["delayed_flights"].to_numpy().sum() // len(CATEGORICAL)
         if not 0 < delayed < flights:
             raise OneLabelError("Training needs both delayed and punctual flights.")
 
@@ -124,8 +125,9 @@ def _term_rows(encoding: Encoding, terms: np.ndarray, fit: Fit) -> DataFrame:
     fitted = spark.createDataFrame(pa.table({"term": terms, "weight": weights[: len(terms)]}))
     indicators = derive(encoding.categories, term=LISTED_TERM).join(fitted, "term")
     indicators = derive(indicators, iterations=str(iterations), converged=str(converged))
+    scalings = {**encoding.scalings, INTERCEPT: (None, None)}
     dense = (
-        (name, "", encoding.num_flights, weight, *encoding.scalings.get(name, (None, None)), *fit[1:])
+        (name, "", encoding.num_flights, weight, *scalings[name], iterations, converged)
         for name, weight in zip(_DENSE_TERMS, weights[len(terms) :])
     )
     dense_rows = local_frame(spark, dense, MODEL_TERMS.schema).coalesce(1)

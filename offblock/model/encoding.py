@@ -53,9 +53,8 @@ class Encoding:
         This takes two passes, since the one-pass formula loses a small variance beside a large
         mean. The second also counts each category's ``num_flights`` and ``delayed_flights``.
         """
-        mean = "sum(double({0}) * num_flights) / sum(num_flights)"
-        center = f"coalesce(if(min({{0}}) = max({{0}}), double(min({{0}})), {mean}), 0)"
-        flights, *centers = cells.selectExpr("sum(num_flights)", *map(center.format, NUMERIC)).first()
+        totals = cells.selectExpr("sum(num_flights)", *map(_center, NUMERIC))
+        flights, *centers = totals.first()
 
         values = records({"feature": f"'{n}'", "category": f"string({n})"} for n in CATEGORICAL)
         sums = {name: f"sum({name})" for name in ("num_flights", "delayed_flights")}
@@ -102,3 +101,9 @@ class Encoding:
         )
         is_known = "encoded IS NOT NULL" if self.num_flights else "false"
         return self.apply(rows, "1D").selectExpr(row_id, f"inline({inputs})").where(is_known)
+
+
+def _center(measure: str) -> str:
+    """The mean over all flights, which for a constant is that very value."""
+    mean = f"sum(double({measure}) * num_flights) / sum(num_flights)"
+    return f"coalesce(if(min({measure}) = max({measure}), double(min({measure})), {mean}), 0)"

@@ -114,7 +114,7 @@ def merge_repeated_flights(delivery: Delivery) -> MergedFeed:
 
 
 def stage_flights(delivery: Delivery, store: Store) -> RowLoss:
-    """Replace the partners' flight staging table, and account for the records that are not in it."""
+    """Replace the partners' flight staging table, and account for every record."""
     return merge_repeated_flights(delivery).write(store, STAGED_FLIGHTS)
 
 

@@ -127,7 +127,10 @@ class Rebuild:
     def _ingest(
         self, job: Callable[[DataFrame, Store], object], feed: feeds.Feed, output: Table
     ) -> _Stage:
-        return _Stage(lambda: job(self._deliveries[feed.name], self.staging), self.staging, (output,))
+        def run() -> None:
+            job(self._deliveries[feed.name], self.staging)
+
+        return _Stage(run, self.staging, (output,))
 
     def _check_staging(self) -> None:
         checks.check_staged_flights(self.staging)

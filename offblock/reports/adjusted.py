@@ -76,8 +76,10 @@ def _solve(cells: DataFrame, airlines: DataFrame, work: Workspace) -> DataFrame:
         turned = f"residual / diagonal + {progress / earlier_progress!r}D * direction"
         state = work.keep(_with_product(cells, derive(state, direction=turned)))
         step = f"{progress / state.selectExpr('sum(direction * product)').first()[0]!r}D"
-        moved = {"effect": f"effect + {step} * direction", "residual": f"residual - {step} * product"}
-        state, earlier_progress = derive(state, **moved).drop("product"), progress
+        state = derive(
+            state, effect=f"effect + {step} * direction", residual=f"residual - {step} * product"
+        ).drop("product")
+        earlier_progress = progress
     raise UnusableDataError("The airline effects did not converge.")
 
 

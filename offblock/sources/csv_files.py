@@ -19,13 +19,12 @@ from offblock.sources.scratch import materialize
 
 # A task's row counter grows along each split that it reads, and never outruns the split's bytes.
 # So these order the rows of a file scan without a shuffle.
-PLACE_IN_FILE = {
+_PLACE_IN_FILE = {
     "_file": "_metadata.file_path",
     "_place": f"_metadata.file_block_start + (monotonically_increasing_id() & {2**33 - 1})",
 }
 # Line numbers leave room for a terabyte per file.
-PLACE_BITS = 40
-LINE_NO = f"shiftleft(_file_no, {PLACE_BITS}) + _place"
+_LINE_NO = "shiftleft(_file_no, 40) + _place"
 
 _LINES_WITH_ENDINGS = r"""if(
     instr(value, '\r') BETWEEN 1 AND length(value) - 1,
@@ -36,15 +35,16 @@ _CONTENT = r"trim(TRAILING '\r\n' FROM line)"
 _OPENS_OR_CLOSES = """(octet_length(line) - octet_length(replace(line, '"'))) % 2"""
 
 
-def numbered_files(files: DataFrame, first: int = 0) -> DataFrame:
-    """Add ``_file_no``, for ``LINE_NO``, to one row per ``_file``, in the order of their names."""
+def _numbered(files: DataFrame, first: int) -> DataFrame:
+    """Add ``_file_no``, for ``_LINE_NO``, to one row per ``_file``, in name order."""
     return number_rows(files, ["_file"], "_file_no", first)
 
 
 def with_line_numbers(scan: DataFrame, first_file_no: int = 0) -> DataFrame:
     """Add ``line_no`` and ``_file`` to the rows of a file scan."""
-    files = numbered_files(scan.selectExpr("_metadata.file_path AS _file").distinct(), first_file_no)
-    numbered = derive(derive(scan, **PLACE_IN_FILE).join(files, "_file"), line_no=LINE_NO)
+    files = scan.selectExpr("_metadata.file_path AS _file").distinct()
+    files = _numbered(files, first_file_no)
+    numbered = derive(derive(scan, **_PLACE_IN_FILE).join(files, "_file"), line_no=_LINE_NO)
     return numbered.drop("_place", "_file_no")
 
 
@@ -57,13 +57,13 @@ class CsvFiles:
     def __init__(self, spark: SparkSession, paths: list[str], first_file_no: int = 0):
         text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
         lines = text.selectExpr("_metadata", f"explode({_LINES_WITH_ENDINGS}) AS line")
-        self._lines = derive(lines, _toggles=_OPENS_OR_CLOSES, **PLACE_IN_FILE)
+        self._lines = derive(lines, _toggles=_OPENS_OR_CLOSES, **_PLACE_IN_FILE)
 
         may_be_header = f"_metadata.file_block_start = 0 AND {_CONTENT} != ''"
         header = f"min_by({_CONTENT}, _place) FILTER (WHERE {may_be_header})"
         files = aggregate(self._lines, ["_file"], _header=header, _broken_lines="sum(_toggles)")
         files = derive(files, names=header_names("_header"))
-        self._files = numbered_files(files, first_file_no)
+        self._files = _numbered(files, first_file_no)
         unclosed, self._has_breaks = self._files.selectExpr(
             "min(_file) FILTER (WHERE _broken_lines % 2 = 1)", "max(_broken_lines > 0)"
         ).first()
@@ -81,7 +81,8 @@ class CsvFiles:
         header are no records. Evaluating the rows fails, naming the file, on bad quoting or on a
         value beyond the header's last column.
         """
-        lines, files = self._lines.select("_file", "_place", "line"), derive(self._files, **per_file)
+        lines = self._lines.select("_file", "_place", "line")
+        files = derive(self._files, **per_file)
         records = lines.join(files.where("_broken_lines = 0"), "_file")
         if self._has_breaks:
             records = records.unionByName(self._rejoined().join(files, "_file"))
@@ -91,7 +92,7 @@ class CsvFiles:
         is_readable = f"array_size(fields) <= size(names) OR {surplus} = ''"
         complaint = "'Bad quoting or too many fields in ' || _file || ': ' || left(line, 200)"
         is_data = f"if({is_readable}, line NOT IN ('', _header), raise_error({complaint}))"
-        records = derive(filter_parsed(records, is_data), line_no=LINE_NO)
+        records = derive(filter_parsed(records, is_data), line_no=_LINE_NO)
         return records.select("line_no", "fields", "names", *per_file)
 
     def _rejoined(self) -> DataFrame:

@@ -32,6 +32,11 @@ class Location:
         path = getattr(self.spark._jvm, _HADOOP_PATH)(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

@@ -132,7 +132,7 @@ class Store:
 
     @contextmanager
     def reloading(self, tables: Sequence[Table]) -> Iterator[None]:
-        """Let nobody else read ``tables`` until the block, which replaces them all, has succeeded."""
+        """Let nobody else read ``tables`` until this block has replaced them all."""
         for table in tables:
             self._reload_mark(table).write_text("unfinished")
         self._reloading = tables
@@ -214,7 +214,7 @@ class Store:
         """The committed changes that have not fully reached the table."""
         committed = (entry for entry in self._journal.children() if (entry / _WRITTEN).exists())
         changes = (entry / table.name for entry in committed)
-        return [change for change in changes if change.exists() and not (change / _SETTLED).exists()]
+        return [each for each in changes if each.exists() and not (each / _SETTLED).exists()]
 
     def _settle(self, table: Table, change: Location) -> None:
         target = self.location(table)
@@ -246,7 +246,7 @@ def _save(table: Table, rows: DataFrame, location: Location, overwrite: str = "s
 
 
 def _move_new_entries(source: Location, target: Location, merge: bool) -> None:
-    """Move the files and partitions that ``target`` lacks; with ``merge``, within partitions too."""
+    """Move what ``target`` lacks; with ``merge``, also within the partitions that it has."""
     taken = {entry.name for entry in target.children()}
     for entry in source.children():
         if entry.name.startswith(("_", ".")):

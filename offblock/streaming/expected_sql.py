@@ -27,8 +27,8 @@ GROUP BY ALL
 """
 
 PARTNER_AIRPORT_DAYS = f"""
-SELECT flight_date, dep_airport, name AS dep_airport_name, days.* EXCLUDE (flight_date, dep_airport),
-    tavg, prcp, wspd
+SELECT flight_date, dep_airport, name AS dep_airport_name,
+    days.* EXCLUDE (flight_date, dep_airport), tavg, prcp, wspd
 FROM (
     SELECT flight_date, dep_airport, count(*) AS total_flights,
         {count_where("is_delayed_15")} AS delayed_15_count, avg(dep_delay) AS avg_dep_delay,
@@ -36,5 +36,6 @@ FROM (
     FROM ({partners.FLAGGED_PARTNER_FLIGHTS}) GROUP BY ALL
 ) days
 LEFT JOIN ({partners.PARTNER_AIRPORTS}) a ON a.airport_id = dep_airport
-LEFT JOIN ({partners.PARTNER_WEATHER}) w ON w.airport_id = dep_airport AND weather_date = flight_date
+LEFT JOIN ({partners.PARTNER_WEATHER}) w
+    ON w.airport_id = dep_airport AND weather_date = flight_date
 """

@@ -67,7 +67,8 @@ def _land(feed: Feed, landing: Location, paths: list[str], earlier: int, batch_i
     if target.exists():
         return
     rows = read_csv_files(landing.spark, feed, paths, earlier)
-    rows = rows if EXTRAS in rows.columns else derive(rows, extras=f"CAST(array() AS {EXTRAS_TYPE})")
+    if EXTRAS not in rows.columns:
+        rows = derive(rows, extras=f"CAST(array() AS {EXTRAS_TYPE})")
     # Readers pass over names with a leading underscore, so the batch appears whole or not at all.
     hidden = landing.new_folder("_batch")
     renamed = rows.withColumnsRenamed({field.name: field.column for field in feed.fields})

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from offblock.session import temporarily
 from offblock.sources.scratch import materialized
 from offblock.sources.tables import Store, Table
 
@@ -75,7 +75,8 @@ class Sink:
         settings = {key: conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _temporarily(self.store.spark, settings):
+        # A starting query copies the session's settings.
+        with temporarily(self.store.spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint.path)
 
 
@@ -88,19 +89,3 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings just long enough for a starting query to copy them."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -39,7 +39,7 @@ _PADDING = [""] * 12 + [" ", "\t", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}\
 
 
 def write_hostile_dataset(spark: SparkSession, folder: Path, seed: int, scale: int = 1) -> str:
-    """Write all eight input tables. With ``scale`` 0 they are empty."""
+    """Write the feeds, partner lines, history and requests. With ``scale`` 0 they are empty."""
     rng = random.Random(seed)
     sizes = {"flights": 1500, "cancellations": 200, "weather": 400, "airports": 40}
     tables = {

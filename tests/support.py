@@ -123,7 +123,8 @@ def queries_with_sql(queries: ModuleType, sql: ModuleType) -> dict[str, tuple[Ca
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+            if (path := Path(folder, f"{table}.parquet")).exists():
+                connection.read_parquet(str(path)).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -22,6 +22,7 @@ ROUGH_CASES = (
     "partners.line_audit",
     "partners.header_mapping",
     "partners.partner_flights",
+    "partners.staged_partner_flights",
     "partners.partner_notices",
     "warehouse.flight_facts",
     "warehouse.weather_dimension",

@@ -163,20 +163,21 @@ class TestOnTheDataset:
         np.testing.assert_allclose(result, expected, rtol=0, atol=1e-4)
 
     def test_the_candidate_learns_from_all_but_the_latest_month(
-        self, spark, small, features, scored, optimum
+        self, spark, small, features, optimum
     ):
         new = run_sql(expected_sql.STAGED_FEATURES, small).to_pandas()
         days = pd.to_datetime(new.flight_date).dt.strftime("%Y%m%d").astype(int)
         is_test = days // 100 == days.max() // 100
         known = pd.concat([features, new[(days > features.flight_date_id.max()) & ~is_test]])
         test, expected = new[is_test], []
-        for n_train, dense in [(len(known), DenseModel(known)), (sum(~scored.is_validation), optimum)]:
+        for dense in (DenseModel(known), optimum):
             p = dense.score(test)
             accuracy = ((p > 0.5) == test.label).mean()
-            expected.append((n_train, len(test), accuracy, pairwise_auc(p, test.label)))
+            expected.append((len(dense.measures), len(test), accuracy, pairwise_auc(p, test.label)))
         candidate, current = values(queries.promoted_model(spark, small))
         np.testing.assert_allclose([candidate[1:5], current[1:5]], expected, rtol=0, atol=1e-4)
-        assert current[5] != candidate[5] == (min(candidate[3:5]) >= 0.6 and candidate[4] > current[4])
+        is_better = min(candidate[3:5]) >= 0.6 and candidate[4] > current[4]
+        assert (candidate[5], current[5]) == (is_better, not is_better)
 
     def test_each_large_airport_gets_its_own_optimum(self, spark):
         flights = run_sql(expected_sql.TRAINING_FEATURES, data_dir("sf0.01")).to_pandas()

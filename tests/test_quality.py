@@ -86,8 +86,9 @@ def test_the_audit_finds_each_kind_of_damage_once(spark):
 
 
 def test_every_rule_of_the_star_finds_its_planted_violation(spark):
-    long_id, known = "x" * 51, date_dimension(local_frame(spark, [[date(2023, 3, 1)]], "flight_date date"))
-    a_day = known.first().asDict()
+    flown = local_frame(spark, [[date(2023, 3, 1)]], "flight_date date")
+    a_day, bad_ids = date_dimension(flown).first().asDict(), ["x" * 51, None]
+    airports, airlines = ["AAA", "BBB", "BBB", *bad_ids], ["Test Air", "Test Air", *bad_ids]
     orphan = dict.fromkeys(("dep_airport_id", "arr_airport_id", "airline_id"), "y" * 51)
     orphan |= {"flight_id": 1, "flight_date_id": 20200101, "weather_id": 9}
     orphan |= {"tail_number": "t" * 21, "dep_time_label": "l" * 11}
@@ -95,8 +96,8 @@ def test_every_rule_of_the_star_finds_its_planted_violation(spark):
     audit = audit_constraints(
         facts(spark, [{"tail_number": "t" * 20}, orphan, dict.fromkeys(FACT_FLIGHTS.columns)]),
         weather_days(spark, [{}, {}, stray_weather, dict.fromkeys(DIM_WEATHER.columns)]),
-        table_rows(spark, DIM_AIRPORT, [{"airport_id": n} for n in ("AAA", "BBB", "BBB", long_id, None)]),
-        table_rows(spark, DIM_AIRLINE, [{"airline_id": n} for n in (*["Test Air"] * 2, long_id, None)]),
+        table_rows(spark, DIM_AIRPORT, [{"airport_id": n} for n in airports]),
+        table_rows(spark, DIM_AIRLINE, [{"airline_id": n} for n in airlines]),
         table_rows(spark, DIM_DATE, [a_day, a_day | {"day_name": "d" * 11}, {}]),
     )
     assert values(audit, "violations", "passed") == [(1, False)] * 43

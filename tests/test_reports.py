@@ -12,8 +12,9 @@ import pytest
 from offblock.reports import airlines, cancellations, delays, estimates, queries, weather
 from offblock.reports.adjusted import adjusted_airline_delay
 from offblock.reports.filters import Period, filter_options
+from offblock.staging.schema import STG_FLIGHTS
 from offblock.warehouse.marts import FILTER_CUBE, build_filter_cube
-from offblock.warehouse.schema import DIM_AIRLINE, DIM_AIRPORT
+from offblock.warehouse.schema import DIM_AIRLINE, DIM_AIRPORT, DIM_DATE
 from tests.support import data_dir, day_id, facts, run_sql, table_rows, values, weather_days
 
 
@@ -200,3 +201,81 @@ def test_the_sample_has_a_tenth_of_each_airline_and_about_its_rates(spark):
         assert row.sample_flights == math.ceil(airline.flights / 10)
         for rate in ("delay_rate", "cxl_rate"):
             assert abs(row[rate] - airline[rate]) <= 2.5 / math.sqrt(row.sample_flights)
+
+
+def test_causes_share_a_month_s_delay_minutes(spark):
+    march = [{"carrier_delay_min": 10, "nas_delay_min": 0}, {"carrier_delay_min": 20}]
+    flights = facts(spark, [*march, {"nas_delay_min": 10}, {"flight_date_id": 20230401}])
+    causes = delays.delay_causes(flights).drop("airline_id")
+    assert values(causes.where("cause IN ('carrier', 'nas', 'weather')")) == [
+        (202303, "carrier", 30, 2, 0.75),
+        (202303, "nas", 10, 1, 0.25),
+        (202303, "weather", 0, 0, 0),
+        *((202304, cause, 0, 0, None) for cause in ("carrier", "nas", "weather")),
+    ]
+    assert causes.count() == 10
+
+
+def test_each_airline_is_shown_beside_its_whole_route(spark):
+    ours = [{"dep_delay_min": 30, "arr_delay_min": 8}, {"dep_delay_min": 0, "diverted": True}]
+    theirs = [{"airline_id": "Other Air", "cancelled": True}] * 2
+    elsewhere = [{"dep_airport_id": "BBB", "arr_airport_id": "AAA"}, {"arr_airport_id": None}]
+    assert values(delays.route_performance(facts(spark, ours + theirs + elsewhere))) == [
+        ("AAA", "BBB", "Other Air", 2, None, None, 0, 1, 0, 0.25),
+        ("AAA", "BBB", "Test Air", 2, 15, 8, 0.5, 0, 0.5, 0.25),
+        ("BBB", "AAA", "Test Air", 1, None, None, 0, 0, 0, 0),
+    ]
+
+
+def test_slots_of_equal_size_are_pooled(spark):
+    pairs = [{"dep_delay_min": 30}, {}, *[{"dep_airport_id": "BBB", "dep_delay_min": 0}] * 2]
+    others = [{"flight_date_id": 20230302, "dep_delay_min": 5}, {"dep_time_label": None}]
+    assert values(delays.congestion_profile(facts(spark, pairs + others))) == [
+        ("Morning", 1, 1, 1, 5, 0),
+        ("Morning", 2, 2, 4, 10, 0.25),
+    ]
+
+
+def test_states_are_split_by_wet_dry_and_unknown_weather(spark):
+    wet = [{"weather_id": 1, "dep_delay_min": 20}, {"weather_id": 1, "cancelled": True}]
+    flights = facts(spark, [*wet, {"weather_id": 2, "dep_delay_min": 4}, {"dep_airport_id": "BBB"}])
+    airports = [{"airport_id": "AAA", "country": "X", "state": "S"}, {"airport_id": "BBB"}]
+    report = weather.state_punctuality(
+        flights,
+        weather_days(spark, [{"prcp": 0.01}, {"prcp": None}]),
+        table_rows(spark, DIM_AIRPORT, airports),
+        table_rows(spark, DIM_DATE, [{"date_id": 20230301, "day_name": "Wed"}]),
+    )
+    assert values(report) == [
+        (None, None, "Wed", "unknown", 1, None, 0, 0),
+        ("X", "S", "Wed", "dry", 1, 4, 0, 0),
+        ("X", "S", "Wed", "wet", 2, 20, 0.5, 0.5),
+    ]
+
+
+def test_only_neighbouring_legs_that_meet_form_a_turn(spark):
+    # Hour, route and the two delays. The leg at 14 starts elsewhere, so it follows no arrival.
+    legs = [(10, "BC", 20, 5), (8, "AB", 0, 15), (12, "CD", 0, 40), (14, "XE", 50, 45)]
+    legs += [(16, "EF", 10, 0), (None, "FG", 99, 0)]
+    aircraft = {"flight_date": date(2023, 3, 1), "airline": "Test Air", "tail_number": "T1"}
+    columns = ("line_no", "dep_hour", "dep_airport", "arr_airport", "dep_delay", "arr_delay")
+    rows = (
+        aircraft | dict(zip(columns, (n, hour, *route, *minutes)))
+        for n, (hour, route, *minutes) in enumerate(legs)
+    )
+    assert values(airlines.knock_on_delays(table_rows(spark, STG_FLIGHTS, rows))) == [
+        ("Test Air", False, 1, 5, 0, 0),
+        ("Test Air", True, 2, 30, 15, 0.5),
+    ]
+
+
+def test_sensitivity_correlates_the_busy_days_of_an_airport(spark):
+    # 0, 2 and 4 of ten flights are late. The fourth day has too few flights to count.
+    days = weather_days(spark, [{"tavg": -n, "prcp": rain} for n, rain in enumerate([0, 2, 1, 0])])
+    flights = (
+        {"flight_date_id": day_id(day), "weather_id": day + 1, "dep_delay_min": 15 * (n < 2 * day)}
+        for day, size in enumerate([10, 10, 10, 9])
+        for n in range(size)
+    )
+    sensitivity = values(weather.weather_sensitivity(facts(spark, flights), days))
+    assert sensitivity == [("AAA", 3, 30, pytest.approx(-1), pytest.approx(0.5), None)]

@@ -139,7 +139,8 @@ def test_a_restarted_server_answers_each_request_once(spark, store, tmp_path):
     for ids in ([1, 2, 2], [2, 3]):
         requests = table_rows(spark, REQUESTS, [{"request_id": n, **inputs} for n in ids])
         requests.write.mode("append").parquet(str(tmp_path / "in"))
-        await_all(serve_requests(watch(spark, tmp_path / "in", REQUESTS.schema), store, Sink(store)))
+        arriving = watch(spark, tmp_path / "in", REQUESTS.schema)
+        await_all(serve_requests(arriving, store, Sink(store)))
     answers = values(store.read(ANSWERS), "request_id", "probability")
     assert answers == [(n, pytest.approx(1 / 4)) for n in (1, 2, 3)]
 
