@@ -19,12 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.errors import require_columns
-from offblock.llm.documents import keyed_texts, without
+from offblock.llm.documents import among, broadcast_if_few, keyed_texts, stored_steps, without
 from offblock.operators.frames import aggregate, derive
 from offblock.sources.scratch import Workspace, materialize
 
-# Rows of at most five numbers each, so this bounds a broadcast's bytes too.
-MAX_BROADCAST_ROWS = 2_000_000
 _BITS = 64
 _FULL_WEIGHT = 1000
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
@@ -64,11 +62,12 @@ def find_benchmark_passages(
     """
     require_columns(benchmark, ("item_id", "text"), "The benchmark")
     texts = keyed_texts(docs).drop("doc_id")
-    with Workspace(docs.sparkSession, "overlap") as work:
+    with stored_steps(docs.sparkSession, "overlap") as work:
         item_bags, weights = _item_bags(benchmark, overlap, work)
         items = work.keep(_fingerprints(item_bags, ["item", "item_id", "size"]))
         windows = work.keep(_promising_windows(texts, item_bags, items, overlap, work))
-        window_bags = work.keep(_window_bags(texts.join(windows, "doc_key"), weights, overlap))
+        suspects = among(texts, windows).join(windows, "doc_key")
+        window_bags = work.keep(_window_bags(suspects, weights, overlap))
         near = work.keep(_within_radius(_fingerprints(window_bags, _WINDOW), items, overlap, work))
 
         theirs = item_bags.selectExpr("item", "shingle", "mass AS item_mass")
@@ -120,12 +119,6 @@ def _all_shingles(rows: DataFrame, overlap: Overlap) -> DataFrame:
     return derive(positions, shingle=_shingle("at", overlap))
 
 
-def _lookup(rows: DataFrame, work: Workspace) -> DataFrame:
-    """Store a table of numbers; a join broadcasts it if it is small and shuffles otherwise."""
-    rows = work.keep(rows)
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
-
-
 def _item_bags(
     benchmark: DataFrame, overlap: Overlap, work: Workspace
 ) -> tuple[DataFrame, DataFrame]:
@@ -136,7 +129,7 @@ def _item_bags(
     identity = ["item", "item_id", "size", "shingle"]
     counts = aggregate(_all_shingles(items, overlap), identity, n="count(*)")
     weights = aggregate(counts, ["shingle"], weight=f"ceil({_FULL_WEIGHT} / (1 + ln(count(*))))")
-    weights = _lookup(weights, work)
+    weights = broadcast_if_few(work.keep(weights))
     return work.keep(derive(counts.join(weights, "shingle"), mass="n * weight")), weights
 
 
@@ -158,8 +151,9 @@ def _promising_windows(
     """
     needed = aggregate(items, ["size"], needed=f"floor(min(mass) * {overlap.threshold}D)")
     known = item_bags.select("shingle", "size", "weight").distinct().join(needed, "size")
+    known = broadcast_if_few(work.keep(known))
     shingles = _all_shingles(texts.selectExpr("doc_key", f"{_WORDS} AS words"), overlap)
-    hits = shingles.select("doc_key", "at", "shingle").join(_lookup(known, work), "shingle")
+    hits = shingles.select("doc_key", "at", "shingle").join(known, "shingle")
 
     changes = "stack(2, greatest(at - size + 1, 0), weight, at + 1, -weight) AS (start, change)"
     changes = hits.distinct().selectExpr("doc_key", "size", "needed", changes)
@@ -201,7 +195,7 @@ def _within_radius(
         "size", "block ^ flip AS block", "item", "mass AS item_mass", "fingerprint AS item_print"
     )
     pairs = derive(work.keep(windows), block=f"explode(array({blocks}))")
-    pairs = pairs.join(_lookup(index, work), ["size", "block"])
+    pairs = pairs.join(broadcast_if_few(work.keep(index)), ["size", "block"])
     pairs = derive(pairs, distance="bit_count(fingerprint ^ item_print)", masses="mass + item_mass")
     near = pairs.where(f"distance <= {overlap.radius}")
     return near.select(*_WINDOW, "item", "distance", "masses").distinct()

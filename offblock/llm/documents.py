@@ -1,4 +1,4 @@
-"""What all corpus operators share: the identity of a document and batch-wise work on texts.
+"""What all corpus operators share: the identity of a document, and settings that suit texts.
 
 An operator takes a DataFrame with an integer ``doc_id`` and a string ``text``. It reads no other
 column unless it says so, so extra columns cannot clash with its own. Ids should be unique, but
@@ -8,33 +8,31 @@ text. Keys sort by id, with null ids last. Rows equal in id and text share a key
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from offblock.errors import require_columns
-from offblock.llm.arrays import text_slices
+from offblock.session import temporarily
+from offblock.sources.scratch import Workspace
 
 KEY_TYPE = "struct<id: bigint, variant: int>"
 DOC_KEY = f"doc_key {KEY_TYPE}"
-SLICE_BYTES = 256 << 10
-# No result depends on these. They bound the text that a Python worker holds at a time, and free
-# a step's shuffle files as soon as its output is stored.
+# These bound the text that a task holds at a time. No result depends on them.
 TEXT_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+}
+_STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# For rows of a few numbers each, so that it bounds a broadcast's bytes too.
+MAX_BROADCAST_ROWS = 1_000_000
 _LAST_ID = 2**63 - 1
 
-Columns = Sequence[pa.Array | np.ndarray | list]
-
 
 def tune_for_text(spark: SparkSession) -> None:
     """Apply ``TEXT_SETTINGS``, since Spark's defaults assume rows far smaller than documents."""
@@ -42,6 +40,13 @@ def tune_for_text(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+@contextmanager
+def stored_steps(spark: SparkSession, label: str) -> Iterator[Workspace]:
+    """A workspace whose steps always split hot join keys, and free their shuffles once stored."""
+    with temporarily(spark, _STEP_SETTINGS), Workspace(spark, label) as work:
+        yield work
+
+
 def doc_key(docs: DataFrame) -> Column:
     doc_id, text = docs["doc_id"].cast("bigint"), docs["text"].cast("string")
     return F.struct(
@@ -61,9 +66,19 @@ def keyed_texts(docs: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """A stored table of numbers to join to: broadcast if it is small enough, else shuffled."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
+def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The keyed rows that a stored table names. While those are few, the others never move."""
+    return rows.join(broadcast_if_few(wanted.select("doc_key")), "doc_key", "left_semi")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose key is not in ``rejected``."""
-    keys = rejected.select("doc_key")
+    """The rows of ``docs``, with all their columns, whose key is not in the stored ``rejected``."""
+    keys = broadcast_if_few(rejected.select("doc_key"))
     return docs.join(keys, doc_key(docs) == keys["doc_key"], "left_anti")
 
 
@@ -74,34 +89,3 @@ def one_row_per_key(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("doc_key").orderBy(tie_break))
     firsts = rows.withColumn("place", place).where("place = 1")
     return firsts.join(wanted.select("doc_key"), "doc_key", "left_semi").select("row.*")
-
-
-def map_partitions(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
-) -> DataFrame:
-    """``mapInArrow`` for work that yields plain columns in the order of ``schema``."""
-    fields = StructType.fromDDL(schema)
-    layout = to_arrow_schema(fields)
-
-    def typed(column: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
-        return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield pa.record_batch(list(map(typed, columns, layout.types)), schema=layout)
-
-    return rows.mapInArrow(run, fields)
-
-
-def slices_of(
-    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that arrays made from their ``text`` stay in the processor's cache."""
-    for batch in batches:
-        for part in text_slices(batch["text"], slice_bytes):
-            yield batch[part]
-
-
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Apply ``work`` to small slices of ``rows``, which have a column ``text``."""
-    return map_partitions(rows, lambda batches: map(work, slices_of(batches)), schema)

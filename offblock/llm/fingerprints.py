@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm.arrays import flat_bytes, gram_hashes, text_slices
-from offblock.llm.documents import SLICE_BYTES, keyed_texts
+from offblock.llm.batches import SLICE_BYTES
+from offblock.llm.documents import keyed_texts
 
 _CONTEXT_BYTES = 7
 _MIN_BLOCK_SIZE = 3

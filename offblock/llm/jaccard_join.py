@@ -26,17 +26,9 @@ from pyspark.sql import DataFrame
 
 from offblock.llm import prefix_signatures
 from offblock.llm.arrays import Words, gram_hashes, offsets_of, run_starts
+from offblock.llm.batches import Columns, map_partitions, map_texts, slices_of
 from offblock.llm.components import connected_components, neighbourhood_labels, relabelled
-from offblock.llm.documents import (
-    DOC_KEY,
-    KEY_TYPE,
-    Columns,
-    keyed_texts,
-    map_partitions,
-    map_texts,
-    one_row_per_key,
-    slices_of,
-)
+from offblock.llm.documents import DOC_KEY, KEY_TYPE, keyed_texts, one_row_per_key, stored_steps
 from offblock.operators.frames import aggregate, derive
 from offblock.sources.scratch import Workspace, materialize
 
@@ -85,7 +77,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     rows, and other columns are ignored.
     """
     texts = keyed_texts(docs)
-    with Workspace(docs.sparkSession, "jaccard") as work:
+    with stored_steps(docs.sparkSession, "jaccard") as work:
         counts = docs.sparkSession.sparkContext.broadcast(_count_shingles(texts, similarity))
         profiles = work.keep(map_texts(texts, partial(_profile, similarity, counts), _PROFILES))
         counts.destroy()
@@ -128,7 +120,7 @@ def _cells(tokens: np.ndarray, similarity: Similarity) -> np.ndarray:
 
 
 def _count_shingles(texts: DataFrame, similarity: Similarity) -> np.ndarray:
-    """Per counter, the documents that have one of its shingles. Tasks sum it up stripe by stripe."""
+    """Per counter, the documents that have one of its shingles. Tasks add it up by stripes."""
     size = max(1 << similarity.counter_bits, _CELLS_PER_STRIPE)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

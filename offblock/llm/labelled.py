@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from offblock.errors import require_columns
 from offblock.llm.arrays import text_slices
-from offblock.llm.documents import keyed_texts
+from offblock.llm.documents import keyed_texts, stored_steps
 from offblock.operators.frames import aggregate, lookup_frame
-from offblock.sources.scratch import Workspace
 
 _SCORED_BYTES = 1 << 20
 
@@ -51,7 +50,7 @@ def draw_sample(
     spark, texts = docs.sparkSession, keyed_texts(docs)
     marks = labels.select(labels["doc_id"].cast("bigint"), labels[label].cast("int").alias("label"))
     marks = aggregate(marks.where("label IN (0, 1)"), ["doc_id"], label="avg(label)")
-    with Workspace(spark, "sample") as work:
+    with stored_steps(spark, "sample") as work:
         marks = work.keep(marks.where("label IN (0, 1)").join(texts, "doc_id", "left_semi"))
         totals = dict(marks.groupBy("label").count().collect())
         shuffled = marks.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm.arrays import Words, mix, owners_of, ranges
-from offblock.llm.documents import DOC_KEY, KEY_TYPE, Columns, keyed_texts, map_texts
+from offblock.llm.batches import Columns, map_texts
+from offblock.llm.documents import DOC_KEY, KEY_TYPE, keyed_texts, stored_steps
 from offblock.operators.frames import aggregate
 from offblock.sources.scratch import Workspace, materialize
 
@@ -63,7 +64,7 @@ def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Da
     ignored.
     """
     texts = keyed_texts(docs)
-    with Workspace(docs.sparkSession, "lines") as work:
+    with stored_steps(docs.sparkSession, "lines") as work:
         suspects = work.keep(_suspects(texts, match, work))
         lines = map_texts(texts.join(suspects, "doc_key"), _fetch, _LINES)
         firsts = work.keep(aggregate(lines, ["text"], place="min(place)", near="max(near)"))

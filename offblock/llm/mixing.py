@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.errors import require_columns
-from offblock.llm.documents import doc_key, keyed_texts
+from offblock.llm.documents import doc_key, keyed_texts, stored_steps
 from offblock.operators.frames import aggregate, derive
 from offblock.operators.running_sums import with_sums_before
 from offblock.sources.scratch import Workspace, materialize
@@ -53,7 +53,7 @@ def plan_mix(
     if not given or min(given) < 0 or volume < 0 or max_copies < 1:
         raise ValueError("A mix needs non-negative weights and volume, and max_copies from 1 up.")
 
-    with Workspace(docs.sparkSession, "mix") as work:
+    with stored_steps(docs.sparkSession, "mix") as work:
         units = work.keep(_sampling_units(docs, priority))
         sources = work.keep(aggregate(units, ["stratum"], source_size="sum(words)"))
         targets = work.keep(_targets(_weighted(sources, weights, work), volume, max_copies, work))
@@ -125,9 +125,10 @@ def _targets(sources: DataFrame, volume: float, max_copies: int, work: Workspace
 def _with_inclusion(units: DataFrame, work: Workspace) -> DataFrame:
     """Add probabilities ``min(1, scale * priority)`` whose expected words are the remainder.
 
-    As with the targets, taking all higher priorities as certain bounds the scale from below.
+    As with the targets, taking all higher priorities as certain bounds the scale from below. The
+    sums are decimals, which unlike doubles come out the same in any order.
     """
-    sums = {"words_below": "words", "mass_below": "words * priority"}
+    sums = {"words_below": "words", "mass_below": "CAST(words * priority AS DECIMAL(38, 12))"}
     units = work.keep(with_sums_before(units, ["stratum"], ["priority", "doc_key"], work, **sums))
     left = "remainder - (source_size - words_below - words)"
     scale = f"coalesce(max(try_divide({left}, mass_below + words * priority)), 0)"

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from offblock.llm.arrays import Words, mix, owners_of, sigmoid, text_slices
-from offblock.llm.documents import SLICE_BYTES
+from offblock.llm.batches import SLICE_BYTES
 from offblock.llm.labelled import Sample, draw_sample
 
 

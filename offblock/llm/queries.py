@@ -23,9 +23,10 @@ from offblock.llm.mixing import plan_mix
 from offblock.llm.quality import train_quality_model
 from offblock.llm.substring_dedup import remove_repeated_passages
 from offblock.llm.suffix_dedup import remove_repeated_bytes
-from offblock.llm.token_files import read_token_files, write_token_files
+from offblock.llm.token_files import MANIFEST, read_token_files, write_token_files
 from offblock.llm.toxicity import train_toxicity_model
 from offblock.sources.dataset import Dataset
+from offblock.sources.files import Location
 from offblock.sources.scratch import scratch_folder
 
 MIX = {"weights": (3, 1, 2), "volume": 1.5, "max_copies": 2}
@@ -99,12 +100,16 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_and_verify(
     docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write ``docs`` as token files, by default to scratch space, and digest what they hold."""
+    """Write ``docs`` as token files, by default to scratch space, and digest what they hold.
+
+    If ``folder`` already has a finished set of files, only those are read.
+    """
     tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not tokenizer_dir:
         raise MissingInputError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER}.")
     folder = folder or scratch_folder(docs.sparkSession, "token-files").path
-    write_token_files(docs, folder, Path(tokenizer_dir) / TOKENIZER, END_ID)
+    if not (Location(docs.sparkSession, folder) / MANIFEST).exists():
+        write_token_files(docs, folder, Path(tokenizer_dir) / TOKENIZER, END_ID)
     written = read_token_files(docs.sparkSession, folder)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

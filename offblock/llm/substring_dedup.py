@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from offblock.llm.arrays import Words, offsets_of, ranges, true_runs
-from offblock.llm.documents import Columns, keyed_texts, map_texts
+from offblock.llm.batches import Columns, map_texts
+from offblock.llm.documents import keyed_texts
 from offblock.llm.induced_sorting import suffix_array
 from offblock.llm.window_shards import MAX_SHARD_BYTES, Windows, covered_spans, repeated_windows
 
@@ -121,7 +122,8 @@ def _cut(length: int, keep_layout: bool, batch: pa.RecordBatch) -> Columns:
     texts, all_edges = batch["text"].cast(pa.binary()).to_pylist(), batch["edges"].to_pylist()
     for text, edges, first, count in zip(texts, all_edges, words.bounds, words.counts):
         spans = covered_spans(edges, length)
-        removed = ((words.starts[first + start], words.ends[first + end - 1]) for start, end in spans)
+        starts, ends = words.starts[first:], words.ends[first:]
+        removed = ((starts[start], ends[end - 1]) for start, end in spans)
         cuts = [0, *(cut - origin for span in removed for cut in span), len(text)]
         kept = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
         n_removed = sum(end - start for start, end in spans)

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from offblock.llm.arrays import Bytes, flat_bytes, ranges, true_runs
-from offblock.llm.documents import Columns, keyed_texts, map_texts
+from offblock.llm.batches import Columns, map_texts
+from offblock.llm.documents import keyed_texts
 from offblock.llm.induced_sorting import permuted_lcp, suffix_array
 from offblock.llm.window_shards import MAX_SHARD_BYTES, Windows, covered_spans, repeated_windows
 

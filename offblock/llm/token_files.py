@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 
 from offblock.errors import OffblockError
 from offblock.llm.arrays import binary_array, offsets_of
-from offblock.llm.documents import DOC_KEY, Columns, keyed_texts, map_partitions, slices_of
+from offblock.llm.batches import Columns, map_partitions, slices_of
+from offblock.llm.documents import DOC_KEY, keyed_texts, stored_steps
 from offblock.llm.tokenizing import BatchEncoder
 from offblock.operators.running_sums import with_sums_before
 from offblock.sources.dataset import read_parquet
 from offblock.sources.files import Location
-from offblock.sources.scratch import Workspace
 
 MANIFEST = "manifest.parquet"
 _ENCODED_BYTES = 4 << 20
@@ -59,7 +59,8 @@ def write_token_files(
     come last. An empty corpus gives an empty manifest. Other columns are ignored.
     """
     spark = docs.sparkSession
-    manifest = Location(spark, str(folder)) / MANIFEST
+    folder = Location(spark, str(folder)).qualified()
+    manifest = Location(spark, folder) / MANIFEST
     if manifest.exists():
         raise OffblockError(f"{folder} already holds token files.")
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -74,7 +75,7 @@ def write_token_files(
 
     order = ("doc_key.id", "doc_key.variant")
     ordered = keyed_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    with Workspace(spark, "tokens") as work:
+    with stored_steps(spark, "tokens") as work:
         files = work.keep(map_partitions(ordered, write, _FILES))
         files = with_sums_before(files, [], ["doc_key", "file"], work, start="n_tokens")
         files.drop("doc_key").write.parquet(manifest.path)
@@ -87,6 +88,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it. ``ids`` holds its own, the end id
     included, as little-endian unsigned 32-bit integers.
     """
+    folder = Location(spark, str(folder)).qualified()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -211,4 +213,7 @@ def _write_file(path: str, batches: Iterator[pa.RecordBatch]) -> tuple[int, int]
 
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if ":/" in path else Path(path).absolute())
+    if path.startswith("file:") or "://" not in path:
+        return fs.LocalFileSystem(), str(Path(path.removeprefix("file:")).absolute())
+    # Hadoop and PyArrow have different names for the S3 scheme.
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))

@@ -31,7 +31,7 @@ from offblock.llm.arrays import (
     sigmoid,
     text_slices,
 )
-from offblock.llm.documents import SLICE_BYTES
+from offblock.llm.batches import SLICE_BYTES
 from offblock.llm.labelled import Sample, draw_sample
 
 _AFFIX_BYTES = range(3, 9)

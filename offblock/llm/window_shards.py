@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from offblock.llm.arrays import Bytes, Words, flat_bytes, gram_hashes, owners_of, ranges, run_starts
-from offblock.llm.documents import DOC_KEY, Columns, map_partitions, map_texts
+from offblock.llm.batches import Columns, map_partitions, map_texts
+from offblock.llm.documents import DOC_KEY, stored_steps
 from offblock.operators.frames import aggregate, union_all
 from offblock.sources.scratch import Workspace, materialize
 
@@ -60,7 +61,7 @@ def repeated_windows(
     """
     if not 0 < windows.seed <= windows.length:
         raise ValueError("A window must be at least one unit long.")
-    with Workspace(texts.sparkSession, "windows") as work:
+    with stored_steps(texts.sparkSession, "windows") as work:
         shared = work.keep(_shared_runs(texts, windows, work))
         pieces = map_texts(texts.join(shared, "doc_key"), partial(_cut_runs, windows), _PIECES)
         pieces = _bounded_shards(pieces, windows, max_shard_bytes, work)
@@ -141,7 +142,8 @@ def _cut_runs(windows: Windows, batch: pa.RecordBatch) -> Columns:
 
 def _cut_finer(windows: Windows, seed: int, batch: pa.RecordBatch) -> Columns:
     units = windows.units.of(batch["text"])
-    row, first, shard, text = _pieces(units, windows, *_anchor_runs(units, windows.length, seed)[:4])
+    runs = _anchor_runs(units, windows.length, seed)[:4]
+    row, first, shard, text = _pieces(units, windows, *runs)
     first = first + batch["first"].to_numpy()[row]
     return shard, batch["doc_key"].take(row), first, batch["copies"].take(row), text
 

@@ -77,7 +77,8 @@ def levenshtein(left: Sequence, right: Sequence, replacement: int = 1) -> int:
     for ours in left:
         above, row = row, [row[0] + 1]
         for at, theirs in enumerate(right):
-            row.append(min(row[-1] + 1, above[at + 1] + 1, above[at] + replacement * (ours != theirs)))
+            replaced = above[at] + replacement * (ours != theirs)
+            row.append(min(row[-1] + 1, above[at + 1] + 1, replaced))
     return row[-1]
 
 

@@ -47,7 +47,7 @@ def odd_documents() -> list[Document]:
         (9006, prose(70, "twice")),
         (9007, prose(60, "tie a")),
         (9007, prose(60, "tie b")),
-        (9008, "nul\0byte  no-break  😀 " + "x" * 300),
+        (9008, "nul\0byte \xa0no-break\u2003 \N{GRINNING FACE} " + "x" * 300),
         (None, prose(60, "no id")),
         (None, None),
         (-(2**62), prose(60, "negative")),

@@ -25,7 +25,7 @@ def signed(members, threshold, frequencies):
 
 
 @pytest.mark.parametrize("frequencies", [[1], [100], [5000], [1, *[100] * 9, *[5000] * 30]])
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(tenths, 10) for tenths in (5, 8, 9, 10)])
 def test_no_filter_loses_a_pair_at_the_threshold(threshold, frequencies):
     draw = random.Random(0)
     for union in [*range(1, 90), 160, 170, 330, 700]:
@@ -84,7 +84,8 @@ def test_copies_and_chains_of_near_copies_form_groups(spark):
     result = groups(spark, docs, Similarity(3, 0.9))
     assert result == in_order(brute_force.near_duplicate_groups(docs, 3, "0.9"))
     component = {row[0]: row[2] for row in result}
-    assert [component[n] for n in (5, 8, 9, 11, 12, 14, 16, 9002)] == [3, 3, 9, 10, 12, 13, 16, 9002]
+    assert [component[n] for n in (5, 8, 9, 11, 12, 14, 16)] == [3, 3, 9, 10, 12, 13, 16]
+    assert [component[n] for n in (9001, 9002, 9003)] == [9001, 9002, 9003]
 
 
 def test_crowds_of_borderline_copies_match_brute_force(spark, as_if_large, monkeypatch):

@@ -31,7 +31,8 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(symbols):
 
 def removed(spark, docs, *arguments):
     result = remove_repeated_bytes(corpus(spark, docs), *arguments)
-    return in_order(result.selectExpr("doc_id", "n_bytes", "n_removed", "size(spans)", "kept").collect())
+    counted = result.selectExpr("doc_id", "n_bytes", "n_removed", "size(spans)", "kept")
+    return in_order(counted.collect())
 
 
 def test_every_occurrence_of_a_long_string_goes(spark):
