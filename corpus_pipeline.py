@@ -3,10 +3,15 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and
 ``benchmark`` tables. All but the last return rows of ``docs`` with every column unchanged, whatever
 extra columns there are. An empty corpus passes through as an empty one.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.llm.decontamination import drop_contaminated
@@ -16,8 +21,10 @@ from offblock.llm.labelled import score_column
 from offblock.llm.mixing import apply_mix, plan_mix
 from offblock.llm.queries import MIX, SCORE_THRESHOLD, read_documents, tokenize_and_verify
 from offblock.llm.toxicity import train_toxicity_model
+from offblock.session import build_session
 from offblock.sources.dataset import Dataset
-from offblock.sources.scratch import Workspace, materialize
+from offblock.sources.files import Location
+from offblock.sources.scratch import scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,13 +61,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return apply_mix(docs, plan_mix(docs, **MIX))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write every row, repeats included, to token files and report on each from those files.
 
-    A null or empty text is the end id alone.
+    They go to ``folder``, by default to scratch space. A null or empty text is the end id alone.
     """
     tune_for_text(spark)
-    return tokenize_and_verify(docs)
+    return tokenize_and_verify(docs, folder)
 
 
 STAGES = [
@@ -72,10 +81,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each reads the Parquet that the one before wrote."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each reads the Parquet that the one before wrote.
+
+    The stages' tables and the folder ``tokens`` go to ``output``, by default to scratch space.
+    Running again with the same ``output`` resumes after the last finished stage.
+    """
+    root = Location(spark, str(output)) if output else scratch_folder(spark, "pipeline")
+    stages = dict(STAGES, token_files=partial(write_tokens, folder=(root / "tokens").path))
     docs = read_documents(spark, sf_dir)
-    with Workspace(spark, "pipeline") as work:
-        for _, stage in STAGES:
-            docs = work.keep(stage(spark, docs, sf_dir))
-        return materialize(docs, "pipeline")
+    for name, stage in stages.items():
+        table = root / f"{name}.parquet"
+        if not (table / "_SUCCESS").exists():
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(table.path)
+        docs = spark.read.parquet(table.path)
+    return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output_dir", help="shared folder for each stage's table and the tokens")
+    arguments = parser.parse_args()
+    written = run(build_session(), arguments.data_dir, arguments.output_dir)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
