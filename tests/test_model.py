@@ -14,7 +14,15 @@ from offblock.model.backtest import baseline_metrics, monthly_backtest
 from offblock.model.delay_model import DelayModel, OneLabelError
 from offblock.model.drift import feature_drift
 from offblock.model.encoding import Encoding
-from offblock.model.features import CATEGORICAL, NUMERIC, as_cells, stored_cells, training_features
+from offblock.model.features import (
+    CATEGORICAL,
+    FEATURES,
+    NUMERIC,
+    as_cells,
+    stored_cells,
+    to_cells,
+    training_features,
+)
 from offblock.model.promotion import promote
 from offblock.model.split import stratified_split
 from offblock.operators.frames import derive, local_frame
@@ -269,7 +277,7 @@ def test_starting_from_a_similar_model_saves_passes(cells, model):
 
 
 def test_the_fit_still_converges_on_a_trillion_flights(cells):
-    counts = ("num_flights", "delayed_flights")
+    cells, counts = to_cells(cells, FEATURES), ("num_flights", "delayed_flights")
     huge = cells.withColumns({name: cells[name] * 10**11 for name in counts})
     model = DelayModel.train(huge)
     assert model.converged and model.iterations < 10
