@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -11,6 +15,14 @@ from offblock.llm.arrays import binary_array, flat_bytes, offsets_of
 
 _REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 256
+# Latin letters, after a space or not, which the byte-level pre-tokenizer leaves in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# A byte-level vocabulary spells visible Latin-1 bytes as themselves, and the rest from U+0100 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_BYTE_SPELLING = np.where(_IS_VISIBLE, range(256), 0xFF + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+_NUL = chr(_BYTE_SPELLING[0])
+# Each of these ends a run of letters.
+_WORD_ENDS = ",.!\n"
 
 
 class BatchEncoder:
@@ -25,8 +37,9 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_spaces(self._tokenizer)
+        self._merger = Tokenizer(self._tokenizer.model)
         vocabulary = self._tokenizer.get_vocab()
+        self._by_word = _splits_at_spaces(self._tokenizer) and "".join(vocabulary).count(_NUL) == 1
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._words = pa.array([], pa.large_binary())
@@ -39,7 +52,7 @@ class BatchEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's offset in them. Null counts as empty."""
         if not self._by_word:
-            encoded = [self._ids(text or "") for text in texts.to_pylist()]
+            encoded = [_ids(self._tokenizer, text or "") for text in texts.to_pylist()]
             return np.concatenate(encoded), offsets_of(list(map(len, encoded)))
 
         data, offsets = flat_bytes(texts)
@@ -52,20 +65,38 @@ class BatchEncoder:
         ids = word_ids.take(coded.indices[known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32)
-
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Each word's ids. Words share a call wherever they cannot merge with their neighbour."""
-        if not len(words):
-            return _id_lists([0], [])
+        """Each word's ids. The tokens' lengths in bytes tell where one word's ids end."""
+        is_plain = pc.match_substring_regex(words.cast(pa.large_string()), _PLAIN_WORD)
+        order = np.argsort(is_plain, kind="stable")
+        words, others = words.take(order), is_plain.false_count
+        parts = [*self._encode_fully(words[:others]), *self._only_merge(words[others:])]
+        ids = np.concatenate([np.empty(0, np.uint32), *parts])
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1])
+        return _id_lists(offsets, ids).take(np.argsort(order))
+
+    def _encode_fully(self, words: pa.Array) -> Iterator[np.ndarray]:
+        """Words share a call wherever they cannot merge with their neighbour."""
         data, offsets = flat_bytes(words)
         is_cut = ~_is_word_gap(data)[offsets]
         is_cut[::_WORDS_PER_CALL] = True
-        calls = binary_array(data, offsets[is_cut]).cast(pa.large_string()).to_pylist()
-        ids = np.concatenate([self._ids(text) for text in calls])
-        return _id_lists(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
+        for text in binary_array(data, offsets[is_cut]).cast(pa.large_string()).to_pylist():
+            yield _ids(self._tokenizer, text)
+
+    def _only_merge(self, words: pa.Array) -> Iterator[np.ndarray]:
+        """Plain words skip the pre-tokenizer, the slower half. A NUL byte keeps them apart."""
+        data, offsets = flat_bytes(words)
+        spelled = _BYTE_SPELLING[np.insert(data, offsets[1:], 0)].tobytes().decode("utf-16-le")
+        cuts = (offsets + np.arange(len(offsets)))[::_WORDS_PER_CALL].tolist()
+        separator = self._tokenizer.token_to_id(_NUL)
+        for start, end in pairwise([*cuts, len(spelled)]):
+            ids = _ids(self._merger, spelled[start:end])
+            yield ids[ids != separator]
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, np.uint32)
 
 
 def _id_lists(offsets: np.ndarray | list, ids: np.ndarray | list) -> pa.Array:
@@ -84,21 +115,27 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
         and not any(getattr(model, option, True) for option in options)
         and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
         and all(
-            token.content.isascii() and not (" " in token.content or token.lstrip or token.rstrip)
+            token.content.isascii()
+            and set(token.content).isdisjoint(" " + _WORD_ENDS)
+            and not (token.lstrip or token.rstrip)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
 def _is_word_gap(data: np.ndarray) -> np.ndarray:
-    """For each offset, whether a space follows a character that is surely no white space.
+    """For each offset, whether the pre-tokenizer surely cuts there. A miss costs only time.
 
-    Those are visible ASCII and U+00C0 to U+07FF. Missing a gap costs only time.
+    It cuts before a space that follows visible ASCII or U+00C0 to U+07FF, and before one of
+    ``_WORD_ENDS`` that follows an ASCII letter.
     """
     after_visible = np.zeros(len(data) + 1, bool)
     after_visible[1:] = (data > 0x20) & (data < 0x7F)
     after_visible[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    return after_visible & np.append(data == ord(" "), False)
+    is_gap = after_visible & np.append(data == ord(" "), False)
+    is_end = np.any([data[1:] == byte for byte in _WORD_ENDS.encode()], axis=0)
+    is_gap[1:-1] |= is_end & ((data[:-1] | 0x20) - ord("a") < 26)
+    return is_gap
 
 
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
