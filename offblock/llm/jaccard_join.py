@@ -28,7 +28,15 @@ from offblock.llm import prefix_signatures
 from offblock.llm.arrays import Words, gram_hashes, offsets_of, run_starts
 from offblock.llm.batches import Columns, map_partitions, map_texts, slices_of
 from offblock.llm.components import connected_components, neighbourhood_labels, relabelled
-from offblock.llm.documents import DOC_KEY, KEY_TYPE, keyed_texts, one_row_per_key, stored_steps
+from offblock.llm.documents import (
+    DOC_KEY,
+    KEY_TYPE,
+    among,
+    broadcast_if_few,
+    keyed_texts,
+    one_row_per_key,
+    stored_steps,
+)
 from offblock.operators.frames import aggregate, derive
 from offblock.sources.scratch import Workspace, materialize
 
@@ -83,7 +91,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         counts.destroy()
 
         sets = work.keep(aggregate(profiles.where("size > 0"), ["digest"], root="min(doc_key)"))
-        distinct = profiles.join(sets.selectExpr("root AS doc_key"), "doc_key", "left_semi")
+        copies = work.keep(profiles.join(sets, "digest").where("doc_key != root").select("doc_key"))
+        distinct = profiles.join(broadcast_if_few(copies), "doc_key", "left_anti")
         verify = partial(_verified, profiles, texts, similarity, work)
         links = _spanning_links(_shared_postings(distinct, work), similarity.ratio, verify, work)
 
@@ -239,7 +248,8 @@ def _verified(
         return shared * whole >= (len(ours) + len(theirs) - shared) * part
 
     likely = work.keep(_filter_pairs(pairs, profiles.select("doc_key", "bitmap"), may_link))
-    return work.keep(_filter_pairs(likely, texts.select("doc_key", "text"), links)).drop("sizes")
+    needed = among(texts.drop("doc_id"), likely.selectExpr("stack(2, left, right) AS doc_key"))
+    return work.keep(_filter_pairs(likely, needed, links)).drop("sizes")
 
 
 def _filter_pairs(pairs: DataFrame, values: DataFrame, test: Callable[..., bool]) -> DataFrame:
