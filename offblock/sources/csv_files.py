@@ -36,8 +36,8 @@ _OPENS_OR_CLOSES = """(octet_length(line) - octet_length(replace(line, '"'))) %
 
 
 def _numbered(files: DataFrame, first: int) -> DataFrame:
-    """Add ``_file_no``, for ``_LINE_NO``, to one row per ``_file``, in name order."""
-    return number_rows(files, ["_file"], "_file_no", first)
+    """One row per ``_file`` with its ``_file_no``, stored so that joins know how small it is."""
+    return materialize(number_rows(files, ["_file"], "_file_no", first), "files")
 
 
 def with_line_numbers(scan: DataFrame, first_file_no: int = 0) -> DataFrame:

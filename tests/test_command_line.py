@@ -8,7 +8,7 @@ import pytest
 from offblock.cli import COMMANDS, build_parser, main
 from offblock.cli.catalog import REPORTS
 from offblock.errors import MissingColumnError
-from offblock.model import scoring, training
+from offblock.model import scoring, training, versions
 from offblock.plans import queries, rebuild
 from offblock.sources.feeds import WEATHER, write_csv
 from offblock.sources.tables import Store
@@ -146,7 +146,7 @@ def test_a_trained_model_scores_the_staged_flights(spark, run, built, tmp_path,
     assert run("train-model", warehouse=built / "warehouse", model=tmp_path, limit=50) == 0
     assert run("score-flights", staging=built / "staging", model=tmp_path, output=tmp_path) == 0
     store = Store(spark, tmp_path)
-    summary = store.read(training.VALIDATION_SUMMARY)
+    summary = versions.in_use(store).read(training.VALIDATION_SUMMARY)
     assert values(summary, "n_train", "n_validation", "roc_auc") == [(40, 10, 1)]
     assert store.read(scoring.FLIGHT_SCORES).where("round(probability) = label").count() == 60
 

@@ -223,7 +223,8 @@ def test_a_folder_that_is_not_a_table_is_never_overwritten(spark, store):
 
 
 @pytest.mark.parametrize("setting", [CHECKPOINT_SETTING, "spark.sql.warehouse.dir"])
-def test_scratch_tables_lie_in_a_shared_folder(spark, configure, tmp_path, setting):
+def test_scratch_tables_lie_in_a_shared_folder(spark, configure, monkeypatch, tmp_path, setting):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({CHECKPOINT_SETTING: str(tmp_path) if setting == CHECKPOINT_SETTING else ""})
     rows, root = materialize(spark.range(3), "test"), urlparse(spark.conf.get(setting)).path
