@@ -57,10 +57,12 @@ class Encoding:
         flights, *centers = totals.first()
 
         values = records({"feature": f"'{n}'", "category": f"string({n})"} for n in CATEGORICAL)
-        sums = {name: f"sum({name})" for name in ("num_flights", "delayed_flights")}
-        squares = {n: f"sum(pow({n} - {c!r}D, 2) * num_flights)" for n, c in zip(NUMERIC, centers)}
-        listed = cells.selectExpr(f"inline({values})", *sums, *NUMERIC)
-        listed = materialize(aggregate(listed, ["feature", "category"], **sums, **squares), "terms")
+        counts = ("num_flights", "delayed_flights")
+        gaps = {name: f"({name} - {center!r}D)" for name, center in zip(NUMERIC, centers)}
+        squared = derive(cells, **{n: f"{gap} * {gap} * num_flights" for n, gap in gaps.items()})
+        sums = {name: f"sum({name})" for name in (*counts, *NUMERIC)}
+        listed = squared.selectExpr(f"inline({values})", *sums)
+        listed = materialize(aggregate(listed, ["feature", "category"], **sums), "categories")
 
         variances = listed.selectExpr(*(f"sum({n}) / sum(num_flights)" for n in NUMERIC)).first()
         scalings = {

@@ -10,7 +10,7 @@ from offblock.errors import require_columns
 from offblock.functions.dates import day_of_week, from_date_id, is_weekend, to_date_id
 from offblock.functions.delays import is_late
 from offblock.functions.logic import all_present
-from offblock.operators.frames import aggregate, derive
+from offblock.operators.frames import aggregate, derive, spread
 from offblock.sources.scratch import materialize
 from offblock.staging.enrichment import with_departure_weather
 from offblock.warehouse.facts import COPIED_FROM
@@ -98,4 +98,5 @@ def as_cells(features: DataFrame) -> DataFrame:
 
 def stored_cells(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """The cells of all complete flights, in scratch space."""
-    return as_cells(materialize(training_features(flights, weather).drop("flight_id"), "cells"))
+    features = training_features(spread(flights), weather).drop("flight_id")
+    return as_cells(materialize(features, "cells"))

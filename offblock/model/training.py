@@ -21,7 +21,7 @@ from offblock.model.features import (
     stored_cells,
 )
 from offblock.model.split import SEED, VALIDATION_SHARE, stratified_split
-from offblock.operators.frames import derive
+from offblock.operators.frames import derive, spread
 from offblock.operators.sampling import draw
 from offblock.sources.scratch import Workspace, materialize, materialized
 from offblock.sources.tables import Store, Table
@@ -112,7 +112,7 @@ def train(
     than they do when the model is used. The facts are scanned once.
     """
     with Workspace(flights.sparkSession, "training") as work:
-        complete = work.keep(complete_flights(flights, weather))
+        complete = work.keep(complete_flights(spread(flights), weather))
         used = complete if limit is None else _draw_flights(complete, limit, seed)
         split, slots = run_together(
             flights.sparkSession,
