@@ -67,8 +67,9 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         runs = _encode(batches, definition.value, end_id)
-        for first in runs:
-            name = f"tokens-{uuid.uuid4().hex}.arrow"
+        for number, first in enumerate(runs):
+            # The number orders a task's files if repeats of one row open several of them.
+            name = f"tokens-{number:06}-{uuid.uuid4().hex}.arrow"
             content = _up_to(chain([first], runs), tokens_per_file)
             n_documents, n_tokens = _write_file(f"{folder}/{name}", _pack(content, sequence_length))
             yield first.keys[:1], [name], [n_documents], [n_tokens]
