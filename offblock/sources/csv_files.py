@@ -49,7 +49,7 @@ def with_line_numbers(scan: DataFrame, first_file_no: int = 0) -> DataFrame:
 
 
 class CsvFiles:
-    """Some CSV files, surveyed in one scan for their headers and their quotes.
+    """Some CSV files, examined in one scan for their headers and their quotes.
 
     Fails, naming the file, if one ends within quotes.
     """
