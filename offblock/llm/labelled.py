@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import zip_longest
-from typing import Protocol
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from offblock.errors import require_columns
 from offblock.llm.arrays import text_slices
+from offblock.llm.batches import Columns, map_partitions
 from offblock.llm.documents import keyed_texts, stored_steps
 from offblock.operators.frames import aggregate, lookup_frame
 
@@ -38,11 +41,18 @@ class Sample:
     prior_shift: float = 0.0
 
 
-def draw_sample(
-    docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int, seed: int = 0
-) -> Sample:
-    """At most ``max_rows`` labelled texts, half for each label, of ``max_bytes`` together.
+def fit_on_sample(
+    fit: Callable[[Sample], Any],
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str,
+    max_rows: int,
+    max_bytes: int,
+    seed: int = 0,
+) -> dict[str, Any]:
+    """Run ``fit`` on an executor and return the fields of the model that it makes.
 
+    It gets at most ``max_rows`` labelled texts, half for each label, of ``max_bytes`` together.
     ``labels`` has ``doc_id`` and the 0/1 column ``label``. A document counts once however often it
     is listed. Null ids, other values and documents with contradicting labels teach nothing.
     """
@@ -62,12 +72,13 @@ def draw_sample(
         found = work.keep(found)
         sizes = dict(found.select("doc_id", F.octet_length("text")).collect())
         fitting = _within([row.doc_id for row in in_turn], sizes, max_bytes)
-        sample = found.join(lookup_frame(spark, zip(fitting), "doc_id bigint"), "doc_id").toArrow()
+        chosen = found.join(lookup_frame(spark, zip(fitting), "doc_id bigint"), "doc_id")
 
-    sample = sample.sort_by("doc_id").take(np.random.default_rng(seed).permutation(len(sample)))
-    values = sample["label"].to_numpy().astype(np.int8)
-    rates = [(np.sum(values == value) + 1) / (totals.get(value, 0) + 1) for value in (0, 1)]
-    return Sample(sample["text"].combine_chunks(), values, math.log(rates[0] / rates[1]))
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            yield [[pickle.dumps(vars(fit(_as_sample(batches, totals, seed))))]]
+
+        trained = map_partitions(chosen.coalesce(1), train, "fields binary").collect()
+    return pickle.loads(trained[0].fields) if trained else vars(fit(_as_sample([], totals, seed)))
 
 
 def score_column(model: TextModel, text: Column | str) -> Column:
@@ -94,6 +105,17 @@ def score_documents(docs: DataFrame, model: TextModel, threshold: float = 0.5) -
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _as_sample(batches: Iterable[pa.RecordBatch], totals: dict[float, int], seed: int) -> Sample:
+    """The drawn rows as a sample of a corpus that has ``totals`` documents with each label."""
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    rows.sort(key=lambda row: row["doc_id"])
+    np.random.default_rng(seed).shuffle(rows)
+    texts = pa.array([row["text"] for row in rows], pa.string())
+    labels = np.array([row["label"] for row in rows], np.int8)
+    rates = [(np.sum(labels == value) + 1) / (totals.get(value, 0) + 1) for value in (0, 1)]
+    return Sample(texts, labels, math.log(rates[0] / rates[1]))
+
+
 def _within(doc_ids: list[int], sizes: dict[int, int], budget: int) -> list[int]:
     """Those of ``doc_ids`` that still fit into ``budget`` when their turn comes."""
     fitting = []

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from offblock.llm.arrays import Words, mix, owners_of, sigmoid, text_slices
 from offblock.llm.batches import SLICE_BYTES
-from offblock.llm.labelled import Sample, draw_sample
+from offblock.llm.labelled import Sample, fit_on_sample
 
 
 @dataclass(frozen=True)
@@ -80,11 +81,12 @@ def train_quality_model(
     label: str = "quality",
     settings: QualitySettings = QualitySettings(),
 ) -> QualityModel:
-    """Fit on a bounded sample of the labelled documents, as ``labelled.draw_sample`` takes it.
+    """Fit on a bounded sample of the labelled documents, as ``labelled.fit_on_sample`` takes it.
 
     Without any usable label every text scores 0.5. Apply the model with ``score_documents``.
     """
-    return fit(draw_sample(docs, labels, label, settings.max_rows, settings.max_bytes), settings)
+    learn, bounds = partial(fit, settings=settings), (settings.max_rows, settings.max_bytes)
+    return QualityModel(**fit_on_sample(learn, docs, labels, label, *bounds))
 
 
 def fit(sample: Sample, settings: QualitySettings = QualitySettings()) -> QualityModel:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -32,7 +33,7 @@ from offblock.llm.arrays import (
     text_slices,
 )
 from offblock.llm.batches import SLICE_BYTES
-from offblock.llm.labelled import Sample, draw_sample
+from offblock.llm.labelled import Sample, fit_on_sample
 
 _AFFIX_BYTES = range(3, 9)
 _WINDOWS_PER_PASS = 512
@@ -129,13 +130,13 @@ def train_toxicity_model(
     label: str = "toxic",
     settings: ToxicitySettings = ToxicitySettings(),
 ) -> ToxicityModel:
-    """Fit on a bounded sample of the labelled documents, as ``labelled.draw_sample`` takes it.
+    """Fit on a bounded sample of the labelled documents, as ``labelled.fit_on_sample`` takes it.
 
     Unless both labels occur, every text gets the smoothed share of label 1, which is 0.5 without
     any labels. Apply the model with ``score_documents``.
     """
-    sample = draw_sample(docs, labels, label, settings.max_rows, settings.max_bytes, settings.seed)
-    return fit(sample, settings)
+    learn, bounds = partial(fit, settings=settings), (settings.max_rows, settings.max_bytes)
+    return ToxicityModel(**fit_on_sample(learn, docs, labels, label, *bounds, settings.seed))
 
 
 def fit(sample: Sample, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from offblock.llm import gru, quality, toxicity
-from offblock.llm.labelled import Sample, draw_sample, score_documents
+from offblock.llm.labelled import Sample, fit_on_sample, score_documents
 from offblock.operators.frames import local_frame
 from tests.llm.corpus import corpus, odd_documents, prose, words
 
@@ -110,6 +110,7 @@ def test_the_sample_is_bounded_balanced_and_free_of_doubtful_labels(spark):
     rows = [(n, "ten bytes.") for n in range(100)] + [(100, "too long " * 100), (101, "doubtful")]
     marks = [(n, int(n < 4)) for n in range(100)] + [(0, 1), (100, 1), (101, 0), (101, 1), (102, 1)]
     labels = local_frame(spark, marks, "doc_id bigint, mark int")
-    sample = draw_sample(corpus(spark, rows * 2), labels, "mark", max_rows=40, max_bytes=150)
+    docs, bounds = corpus(spark, rows * 2), {"max_rows": 40, "max_bytes": 150}
+    sample = Sample(**fit_on_sample(lambda drawn: drawn, docs, labels, "mark", **bounds))
     assert sample.texts.to_pylist() == ["ten bytes."] * 15
     assert sample.labels.sum() == 4 and sample.prior_shift < -1
