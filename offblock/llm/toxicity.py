@@ -44,12 +44,15 @@ _SIGNIFICANT_G = 13.7
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``max_rows`` and ``max_bytes`` bound the labelled sample; the rest shapes the model."""
+    """``max_rows`` and ``max_bytes`` bound the labelled sample; the rest shapes the model.
+
+    A window is about a paragraph, so that several weak signs add up where one alone is chance.
+    """
 
     max_rows: int = 6_000
     max_bytes: int = 16 << 20
-    window: int = 32
-    stride: int = 24
+    window: int = 128
+    stride: int = 96
     vocabulary: int = 20_000
     embedding: int = 8
     hidden: int = 8
