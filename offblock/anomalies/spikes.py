@@ -38,6 +38,12 @@ class SpikeRule:
         if self.window < 1:
             raise ValueError("The window must hold at least one day.")
 
+    @property
+    def frame(self) -> str:
+        """A day's window, as the clause that follows an aggregate."""
+        earlier = f"ROWS {self.window - 1} PRECEDING"
+        return f"OVER (PARTITION BY airport_id ORDER BY flight_date {earlier})"
+
     @property
     def is_assessed(self) -> str:
         return f"num_flights >= {int(self.min_flights)}"
@@ -64,11 +70,10 @@ def daily_delays(flights: DataFrame) -> DataFrame:
 
 def with_rolling_scores(days: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
     """Add ``rolling_mean``, ``rolling_std`` and ``z_score``, which is 0 without a spread."""
-    window = f"OVER (PARTITION BY airport_id ORDER BY flight_date ROWS {rule.window - 1} PRECEDING)"
-    is_filled = f"count(*) {window} >= {int(rule.min_days)}"
+    is_filled = f"count(*) {rule.frame} >= {int(rule.min_days)}"
     levels = {
-        "rolling_mean": f"if({is_filled}, avg(avg_dep_delay) {window}, NULL)",
-        "rolling_std": f"if({is_filled}, stddev_pop(avg_dep_delay) {window}, NULL)",
+        "rolling_mean": f"if({is_filled}, avg(avg_dep_delay) {rule.frame}, NULL)",
+        "rolling_std": f"if({is_filled}, stddev_pop(avg_dep_delay) {rule.frame}, NULL)",
     }
     baseline = map_columns(derive(days, **levels), levels, snap_to_zero)
     z_score = ratio_or_zero("avg_dep_delay - rolling_mean", "rolling_std")

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from offblock.anomalies.spikes import DEFAULT_RULE, SpikeRule, daily_delays, with_rolling_scores
-from offblock.operators.frames import derive
-from offblock.sources.scratch import materialized
+from offblock.operators.frames import aggregate, derive
+from offblock.sources.scratch import Workspace
 from offblock.sources.tables import Store
 from offblock.streaming.schema import LIVE_VERDICTS, with_month
 from offblock.streaming.sinks import Sink
 
+_AIRPORT_MONTH = ["airport_id", "month_id"]
+
 
 def maintain_verdicts(
     facts: DataFrame, sink: Sink, rule: SpikeRule = DEFAULT_RULE
@@ -29,14 +31,34 @@ def current_verdicts(store: Store, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
 
 
 def _revise_verdicts(store: Store, rule: SpikeRule, changed_days: DataFrame) -> None:
-    """Rescore the changed airports, and upsert the changed days and those whose score moved."""
+    """Rescore and upsert the days whose window holds a changed day.
+
+    Of the months that lie more than a window away from every change, only the keys are read.
+    """
     stored = store.read_for_update(LIVE_VERDICTS)
-    series = (
-        stored.join(changed_days.select("airport_id").distinct(), "airport_id", "left_semi")
-        .join(changed_days, list(LIVE_VERDICTS.key), "left_anti")
-        .withColumnRenamed("z_score", "stored_z_score")
-        .unionByName(changed_days, allowMissingColumns=True)
+    changed = derive(changed_days, is_changed="true")
+    unchanged = derive(stored.select(*changed_days.columns), is_changed="false")
+    series = unchanged.join(changed, list(LIVE_VERDICTS.key), "left_anti").unionByName(changed)
+    with Workspace(store.spark, "verdicts") as work:
+        months = work.keep(_months_in_reach(series, rule))
+        nearby = LIVE_VERDICTS.in_partitions(series, LIVE_VERDICTS.partitions_of(months))
+        scored = with_rolling_scores(nearby.join(months, _AIRPORT_MONTH, "left_semi"), rule)
+        scored = derive(scored, is_anomaly=rule.is_spike, is_due=f"max(is_changed) {rule.frame}")
+        store.upsert(LIVE_VERDICTS, work.keep(scored.where("is_due")), stored)
+
+
+def _months_in_reach(series: DataFrame, rule: SpikeRule) -> DataFrame:
+    """Each airport's months with a day that could share a window with a changed day.
+
+    Distances are counted in days with data, as windows are, so a gap of years is bridged.
+    """
+    in_order = "PARTITION BY airport_id ORDER BY month_id"
+    months = aggregate(series, _AIRPORT_MONTH, num_days="count(*)", is_changed="max(is_changed)")
+    months = derive(months, last_place=f"sum(num_days) OVER ({in_order})")
+    months = derive(months, first_place="last_place - num_days + 1")
+    months = derive(
+        months,
+        since=f"first_place - max(if(is_changed, last_place, NULL)) OVER ({in_order})",
+        ahead=f"min(if(is_changed, first_place, NULL)) OVER ({in_order} DESC) - last_place",
     )
-    moved = with_rolling_scores(series, rule).where("z_score IS DISTINCT FROM stored_z_score")
-    with materialized(derive(moved, is_anomaly=rule.is_spike), store.spark) as verdicts:
-        store.upsert(LIVE_VERDICTS, verdicts, stored)
+    return months.where(f"least(since, ahead) < {rule.window}").select(*_AIRPORT_MONTH)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from offblock.anomalies.spikes import SpikeRule
+from offblock.anomalies.spikes import SpikeRule, detect_anomalies
 from offblock.errors import MissingInputError
 from offblock.model import queries as model_queries
 from offblock.model.delay_model import DelayModel
@@ -114,6 +114,29 @@ def test_a_late_flight_withdraws_a_later_day_s_alert(spark, store, tmp_path):
     assert alerts_after({20: 1990}) == [(1000,)]
 
 
+def test_late_flights_rescore_only_the_days_around_them(spark, store, tmp_path, monkeypatch):
+    rule, folder = SpikeRule(threshold=1, window=5, min_days=3, min_flights=1), tmp_path / "facts"
+    score, scored_days = anomalies.with_rolling_scores, []
+
+    def count_and_score(days, rule):
+        scored_days.append(days.count())
+        return score(days, rule)
+
+    def load(delays):
+        rows = [{"flight_date_id": day_id(n), "dep_delay_min": delays[n]} for n in delays]
+        facts(spark, rows).coalesce(1).write.mode("append").parquet(str(folder))
+        stream = watch(spark, folder, FACT_FLIGHTS.schema)
+        await_all(anomalies.maintain_verdicts(stream, Sink(store), rule))
+
+    monkeypatch.setattr(anomalies, "with_rolling_scores", count_and_score)
+    # Daily flights, and then so few that one window spans years.
+    load({n: n * n % 47 for n in [*range(400), *range(600, 2600, 200)]})
+    load({30: 500, 1300: 300})
+    assert scored_days[0] == 410 and scored_days[1] < 110
+    expected = detect_anomalies(spark.read.parquet(str(folder)), rule=rule)
+    assert_same_rows(anomalies.current_verdicts(store, rule), expected)
+
+
 @pytest.mark.parametrize("num_files", [1, 4])
 def test_a_replay_arrives_in_several_batches(spark, store, tmp_path, num_files):
     table = feed_table(spark, WEATHER, [{"prcp": "1"}] * 100)
