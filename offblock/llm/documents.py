@@ -83,9 +83,8 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def one_row_per_key(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each key in ``wanted``; the same every run."""
-    rows = docs.select(doc_key(docs).alias("doc_key"), F.struct("*").alias("row"))
+    """One whole row of ``docs`` for each key in the stored ``wanted``; the same one every run."""
+    rows = among(docs.select(doc_key(docs).alias("doc_key"), F.struct("*").alias("row")), wanted)
     tie_break = F.to_json(F.col("row").dropFields("text"))
     place = F.row_number().over(Window.partitionBy("doc_key").orderBy(tie_break))
-    firsts = rows.withColumn("place", place).where("place = 1")
-    return firsts.join(wanted.select("doc_key"), "doc_key", "left_semi").select("row.*")
+    return rows.withColumn("place", place).where("place = 1").select("row.*")

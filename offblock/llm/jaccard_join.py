@@ -36,6 +36,7 @@ from offblock.llm.documents import (
     keyed_texts,
     one_row_per_key,
     stored_steps,
+    without,
 )
 from offblock.operators.frames import aggregate, derive
 from offblock.sources.scratch import Workspace, materialize
@@ -107,8 +108,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, for each group of ``near_duplicate_groups``: its first."""
-    return one_row_per_key(docs, near_duplicate_groups(docs, similarity).where("is_first"))
+    """One row, with all its columns, for each group of ``near_duplicate_groups``: its first.
+
+    Only repeated rows are sorted to choose among them. All others just pass a filter on their key.
+    """
+    groups = near_duplicate_groups(docs, similarity)
+    keys = aggregate(groups, ["doc_key", "is_first"], n_rows="count(*)")
+    surplus = materialize(keys.where("n_rows > 1 OR NOT is_first"), "surplus")
+    return without(docs, surplus).union(one_row_per_key(docs, surplus.where("is_first")))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:

@@ -6,10 +6,10 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from offblock.llm import jaccard_join
+from offblock.llm import documents, jaccard_join
 from offblock.llm.arrays import mix
 from offblock.llm.components import connected_components
-from offblock.llm.jaccard_join import Similarity, near_duplicate_groups
+from offblock.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups
 from offblock.llm.prefix_signatures import least_difference, parity_bitmap, signatures
 from offblock.operators.frames import local_frame
 from offblock.sources.scratch import Workspace
@@ -101,5 +101,17 @@ def test_crowds_of_borderline_copies_match_brute_force(spark, as_if_large, monke
     assert groups(spark, docs, Similarity(3, 0.8, 12, (4, 60))) == in_order(expected)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_one_whole_row_of_each_group_stays(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(documents, "MAX_BROADCAST_ROWS", broadcast_rows)
+    base = prose(200, "base")
+    staying = [(1, base, "a"), (4, prose(50, 4), None), (5, None, "a"), (None, "", "a")]
+    going = [(1, base, "b"), (2, edited(base, 90), "a"), (3, base, "a"), (3, base, "a")]
+    docs = corpus(spark, [*going, (5, None, "a"), *staying], ", source string")
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert in_order(kept.select("doc_id", "text", "source").collect()) == in_order(staying)
+
+
 def test_an_empty_corpus_gives_no_rows(spark):
     assert groups(spark, [], Similarity()) == []
