@@ -58,8 +58,8 @@ class ToxicitySettings:
     hidden: int = 8
     steps: int = 200
     batch: int = 24
-    learning_rate: float = 0.03
-    embedding_rate: float = 0.3
+    learning_rate: float = 0.015
+    embedding_rate: float = 0.1
     seed: int = 0
 
 
