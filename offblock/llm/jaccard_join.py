@@ -3,8 +3,8 @@
 1. The shingles of all documents are counted into a table of fixed size, which orders them.
 2. Documents with equal sets are represented by one, which gets ``prefix_signatures``.
 3. The documents of a signature are compared with one pivot, which links most of a group in linear
-   work. After that only strays, which lie outside their bucket's main group, meet the others.
-   Pairs that are already connected are never formed, so no link that could matter is lost.
+   work. After that only strays, which lie outside their bucket's main group, meet the others, in
+   blocks. Pairs that are already connected are never formed, so no link that could matter is lost.
 4. A pair must pass bounds from its sizes, its signature's position and small bitmaps, before its
    texts are fetched and the words of their shingles compared.
 """
@@ -44,6 +44,7 @@ from offblock.sources.scratch import Workspace, materialize
 _CELLS_PER_STRIPE = 1 << 16
 # Buckets with more strays than this get another pivot before their strays meet everyone.
 _FEW_STRAYS = 64
+_STRAYS_PER_BLOCK = 1024
 _PROFILES = (
     f"{DOC_KEY}, doc_id bigint, size bigint, digest binary, bitmap binary, "
     "postings array<struct<signature: bigint, missed: int>>"
@@ -204,12 +205,11 @@ def _spanning_links(
     backlog = math.inf
     while True:
         members = work.keep(relabelled(postings, "label", neighbourhood_labels(links, work)))
-        strays, crowded = _strays(members, work)
-        is_last = not 0 < crowded < 0.9 * backlog
-        probes = strays if is_last else _pivots(strays, f"xxhash64(doc_key, {crowded})")
-        links = links.unionByName(verify(_candidates(work.keep(probes), members, ratio)))
-        if is_last:
-            return links
+        mixed, crowded = _mixed_buckets(members, work)
+        if not 0 < crowded < 0.9 * backlog:
+            return links.unionByName(verify(_candidates(*_stray_blocks(mixed, work), ratio)))
+        pivots = _pivots(mixed.where("is_stray"), f"xxhash64(doc_key, {crowded})")
+        links = links.unionByName(verify(_candidates(work.keep(pivots), members, ratio)))
         backlog = crowded
 
 
@@ -218,13 +218,29 @@ def _pivots(members: DataFrame, order: str) -> DataFrame:
     return aggregate(members, ["signature"], pivot=first).select("signature", "pivot.*")
 
 
-def _strays(members: DataFrame, work: Workspace) -> tuple[DataFrame, int]:
-    """The members without their bucket's commonest label, and how many are in crowded buckets."""
+def _mixed_buckets(members: DataFrame, work: Workspace) -> tuple[DataFrame, int]:
+    """The members of buckets with several labels, and how many strays are in crowded buckets.
+
+    A member ``is_stray`` without its bucket's commonest label, and a bucket has ``n`` strays.
+    """
     labels = aggregate(members, ["signature", "label"], n="count(*)")
     mixed = aggregate(labels, ["signature"], main="max((n, label)).label", n="sum(n) - max(n)")
     mixed = work.keep(mixed.where("n > 0"))
     crowded = mixed.where(f"n > {_FEW_STRAYS}").selectExpr("coalesce(sum(n), 0)").first()[0]
-    return members.join(mixed, "signature").where("label != main").drop("main", "n"), crowded
+    return derive(members.join(mixed, "signature"), is_stray="label != main"), crowded
+
+
+def _stray_blocks(mixed: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Strays salted into blocks, and all members of their bucket once for each block.
+
+    Spark sizes a join's tasks by their input, which says nothing of the pairs in a crowded bucket.
+    A row that meets only one block has a bounded number of them.
+    """
+    blocks = f"1 + n div {_STRAYS_PER_BLOCK}"
+    strays = derive(mixed.where("is_stray"), block=f"pmod(xxhash64(doc_key), {blocks})")
+    members = derive(mixed, block=f"explode(sequence(0, {blocks} - 1))")
+    salted = ("signature ^ block AS signature", "doc_key", "size", "missed", "label")
+    return work.keep(strays.selectExpr(*salted)), members.selectExpr(*salted).hint("merge")
 
 
 def _candidates(probes: DataFrame, members: DataFrame, ratio: Fraction) -> DataFrame:

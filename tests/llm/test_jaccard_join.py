@@ -90,6 +90,7 @@ def test_copies_and_chains_of_near_copies_form_groups(spark):
 
 def test_crowds_of_borderline_copies_match_brute_force(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_FEW_STRAYS", 8)
+    monkeypatch.setattr(jaccard_join, "_STRAYS_PER_BLOCK", 3)
     draw, base = random.Random(1), " ".join(words(80, "crowd"))
     families = [edited(base, *draw.sample(range(80), 3), mark=n) for n in range(6)]
     docs = [
