@@ -7,8 +7,9 @@ of a file is one sequence:
 - ``mask``: a fixed-size list of booleans, false only in the padding at the end of a file;
 - ``documents``: the ``doc_id`` and exclusive ``end`` of each document that ends in the sequence.
 
-A Parquet manifest lists the files in order. It is written last and names only the files of task
-attempts that succeeded, so nothing is read twice or half-written after an executor was lost.
+A Parquet manifest lists the files in order. It appears last, in one step, and names only the files
+of task attempts that succeeded. So nothing is read twice or half-written after an executor was lost
+or a job stopped, and a stopped job can simply be run again.
 """
 
 from __future__ import annotations
@@ -60,8 +61,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     folder = Location(spark, str(folder)).qualified()
-    manifest = Location(spark, folder) / MANIFEST
-    if manifest.exists():
+    if (Location(spark, folder) / MANIFEST).exists():
         raise OffblockError(f"{folder} already holds token files.")
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -79,8 +79,8 @@ def write_token_files(
     with stored_steps(spark, "tokens") as work:
         files = work.keep(map_partitions(ordered, write, _FILES))
         files = with_sums_before(files, [], ["doc_key", "file"], work, start="n_tokens")
-        files.drop("doc_key").write.parquet(manifest.path)
-    return read_parquet(spark, manifest.path)
+        _publish_manifest(files.drop("doc_key"), Location(spark, folder))
+    return read_parquet(spark, f"{folder}/{MANIFEST}")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,6 +213,17 @@ def _write_file(path: str, batches: Iterator[pa.RecordBatch]) -> tuple[int, int]
     return n_documents, n_tokens
 
 
+def _publish_manifest(files: DataFrame, folder: Location) -> None:
+    """Write the rows, one per token file, as a single file, and only then give it its name."""
+    draft = folder.new_folder("_manifest")
+    try:
+        files.repartition(1).sortWithinPartitions("start").write.parquet((draft / "rows").path)
+        (written,) = (draft / "rows").data_files()
+        written.move_to(folder / MANIFEST)
+    finally:
+        draft.remove()
+
+
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("file:") or "://" not in path:
         return fs.LocalFileSystem(), str(Path(path.removeprefix("file:")).absolute())

@@ -11,8 +11,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from offblock.errors import OffblockError
-from offblock.llm.token_files import TokenFile, read_token_files, write_token_files
+from offblock.llm.token_files import MANIFEST, TokenFile, read_token_files, write_token_files
 from offblock.llm.tokenizing import BatchEncoder
+from offblock.sources.files import Location
 from tests.llm.corpus import corpus, in_order, odd_documents, prose
 
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
@@ -59,6 +60,21 @@ def test_documents_come_back_in_id_order(spark, tmp_path, as_if_large, configure
     assert unpadded.tolist() == [token for document in ids for token in document]
 
 
+def test_a_job_stopped_at_its_manifest_leaves_none_and_can_run_again(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    docs = corpus(spark, [(n, prose(20, n)) for n in range(5)])
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(Location, "move_to", stop)
+        write_token_files(docs, tmp_path, BYTE_LEVEL, 0)
+    assert list(tmp_path.glob("*.arrow")) and not (tmp_path / MANIFEST).exists()
+
+    write_token_files(docs, tmp_path, BYTE_LEVEL, 0)
+    written = read_token_files(spark, tmp_path).orderBy("start").collect()
+    assert [row.doc_id for row in written] == list(range(5))
+
+
 def test_an_empty_corpus_gives_an_empty_manifest_that_is_not_overwritten(spark, tmp_path):
     assert write_token_files(corpus(spark, []), tmp_path, BYTE_LEVEL, 0).collect() == []
     assert read_token_files(spark, tmp_path).collect() == []
