@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 from functools import partial
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,19 +86,27 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to ``documents``. Each reads the Parquet that the one before wrote.
 
     The stages' tables and the folder ``tokens`` go to ``output``, by default to scratch space.
-    Running again with the same ``output`` resumes after the last finished stage.
+    Running again with the same ``output`` resumes after the last finished stage, and removes
+    nothing that is already there.
     """
     root = Location(spark, str(output)) if output else scratch_folder(spark, "pipeline")
     stages = dict(STAGES, token_files=partial(write_tokens, folder=(root / "tokens").path))
     docs = read_documents(spark, sf_dir)
     for name, stage in stages.items():
-        table = root / f"{name}.parquet"
-        if not (table / "_SUCCESS").exists():
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(table.path)
+        table = _stage_table(root, name)
+        if not table.exists():
+            stage(spark, docs, sf_dir).write.parquet(table.path)
         docs = spark.read.parquet(table.path)
     return docs
 
 
+def _stage_table(root: Location, name: str) -> Location:
+    """The stage's finished table, or else a free path. What a stopped run left is passed over."""
+    attempts = chain([name], (f"{name}-{number}" for number in count(2)))
+    tables = (root / f"{attempt}.parquet" for attempt in attempts)
+    return next(table for table in tables if (table / "_SUCCESS").exists() or not table.exists())
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")

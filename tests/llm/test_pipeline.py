@@ -43,6 +43,21 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     assert resumed.inputFiles() == result.inputFiles()
 
 
+def test_a_stopped_stage_is_run_again_beside_what_it_left(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, folder: docs)])
+    write_tables(spark, tmp_path, [(1, "one", "a"), (2, "two", "a")], [])
+    left_over = tmp_path / "out/copy.parquet/part-0.parquet"
+    left_over.parent.mkdir(parents=True)
+    # Made up for the test: stands for a file that a stopped job did not finish.
+    left_over.write_bytes(b"half a file")
+
+    for _ in range(2):
+        result = corpus_pipeline.run(spark, str(tmp_path), tmp_path / "out")
+        assert sorted(row.doc_id for row in result.collect()) == [1, 2]
+    assert left_over.read_bytes() == b"half a file"
+    assert len(list(tmp_path.glob("out/copy*.parquet"))) == 2
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     result = corpus_pipeline.run(spark, str(tmp_path))
