@@ -29,6 +29,7 @@ class Table:
     """A table's name, typed columns and physical layout.
 
     ``defaults`` lists the columns that stored files may lack, with the value they then have.
+    ``optional`` lists further columns, which are kept where rows have them and otherwise left out.
     ``partition_by`` is a calendar key, so a table has a bounded number of partitions.
     ``sort_by`` clusters a partition's rows, which lets Parquet statistics skip most of its files.
     """
@@ -39,6 +40,7 @@ class Table:
     defaults: Mapping[str, object] = field(default_factory=dict)
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    optional: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def schema(self) -> str:
@@ -52,7 +54,8 @@ class Table:
         """Exactly this table's columns and types; fails if one without a default is absent."""
         require_columns(rows, (c for c in self.columns if c not in self.defaults), self.name)
         absent = {c: F.lit(value) for c, value in self.defaults.items() if c not in rows.columns}
-        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
+        kept = {**self.columns, **{c: k for c, k in self.optional.items() if c in rows.columns}}
+        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in kept.items()]
         return (rows.withColumns(absent) if absent else rows).selectExpr(*casts)
 
     def empty(self, spark: SparkSession) -> DataFrame:

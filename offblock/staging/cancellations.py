@@ -15,7 +15,7 @@ from offblock.sources.feeds import CANCELLATIONS, NullKeys
 from offblock.sources.scratch import Workspace
 from offblock.sources.tables import Store
 from offblock.staging.cleaning import MergedFeed, RowLoss
-from offblock.staging.schema import FLAGS, STG_FLIGHTS, STG_FLIGHTS_FLAGGED
+from offblock.staging.schema import FLAGS, STG_FLIGHTS, STG_FLIGHTS_FLAGGED, with_extras
 
 log = logging.getLogger(__name__)
 
@@ -77,13 +77,13 @@ def ingest_cancellations(
     feed: DataFrame, staging: Store, null_keys: NullKeys = "drop"
 ) -> FlagReport:
     """Replace the flagged staging table from the staged flights and the notices in ``feed``."""
-    flights = staging.read(STG_FLIGHTS)
+    flights = staging.read(with_extras(STG_FLIGHTS))
     matches = Observation()
     counts = named({"total_flights": "count(*)", "matched_flights": "count_if(has_notice)"})
     with Workspace(staging.spark, "notices") as work:
         notices, loss = merge_notices(feed, null_keys=null_keys).write_with(work.keep)
         flagged = flag_flights(flights, read_flags(notices, work)).observe(matches, *counts)
-        staging.write(STG_FLIGHTS_FLAGGED, flagged)
+        staging.write(with_extras(STG_FLIGHTS_FLAGGED), flagged)
     report = FlagReport(loss, **matches.get)
     log.info("%d of %d flights have a notice", report.matched_flights, report.total_flights)
     return report

@@ -15,6 +15,7 @@ from offblock.staging.schema import (
     STG_FLIGHTS_ENRICHED,
     STG_FLIGHTS_FLAGGED,
     STG_WEATHER,
+    with_extras,
 )
 
 
@@ -49,5 +50,6 @@ def enrich(flights: DataFrame, weather: DataFrame, airports: DataFrame) -> DataF
 
 def enrich_flights(staging: Store) -> None:
     """Replace the enriched staging table from the flagged flights, weather and airports."""
-    flights, weather, airports = map(staging.read, (STG_FLIGHTS_FLAGGED, STG_WEATHER, STG_AIRPORTS))
-    staging.write(STG_FLIGHTS_ENRICHED, enrich(flights, weather, airports))
+    flights = staging.read(with_extras(STG_FLIGHTS_FLAGGED))
+    enriched = enrich(flights, staging.read(STG_WEATHER), staging.read(STG_AIRPORTS))
+    staging.write(with_extras(STG_FLIGHTS_ENRICHED), enriched)

@@ -10,7 +10,7 @@ from offblock.operators.frames import aggregate, derive
 from offblock.sources.feeds import EXTRAS, FLIGHTS, NullKeys
 from offblock.sources.tables import Store
 from offblock.staging.cleaning import MergedFeed, RowLoss
-from offblock.staging.schema import DELAYS, STG_FLIGHTS, STG_FLIGHTS_WITH_EXTRAS
+from offblock.staging.schema import DELAYS, STG_FLIGHTS, with_extras
 
 
 def compared_columns(flights: DataFrame) -> list[str]:
@@ -52,7 +52,6 @@ def distinct_flight_keys(feed: DataFrame) -> DataFrame:
 def ingest_flights(feed: DataFrame, staging: Store, null_keys: NullKeys = "drop") -> RowLoss:
     """Replace the flights staging table with the cleaned feed, in one scan and one shuffle."""
     merged = merge_resent_flights(feed, null_keys)
-    if EXTRAS not in feed.columns:
-        return merged.write(staging, STG_FLIGHTS)
-    named = derive(merged.groups, extra_columns=by_name(EXTRAS))
-    return MergedFeed(FLIGHTS, named).write(staging, STG_FLIGHTS_WITH_EXTRAS)
+    if EXTRAS in feed.columns:
+        merged = MergedFeed(FLIGHTS, derive(merged.groups, extra_columns=by_name(EXTRAS)))
+    return merged.write(staging, with_extras(STG_FLIGHTS))

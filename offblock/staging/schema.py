@@ -43,12 +43,6 @@ STG_FLIGHTS = Table(
     key=("line_no",),
     defaults=dict.fromkeys(("deptime_label", "dep_hour", *DELAYS[1:])),
 )
-# The same table with the values of a delivery's unmapped columns, by header name.
-STG_FLIGHTS_WITH_EXTRAS = replace(
-    STG_FLIGHTS,
-    columns={**STG_FLIGHTS.columns, "extra_columns": "map<string, string>"},
-    defaults={**STG_FLIGHTS.defaults, "extra_columns": None},
-)
 STG_FLIGHTS_FLAGGED = Table(
     "stg_flights_flagged",
     {**STG_FLIGHTS.columns, **dict.fromkeys(FLAGS, "boolean")},
@@ -92,3 +86,8 @@ STG_FLIGHTS_ENRICHED = Table(
     },
 )
 STAGING_TABLES = (STG_FLIGHTS, STG_FLIGHTS_FLAGGED, STG_AIRPORTS, STG_WEATHER, STG_FLIGHTS_ENRICHED)
+
+
+def with_extras(flights: Table) -> Table:
+    """The same table with a delivery's unmapped columns, by header name, if it had any."""
+    return replace(flights, optional={"extra_columns": "map<string, string>"})

@@ -14,7 +14,7 @@ from offblock.sources.feeds import AIRPORTS, FLIGHTS, WEATHER, read_feed, write_
 from offblock.sources.scratch import CHECKPOINT_SETTING, Workspace, materialize
 from offblock.sources.tables import Store, Table
 from offblock.staging.flights import ingest_flights
-from offblock.staging.schema import STG_FLIGHTS_WITH_EXTRAS
+from offblock.staging.schema import STG_FLIGHTS, with_extras
 from tests.support import feed_rows, feed_table, values
 
 COUNTS = Table(
@@ -123,7 +123,7 @@ def test_flights_that_differ_only_in_an_unmapped_column_both_stay(
     path = str(tmp_path / "flights")
     local_frame(spark, rows, schema).write.option("header", True).save(path, file_format)
     assert ingest_flights(read_feed(spark, FLIGHTS, path), store).merged_rows == 1
-    numbers = store.read(STG_FLIGHTS_WITH_EXTRAS).select("extra_columns.Flight_Number")
+    numbers = store.read(with_extras(STG_FLIGHTS)).select("extra_columns.Flight_Number")
     assert values(numbers) == [(None,), ("10",), ("11",)]
 
 

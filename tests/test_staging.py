@@ -5,13 +5,20 @@ from datetime import date
 import pytest
 
 from offblock.errors import MissingInputError
-from offblock.sources.feeds import AIRPORTS, CANCELLATIONS, FLIGHTS, WEATHER
+from offblock.sources.feeds import AIRPORTS, CANCELLATIONS, FLIGHTS, WEATHER, read_feed
 from offblock.staging.airports import clean_airports, ingest_airports
 from offblock.staging.cancellations import FlagReport, clean_notices, ingest_cancellations
 from offblock.staging.cleaning import RowLoss
 from offblock.staging.enrichment import enrich, enrich_flights
 from offblock.staging.flights import clean_flights, ingest_flights
-from offblock.staging.schema import STG_AIRPORTS, STG_FLIGHTS, STG_FLIGHTS_FLAGGED, STG_WEATHER
+from offblock.staging.schema import (
+    STG_AIRPORTS,
+    STG_FLIGHTS,
+    STG_FLIGHTS_ENRICHED,
+    STG_FLIGHTS_FLAGGED,
+    STG_WEATHER,
+    with_extras,
+)
 from offblock.staging.weather import daily_weather, ingest_weather
 from tests.support import feed_rows, values
 
@@ -116,3 +123,19 @@ def test_jobs_fail_without_their_staging_tables(spark, store):
         ingest_cancellations(feed_rows(spark, CANCELLATIONS, []), store)
     with pytest.raises(MissingInputError, match="stg_flights_flagged"):
         enrich_flights(store)
+
+
+@pytest.mark.parametrize("last_column", ["Gate", "Tail_Number"])
+def test_unmapped_columns_reach_the_enriched_flights(spark, store, tmp_path, last_column):
+    delivery = tmp_path / "flights.csv"
+    delivery.write_text(f"FlightDate,Airline,Dep_Airport,{last_column}\n2023-03-01,Air,AAA,B7\n")
+    ingest_flights(read_feed(spark, FLIGHTS, delivery), store)
+    ingest_cancellations(feed_rows(spark, CANCELLATIONS, [{}]), store)
+    ingest_weather(feed_rows(spark, WEATHER, [{}]), store)
+    ingest_airports(feed_rows(spark, AIRPORTS, [{}]), store)
+    enrich_flights(store)
+
+    (flight,) = store.read(with_extras(STG_FLIGHTS_ENRICHED)).collect()
+    extras = {name: flight[name] for name in flight.asDict().keys() - STG_FLIGHTS_ENRICHED.columns}
+    assert extras == ({"extra_columns": {"Gate": "B7"}} if last_column == "Gate" else {})
+    assert store.read(STG_FLIGHTS_ENRICHED).columns == list(STG_FLIGHTS_ENRICHED.columns)
