@@ -79,10 +79,9 @@ class DelayModel:
             raise OneLabelError("Training needs both delayed and punctual flights.")
 
         start = base_rate_weights(len(known) + len(_DENSE_TERMS), flights, delayed)
-        if like:
-            start = np.append(known["weight"], list(like.dense_weights.values()))
+        guess = np.append(known["weight"], list(like.dense_weights.values())) if like else None
         terms = known["term"].to_numpy()
-        fit = fit_weights(cells, encoding, terms, start, max_iterations)
+        fit = fit_weights(cells, encoding, terms, start, max_iterations, guess)
         if fit.converged:
             log.info("The fit on %d flights converged in %d iterations", flights, fit.iterations)
         else:

@@ -7,8 +7,9 @@ together, so it grows with the routes flown and not with the square of the airpo
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from io import BytesIO
 from itertools import batched, combinations
 
 import numpy as np
@@ -20,25 +21,54 @@ from offblock.model.features import CATEGORICAL, NUMERIC
 from offblock.model.newton import Curvature, Fit, SparseSymmetric, loss_terms, minimize
 from offblock.operators.frames import cached, named
 
-_BATCHES_AT_ONCE = 10
+_BATCHES_AT_ONCE = 5
+# Pairs of categories are summed in a full grid while it has at most this many places per row.
+_GRID_PLACES_PER_ROW = 4
+_COUNTS = ("num_flights", "delayed_flights")
 
 # Rows, columns and values of entries in the Hessian's upper triangle. One more column holds the
 # gradient, and below that the loss.
 Entries = tuple[np.ndarray | int, np.ndarray | int, np.ndarray | float]
+# A column of a block of cells: its distinct values, and each row's index among them.
+Coded = tuple[np.ndarray, np.ndarray]
 
 
 def fit_weights(
-    cells: DataFrame, encoding: Encoding, terms: np.ndarray, start: np.ndarray, max_iterations: int
+    cells: DataFrame,
+    encoding: Encoding,
+    terms: np.ndarray,
+    start: np.ndarray,
+    max_iterations: int,
+    guess: np.ndarray | None = None,
 ) -> Fit:
     """The weights of the sorted ``terms``, then of the measures, then the intercept."""
-    design = cells.select(*named(ROW_TERMS | encoding.scaled), "num_flights", "delayed_flights")
-    with cached(design):
-        return minimize(partial(_measure, design, terms), start, max_iterations)
+    design = cells.select(*named(ROW_TERMS | encoding.scaled), *_COUNTS)
+    with cached(design.mapInArrow(partial(_pack_task, terms), "block binary")) as blocks:
+        return minimize(partial(_measure, blocks), start, max_iterations, guess)
 
 
-def _measure(design: DataFrame, terms: np.ndarray, weights: np.ndarray) -> Curvature:
+def _pack_task(terms: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Code the cells once, in blocks, so that no pass has to convert them row by row."""
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        cells, arrays, block = pa.Table.from_batches(some), {}, BytesIO()
+        for name in cells.column_names:
+            coded = cells[name].combine_chunks().dictionary_encode("encode")
+            present = coded.dictionary.to_numpy(zero_copy_only=False)
+            arrays[name] = np.searchsorted(terms, present) if name in CATEGORICAL else present
+            arrays[f"{name}.index"] = np.array(coded.indices, np.min_scalar_type(len(present)))
+        np.savez(block, **arrays)
+        yield pa.record_batch([[block.getvalue()]], ["block"])
+
+
+def _unpack(block: bytes) -> dict[str, Coded]:
+    with np.load(BytesIO(block)) as arrays:
+        names = (name for name in arrays if not name.endswith(".index"))
+        return {name: (arrays[name], arrays[f"{name}.index"].astype(np.int64)) for name in names}
+
+
+def _measure(blocks: DataFrame, weights: np.ndarray) -> Curvature:
     """One pass: each task sums its own rows, and Spark adds up the tasks' sums."""
-    partial_sums = design.mapInArrow(partial(_sum_task, terms, weights), "slot long, value double")
+    partial_sums = blocks.mapInArrow(partial(_sum_task, weights), "slot long, value double")
     slots, values = map(np.array, partial_sums.groupBy("slot").sum("value").toArrow())
     width = len(weights)
     rows, columns = np.divmod(slots, width + 1)
@@ -48,30 +78,26 @@ def _measure(design: DataFrame, terms: np.ndarray, weights: np.ndarray) -> Curva
     return Curvature(border[-1], border[:-1], hessian)
 
 
-def _sum_task(
-    terms: np.ndarray, weights: np.ndarray, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _sum_task(weights: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = np.empty(0, np.int64), np.empty(0)
-    for some in batched(batches, _BATCHES_AT_ONCE):
+    for block in (block for batch in batches for block in batch["block"]):
         parts = [sums]
-        for row, column, value in _entries(pa.Table.from_batches(some), terms, weights):
+        for row, column, value in _entries(_unpack(block.as_py()), weights):
             slot = np.minimum(row, column) * (len(weights) + 1) + np.maximum(row, column)
             parts.append((np.ravel(slot), np.ravel(value)))
         sums = _sum_by(*map(np.concatenate, zip(*parts)))
     yield pa.record_batch(list(sums), ["slot", "value"])
 
 
-def _entries(cells: pa.Table, terms: np.ndarray, weights: np.ndarray) -> Iterator[Entries]:
+def _entries(cells: Mapping[str, Coded], weights: np.ndarray) -> Iterator[Entries]:
     """The cells' share of loss, gradient and Hessian, without ever building the indicators."""
-    border, dense = len(weights), np.arange(len(terms), len(weights))
-    coded = (cells[name].combine_chunks().dictionary_encode() for name in CATEGORICAL)
-    features = [(np.searchsorted(terms, each.dictionary), np.array(each.indices)) for each in coded]
-    codes = [present[index] for present, index in features]
-    values = np.array([*(cells[f"x_{name}"].to_numpy() for name in NUMERIC), np.ones(len(cells))])
-    log_odds = np.einsum("i,in->n", weights[dense], values) + sum(weights[code] for code in codes)
-    loss, slope, bend = loss_terms(
-        log_odds, cells["num_flights"].to_numpy(), cells["delayed_flights"].to_numpy()
-    )
+    features = [cells[name] for name in CATEGORICAL]
+    flights, delayed = (np.take(*cells[name]) for name in _COUNTS)
+    values = np.array([*(np.take(*cells[f"x_{name}"]) for name in NUMERIC), np.ones(len(flights))])
+    border, dense = len(weights), np.arange(len(weights) - len(values), len(weights))
+    effects = sum(weights[present][index] for present, index in features)
+    log_odds = np.einsum("i,in->n", weights[dense], values) + effects
+    loss, slope, bend = loss_terms(log_odds, flights, delayed)
     bent_values, upper = values * bend, np.triu_indices(len(dense))
 
     yield border, border, loss
@@ -80,9 +106,20 @@ def _entries(cells: pa.Table, terms: np.ndarray, weights: np.ndarray) -> Iterato
     for present, index in features:
         for column, summands in ((border, slope), (present, bend), *zip(dense, bent_values)):
             yield present, column, np.bincount(index, summands)
-    for first, second in combinations(codes, 2):
-        pairs, together = _sum_by(first * border + second, bend)
-        yield *np.divmod(pairs, border), together
+    for first, second in combinations(features, 2):
+        yield _sum_by_pair(first, second, bend)
+
+
+def _sum_by_pair(first: Coded, second: Coded, values: np.ndarray) -> Entries:
+    (rows, row_index), (columns, column_index) = first, second
+    places = row_index * len(columns) + column_index
+    if len(rows) * len(columns) <= _GRID_PLACES_PER_ROW * len(values):
+        grid = np.bincount(places, values)
+        pairs = np.flatnonzero(grid)
+        together = grid[pairs]
+    else:
+        pairs, together = _sum_by(places, values)
+    return rows[pairs // len(columns)], columns[pairs % len(columns)], together
 
 
 def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -66,25 +66,42 @@ def minimize(
     measure: Callable[[np.ndarray], Curvature],
     start: np.ndarray,
     max_iterations: int = MAX_ITERATIONS,
+    guess: np.ndarray | None = None,
 ) -> Fit:
-    """Minimise the measured loss plus half the squared weights, halving steps that overshoot."""
+    """Minimise the measured loss plus half the squared weights, shortening steps that overshoot.
+
+    A ``guess`` is tried first, and given up for ``start`` at the first overshoot. Weights from
+    other data can be wrong with near certainty, where the loss has no curvature to steer by.
+    """
     penalty = np.append(np.ones(len(start) - 1), 0.0)
-    best, best_objective, step = start, np.inf, np.zeros_like(start)
+    is_guessing = guess is not None
+    best = guess if is_guessing else start
+    best_objective, step, descent = np.inf, np.zeros_like(start), 0.0
     for iteration in range(1, max_iterations + 1):
         weights = best - step
         loss, gradient, hessian = measure(weights)
         objective = loss + penalty @ weights**2 / 2
+        gradient = gradient + penalty * weights
         if objective > best_objective:
-            step = step / 2
+            if is_guessing:
+                best, best_objective, step, is_guessing = start, np.inf, np.zeros_like(start), False
+            else:
+                share = _share_to_keep(objective - best_objective, descent, -gradient @ step)
+                step, descent = step * share, descent * share
             continue
         best, best_objective = weights, objective
-        gradient = gradient + penalty * weights
         step = _solve(hessian, penalty, gradient)
-        if gradient @ step / 2 <= _TOLERANCE * objective:
+        descent = gradient @ step
+        if descent / 2 <= _TOLERANCE * objective:
             return Fit(best - step, iteration, True)
     return Fit(best, max_iterations, False)
 
 
+def _share_to_keep(rise: float, descent: float, ascent: float) -> float:
+    """Where the tangents at both ends of an overshooting step meet, but halfway at most."""
+    return min((ascent - rise) / (ascent + descent), 0.5) if ascent > rise else 0.5
+
+
 def _solve(
     hessian: np.ndarray | SparseSymmetric, penalty: np.ndarray, target: np.ndarray
 ) -> np.ndarray:

@@ -1,7 +1,7 @@
 """The delay model against a dense, in-memory fit, and its metrics against their definitions."""
 
 import math
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 import numpy as np
 import pandas as pd
@@ -276,6 +276,20 @@ def test_starting_from_a_similar_model_saves_passes(cells, model):
     assert DelayModel.train(cells, like=model).iterations == 1 < model.iterations
 
 
+def test_a_misleading_start_costs_only_a_few_passes(cells, model):
+    cells, counts = to_cells(cells, FEATURES), ("num_flights", "delayed_flights")
+    many = cells.withColumns({name: cells[name] * 10**6 for name in counts})
+    too_certain = replace(model, dense_weights={**model.dense_weights, "prcp": 20.0})
+    fresh, misled = DelayModel.train(many), DelayModel.train(many, like=too_certain)
+    assert misled.converged and misled.iterations <= fresh.iterations + 2
+    assert misled.dense_weights == pytest.approx(fresh.dense_weights, abs=1e-5)
+
+
+def test_the_fit_does_not_depend_on_the_size_of_its_blocks(cells, model, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    assert DelayModel.train(cells).dense_weights == pytest.approx(model.dense_weights, abs=1e-7)
+
+
 def test_the_fit_still_converges_on_a_trillion_flights(cells):
     cells, counts = to_cells(cells, FEATURES), ("num_flights", "delayed_flights")
     huge = cells.withColumns({name: cells[name] * 10**11 for name in counts})
