@@ -9,6 +9,7 @@ from offblock.functions.delays import early_as_zero, hour_of
 from offblock.operators.frames import aggregate, derive
 from offblock.sources.feeds import EXTRAS, FLIGHTS, NullKeys
 from offblock.sources.tables import Store
+from offblock.sources.task_sizes import bounded_tasks
 from offblock.staging.cleaning import MergedFeed, RowLoss
 from offblock.staging.schema import DELAYS, STG_FLIGHTS, with_extras
 
@@ -54,4 +55,5 @@ def ingest_flights(feed: DataFrame, staging: Store, null_keys: NullKeys = "drop"
     merged = merge_resent_flights(feed, null_keys)
     if EXTRAS in feed.columns:
         merged = MergedFeed(FLIGHTS, derive(merged.groups, extra_columns=by_name(EXTRAS)))
-    return merged.write(staging, with_extras(STG_FLIGHTS))
+    with bounded_tasks(feed.sparkSession, shuffled=feed):
+        return merged.write(staging, with_extras(STG_FLIGHTS))

@@ -14,8 +14,10 @@ from offblock.functions.dates import from_date_id, to_date_id
 from offblock.operators.frames import derive
 from offblock.operators.numbering import Ranks
 from offblock.operators.repeats import last_per_key
+from offblock.operators.sieves import sparse_join, split_repeats
 from offblock.sources.scratch import Workspace, materialize
 from offblock.sources.tables import Store, Table
+from offblock.sources.task_sizes import bounded_tasks
 from offblock.staging.enrichment import with_day_and_lateness
 from offblock.staging.schema import STG_FLIGHTS_FLAGGED
 from offblock.warehouse import dimensions, facts
@@ -65,15 +67,23 @@ def flight_changes(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     The result no longer reads ``stored``, so it stays valid while that table is rewritten.
     """
     corrected = [*facts.ROUNDED_FROM, "is_delayed_15"]
-    with Workspace(stored.sparkSession, "merge") as work:
-        winners = work.keep(last_per_key(facts.to_facts(accepted), MERGE_KEY, "line_no"))
-        candidates = FACT_FLIGHTS.in_partitions(stored, FACT_FLIGHTS.partitions_of(winners))
+    spark = stored.sparkSession
+    with Workspace(spark, "merge") as work, bounded_tasks(spark, shuffled=accepted):
+        incoming = work.keep(facts.to_facts(accepted))
+        contested, alone = split_repeats(incoming, MERGE_KEY, work)
+        latest = work.keep(last_per_key(contested, MERGE_KEY, "line_no").drop("num_rows"))
+        winners = alone.unionByName(latest)
+
+        candidates = FACT_FLIGHTS.in_partitions(stored, FACT_FLIGHTS.partitions_of(incoming))
         # Most of a delivery is for new days. Only the rest can match, and it is often tiny.
-        late = FACT_FLIGHTS.in_partitions(winners, FACT_FLIGHTS.partitions_of(candidates))
-        corrections = work.keep(late.select(*MERGE_KEY, *corrected, "line_no"))
-        updated = work.keep(candidates.drop(*corrected).join(corrections, MERGE_KEY))
-
-        new = winners.join(updated.select("line_no"), "line_no", "left_anti")
+        is_late = FACT_FLIGHTS.is_in_partitions(FACT_FLIGHTS.partitions_of(candidates))
+        late = work.keep(winners.where(is_late))
+        corrections = late.select(*MERGE_KEY, *corrected, "line_no")
+        updated = sparse_join(candidates.drop(*corrected), corrections, MERGE_KEY, "inner")
+        updated = work.keep(updated)
+
+        unmatched = late.join(updated.select("line_no"), "line_no", "left_anti")
+        new = winners.where(f"({is_late}) IS NOT TRUE").unionByName(unmatched)
         new = Ranks(new, "line_no", work).number(new, "flight_id", next_id(stored, "flight_id"))
         changes = _label_changes(FACT_FLIGHTS, updated, derive(new, weather_id="NULL"))
         return materialize(changes, "changes")

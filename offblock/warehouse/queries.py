@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.concurrency import run_together
+from offblock.operators.sieves import sparse_join
 from offblock.sources.dataset import Dataset
 from offblock.sources.feeds import AIRPORTS, CANCELLATIONS, FLIGHTS, WEATHER
 from offblock.sources.scratch import materialize
@@ -189,5 +190,5 @@ def _with_merge_action(stored: DataFrame, changes: DataFrame, row_id: str) -> Da
     first_new = changes.where("merge_action = 'inserted'").selectExpr(f"min({row_id})").scalar()
     updates = changes.where("merge_action = 'updated'").select(row_id, "merge_action")
     action = f"if({row_id} >= first_new, 'inserted', coalesce(merge_action, 'kept'))"
-    labelled = stored.join(updates, row_id, "left").withColumn("first_new", first_new)
+    labelled = sparse_join(stored, updates, [row_id], "left").withColumn("first_new", first_new)
     return labelled.selectExpr(*stored.columns, f"{action} AS merge_action")
