@@ -19,10 +19,11 @@ def rebuilt_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_from_csv(spark: SparkSession, data_dir: str) -> Rebuild:
-    """The finished run on the dataset's feeds as CSV files; fails if there are no flights."""
+    """The finished run on the dataset's feeds as gzipped CSV; fails if there are no flights."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "rebuild")
     sources = {feed.name: (folder / "raw" / feed.name).path for feed in FEEDS}
-    exports = (partial(write_csv, data.table(f.table_name), sources[f.name]) for f in FEEDS)
+    export = partial(write_csv, compressed=True)
+    exports = (partial(export, data.table(f.table_name), sources[f.name]) for f in FEEDS)
     run_together(spark, *exports)
     rebuild = Rebuild(spark, sources, folder.path)
     rebuild.run()

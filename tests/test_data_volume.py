@@ -119,3 +119,10 @@ def test_overlapping_jobs_leave_the_session_as_it_was(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(setting) == str(task_sizes.TASK_FILE_BYTES)
     assert spark.conf.get(setting) == before
+
+
+def test_a_rebuild_exports_compressed_files_with_every_value(spark, folder, monkeypatch):
+    monkeypatch.setattr(Rebuild, "run", lambda _: [])
+    path = rebuild_from_csv(spark, folder).sources[FLIGHTS]
+    assert {Path(file).suffix for file in spark.read.text(path).inputFiles()} == {".gz"}
+    assert values(read_feed(spark, FLIGHTS, path)) == values(Dataset(spark, folder).feed(FLIGHTS))
