@@ -126,3 +126,24 @@ def test_a_rebuild_exports_compressed_files_with_every_value(spark, folder, monk
     path = rebuild_from_csv(spark, folder).sources[FLIGHTS]
     assert {Path(file).suffix for file in spark.read.text(path).inputFiles()} == {".gz"}
     assert values(read_feed(spark, FLIGHTS, path)) == values(Dataset(spark, folder).feed(FLIGHTS))
+
+
+def test_rows_are_ranked_where_they_lie(spark, as_if_large):
+    orders = [-(2**63), *range(-2100, 2100, 3), *range(5000, 5200), 2**63 - 1]
+    rows = local_frame(spark, list(enumerate(orders, 1))[::-1], "wanted bigint, line_no bigint")
+    with Workspace(spark, "test") as work:
+        ranked = numbering.Ranks(rows, "line_no", work).number(rows, "n")
+        assert values(ranked, "n", "line_no") == list(enumerate(orders, 1))
+        assert shuffled(ranked, "wanted") == 0
+
+
+@pytest.mark.parametrize("orders", [[5, 6, 9000], [5, 5, 9000]])
+def test_ranks_are_dense_with_ties_and_beyond_the_broadcast_bound(
+    spark, as_if_large, monkeypatch, orders
+):
+    monkeypatch.setattr(numbering, "MAX_BROADCAST_BLOCKS", 1)
+    rows = local_frame(spark, zip(orders), "line_no bigint")
+    with Workspace(spark, "test") as work:
+        ranked = numbering.Ranks(rows, "line_no", work).number(rows, "n")
+        assert values(ranked, "n", "line_no") == list(enumerate(orders, 1))
+        assert shuffled(ranked, "line_no") == len(orders)
