@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from offblock.functions.fields import as_number, is_nonzero_number, is_true_word
 from offblock.operators.frames import aggregate, derive, named
 from offblock.operators.repeats import first_per_key
+from offblock.operators.sieves import sparse_join
 from offblock.sources.feeds import CANCELLATIONS, NullKeys
 from offblock.sources.scratch import Workspace
 from offblock.sources.tables import Store
@@ -67,9 +68,10 @@ def flag_flights(flights: DataFrame, notices: DataFrame) -> DataFrame:
     """Add both flags and ``has_notice`` to every flight.
 
     Notices are unique per key, so no flight is multiplied. One without a tail matches nothing.
+    Most flights have no notice, and are not shuffled.
     """
     flags = notices.selectExpr(*NOTICE_KEY, *FLAGS, "true AS has_notice")
-    matched = flights.join(flags, NOTICE_KEY, "left")
+    matched = sparse_join(flights, flags, NOTICE_KEY, "left")
     return matched.fillna(False, [*FLAGS, "has_notice"])
 
 

@@ -147,3 +147,10 @@ def test_ranks_are_dense_with_ties_and_beyond_the_broadcast_bound(
         ranked = numbering.Ranks(rows, "line_no", work).number(rows, "n")
         assert values(ranked, "n", "line_no") == list(enumerate(orders, 1))
         assert shuffled(ranked, "line_no") == len(orders)
+
+
+def test_only_flights_with_a_notice_are_shuffled_to_meet_it(spark, folder, as_if_large):
+    notices = clean_notices(Dataset(spark, folder).feed(CANCELLATIONS))
+    flagged = flag_flights(staged_flights(spark, folder), notices)
+    assert shuffled(flagged, "dep_delay") == 2
+    assert values(flagged.groupBy("is_cancelled").count()) == [(False, 199), (True, 2)]
