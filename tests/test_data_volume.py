@@ -154,3 +154,8 @@ def test_only_flights_with_a_notice_are_shuffled_to_meet_it(spark, folder, as_if
     flagged = flag_flights(staged_flights(spark, folder), notices)
     assert shuffled(flagged, "dep_delay") == 2
     assert values(flagged.groupBy("is_cancelled").count()) == [(False, 199), (True, 2)]
+
+
+def test_enrichment_reads_its_feed_in_bounded_tasks(spark, folder, feed_tasks):
+    assert values(enriched_flights(spark, folder).groupBy("prcp").count()) == [(2, 201)]
+    assert feed_tasks() == FEED_FILES
