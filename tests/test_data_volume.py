@@ -159,3 +159,9 @@ def test_only_flights_with_a_notice_are_shuffled_to_meet_it(spark, folder, as_if
 def test_enrichment_reads_its_feed_in_bounded_tasks(spark, folder, feed_tasks):
     assert values(enriched_flights(spark, folder).groupBy("prcp").count()) == [(2, 201)]
     assert feed_tasks() == FEED_FILES
+
+
+def test_the_column_check_reads_its_feed_in_bounded_tasks(spark, folder, feed_tasks):
+    delays = empty_columns(spark, folder).where("column_name = 'dep_delay'")
+    assert values(delays, "non_null_rows", "null_rows") == [(1, 200)]
+    assert feed_tasks() == FEED_FILES
