@@ -165,3 +165,9 @@ def test_the_column_check_reads_its_feed_in_bounded_tasks(spark, folder, feed_ta
     delays = empty_columns(spark, folder).where("column_name = 'dep_delay'")
     assert values(delays, "non_null_rows", "null_rows") == [(1, 200)]
     assert feed_tasks() == FEED_FILES
+
+
+def test_the_cancellation_mart_reads_its_feed_in_bounded_tasks(spark, folder, feed_tasks):
+    mart = daily_cancellation_mart(spark, folder)
+    assert values(mart, "total_flights", "cancelled_count") == [(201, 2)]
+    assert feed_tasks() == FEED_FILES
