@@ -171,3 +171,9 @@ def test_the_cancellation_mart_reads_its_feed_in_bounded_tasks(spark, folder, fe
     mart = daily_cancellation_mart(spark, folder)
     assert values(mart, "total_flights", "cancelled_count") == [(201, 2)]
     assert feed_tasks() == FEED_FILES
+
+
+def test_a_mart_refresh_reads_its_feed_in_bounded_tasks(spark, folder, feed_tasks):
+    mart = refreshed_delay_mart(spark, folder)
+    assert values(mart, "total_flights", "is_restated") == [(200, False), (200, True)]
+    assert feed_tasks() == FEED_FILES
