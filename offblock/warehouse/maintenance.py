@@ -129,12 +129,10 @@ def apply_late_notices(notices: DataFrame, warehouse: Store) -> DataFrame:
     flags = derive(notices, date_id=to_date_id("flight_date")).selectExpr(
         *(f"{facts.COPIED_FROM[name]} AS {name}" for name in columns)
     )
-    changes = (
-        FACT_FLIGHTS.in_partitions(stored, FACT_FLIGHTS.partitions_of(flags))
-        .withColumnsRenamed({"cancelled": "was_cancelled", "diverted": "was_diverted"})
-        .join(flags, _NOTICE_KEY)
-        .where("cancelled != was_cancelled OR diverted != was_diverted")
-    )
+    affected = FACT_FLIGHTS.in_partitions(stored, FACT_FLIGHTS.partitions_of(flags))
+    before = affected.withColumnsRenamed({"cancelled": "was_cancelled", "diverted": "was_diverted"})
+    matched = sparse_join(before, flags, _NOTICE_KEY, "inner")
+    changes = matched.where("cancelled != was_cancelled OR diverted != was_diverted")
     return _apply(warehouse, FACT_FLIGHTS, stored, changes)
 
 

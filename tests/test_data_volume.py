@@ -177,3 +177,12 @@ def test_a_mart_refresh_reads_its_feed_in_bounded_tasks(spark, folder, feed_task
     mart = refreshed_delay_mart(spark, folder)
     assert values(mart, "total_flights", "is_restated") == [(200, False), (200, True)]
     assert feed_tasks() == FEED_FILES
+
+
+def test_late_notices_shuffle_only_their_own_flights(spark, store, as_if_large, monkeypatch):
+    monkeypatch.setattr(maintenance, "_apply", lambda *arguments: arguments[-1])
+    store.write(FACT_FLIGHTS, facts(spark, FLEET))
+    notices = clean_notices(feed_rows(spark, CANCELLATIONS, [{"is_diverted": "yes"}]))
+    changes = maintenance.apply_late_notices(notices, store)
+    assert shuffled(changes, "flight_id") == 1
+    assert values(changes, "tail_number", "diverted") == [("T1", True)]
