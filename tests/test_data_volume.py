@@ -186,3 +186,12 @@ def test_late_notices_shuffle_only_their_own_flights(spark, store, as_if_large,
     changes = maintenance.apply_late_notices(notices, store)
     assert shuffled(changes, "flight_id") == 1
     assert values(changes, "tail_number", "diverted") == [("T1", True)]
+
+
+def test_relinked_days_are_rewritten_in_bounded_tasks(spark, store, files_fill_tasks):
+    days = [day_id(n) for n in range(6)]
+    store.write(FACT_FLIGHTS, facts(spark, [{"flight_date_id": day} for day in days]))
+    maintenance.relink_weather(weather_days(spark, [{"date_id": day} for day in days]), store)
+    relinked = store.read(FACT_FLIGHTS)
+    assert values(relinked, "flight_id", "weather_id") == [(n, n) for n in range(1, 7)]
+    assert len({Path(file).name.split("-")[1] for file in relinked.inputFiles()}) == len(days)
