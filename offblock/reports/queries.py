@@ -106,6 +106,7 @@ def state_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     dim_date = materialize(dimensions.date_dimension(flights), "calendar")
     usable_weather = dimensions.check_weather(daily_weather, dim_airport, dim_date).accepted()
     dim_weather = dimensions.with_weather_ids(dimensions.weather_members(usable_weather))
+    dim_weather = materialize(dim_weather, "weather")
     flights = with_day_and_lateness(flag_flights(flights, notices))
     accepted = facts.to_facts(facts.check_flights(flights, dim_airport).accepted())
     fact_flights = pin(facts.link_weather(accepted, dim_weather), facts.DEPARTURE_DAY)

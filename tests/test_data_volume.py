@@ -195,3 +195,9 @@ def test_relinked_days_are_rewritten_in_bounded_tasks(spark, store, files_fill_t
     relinked = store.read(FACT_FLIGHTS)
     assert values(relinked, "flight_id", "weather_id") == [(n, n) for n in range(1, 7)]
     assert len({Path(file).name.split("-")[1] for file in relinked.inputFiles()}) == len(days)
+
+
+def test_the_state_report_finds_the_weather_without_shuffling_flights(spark, folder):
+    report = state_punctuality(spark, folder)
+    assert shuffled(report, "dep_delay_min") == 0
+    assert values(report, "weather_kind", "num_flights") == [("wet", 201)]
