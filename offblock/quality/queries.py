@@ -10,6 +10,7 @@ from offblock.quality import feeds, matching, staging, star, warehouse
 from offblock.sources.dataset import Dataset
 from offblock.sources.feeds import AIRPORTS, CANCELLATIONS, FEEDS, FLIGHTS
 from offblock.sources.scratch import materialize
+from offblock.sources.task_sizes import in_bounded_tasks
 from offblock.staging.airports import clean_airports
 from offblock.staging.cancellations import clean_notices, merge_notices
 from offblock.staging.flights import clean_flights
@@ -26,7 +27,8 @@ def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of every raw row of the four feeds."""
     data = Dataset(spark, data_dir)
-    return union_all(feeds.row_loss(feed, data.feed(feed)) for feed in FEEDS)
+    losses = union_all(feeds.row_loss(feed, data.feed(feed)) for feed in FEEDS)
+    return in_bounded_tasks(losses, "losses")
 
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,8 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: feed_weather(data),
         lambda: materialize(clean_airports(data.feed(AIRPORTS)), "airports"),
     )
-    return matching.join_coverage(clean_flights(data.feed(FLIGHTS)), notices, weather, airports)
+    coverage = matching.join_coverage(clean_flights(data.feed(FLIGHTS)), notices, weather, airports)
+    return in_bounded_tasks(coverage, "coverage")
 
 
 def ambiguous_notice_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +59,8 @@ def unmatched_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight legs that the feed reports in several differing versions."""
-    return matching.corrected_flights(clean_flights(Dataset(spark, data_dir).feed(FLIGHTS)))
+    flights = clean_flights(Dataset(spark, data_dir).feed(FLIGHTS))
+    return in_bounded_tasks(matching.corrected_flights(flights), "corrections")
 
 
 def flight_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from offblock.sources.dataset import Dataset
 from offblock.sources.feeds import AIRPORTS, CANCELLATIONS, FLIGHTS
 from offblock.sources.scratch import materialize
 from offblock.sources.tables import Store
+from offblock.sources.task_sizes import bounded_tasks
 from offblock.staging.airports import clean_airports
 from offblock.staging.cancellations import clean_notices, flag_flights
 from offblock.staging.enrichment import with_day_and_lateness
@@ -146,7 +147,9 @@ def airline_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knock_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a late arrival in the flights feed delays the aircraft's next departure."""
-    return airlines.knock_on_delays(clean_flights(Dataset(spark, data_dir).feed(FLIGHTS)))
+    feed = Dataset(spark, data_dir).feed(FLIGHTS)
+    with bounded_tasks(spark, shuffled=feed):
+        return airlines.knock_on_delays(clean_flights(feed))
 
 
 def adjusted_airline_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from offblock.functions.csv_text import by_name
 from offblock.functions.delays import early_as_zero, hour_of
+from offblock.functions.fields import as_number
 from offblock.operators.frames import aggregate, derive
 from offblock.sources.feeds import EXTRAS, FLIGHTS, NullKeys
 from offblock.sources.tables import Store
@@ -13,6 +14,8 @@ from offblock.sources.task_sizes import bounded_tasks
 from offblock.staging.cleaning import MergedFeed, RowLoss
 from offblock.staging.schema import DELAYS, STG_FLIGHTS, with_extras
 
+_NUMBERS = [field.name for field in FLIGHTS.fields if field.reader is as_number]
+
 
 def compared_columns(flights: DataFrame) -> list[str]:
     """What must agree for a row to be a repeat: all fields, and any unmapped columns."""
@@ -26,8 +29,20 @@ def merge_resent_flights(feed: DataFrame, null_keys: NullKeys = "drop") -> Merge
     early is a correction, not a copy, although both delays become 0.
     """
     rows = FLIGHTS.read_labels(feed, null_keys)
-    groups = aggregate(rows, compared_columns(rows), line_no="min(line_no)", num_rows="count(*)")
-    return MergedFeed(FLIGHTS, read_times(groups))
+    # One text takes far less room in hash tables and shuffles than eight short ones.
+    rows = derive(rows, _numbers=f"concat_ws(';', {', '.join(map(_escaped, _NUMBERS))})")
+    compared = [*(name for name in compared_columns(rows) if name not in _NUMBERS), "_numbers"]
+    groups = aggregate(rows, compared, line_no="min(line_no)", num_rows="count(*)")
+    texts = {
+        name: f"substring_index(substring_index(_numbers, ';', {position}), ';', -1)"
+        for position, name in enumerate(_NUMBERS, 1)
+    }
+    return MergedFeed(FLIGHTS, read_times(derive(groups, **texts).drop("_numbers")))
+
+
+def _escaped(text: str) -> str:
+    """The text without semicolons, empty for null. Texts stay distinct, and numbers unchanged."""
+    return f"replace(replace(coalesce({text}, ''), '%', '%25'), ';', '%3B')"
 
 
 def read_times(flights: DataFrame) -> DataFrame:

@@ -201,3 +201,21 @@ def test_the_state_report_finds_the_weather_without_shuffling_flights(spark, fol
     report = state_punctuality(spark, folder)
     assert shuffled(report, "dep_delay_min") == 0
     assert values(report, "weather_kind", "num_flights") == [("wet", 201)]
+
+
+def test_flights_are_compared_in_a_narrow_form(spark):
+    numbers = {name: "0" for name in FLIGHTS.field_names if "delay" in name}
+    flights = clean_flights(feed_rows(spark, FLIGHTS, [{"deptime": "0745", **numbers}]))
+    assert 0 < shuffled(flights, "tail_number", "dataSize") <= 160
+
+
+def test_separators_within_numbers_never_make_flights_equal(spark):
+    pairs = [("1;2", "3"), ("1", "2;3"), ("1%3B2", "3"), ("4", None), (None, "4"), ("1;2", "3")]
+    feed = feed_rows(spark, FLIGHTS, [{"dep_delay": dep, "arr_delay": arr} for dep, arr in pairs])
+    assert values(clean_flights(feed), "line_no", "dep_delay", "arr_delay") == [
+        (1, None, 3),
+        (2, 1, None),
+        (3, None, 3),
+        (4, 4, None),
+        (5, None, 4),
+    ]
