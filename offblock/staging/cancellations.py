@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from offblock.functions.fields import as_number, is_nonzero_number, is_true_word
 from offblock.operators.frames import aggregate, derive, named
@@ -85,7 +86,17 @@ def ingest_cancellations(
     with Workspace(staging.spark, "notices") as work:
         notices, loss = merge_notices(feed, null_keys=null_keys).write_with(work.keep)
         flagged = flag_flights(flights, read_flags(notices, work)).observe(matches, *counts)
-        staging.write(with_extras(STG_FLIGHTS_FLAGGED), flagged)
+        staging.write(with_extras(STG_FLIGHTS_FLAGGED), _by_departure(flagged))
     report = FlagReport(loss, **matches.get)
     log.info("%d of %d flights have a notice", report.matched_flights, report.total_flights)
     return report
+
+
+def _by_departure(flights: DataFrame) -> DataFrame:
+    """Bring each task's flights of one day and airport together, without a shuffle.
+
+    The weather and airport attributes that they get later are then stored once per run of flights.
+    """
+    # A single number sorts several times faster than a date and a text.
+    departure = "shiftleft(bigint(unix_date(flight_date)), 32) + hash(dep_airport)"
+    return flights.sortWithinPartitions(F.expr(departure))

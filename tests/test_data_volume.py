@@ -1,5 +1,6 @@
 """How much the jobs shuffle, and hold in one task. All rows are made up for the test."""
 
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -16,9 +17,13 @@ from offblock.sources import task_sizes
 from offblock.sources.dataset import Dataset
 from offblock.sources.feeds import AIRPORTS, CANCELLATIONS, FLIGHTS, WEATHER, read_feed
 from offblock.sources.scratch import Workspace
-from offblock.staging.cancellations import clean_notices, flag_flights
-from offblock.staging.flights import clean_flights
+from offblock.staging.airports import ingest_airports
+from offblock.staging.cancellations import clean_notices, flag_flights, ingest_cancellations
+from offblock.staging.enrichment import enrich_flights
+from offblock.staging.flights import clean_flights, ingest_flights
 from offblock.staging.queries import enriched_flights, staged_flights
+from offblock.staging.schema import STG_FLIGHTS_ENRICHED
+from offblock.staging.weather import ingest_weather
 from offblock.warehouse import maintenance
 from offblock.warehouse.queries import daily_cancellation_mart, merged_flights, refreshed_delay_mart
 from offblock.warehouse.schema import FACT_FLIGHTS
@@ -219,3 +224,23 @@ def test_separators_within_numbers_never_make_flights_equal(spark):
         (4, 4, None),
         (5, None, 4),
     ]
+
+
+def test_enriched_flights_of_one_day_and_airport_are_stored_together(spark, store):
+    legs = [
+        {**row, "flight_date": f"2023-01-0{n % 3 + 1}", "dep_airport": ["AAA", "BBB"][n % 2]}
+        for n, row in enumerate(FLEET)
+    ]
+    stage_for_enrichment(store, legs)
+    enrich_flights(store)
+    stored = store.read(STG_FLIGHTS_ENRICHED)
+    departures = stored.select(F.input_file_name(), "flight_date", "dep_airport").collect()
+    assert len(list(groupby(departures))) == len(set(departures))
+    assert values(stored, "line_no") == list(zip(range(1, len(FLEET) + 1)))
+
+
+def stage_for_enrichment(store, legs, notices=({},)):
+    ingest_flights(feed_rows(store.spark, FLIGHTS, legs), store)
+    ingest_weather(feed_rows(store.spark, WEATHER, [{"prcp": "2"}]), store)
+    ingest_airports(feed_rows(store.spark, AIRPORTS, [{}]), store)
+    ingest_cancellations(feed_rows(store.spark, CANCELLATIONS, notices), store)
