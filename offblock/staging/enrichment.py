@@ -8,6 +8,7 @@ from offblock.functions.dates import to_date_id
 from offblock.functions.delays import is_late
 from offblock.operators.frames import derive
 from offblock.sources.tables import Store
+from offblock.sources.task_sizes import bounded_tasks
 from offblock.staging.schema import (
     DEPARTURE_ATTRIBUTES,
     MEASURES,
@@ -52,4 +53,6 @@ def enrich_flights(staging: Store) -> None:
     """Replace the enriched staging table from the flagged flights, weather and airports."""
     flights = staging.read(with_extras(STG_FLIGHTS_FLAGGED))
     enriched = enrich(flights, staging.read(STG_WEATHER), staging.read(STG_AIRPORTS))
-    staging.write(with_extras(STG_FLIGHTS_ENRICHED), enriched)
+    # Weather that is too large to broadcast has all flights shuffled and sorted to meet it.
+    with bounded_tasks(staging.spark, shuffled=flights):
+        staging.write(with_extras(STG_FLIGHTS_ENRICHED), enriched)

@@ -12,6 +12,7 @@ from offblock.operators.frames import local_frame
 from offblock.plans.queries import rebuild_from_csv
 from offblock.plans.rebuild import Rebuild
 from offblock.quality.queries import empty_columns
+from offblock.quality.staging import check_staged_columns
 from offblock.reports.queries import state_punctuality
 from offblock.sources import task_sizes
 from offblock.sources.dataset import Dataset
@@ -244,3 +245,25 @@ def stage_for_enrichment(store, legs, notices=({},)):
     ingest_weather(feed_rows(store.spark, WEATHER, [{"prcp": "2"}]), store)
     ingest_airports(feed_rows(store.spark, AIRPORTS, [{}]), store)
     ingest_cancellations(feed_rows(store.spark, CANCELLATIONS, notices), store)
+
+
+@pytest.fixture
+def too_few_partitions(as_if_large, configure, monkeypatch):
+    """Let the session shuffle into one partition what counts as several tasks' share."""
+    monkeypatch.setattr(task_sizes, "TASK_FILE_BYTES", 1 << 10)
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "true",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64",
+        }
+    )
+
+
+def test_flights_meet_unbroadcast_weather_in_several_tasks(store, too_few_partitions):
+    stage_for_enrichment(store, [{}, *({"dep_airport": f"A{n}"} for n in range(99))])
+    enrich_flights(store)
+    assert len(store.read(STG_FLIGHTS_ENRICHED).inputFiles()) > 1
+    rain = check_staged_columns(store).where("column_name = 'prcp'")
+    assert values(rain, "non_null_rows", "null_rows") == [(1, 99)]
