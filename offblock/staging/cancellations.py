@@ -16,6 +16,7 @@ from offblock.operators.sieves import sparse_join
 from offblock.sources.feeds import CANCELLATIONS, NullKeys
 from offblock.sources.scratch import Workspace
 from offblock.sources.tables import Store
+from offblock.sources.task_sizes import bounded_tasks
 from offblock.staging.cleaning import MergedFeed, RowLoss
 from offblock.staging.schema import FLAGS, STG_FLIGHTS, STG_FLIGHTS_FLAGGED, with_extras
 
@@ -83,7 +84,11 @@ def ingest_cancellations(
     flights = staging.read(with_extras(STG_FLIGHTS))
     matches = Observation()
     counts = named({"total_flights": "count(*)", "matched_flights": "count_if(has_notice)"})
-    with Workspace(staging.spark, "notices") as work:
+    with (
+        Workspace(staging.spark, "notices") as work,
+        bounded_tasks(feed.sparkSession, shuffled=feed),
+        bounded_tasks(staging.spark, shuffled=flights),
+    ):
         notices, loss = merge_notices(feed, null_keys=null_keys).write_with(work.keep)
         flagged = flag_flights(flights, read_flags(notices, work)).observe(matches, *counts)
         staging.write(with_extras(STG_FLIGHTS_FLAGGED), _by_departure(flagged))

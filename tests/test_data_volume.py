@@ -23,9 +23,10 @@ from offblock.staging.cancellations import clean_notices, flag_flights, ingest_c
 from offblock.staging.enrichment import enrich_flights
 from offblock.staging.flights import clean_flights, ingest_flights
 from offblock.staging.queries import enriched_flights, staged_flights
-from offblock.staging.schema import STG_FLIGHTS_ENRICHED
+from offblock.staging.schema import STG_FLIGHTS_ENRICHED, STG_FLIGHTS_FLAGGED
 from offblock.staging.weather import ingest_weather
 from offblock.warehouse import maintenance
+from offblock.warehouse.marts import daily_cancellations
 from offblock.warehouse.queries import daily_cancellation_mart, merged_flights, refreshed_delay_mart
 from offblock.warehouse.schema import FACT_FLIGHTS
 from tests.support import day_id, facts, feed_rows, feed_table, values, weather_days
@@ -267,3 +268,10 @@ def test_flights_meet_unbroadcast_weather_in_several_tasks(store, too_few_partit
     assert len(store.read(STG_FLIGHTS_ENRICHED).inputFiles()) > 1
     rain = check_staged_columns(store).where("column_name = 'prcp'")
     assert values(rain, "non_null_rows", "null_rows") == [(1, 99)]
+
+
+def test_flights_meet_unbroadcast_notices_in_several_tasks(store, too_few_partitions):
+    stage_for_enrichment(store, FLEET, [{**row, "is_cancelled": "1"} for row in FLEET[:50]])
+    flagged = store.read(STG_FLIGHTS_FLAGGED)
+    assert flagged.where("is_cancelled").select(F.input_file_name()).distinct().count() > 1
+    assert values(daily_cancellations(flagged), "total_flights", "cancelled_count") == [(200, 50)]
