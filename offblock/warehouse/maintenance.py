@@ -16,7 +16,7 @@ from offblock.operators.numbering import Ranks
 from offblock.operators.repeats import last_per_key
 from offblock.operators.sieves import sparse_join, split_repeats
 from offblock.sources.scratch import Workspace, materialize
-from offblock.sources.tables import Store, Table
+from offblock.sources.tables import COMPRESSION, Store, Table
 from offblock.sources.task_sizes import bounded_tasks
 from offblock.staging.enrichment import with_day_and_lateness
 from offblock.staging.schema import STG_FLIGHTS_FLAGGED
@@ -68,7 +68,8 @@ def flight_changes(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """
     corrected = [*facts.ROUNDED_FROM, "is_delayed_15"]
     spark = stored.sparkSession
-    with Workspace(spark, "merge") as work, bounded_tasks(spark, shuffled=accepted):
+    # The whole delivery passes through scratch space twice, so it is compressed like a table.
+    with Workspace(spark, "merge", COMPRESSION) as work, bounded_tasks(spark, shuffled=accepted):
         incoming = work.keep(facts.to_facts(accepted))
         contested, alone = split_repeats(incoming, MERGE_KEY, work)
         latest = work.keep(last_per_key(contested, MERGE_KEY, "line_no").drop("num_rows"))
@@ -86,7 +87,7 @@ def flight_changes(stored: DataFrame, accepted: DataFrame) -> DataFrame:
         new = winners.where(f"({is_late}) IS NOT TRUE").unionByName(unmatched)
         new = Ranks(new, "line_no", work).number(new, "flight_id", next_id(stored, "flight_id"))
         changes = _label_changes(FACT_FLIGHTS, updated, derive(new, weather_id="NULL"))
-        return materialize(changes, "changes")
+        return materialize(changes, "changes", COMPRESSION)
 
 
 def upsert_weather(weather: DataFrame, dim_airport: DataFrame, warehouse: Store) -> DataFrame:

@@ -14,7 +14,7 @@ from offblock.plans.rebuild import Rebuild
 from offblock.quality.queries import empty_columns
 from offblock.quality.staging import check_staged_columns
 from offblock.reports.queries import state_punctuality
-from offblock.sources import task_sizes
+from offblock.sources import scratch, task_sizes
 from offblock.sources.dataset import Dataset
 from offblock.sources.feeds import AIRPORTS, CANCELLATIONS, FLIGHTS, WEATHER, read_feed
 from offblock.sources.scratch import Workspace
@@ -275,3 +275,17 @@ def test_flights_meet_unbroadcast_notices_in_several_tasks(store, too_few_partit
     flagged = store.read(STG_FLIGHTS_FLAGGED)
     assert flagged.where("is_cancelled").select(F.input_file_name()).distinct().count() > 1
     assert values(daily_cancellations(flagged), "total_flights", "cancelled_count") == [(200, 50)]
+
+
+def test_a_mart_refresh_compresses_its_copies_of_the_delivery(spark, folder, monkeypatch):
+    def recorded(rows, *arguments):
+        stored = write(rows, *arguments)
+        if "dep_delay_min" in stored.columns:
+            codecs.update(Path(file).suffixes[-2] for file in stored.inputFiles())
+        return stored
+
+    codecs, write = set(), scratch._write_and_read
+    monkeypatch.setattr(scratch, "_write_and_read", recorded)
+    mart = refreshed_delay_mart(spark, folder)
+    assert values(mart, "total_flights", "delayed_15_count") == [(200, 0), (200, 1)]
+    assert codecs == {".zstd"}
