@@ -157,6 +157,7 @@ def _label_changes(table: Table, updated: DataFrame, inserted: DataFrame) -> Dat
 
 
 def _apply(warehouse: Store, table: Table, stored: DataFrame, changes: DataFrame) -> DataFrame:
-    changes = materialize(changes, "changes")
-    warehouse.upsert(table, changes, stored)
+    with bounded_tasks(warehouse.spark, shuffled=stored):
+        changes = materialize(changes, "changes")
+        warehouse.upsert(table, changes, stored)
     return changes

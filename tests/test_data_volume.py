@@ -289,3 +289,23 @@ def test_a_mart_refresh_compresses_its_copies_of_the_delivery(spark, folder, mon
     mart = refreshed_delay_mart(spark, folder)
     assert values(mart, "total_flights", "delayed_15_count") == [(200, 0), (200, 1)]
     assert codecs == {".zstd"}
+
+
+def test_flights_are_relinked_to_unbroadcast_weather_in_several_tasks(
+    spark, store, too_few_partitions
+):
+    airports = [f"A{n}" for n in range(50)]
+    store.write(FACT_FLIGHTS, facts(spark, [{"dep_airport_id": code} for code in airports]))
+    weather = weather_days(spark, [{"airport_id": code} for code in airports])
+    changes = maintenance.relink_weather(weather, store)
+    assert len(changes.inputFiles()) > 1
+    relinked = store.read(FACT_FLIGHTS)
+    assert values(relinked, "flight_id", "weather_id") == [(n, n) for n in range(1, 51)]
+
+
+def test_a_task_sorts_a_bounded_share_of_a_crowded_day(spark, store, monkeypatch):
+    monkeypatch.setattr(task_sizes, "TASK_SHUFFLE_BYTES", 16 << 10, raising=False)
+    ids = spark.range(40_000, numPartitions=8).toDF("flight_id")
+    store.write(FACT_FLIGHTS, ids.crossJoin(facts(spark, [{}]).drop("flight_id")))
+    shares = values(store.read(FACT_FLIGHTS).groupBy(F.input_file_name()).count(), "count")
+    assert shares == [(5000,)] * 8
